@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import TimerValues
 
 from baleyard.functions.times import epoch, micros_between, microseconds
 from baleyard.operators.notifications import significant_events
@@ -16,33 +17,41 @@ from baleyard.workspace import output_folder
 EVENT_ORDER = ("event_at", "event_id")
 
 
-class _PendingPaths(StatefulProcessor):
-    """Keeps one state entry per path that has been passed on and not yet acknowledged.
+def _pending_paths() -> StatefulProcessor:
+    """A processor with one state entry per path that is passed on and not yet acknowledged.
 
-    Applying an event twice in a row changes nothing, so repeated rows need no memory.
+    Applying an event twice in a row changes nothing, so repeated rows need no memory. The class
+    is local so that it travels by value: Spark first loads it in a process that doesn't receive
+    shipped code.
     """
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._pending = handle.getMapState("pending", "path string", "event_id bigint")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        has_stored = self._pending.exists()
-        changed: dict[str, int | None] = {}
-        for at, event_id, op, path in sorted((r.at, r.event_id, r.op, r.path or "") for r in rows):
-            if op == "restart":
-                self._pending.clear()
-                has_stored, changed = False, {}
-            elif op == "ack":
-                changed[path] = None
-            elif changed.get(path) is None:
-                if path in changed or not (has_stored and self._pending.containsKey((path,))):
-                    changed[path] = event_id
-                    yield Row(event_id=event_id, agent_id=key[0], path=path, at=at)
-        for path, event_id in changed.items():
-            if event_id is not None:
-                self._pending.updateValue((path,), (event_id,))
-            elif has_stored:
-                self._pending.removeKey((path,))
+    class PendingPaths(StatefulProcessor):
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.pending = handle.getMapState("pending", "path string", "event_id bigint")
+
+        def handleInputRows(
+            self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
+        ) -> Iterator[Row]:
+            events = sorted((row.at, row.event_id, row.op, row.path or "") for row in rows)
+            has_stored = self.pending.exists()
+            changed: dict[str, int | None] = {}
+            for at, event_id, op, path in events:
+                if op == "restart":
+                    self.pending.clear()
+                    has_stored, changed = False, {}
+                elif op == "ack":
+                    changed[path] = None
+                elif changed.get(path) is None:
+                    if path in changed or not (has_stored and self.pending.containsKey((path,))):
+                        changed[path] = event_id
+                        yield Row(event_id=event_id, agent_id=key[0], path=path, at=at)
+            for path, event_id in changed.items():
+                if event_id is not None:
+                    self.pending.updateValue((path,), (event_id,))
+                elif has_stored:
+                    self.pending.removeKey((path,))
+
+    return PendingPaths()
 
 
 def file_notifications(events: DataFrame, agents: DataFrame, shards: int = 8) -> DataFrame:
@@ -60,7 +69,7 @@ def file_notifications(events: DataFrame, agents: DataFrame, shards: int = 8) ->
         .select("agent_id", shard.alias("shard"), at.alias("at"), "event_id", "op", "path")
         .groupBy("agent_id", "shard")
         .transformWithState(
-            _PendingPaths(), "event_id bigint, agent_id bigint, path string, at bigint", "append", "none"
+            _pending_paths(), "event_id bigint, agent_id bigint, path string, at bigint", "append", "none"
         )
         .select("event_id", "agent_id", "path", (epoch() + microseconds(F.col("at"))).alias("event_at"))
     )

@@ -1,13 +1,9 @@
 """Small builders that the other expressions share."""
 
-from collections.abc import Callable, Mapping
-from typing import Any
+from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 
 def first_match(rules: Mapping[str, Column], otherwise: str | Column | None = None) -> Column:
@@ -21,21 +17,3 @@ def first_match(rules: Mapping[str, Column], otherwise: str | Column | None = No
 def computed_once(columns: Mapping[str, Column]) -> Column:
     """Select named columns such that filters on them cannot inline their expressions."""
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
-
-
-def per_value(function: Callable[[Any], Any], values: Column, returns: str) -> Column:
-    """Apply a Python function to the non-null ``values``, in Arrow batches.
-
-    The call is marked nondeterministic only to stop the optimizer from copying it, and the
-    parsing that feeds it, into every filter on its result.
-    """
-    data_type = DataType.fromDDL(returns)
-    arrow_type = to_arrow_type(data_type)
-
-    def apply(batch: pa.Array) -> pa.Array:
-        results = pa.array([function(value) for value in batch.drop_null().to_pylist()], arrow_type)
-        present = batch.is_valid().to_numpy(zero_copy_only=False)
-        return results.take(pa.array(present.cumsum() - 1, mask=~present))
-
-    apply.__name__ = function.__name__.lstrip("_")
-    return F.arrow_udf(apply, data_type).asNondeterministic()(values)

@@ -12,7 +12,7 @@ The index line in the same position describes it::
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from baleyard.functions.common import per_value
+from baleyard.functions.arrow import per_value
 from baleyard.functions.json_values import as_integer, as_string, is_plain_json, with_json
 from baleyard.functions.strict_json import loads, read_value, skip_space, storable
 from baleyard.functions.times import parse_time_added
@@ -25,13 +25,16 @@ ARCHIVER_COLUMNS = {
     "Filename": "filename",
 }
 
-_ENVELOPE_FIELDS = ("date", *ARCHIVER_COLUMNS.values(), "raw", "payload")
+_ENVELOPE = (
+    "struct<date: string, version: string, git_commit: string, archive_url: string, filename: string,"
+    " raw: string, payload: string>"
+)
 _SPELLINGS = {"Date": "date", "Archiver": "archiver", "Raw": "raw"}
 _UNESCAPED = r'[^"\\\x00-\x1f]'
 _USUAL_HEAD = (
-    rf'\A\{{"[Dd]ate":"{_UNESCAPED}*+","[Aa]rchiver":\{{"Version":"{_UNESCAPED}*+",'
-    rf'"GitCommit":"{_UNESCAPED}*+","ArchiveURL":"{_UNESCAPED}*+",'
-    rf'"Filename":"{_UNESCAPED}++"\}},"[Rr]aw":'
+    rf'\A\{{"[Dd]ate":"{_UNESCAPED}*","[Aa]rchiver":\{{"Version":"{_UNESCAPED}*",'
+    rf'"GitCommit":"{_UNESCAPED}*","ArchiveURL":"{_UNESCAPED}*",'
+    rf'"Filename":"{_UNESCAPED}+"\}},"[Rr]aw":'
 )
 # Where the date and the four members stand when the usual head is split at its quotes.
 _HEAD_POSITIONS = (3, 9, 13, 17, 21)
@@ -54,9 +57,9 @@ def data_line(head: Column, raw: Column) -> Column:
     return F.concat(head.cast("binary"), raw, F.lit(b"}"))
 
 
-def data_line_bytes(head: Column, raw_bytes: Column) -> Column:
-    """The length that ``data_line`` will have."""
-    return F.octet_length(head) + raw_bytes + 1
+def escaped_length(text: Column) -> Column:
+    """The bytes that ``text`` takes between the quotes of a JSON string."""
+    return F.octet_length(F.to_json(F.array(text))) - len('[""]')
 
 
 def index_line(filename: Column, size: Column, time_added: Column) -> Column:
@@ -64,8 +67,9 @@ def index_line(filename: Column, size: Column, time_added: Column) -> Column:
     return F.to_json(entry)
 
 
-def _read_unusual_line(line: str) -> tuple | None:
+def _read_unusual_line(stored: bytes) -> tuple | None:
     """The envelope fields of a line in any legal spelling; None if it isn't readable."""
+    line = stored.decode(errors="surrogateescape")
     try:
         if not isinstance(loads(line), dict):
             return None
@@ -78,7 +82,8 @@ def _read_unusual_line(line: str) -> tuple | None:
         name = _SPELLINGS.get(name, name)
         members[name], end = read_value(line, colon + 1)
         if name == "raw":
-            raw, payload = line[colon + 1 : closing], line[colon + 1 : end]
+            raw = line[colon + 1 : closing].encode(errors="surrogateescape")
+            payload = line[colon + 1 : end].encode(errors="surrogateescape")
         position = end + 1
     archiver = members.get("archiver")
     if not isinstance(archiver, dict) or not storable(archiver.get("Filename")):
@@ -102,12 +107,10 @@ def with_envelope(rows: DataFrame, line: Column) -> DataFrame:
     start = F.octet_length(head) + 1
     rest = F.substring(line.cast("binary"), start, F.octet_length(line) - start).cast("string")
     pieces = F.col("_pieces")
-    parts = [*(pieces[position] for position in _HEAD_POSITIONS), raw, raw]
-    doubtful = F.when(~usual & (line.contains("rchiver") | line.contains("\\u00")), line)
-    fields = ", ".join(f"{name} string" for name in _ENVELOPE_FIELDS)
-    envelope = F.when(
-        usual, F.struct(*(part.alias(name) for part, name in zip(parts, _ENVELOPE_FIELDS)))
-    ).otherwise(per_value(_read_unusual_line, doubtful, fields))
+    parts = F.struct(*(pieces[position] for position in _HEAD_POSITIONS), raw, raw)
+    doubtful = F.when(~usual & (line.contains("rchiver") | line.contains("\\u00")), line.cast("binary"))
+    unusual = per_value(_read_unusual_line, doubtful, _ENVELOPE.replace("string", "binary"))
+    envelope = F.when(usual, parts.cast(_ENVELOPE)).otherwise(unusual.cast(_ENVELOPE))
     return (
         rows.withColumn("_head", F.regexp_extract(line, _USUAL_HEAD, 0))
         .withColumn("_raw", F.when((head != "") & line.endswith("}"), rest))

@@ -7,7 +7,8 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from baleyard.functions.common import first_match, per_value
+from baleyard.functions.arrow import per_value
+from baleyard.functions.common import first_match
 from baleyard.functions.strict_json import loads, storable
 from baleyard.functions.times import DATE_PATTERN, RFC3339_PATTERN
 

@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from baleyard.functions.common import per_value
+from baleyard.functions.arrow import per_value
 from baleyard.functions.strict_json import loads, storable
 from baleyard.functions.times import parse_date, parse_rfc3339
 
@@ -21,8 +21,9 @@ from baleyard.functions.times import parse_date, parse_rfc3339
 # [<text>,"<mark>"] with a mark that it cannot know, and is whole only if the mark comes second.
 _END_MARK = uuid.uuid4().hex
 
-# Far deeper than any type that Spark can hold, and within the variant parser's limit.
+# Far beyond anything that a Spark type would ask for, and within the variant parser's limits.
 _TYPED_DEPTH = 250
+_TYPED_NAME_LENGTH = 10_000
 
 
 def _enclose(text: Column) -> Column:
@@ -51,7 +52,7 @@ def is_invalid_json(text: Column) -> Column:
 
     Bytes that aren't UTF-8 are accepted inside strings.
     """
-    doubtful = F.when(~is_plain_json(text), F.make_valid_utf8(text))
+    doubtful = F.when(~is_plain_json(text), text)
     return F.coalesce(per_value(_is_invalid, doubtful, "boolean"), F.lit(False))
 
 
@@ -59,7 +60,8 @@ def _spell(value: Any, levels: int) -> str:
     if isinstance(value, (dict, list)) and levels == 0:
         return "null"
     if isinstance(value, dict):
-        members = {json.dumps(storable(name)): member for name, member in value.items()}
+        names = (name for name in value if len(name) <= _TYPED_NAME_LENGTH)
+        members = {json.dumps(storable(name)): value[name] for name in names}
         return "{" + ",".join(f"{n}:{_spell(v, levels - 1)}" for n, v in members.items()) + "}"
     if isinstance(value, list):
         return "[" + ",".join(_spell(element, levels - 1) for element in value) + "]"

@@ -23,6 +23,7 @@ ORGANIZATION_PATTERN = "[a-z0-9]+"
 INDEX_DATATYPE = "index1"
 DATA_SUFFIX = "-data.jsonl.gz"
 INDEX_SUFFIX = "-index1.jsonl.gz"
+TABLE_SUFFIX = ".table.json"
 
 _LABEL = "[a-z0-9-]+"
 _MACHINE = "[a-z]+[0-9]"
@@ -82,4 +83,4 @@ def archive_url(bucket: Column, name: Column) -> Column:
 
 def table_object() -> Column:
     """Where the table schema for the row's ``home``, ``experiment`` and ``datatype`` lies."""
-    return F.expr("concat(home, '/tables/', experiment, '/', datatype, '.table.json')")
+    return F.expr(f"concat(home, '/tables/', experiment, '/', datatype, '{TABLE_SUFFIX}')")

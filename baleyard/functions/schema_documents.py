@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from baleyard.functions.common import per_value
+from baleyard.functions.arrow import per_value
 from baleyard.functions.envelope import ARCHIVER_COLUMNS
 from baleyard.functions.json_shapes import route_step
 from baleyard.functions.strict_json import loads, storable

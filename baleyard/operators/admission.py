@@ -1,14 +1,19 @@
 """Decide which spool entries may be bundled, and whether their content is fit for it."""
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from baleyard.functions.common import computed_once, first_match
 from baleyard.functions.json_values import is_invalid_json
 from baleyard.functions.names import node_parts
-from baleyard.functions.paths import base_name, clean_path, is_watched
+from baleyard.functions.paths import clean_path, is_watched
 from baleyard.functions.times import parse_date
 
+# The characters that an admitted path may have.
+_PATH_CHARACTERS = string.ascii_letters + string.digits + "/:._-"
+
 
 def agent_settings(agents: DataFrame) -> DataFrame:
     """The agents with what follows from their settings: machine, site and experiment folder."""
@@ -31,14 +36,14 @@ def admit(entries: DataFrame, settings: DataFrame) -> DataFrame:
     * ``admitted``: watched and without a reason; only then is ``file_date`` set.
     """
     path, data_dir, size = F.col("clean_path"), F.col("data_dir"), F.col("size")
-    below = F.substr(path, F.length(data_dir) + 1)
+    below = F.col("below_data_dir")
     rules = {
         "not_in_data_dir": ~path.startswith(data_dir),
         "too_short": path == data_dir,
-        "invalid_chars": ~path.rlike(r"\A[a-zA-Z0-9/:._-]*+\z"),
+        "invalid_chars": ~path.rlike(rf"\A[{_PATH_CHARACTERS}]*\z"),
         "dot_dot": path.contains(".."),
-        "date_dir": ~below.rlike(r"\A/20[0-9]{2}/[0-9]{2}/[0-9]{2}/[^/]*+\z"),
-        "dot_file": base_name(path).startswith("."),
+        "date_dir": ~below.rlike(r"\A/20[0-9]{2}/[0-9]{2}/[0-9]{2}/[^/]*\z"),
+        "dot_file": below.contains("/."),
         "vanished": F.col("kind").isNull() | size.isNull(),
         "not_regular": F.col("kind") != "file",
         "empty": size < 1,
@@ -53,11 +58,12 @@ def admit(entries: DataFrame, settings: DataFrame) -> DataFrame:
     return (
         entries.join(settings, "agent_id")
         .select("*", computed_once(cleaned))
+        .withColumn("below_data_dir", F.substr(path, F.length(data_dir) + 1))
         .withColumn("file_date", parse_date(F.substring(below, 2, 10), "/"))
         .withColumn("reason", first_match(rules))
         .withColumn("admitted", F.expr("watched AND reason IS NULL"))
         .withColumn("file_date", F.expr("if(admitted, file_date, NULL)"))
-        .drop("data_dir")
+        .drop("data_dir", "below_data_dir")
     )
 
 
@@ -68,16 +74,18 @@ def raw_value(content: Column) -> Column:
 
 
 def judge_contents(entries: DataFrame) -> DataFrame:
-    """Add ``raw`` and ``verdict``, which is ``ok`` for strict JSON on one line."""
-    content, raw = F.col("content"), F.col("raw")
+    """Add ``payload``, ``verdict`` (``ok`` for strict JSON on one line) and, if ok, ``raw_bytes``."""
+    content, payload = F.col("content"), F.col("payload")
     rules = {
-        "unreadable": content.isNull(),
+        "unreadable": payload.isNull(),
         "empty": F.octet_length(content) == 0,
-        "invalid_json": is_invalid_json(raw.cast("string")),
-        "not_one_line": F.contains(raw, F.lit(b"\n")),
+        "invalid_json": is_invalid_json(payload),
+        "not_one_line": payload.contains("\n"),
     }
-    return entries.withColumn("raw", raw_value(content)).withColumn(
-        "verdict", first_match(rules, "ok")
+    return (
+        entries.withColumn("payload", raw_value(content).cast("string"))
+        .withColumn("verdict", first_match(rules, "ok"))
+        .withColumn("raw_bytes", F.expr("if(verdict = 'ok', bigint(octet_length(payload)), NULL)"))
     )
 
 

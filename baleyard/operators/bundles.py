@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from baleyard.functions.envelope import data_line, data_line_bytes, envelope_head, index_line
+from baleyard.functions.envelope import data_line, envelope_head, escaped_length, index_line
 from baleyard.functions.names import bundle_id, bundle_names
 from baleyard.functions.times import epoch, format_time_added, seconds
 from baleyard.operators.admission import admit, judge_contents, raw_value
@@ -29,14 +29,17 @@ FILE_COLUMNS = [*_FACTS, *_JUDGEMENT]
 def judge(entries: DataFrame, settings: DataFrame) -> DataFrame:
     """Admit entries, judge their content, and size the line of each good one.
 
-    Stamps all have one length, so ``line_bytes`` is known before the file's bundle is.
+    Dates and stamps all have one length, so ``line_bytes`` is known before the file's bundle is.
+    Apart from the payload, only the path and the datatype (twice, in the URL) differ between an
+    agent's lines. The rest is measured once per agent.
     """
+    blank = {"datatype": F.lit(""), "path": F.lit(""), "file_date": epoch().cast("date")}
     any_url = bundle_names(bundle_id(F.col("file_date"), epoch()))["archive_url"]
-    return (
-        judge_contents(admit(entries, settings))
-        .withColumn("raw_bytes", F.expr("if(admitted AND verdict = 'ok', bigint(length(raw)), NULL)"))
-        .withColumn("line_bytes", data_line_bytes(envelope_head(any_url), F.col("raw_bytes")))
-    )
+    blank_line = data_line(envelope_head(any_url), F.lit(b""))
+    agents = settings.withColumns(blank).withColumn("blank_bytes", F.octet_length(blank_line))
+    own_bytes = escaped_length(F.concat("datatype", "datatype", "path")) + F.col("raw_bytes")
+    line_bytes = F.when(F.col("admitted"), F.col("blank_bytes") + own_bytes)
+    return admit(judge_contents(entries), agents.drop(*blank)).withColumn("line_bytes", line_bytes)
 
 
 def distinct_files(judged: DataFrame) -> DataFrame:
@@ -89,4 +92,5 @@ def wrap(named: DataFrame, entries: DataFrame) -> DataFrame:
         ),
     }
     good = named.where(F.col("ordinal").isNotNull())
-    return payloads.join(good, ["file_id", "copy_id"]).withColumns(lines)
+    # Stored sizes say too little about payloads for them ever to be broadcast.
+    return payloads.hint("merge").join(good, ["file_id", "copy_id"]).withColumns(lines)

@@ -8,14 +8,12 @@ examples. A set without any known name gets the commonest datatype of all.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from baleyard.functions.json_values import with_json
 from baleyard.operators.joins import lookup
 
 
-def with_member_names(rows: DataFrame, payload: Column) -> DataFrame:
-    """Add ``members``, the sorted names in a payload that is a JSON object."""
-    parsed = with_json(rows, "members", payload, "map<string, boolean>")
-    return parsed.withColumn("members", F.sort_array(F.map_keys("members")))
+def member_names(payload: Column) -> Column:
+    """``members``, the set of names in a payload that is a JSON object."""
+    return F.sort_array(F.array_distinct(F.json_object_keys(payload))).alias("members")
 
 
 def train_classifier(examples: DataFrame) -> DataFrame:

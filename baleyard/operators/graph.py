@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from baleyard.workspace import materialize, scratch_folder
+from baleyard.workspace import scratch_folder
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:

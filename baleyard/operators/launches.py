@@ -69,14 +69,27 @@ def _schema_path() -> Column:
     return F.coalesce(F.substr(flag, F.length(prefix) + 1), default)
 
 
-def check_launches(launches: DataFrame, schema_files: DataFrame, schemas: DataFrame) -> DataFrame:
+def listed_datatypes(launches: DataFrame) -> DataFrame:
     """One row per launch and distinct listed datatype; a launch that lists none has one row.
 
-    Each has the flags with their defaults, the datatype's ``position`` in the list, its
-    ``table_object``, the ``schema_path``, ``body_id`` and ``status`` of its schema file, and the
-    first ``error`` that would stop the launch, with its ``culprit``.
+    Each has the flags with their defaults and their first ``error``, and the datatype's
+    ``position`` in the list and ``schema_path``.
     """
     flags = {name: F.coalesce(name, F.lit(default)) for name, default in _DEFAULTS.items()}
+    return (
+        launches.withColumns(flags)
+        .select("*", computed_once(_flag_errors()))
+        .select("*", F.posexplode_outer(F.array_distinct("datatypes")).alias("position", "datatype"))
+        .withColumn("schema_path", _schema_path())
+    )
+
+
+def check_launches(launches: DataFrame, schema_files: DataFrame, schemas: DataFrame) -> DataFrame:
+    """The ``listed_datatypes`` with their ``table_object`` and their schema files' verdicts.
+
+    Adds the ``body_id`` and ``status`` of each file. ``error`` becomes the first that would stop
+    the launch, whether in its flags or its files, and ``culprit`` names the flag or datatype.
+    """
     files = schema_files.select("launch_id", F.col("path").alias("schema_path"), _body_id())
     unusable = F.when(
         F.col("status").isin("missing", "malformed"), F.struct("position", "status", "datatype")
@@ -91,10 +104,7 @@ def check_launches(launches: DataFrame, schema_files: DataFrame, schemas: DataFr
         "table_object": table_object(),
     }
     return (
-        launches.withColumns(flags)
-        .select("*", computed_once(_flag_errors()))
-        .select("*", F.posexplode_outer(F.array_distinct("datatypes")).alias("position", "datatype"))
-        .withColumn("schema_path", _schema_path())
+        listed_datatypes(launches)
         .join(files, ["launch_id", "schema_path"], "left")
         .join(schemas.select("body_id", "status"), "body_id", "left")
         .fillna({"status": "missing"})

@@ -16,24 +16,26 @@ The result is the same as packing file by file. Groups of one slice need only th
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from baleyard.functions.arrow import extended
 from baleyard.functions.times import epoch, micros_between
-from baleyard.operators.sequences import SLICE, Sequences
+from baleyard.operators.sequences import SLICE, Sequences, Slices
 from baleyard.workspace import materialize
 
 LIMITS = ["size_max", "age_max_s"]
 UNLIMITED = 2**60
 
 _LONG_AGO = -(2**62)
+_NULL = -(2**63)
 _PLACEMENT = (
     "bundle_no bigint, ordinal bigint, running_bytes bigint, opens_bundle boolean,"
     " opened_at timestamp_ntz, stamp timestamp_ntz, next_opened_at timestamp_ntz"
@@ -71,16 +73,20 @@ class _Limits(NamedTuple):
         return int(min(too_old, too_full))
 
 
+def _numbers(rows: pa.Table) -> np.ndarray:
+    """The files' times, sizes and line bytes (-1 for a bad file), as three rows."""
+    columns = rows["arrived_at"], rows["size"], rows["line_bytes"].fill_null(-1)
+    return np.stack([column.cast(pa.int64()).to_numpy() for column in columns])
+
+
 class _Files:
     """A slice's files, as prefix sums that any limits can be tried on."""
 
-    def __init__(self, files: pa.Table):
-        self.count = len(files)
-        self.times = files["arrived_at"].cast(pa.int64()).to_numpy()
-        self.sizes = files["size"].to_numpy()
-        self.good = files["line_bytes"].is_valid().to_numpy()
-        self.lines_before = np.append(0, self.good.cumsum())
-        self.bytes_before = np.append(0, files["line_bytes"].fill_null(0).to_numpy().cumsum())
+    def __init__(self, numbers: np.ndarray):
+        self.times, self.sizes, line_bytes = numbers
+        self.count = len(self.times)
+        self.lines_before = np.append(0, (line_bytes >= 0).cumsum())
+        self.bytes_before = np.append(0, np.maximum(line_bytes, 0).cumsum())
         # The room that a bundle must have at the slice's start to take all files up to each.
         self.reach = np.maximum.accumulate(self.bytes_before[:-1] + self.sizes)
 
@@ -144,19 +150,13 @@ def _cross(entry: _Open, trial: dict) -> tuple[_Open, int | None]:
     return last._replace(open_no=entry.open_no + last.open_no, open_stamp=stamp), opened_at
 
 
-def _files_per_trial(
-    rows: pa.Table, trials: pa.Table, skip_oversize: bool
-) -> Iterator[tuple[dict, _Files]]:
-    everything = _Files(rows)
-    for trial in trials.to_pylist():
-        if skip_oversize and everything.sizes.max(initial=0) > trial["size_max"]:
-            yield trial, _Files(rows.filter(pc.less_equal(rows["size"], trial["size_max"])))
-        else:
-            yield trial, everything
-
-
-def _extended(schema: StructType, columns: str) -> StructType:
-    return StructType(schema.fields + StructType.fromDDL(columns).fields)
+def _each_trial(rows: pa.Table, slices: Slices, skip_oversize: bool) -> Iterator[tuple[dict, _Files]]:
+    numbers = _numbers(rows)
+    for span, trials in slices:
+        own = numbers[:, span]
+        files = _Files(own)
+        for trial in trials:
+            yield trial, _Files(own[:, files.sizes <= trial["size_max"]]) if skip_oversize else files
 
 
 def _with_entries(files: Sequences, trials: DataFrame, skip_oversize: bool) -> DataFrame:
@@ -169,10 +169,10 @@ def _with_entries(files: Sequences, trials: DataFrame, skip_oversize: bool) -> D
 
     chain = [*files.keys, *LIMITS]
     trial_schema = trials.schema.toNullable()
-    crossing_schema = _extended(trial_schema, _CROSSING)
+    crossing_schema = extended(trial_schema, _CROSSING)
     arrow_trials, arrow_crossings = to_arrow_schema(trial_schema), to_arrow_schema(crossing_schema)
 
-    def tabulate(rows: pa.Table, given: pa.Table) -> pa.Table:
+    def tabulate(rows: pa.Table, slices: Slices) -> pa.Table:
         crossings = [
             trial
             | {
@@ -180,7 +180,7 @@ def _with_entries(files: Sequences, trials: DataFrame, skip_oversize: bool) -> D
                 "slice_lines": part.lines_before[-1],
                 "slice_bytes": part.bytes_before[-1],
             }
-            for trial, part in _files_per_trial(rows, given, skip_oversize)
+            for trial, part in _each_trial(rows, slices, skip_oversize)
         ]
         return pa.Table.from_pylist(crossings, arrow_crossings)
 
@@ -199,8 +199,10 @@ def _with_entries(files: Sequences, trials: DataFrame, skip_oversize: bool) -> D
     slices = Window.partitionBy(*chain)
     trials = materialize(trials.withColumn("alone", F.count("*").over(slices) == 1))
     later_slices = slices.orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+    needed = dict.fromkeys([*files.keys, SLICE, *files.order, "size", "line_bytes"])
     connected = (
-        files.per_slice(trials.where("NOT alone").drop("alone"), tabulate, crossing_schema)
+        replace(files, rows=files.rows.select(*needed))
+        .map_slices(trials.where("NOT alone").drop("alone"), tabulate, crossing_schema)
         .repartition(*chain)
         .sortWithinPartitions(*chain, SLICE)
         .mapInArrow(connect, trial_schema)
@@ -209,33 +211,28 @@ def _with_entries(files: Sequences, trials: DataFrame, skip_oversize: bool) -> D
     return trials.where("alone").drop("alone").unionByName(materialize(connected))
 
 
-def _place(rows: pa.Table, given: pa.Table) -> pa.Table:
-    (trial,) = given.to_pylist()
-    files, entry = _Files(rows), _Open.of(trial)
+def _place(trial: dict, files: _Files) -> np.ndarray:
+    """The columns of ``_PLACEMENT`` for one slice, as rows of integers."""
+    entry = _Open.of(trial)
     openers = files.openers(entry, _Limits.of(trial))
-    opens = np.zeros(files.count, dtype=bool)
-    opens[openers] = True
+    opens = np.zeros(files.count, dtype=np.int64)
+    opens[openers] = 1
     bundle = opens.cumsum()
 
     # These have one element per bundle, starting with the one that was open already.
     opened_at = np.append(entry.open_since, files.times[openers])
+    after_slice = _NULL if trial["next_opening"] is None else trial["next_opening"]
+    next_opened_at = np.append(opened_at[1:], after_slice)
     steps = np.arange(len(opened_at))
     stamps = np.maximum.accumulate(np.append(entry.open_stamp, opened_at[1:]) - steps) + steps
     first_line = np.append(-entry.open_lines, files.lines_before[openers])
     first_byte = np.append(-entry.open_bytes, files.bytes_before[openers])
-    time = pa.timestamp("us")
-    next_opened_at = pa.array([*opened_at[1:].tolist(), trial["next_opening"]], time)
 
-    placement = {
-        "bundle_no": entry.open_no + bundle,
-        "ordinal": pa.array(files.lines_before[:-1] - first_line[bundle], mask=~files.good),
-        "running_bytes": files.bytes_before[1:] - first_byte[bundle],
-        "opens_bundle": opens,
-        "opened_at": pa.array(opened_at[bundle], time),
-        "stamp": pa.array(stamps[bundle], time),
-        "next_opened_at": next_opened_at.take(bundle),
-    }
-    return pa.table(dict(zip(rows.column_names, rows.columns)) | placement)
+    is_good = np.diff(files.lines_before)
+    ordinal = np.where(is_good, files.lines_before[:-1] - first_line[bundle], _NULL)
+    running_bytes = files.bytes_before[1:] - first_byte[bundle]
+    times = opened_at[bundle], stamps[bundle], next_opened_at[bundle]
+    return np.stack([entry.open_no + bundle, ordinal, running_bytes, opens, *times])
 
 
 def pack(files: Sequences, last_bundles: DataFrame | None = None) -> DataFrame:
@@ -259,8 +256,16 @@ def pack(files: Sequences, last_bundles: DataFrame | None = None) -> DataFrame:
             F.coalesce("bundle_no", F.lit(_Open().open_no)).alias("open_no"),
             F.coalesce(last_stamp, F.lit(_Open().open_stamp)).alias("open_stamp"),
         )
+    new_fields = to_arrow_schema(StructType.fromDDL(_PLACEMENT))
+
+    def place(rows: pa.Table, slices: Slices) -> pa.Table:
+        placed = np.hstack([_place(*each) for each in _each_trial(rows, slices, False)])
+        for field, values in zip(new_fields, placed):
+            rows = rows.append_column(field, pa.array(values, mask=values == _NULL).cast(field.type))
+        return rows
+
     entries = _with_entries(files, trials, skip_oversize=False)
-    return files.per_slice(entries, _place, _extended(files.rows.schema, _PLACEMENT)).drop(SLICE)
+    return files.map_slices(entries, place, extended(files.rows.schema, _PLACEMENT)).drop(SLICE)
 
 
 def try_limits(files: Sequences, trials: DataFrame, skip_oversize: bool = False) -> DataFrame:
@@ -271,12 +276,12 @@ def try_limits(files: Sequences, trials: DataFrame, skip_oversize: bool = False)
     ``n_files``, ``n_bundles``, ``n_size_closed`` and ``max_bytes``. With ``skip_oversize``,
     files larger than the trial's ``size_max`` are left out, as admission would.
     """
-    schema = _extended(trials.schema, _TALLY)
+    schema = extended(trials.schema, _TALLY)
     arrow_schema = to_arrow_schema(schema)
 
-    def tally(rows: pa.Table, given: pa.Table) -> pa.Table:
+    def tally(rows: pa.Table, slices: Slices) -> pa.Table:
         tallies = []
-        for trial, part in _files_per_trial(rows, given, skip_oversize):
+        for trial, part in _each_trial(rows, slices, skip_oversize):
             entry, limits = _Open.of(trial), _Limits.of(trial)
             openers = part.openers(entry, limits)
             lifetimes = np.diff(np.append(entry.open_since, part.times[openers]))
@@ -290,4 +295,4 @@ def try_limits(files: Sequences, trials: DataFrame, skip_oversize: bool = False)
             tallies.append(trial | counts)
         return pa.Table.from_pylist(tallies, arrow_schema)
 
-    return files.per_slice(_with_entries(files, trials, skip_oversize), tally, schema)
+    return files.map_slices(_with_entries(files, trials, skip_oversize), tally, schema)

@@ -5,6 +5,7 @@ fields and aggregates.
 """
 
 import json
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,6 @@ from baleyard.functions.common import first_match
 from baleyard.functions.json_shapes import is_object, payload_nodes
 from baleyard.functions.names import table_object
 from baleyard.operators.gate import TABLE_KEY, declared_fields
-from baleyard.operators.lines import LINE_KEY
 
 # The types that values are checked against, narrowest first. Anything fits the other types.
 CHECKED_TYPES = ("RECORD", "BOOLEAN", "INTEGER", "FLOAT", "TIMESTAMP", "DATE", "STRING")
@@ -41,8 +41,8 @@ def _nodes(lines: DataFrame, *kept: str) -> DataFrame:
     return described.select(*kept, F.inline("nodes"))
 
 
-def violations(lines: DataFrame, published: DataFrame, *kept: str) -> DataFrame:
-    """One row per line ``with_schema_id``, field path and violation.
+def violations(lines: DataFrame, published: DataFrame, key: Sequence[str], *kept: str) -> DataFrame:
+    """One row per payload ``with_schema_id``, which ``key`` identifies, field path and violation.
 
     A violation is ``undeclared`` or ``wrong_type``. Nothing inside such a value is reported, nor
     inside a container of an unchecked type. Only these few nodes are shuffled.
@@ -54,10 +54,10 @@ def violations(lines: DataFrame, published: DataFrame, *kept: str) -> DataFrame:
     opaque = ~needs_array & ~column_type.isin(*CHECKED_TYPES) & kind.isin("RECORD", "ARRAY")
 
     # Trails hold only digits and dots, so those that start with t sort between t and t + "~".
-    earlier = Window.partitionBy(*LINE_KEY).orderBy("trail").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*key).orderBy("trail").rowsBetween(Window.unboundedPreceding, -1)
     closed_until = F.max(F.concat("trail", F.lit("~"))).over(earlier)
 
-    columns = [*LINE_KEY, "schema_id", *kept]
+    columns = [*key, "schema_id", *kept]
     fields = declared_fields(published).select("schema_id", "field_path", "type", "mode")
     return (
         _nodes(lines.where(F.col("schema_id").isNotNull()), *columns)

@@ -8,16 +8,20 @@ slice's start is known, so this always ends with the exact result, and since pub
 rare it usually ends after two or three passes.
 """
 
+from collections.abc import Iterable, Iterator
+from dataclasses import replace
+from functools import cache
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from baleyard.functions.arrow import extended
 from baleyard.functions.schema_documents import field_types, read_table_schema, table_columns
 from baleyard.operators.gate import DECISIONS, TABLE_KEY, compiled_bodies
 from baleyard.operators.joins import latest, union_all
 from baleyard.operators.launches import LAUNCH_ORDER
-from baleyard.operators.sequences import SLICE, sequences
+from baleyard.operators.sequences import SLICE, Slices, sequences
 from baleyard.sinks.objects import write_documents
 from baleyard.storage import Folder
 from baleyard.workspace import materialize
@@ -51,32 +55,37 @@ def _verdict(new: dict | None, old: dict | None, exists: bool) -> str:
     return "only_in_old" if len(old) > len(new) else "match"
 
 
-def _replay_slice(launches: pa.Table, given: pa.Table) -> pa.Table:
+def _replay_slice(steps: Iterable[tuple], given: list[dict]) -> Iterator[tuple]:
     """``given`` holds the fields of all schemas involved, and each table's state at the start."""
-    fields, tables = {}, {}
-    for row in given.to_pylist():
-        fields[row["body_id"]] = row["fields"] and dict(row["fields"])
-        tables[row["table_object"]] = row["body_id"], row["revision"]
-
-    launches = launches.sort_by([(name, "ascending") for name in (*LAUNCH_ORDER, "position")])
-    steps = launches.select(["launch_id", "table_object", "body_id", "upload_schema"]).to_pydict()
-    verdicts, outcomes, refused = {}, [], None
-    for launch, table, proposed, may_upload in zip(*steps.values()):
+    fields = {row["body_id"]: row["fields"] and dict(row["fields"]) for row in given}
+    tables = {row["table_object"]: (row["body_id"], row["revision"]) for row in given}
+
+    @cache
+    def judge(proposed: str | None, current: str | None) -> str:
+        return _verdict(fields[proposed], fields[current], current is not None)
+
+    refused = None
+    for launch, table, proposed, may_upload in steps:
         if launch == refused:
-            outcomes.append((None, None, None))
+            yield None, None, None
             continue
         current, revision = tables[table]
-        if (proposed, current) not in verdicts:
-            old = fields.get(current)
-            verdicts[proposed, current] = _verdict(fields.get(proposed), old, current is not None)
-        verdict = verdicts[proposed, current]
+        verdict = judge(proposed, current)
         decision = DECISIONS.get((verdict, may_upload), "refuse")
         if decision == "publish":
             tables[table] = proposed, revision + 1
         elif decision == "refuse":
             refused = launch
-        outcomes.append((verdict, decision, tables[table][1]))
+        yield verdict, decision, tables[table][1]
 
+
+def _replay_slices(launches: pa.Table, slices: Slices) -> pa.Table:
+    steps = launches.select(["launch_id", "table_object", "body_id", "upload_schema"])
+    outcomes = (
+        outcome
+        for span, given in slices
+        for outcome in _replay_slice(zip(*steps[span].to_pydict().values()), given)
+    )
     for name, values in zip(("verdict", "decision", "revision"), zip(*outcomes)):
         launches = launches.append_column(name, pa.array(values))
     return launches.filter(launches["verdict"].is_valid())
@@ -105,6 +114,8 @@ def replay_launches(proposed: DataFrame, schemas: DataFrame, registry: DataFrame
     """
     scope = F.regexp_extract("table_object", r"(?s)\A.*?/tables/[^/]*/", 0)
     launches = sequences(materialize(proposed.withColumn("scope", scope)), _SCOPE, LAUNCH_ORDER)
+    # Positions refine the order only now, so that no launch is cut in two.
+    launches = replace(launches, order=[*LAUNCH_ORDER, "position"])
 
     registry = registry.withColumn("body_id", F.concat(F.lit("published "), F.sha2("body", 256)))
     published = registry.select("body_id", "body").distinct()
@@ -121,11 +132,11 @@ def replay_launches(proposed: DataFrame, schemas: DataFrame, registry: DataFrame
         .select(*_SLOT, "body_id", F.coalesce("n_published", F.lit(0)).alias("revision"))
     )
 
-    schema = StructType(launches.rows.schema.fields + StructType.fromDDL(_OUTCOME).fields)
+    schema = extended(launches.rows.schema, _OUTCOME)
     starts = unchanged
     while True:
         given = union_all(starts, proposals).join(fields, "body_id", "left")
-        judged = materialize(launches.per_slice(given, _replay_slice, schema))
+        judged = materialize(launches.map_slices(given, _replay_slices, schema))
         if not launches.is_cut:
             break
         guessed, starts = starts, materialize(_starts_implied_by(judged, unchanged))

@@ -7,6 +7,7 @@ the next.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -15,14 +16,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from baleyard.functions.arrow import equal_runs
 from baleyard.operators.joins import lookup
 from baleyard.workspace import materialize
 
 SLICE = "slice_no"
 SLICE_ROWS_SETTING = "spark.baleyard.sliceRows"
 
+Slices = list[tuple[slice, list[dict]]]
+
 _FEWEST_SLICE_ROWS = 50_000
-_MOST_SLICE_ROWS = 4_000_000
+_MOST_SLICE_ROWS = 2_000_000
 
 # For each running aggregate: how to compute it, and how to combine two partial results.
 _AGGREGATES = {
@@ -67,27 +71,36 @@ class Sequences:
         rows = lookup(self.rows, materialize(totals.withColumns(carried).drop(*values)), unit)
         return replace(self, rows=rows.withColumns(columns).drop(*carried))
 
-    def per_slice(
-        self,
-        inputs: DataFrame,
-        function: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: StructType,
+    def map_slices(
+        self, inputs: DataFrame, function: Callable[[pa.Table, Slices], pa.Table], schema: StructType
     ) -> DataFrame:
-        """Call ``function`` with each slice's rows, in order, and its rows of ``inputs``."""
+        """Run ``function`` on the slices, with the rows of ``inputs`` that belong to each.
+
+        It is called once per task, with the task's sorted rows and a list of its slices: their
+        positions in those rows and their inputs. A task has about as many rows as a full slice.
+        """
         unit = [*self.keys, SLICE]
-        ascending = [(name, "ascending") for name in self.order]
+        ascending = [(name, "ascending") for name in (*self.keys, *self.order)]
         # Spark confuses the two sides of a cogroup if they share columns.
         aliases = {name: f"given_{name}" for name in inputs.columns}
-        given_unit = [aliases[name] for name in unit]
-
-        def in_order(rows: pa.Table, given: pa.Table) -> pa.Table:
-            return function(rows.sort_by(ascending), given.rename_columns(list(aliases)))
 
-        # A fixed number of tasks keeps narrow rows from being coalesced onto a few cores.
-        left = self.rows.repartition(self.n_tasks, *unit)
-        right = inputs.withColumnsRenamed(aliases).repartition(self.n_tasks, *given_unit)
-        both = left.groupBy(*unit).cogroup(right.groupBy(*given_unit))
-        return both.applyInArrow(in_order, schema)
+        def run_task(rows: pa.Table, given: pa.Table) -> pa.Table:
+            rows = rows.drop_columns("task").combine_chunks().sort_by(ascending)
+            inputs_of = defaultdict(list)
+            for row in given.drop_columns("own_task").rename_columns(list(aliases)).to_pylist():
+                inputs_of[tuple(row[name] for name in unit)].append(row)
+            labels = [rows[name].combine_chunks() for name in unit]
+            slices = [
+                (run, inputs_of[tuple(label[run.start].as_py() for label in labels)])
+                for run in equal_runs(labels)
+            ]
+            return function(rows, slices)
+
+        task = F.col(SLICE) if self.is_cut else F.pmod(F.hash(*self.keys), F.lit(self.n_tasks))
+        left = self.rows.withColumn("task", task).repartitionById(self.n_tasks, "task")
+        right = inputs.withColumn("own_task", task).repartitionById(self.n_tasks, "own_task")
+        both = left.groupBy("task").cogroup(right.withColumnsRenamed(aliases).groupBy("own_task"))
+        return both.applyInArrow(run_task, schema)
 
 
 def _slice_rows(spark: SparkSession, n_rows: int) -> int:

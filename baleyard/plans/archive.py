@@ -58,15 +58,15 @@ def read_index_lines(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def unpack_bundle_blobs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Unpack stored gzip bundles into numbered lines.
+    """Unpack stored gzip bundles into numbered lines, with U+FFFD for bytes that aren't UTF-8.
 
     A damaged blob gives no lines at all, and is copied to the table ``quarantine``.
     """
     blobs = bundle_objects(Inputs(spark, data_dir).table("bundle_blobs"))
     quarantine = LogTable(spark, output_folder(spark, out_dir, "unpack_bundle_blobs") + "/quarantine")
-    lines = materialize(unpack(blobs.select("blob_id", "content")).drop("line_bytes"))
+    lines = materialize(unpack(blobs.select("blob_id", "content")))
     quarantine.append_new(blobs.join(lines.where("NOT intact"), "blob_id", "left_semi"), ["blob_id"])
-    return lines.where(F.col("line_no").isNotNull()).select("blob_id", "line_no", "line")
+    return lines.dropna().selectExpr("blob_id", "line_no", "make_valid_utf8(line) AS line")
 
 
 def verify_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def bundle_row_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile paired bundles line by line: every missing, misplaced or unreadable line."""
     inputs = Inputs(spark, data_dir)
     pairs = materialize(pair_objects(inputs.objects))
-    faults = row_faults(inputs.table("archive_lines"), pairs).join(pairs, "data_id")
+    faults = row_faults(inputs.lines, pairs).join(pairs, "data_id")
     return faults.select(*BUNDLE_KEY, "side", "line_no", "filename", "other_line_no", "fault")
 
 

@@ -9,8 +9,8 @@ from baleyard.operators.bundles import distinct_files, judge
 from baleyard.operators.catalog import catalog
 from baleyard.operators.gate import published_schemas
 from baleyard.operators.launches import check_launches, datatype_schemas
-from baleyard.operators.lines import data_lines, index_lines
-from baleyard.sources.tables import read_table, with_copy_id
+from baleyard.operators.lines import LINE_KEY, data_lines, index_lines
+from baleyard.sources.tables import read_table, spread, with_copy_id
 from baleyard.workspace import materialize
 
 
@@ -31,7 +31,7 @@ class Inputs:
     @cached_property
     def entries(self) -> DataFrame:
         """Spool entries with their contents, repeats included."""
-        return with_copy_id(self.table("spool_files"))
+        return spread(with_copy_id(self.table("spool_files")), "file_id")
 
     @cached_property
     def files(self) -> DataFrame:
@@ -46,15 +46,20 @@ class Inputs:
     def data_objects(self) -> DataFrame:
         return self.objects.where("kind = 'data'")
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The text of all archived lines, ready to be parsed."""
+        return spread(self.table("archive_lines"), *LINE_KEY)
+
     def data_lines(self, *datatypes: str) -> DataFrame:
         """The lines of all data objects, or of those with the given datatypes."""
-        return data_lines(self.table("archive_lines"), self.objects, datatypes or None)
+        return data_lines(self.lines, self.objects, datatypes or None)
 
     def readable_lines(self, *datatypes: str) -> DataFrame:
         return self.data_lines(*datatypes).where("readable")
 
     def index_lines(self) -> DataFrame:
-        return index_lines(self.table("archive_lines"), self.objects)
+        return index_lines(self.lines, self.objects)
 
     @cached_property
     def published(self) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from baleyard.functions.common import first_match
 from baleyard.functions.envelope import ARCHIVER_COLUMNS
 from baleyard.functions.json_values import with_json
+from baleyard.functions.names import TABLE_SUFFIX
 from baleyard.functions.times import micros_between, seconds
 from baleyard.operators.gate import TABLE_KEY
-from baleyard.operators.joins import union_all
 from baleyard.operators.lines import LINE_KEY, parse_data_lines, unreadable_lines
 from baleyard.operators.measurements import MEASUREMENT_FILE, UPLOAD_ORDER, merge_measurements
 from baleyard.operators.payloads import violations, with_schema_id
@@ -26,20 +26,23 @@ _FATES = ("unreadable", "held", "rejected", "loaded")
 
 
 def typed_table(spark: SparkSession, out_dir: str, bucket: str, table_object: str) -> DatedTable:
-    """The table that ``load_bundles_to_tables`` keeps for a published schema."""
-    name = safe_name(f"{bucket}/{table_object.removesuffix('.table.json')}")
+    """The table that ``load_bundles_to_tables`` keeps for a published schema.
+
+    If the schema has names that differ only in case, reading needs ``spark.sql.caseSensitive``.
+    """
+    name = safe_name(f"{bucket}/{table_object.removesuffix(TABLE_SUFFIX)}")
     return DatedTable(spark, f"{out_dir}/tables/{name}", "date")
 
 
-def _lines_by_fate(inputs: Inputs) -> DataFrame:
+def _lines_by_fate(lines: DataFrame, published: DataFrame) -> DataFrame:
     """All data lines with their ``fate``, stored in a folder per ``target`` schema.
 
     Loaded lines have their payload parsed; the others keep their text and reasons.
     """
-    lines = with_schema_id(inputs.data_lines(), inputs.published)
+    lines = with_schema_id(lines, published)
     reason = F.concat_ws(" ", "violation", "field_path")
     rejections = (
-        violations(lines.where("readable"), inputs.published)
+        violations(lines.where("readable"), published, LINE_KEY)
         .groupBy(*LINE_KEY)
         .agg(F.sort_array(F.collect_list(reason)).alias("violations"))
     )
@@ -66,18 +69,10 @@ def _lines_by_fate(inputs: Inputs) -> DataFrame:
     return materialize(staged.hint("rebalance", "target"), partition_by=["target"])
 
 
-def load_bundles_to_tables(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Load all data bundles into dated, typed tables, one per published schema.
-
-    Types and comments come from the schemas alone. Lines that are unreadable, have no usable
-    schema (held) or break it (rejected) go to the table ``quarantine``. Every date that has a
-    line is replaced, so a rerun adds nothing. Returns the counts per table and date.
-    """
-    inputs = Inputs(spark, data_dir)
-    out_dir = output_folder(spark, out_dir, "load_bundles_to_tables")
-    lines = _lines_by_fate(inputs)
+def load_lines(lines: DataFrame, published: DataFrame, out_dir: str) -> DataFrame:
+    """Write parsed data lines to their typed tables or the quarantine, and count them."""
+    spark = lines.sparkSession
+    lines = _lines_by_fate(lines, published)
     set_aside = lines.where(F.col("target").isNull()).selectExpr(
         *LINE_KEY, *TABLE_KEY, "file_date", "line", "fate AS reason", "violations"
     )
@@ -89,7 +84,7 @@ def load_bundles_to_tables(
     )
     dates = counts.groupBy(*TABLE_KEY).agg(F.collect_set(F.expr("string(file_date)")).alias("dates"))
     # Each table has a type, and so a plan, of its own. The registry bounds their number.
-    tables = inputs.published.where("status = 'ok'").join(dates, TABLE_KEY).collect()
+    tables = published.where("status = 'ok'").join(dates, TABLE_KEY).collect()
     columns_for = cache(typed_columns)
 
     def load(table: Row) -> None:
@@ -102,6 +97,18 @@ def load_bundles_to_tables(
     return counts
 
 
+def load_bundles_to_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load all data bundles into dated, typed tables, one per published schema.
+
+    Types and comments come from the schemas alone. Lines that are unreadable, have no usable
+    schema (held) or break it (rejected) go to the table ``quarantine``. Every date that has a
+    line is replaced, so a rerun adds nothing. Returns the counts per table and date.
+    """
+    inputs = Inputs(spark, data_dir)
+    out_dir = output_folder(spark, out_dir, "load_bundles_to_tables")
+    return load_lines(inputs.data_lines(), inputs.published, out_dir)
+
+
 def upsert_measurements(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, increments: int = 3
 ) -> DataFrame:
@@ -151,7 +158,7 @@ def _refresh(inputs: Inputs, eligible: Column, table: DatedTable, loaded: LogTab
     dates = table.dates_in(changed)
     due = objects.join(changed, _TABLE_DATE, "left_semi")
     fresh = (
-        parse_data_lines(inputs.table("archive_lines").join(due, "object_id"))
+        parse_data_lines(inputs.lines.join(due, "object_id"))
         .where("readable")
         .select(*_TABLE_DATE, *LINE_KEY, "line_date", *ARCHIVER_COLUMNS.values(), "raw")
     )

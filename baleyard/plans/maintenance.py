@@ -57,7 +57,7 @@ def rebuild_missing_indexes(
         .withColumn("index_object", index_name_of(F.col("data_object")))
     )
     entry = index_line(F.col("filename"), F.col("line_bytes"), format_time_added(F.col("opened_at")))
-    parsed = parse_data_lines(inputs.table("archive_lines").join(orphans, "object_id"))
+    parsed = parse_data_lines(inputs.lines.join(orphans, "object_id"))
     lines = materialize(
         parsed.select("bucket", "index_object", *LINE_KEY, "readable", entry.alias("index_line"))
     )
@@ -106,7 +106,7 @@ def compact_archive(
     placed = materialize(packed.withColumn("data_object", name).drop("line_bytes"))
 
     entry = index_line(F.col("filename"), F.col("size"), format_time_added(F.col("arrived_at")))
-    lines = parse_data_lines(inputs.table("archive_lines").join(placed, LINE_KEY))
+    lines = parse_data_lines(inputs.lines.join(placed, LINE_KEY))
     receipts = _write_bundles(lines.withColumn("index_line", entry), out_dir)
     return (
         placed.groupBy(*BUNDLE_KEY, "folder", "bundle_no")
@@ -128,7 +128,7 @@ def migrate_archive_layout(
         raise ValueError(f"organization {organization!r} may hold only a-z and 0-9")
     inputs = Inputs(spark, data_dir)
     out_dir = output_folder(spark, out_dir, "migrate_archive_layout")
-    lines = inputs.table("archive_lines")
+    lines = inputs.lines
     pairs = materialize(pair_objects(inputs.objects.where(F.col("home") == FIRST_HOME)))
     faults = row_faults(lines, pairs).groupBy("data_id").agg(F.count("*").alias("n_faults"))
     unfit = pairs.join(faults, "data_id", "left").where("status != 'paired' OR n_faults > 0")

@@ -5,10 +5,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from baleyard.functions.common import per_value
+from baleyard.functions.arrow import per_value
 from baleyard.functions.json_shapes import is_object
 from baleyard.operators.admission import judge_contents
-from baleyard.operators.classifier import predict_datatypes, train_classifier, with_member_names
+from baleyard.operators.classifier import member_names, predict_datatypes, train_classifier
 from baleyard.operators.lines import line_totals
 from baleyard.plans.inputs import Inputs
 from baleyard.session import run_together
@@ -70,13 +70,10 @@ def misfiled_payloads(spark: SparkSession, data_dir: str, out_dir: str | None =
     inputs = Inputs(spark, data_dir)
     saved = SnapshotTable(spark, output_folder(spark, out_dir, "misfiled_payloads") + "/model")
     payload = F.col("payload")
-    examples = with_member_names(inputs.readable_lines().where(is_object(payload)), payload)
-    spooled = (
-        judge_contents(inputs.table("spool_files").where("kind = 'file'"))
-        .withColumn("payload", F.make_valid_utf8(F.col("raw").cast("string")))
-        .where((F.col("verdict") == "ok") & is_object(payload))
-    )
-    described = with_member_names(spooled, payload).select("file_id", "datatype", "members")
+    examples = inputs.readable_lines().where(is_object(payload)).select("datatype", member_names(payload))
+    spooled = judge_contents(inputs.entries.where("kind = 'file'"))
+    spooled = spooled.where((F.col("verdict") == "ok") & is_object(payload))
+    described = spooled.select("file_id", "datatype", member_names(payload))
     model, files = run_together(
         spark,
         [

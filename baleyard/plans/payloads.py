@@ -22,7 +22,7 @@ def payload_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the undeclared and wrongly typed fields in every archived payload."""
     inputs = Inputs(spark, data_dir)
     lines = with_schema_id(inputs.readable_lines(), inputs.published)
-    found = violations(lines, inputs.published)
+    found = violations(lines, inputs.published, LINE_KEY)
     return found.select(*LINE_KEY, "field_path", "violation", "schema_id")
 
 

@@ -70,7 +70,8 @@ def approx_file_size_quantiles(
 def approx_frequent_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find clients with more than 0.5% of all latency measurements, which distort statistics.
 
-    Frequent-item sketches are merged in two levels, so clients are never shuffled.
+    Frequent-item sketches are merged in two levels, so clients are never shuffled. The last
+    merge has a constant key, since Spark cannot combine the zero sketches of an empty input.
     """
     lines = Inputs(spark, data_dir).readable_lines("rtt1")
     return (
@@ -83,6 +84,7 @@ def approx_frequent_clients(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("n_rows"),
             F.expr(f"approx_top_k_accumulate(client, {_TRACKED_CLIENTS})").alias("sketch"),
         )
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("n_rows").alias("n_total"),
             F.expr(f"approx_top_k_combine(sketch, {_TRACKED_CLIENTS})").alias("sketch"),
@@ -105,6 +107,6 @@ def approx_archived_files(
     known = inputs.index_lines().where("readable").select(key_digest([*NODE, "filename"]))
     out_dir = output_folder(spark, out_dir, "approx_archived_files")
     summary = SnapshotTable(spark, f"{out_dir}/archived_filter").replace(build_filter(materialize(known)))
-    admitted = admit(inputs.table("spool_files"), inputs.settings).where("admitted")
+    admitted = admit(inputs.entries, inputs.settings).where("admitted")
     files = admitted.select("file_id", key_digest([*NODE, "path"])).distinct()
     return might_contain(files, summary, "maybe_archived").drop("digest")

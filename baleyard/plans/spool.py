@@ -20,7 +20,7 @@ def file_admission(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     inputs = Inputs(spark, data_dir)
     columns = ["file_id", "clean_path", "watched", "reason", "admitted", "file_date"]
-    entries = admit(inputs.table("spool_files"), inputs.settings)
+    entries = admit(inputs.entries, inputs.settings)
     files = materialize(entries.select(*columns, "agent_id", "datatype", "path", "arrived_at").distinct())
     archive = Archive(spark, output_folder(spark, out_dir, "file_admission"))
     unread = files.withColumn("verdict", F.lit(None).cast("string"))
@@ -30,20 +30,15 @@ def file_admission(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def content_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each regular file holds strict JSON on one line, and fingerprint those that do."""
-    files = judge_contents(Inputs(spark, data_dir).table("spool_files").where("kind = 'file'"))
-    raw = F.when(F.col("verdict") == "ok", F.col("raw"))
-    return files.select(
-        "file_id",
-        "verdict",
-        F.octet_length(raw).cast("long").alias("raw_bytes"),
-        F.sha2(raw, 256).alias("raw_sha256"),
-    ).distinct()
+    files = judge_contents(Inputs(spark, data_dir).entries.where("kind = 'file'"))
+    digest = F.when(F.col("verdict") == "ok", F.sha2("payload", 256))
+    return files.select("file_id", "verdict", "raw_bytes", digest.alias("raw_sha256")).distinct()
 
 
 def payload_format_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find valid JSON that no table can hold: no outer object, or mixed or nested arrays."""
-    files = judge_contents(Inputs(spark, data_dir).table("spool_files").where("kind = 'file'"))
-    text = F.make_valid_utf8(F.col("raw").cast("string"))
+    files = judge_contents(Inputs(spark, data_dir).entries.where("kind = 'file'"))
+    text = F.col("payload")
     return (
         files.where("verdict = 'ok'")
         .withColumns({"outer_type": outer_type(text), "faults": array_faults(text)})

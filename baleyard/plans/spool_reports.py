@@ -7,8 +7,8 @@ from baleyard.functions.paths import parent_of
 from baleyard.functions.times import micros_between
 from baleyard.operators.admission import admit, fate, judge_contents
 from baleyard.operators.bundles import ARRIVAL_ORDER, assign
-from baleyard.operators.joins import latest
-from baleyard.operators.notifications import UPLOAD_TIMEOUT_S
+from baleyard.operators.joins import latest, union_all
+from baleyard.operators.notifications import UPLOAD_TIMEOUT_S, significant_events
 from baleyard.operators.sequences import exact_percentiles, sequences
 from baleyard.plans.inputs import Inputs
 from baleyard.workspace import materialize
@@ -31,7 +31,7 @@ def spool_tree_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     Files are summed per folder first, so that only folders are repeated for their ancestors.
     """
     inputs = Inputs(spark, data_dir)
-    entries = admit(inputs.table("spool_files"), inputs.settings).select(
+    entries = admit(inputs.entries, inputs.settings).select(
         "agent_id", "clean_path", *ARRIVAL_ORDER, "kind", "size", "modified_at", "admitted"
     )
     folders = (
@@ -64,7 +64,7 @@ def spool_fate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     cause = F.expr("if(watched, coalesce(reason, nullif(verdict, 'ok')), NULL)")
     files = (
-        judge_contents(admit(inputs.table("spool_files"), inputs.settings))
+        admit(judge_contents(inputs.entries), inputs.settings)
         .select("file_id", "agent_id", *_STREAM, "size", F.concat_ws(":", fate(), cause).alias("outcome"))
         .distinct()
     )
@@ -86,7 +86,7 @@ def late_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = Window.partitionBy(*_STREAM)
     share = F.sum("n_files").over(stream.orderBy("days_late")) / F.sum("n_files").over(stream)
     return (
-        admit(inputs.table("spool_files"), inputs.settings)
+        admit(inputs.entries, inputs.settings)
         .where("admitted")
         .select("file_id", "agent_id", *_STREAM, "size", days_late.alias("days_late"))
         .distinct()
@@ -116,11 +116,10 @@ def archive_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def open_bundle_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size each agent's memory: the most bundles and bytes that it holds open at one time."""
-    changes = (
-        assign(Inputs(spark, data_dir).files)
-        .withColumns({"opened": F.expr("int(opens_bundle)"), "held": F.expr("nvl(line_bytes, 0)")})
+def _load_changes(assigned: DataFrame) -> DataFrame:
+    """Per agent and instant: the bundles opened, and the net change in open bundles and bytes."""
+    return (
+        assigned.withColumns({"opened": F.expr("int(opens_bundle)"), "held": F.expr("nvl(line_bytes, 0)")})
         .selectExpr(
             "agent_id",
             "stack(2, arrived_at, opened, opened, held, closed_at, 0, -opened, -held)"
@@ -129,17 +128,47 @@ def open_bundle_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("agent_id", "at")
         .agg(*(F.sum(name).alias(name) for name in ("opened", "bundles", "bytes")))
     )
-    levels = sequences(materialize(changes), ["agent_id"], ["at"]).running(
-        {"open_bundles": ("sum", F.col("bundles")), "open_bytes": ("sum", F.col("bytes"))}
-    )
+
+
+def _with_levels(changes: DataFrame, *order: str) -> DataFrame:
+    levels = {"open_bundles": ("sum", F.col("bundles")), "open_bytes": ("sum", F.col("bytes"))}
+    return sequences(materialize(changes), ["agent_id"], order).running(levels).rows
+
+
+def open_bundle_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size each agent's memory: the most bundles and bytes that it holds open at one time."""
+    levels = _with_levels(_load_changes(assign(Inputs(spark, data_dir).files)), "at")
 
     def first_peak(level: str) -> Column:
         return F.min_by("at", F.when(F.col(level) > 0, F.struct(-F.col(level), "at")))
 
-    return levels.rows.groupBy("agent_id").agg(
+    return levels.groupBy("agent_id").agg(
         F.sum("opened").alias("n_bundles"),
         F.max("open_bundles").alias("peak_bundles"),
         first_peak("open_bundles").alias("peak_bundles_at"),
         F.max("open_bytes").alias("peak_bytes"),
         first_peak("open_bytes").alias("peak_bytes_at"),
     )
+
+
+def restart_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each agent restart how many bundles and bytes were open at that moment.
+
+    An uploader that keeps open bundles only in memory loses them then, and their files wait for
+    a rescan. This is the price of long age limits. Bundles are taken as they would be without
+    restarts, and whatever happens in the instant of a restart comes before it.
+    """
+    inputs = Inputs(spark, data_dir)
+    restarts = (
+        significant_events(inputs.table("watch_events"), inputs.table("agents"))
+        .where("op = 'restart'")
+        .selectExpr("agent_id", "event_at AS at", "event_id")
+        .distinct()
+    )
+    timeline = union_all(_load_changes(assign(inputs.files)), restarts)
+    return (
+        _with_levels(timeline, "at", "event_id")
+        .where(F.col("event_id").isNotNull())
+        .selectExpr("event_id", "agent_id", "at AS restarted_at", "open_bundles", "open_bytes")
+        .fillna(0)
+    )

@@ -64,7 +64,8 @@ def _narrow_search(search: DataFrame, files: Sequences, slices: DataFrame) -> Da
         F.sequence(F.lit(1), F.lit(_TRIALS_PER_PASS)),
         lambda trial: failing + F.ceil((passing - failing) * trial / _TRIALS_PER_PASS),
     )
-    limits = search.select(*_UPLOADER, "n_age_only", "failing", F.explode(F.array_distinct(spaced)).alias("steps"))
+    steps = F.explode(F.array_distinct(spaced)).alias("steps")
+    limits = search.select(*_UPLOADER, "n_age_only", "failing", steps)
     trials = slices.join(limits, _UPLOADER).withColumn("size_max", F.col("steps") * _SIZE_STEP)
     return (
         try_limits(files, trials)

@@ -2,30 +2,37 @@
 
 import contextvars
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from importlib import resources
 from typing import TypeVar
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from baleyard.storage import Folder
-from baleyard.workspace import new_folder
+from baleyard.workspace import shared_folder
 
 T = TypeVar("T")
 
-_ARCHIVE_NAME = "baleyard-library.zip"
 _CONCURRENT_ACTIONS = 8
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session in UTC without a web page. ``settings`` are ordinary Spark properties."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
     builder = SparkSession.builder.appName("baleyard")
-    spark = builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
     ship_library(spark)
     return spark
 
@@ -33,7 +40,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in tasks. Further calls in an application do nothing."""
     context = spark.sparkContext
-    if any(name.endswith(_ARCHIVE_NAME) for name in context.listFiles):
+    if context in _shipped_to:
         return
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
@@ -44,9 +51,10 @@ def ship_library(spark: SparkSession) -> None:
                 pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
-    folder = Folder(new_folder(spark, "library"))
-    folder.write(_ARCHIVE_NAME, packed.getvalue())
-    context.addPyFile(f"{folder.uri}/{_ARCHIVE_NAME}")
+    folder, name = Folder(shared_folder(spark)), f"{__package__}-{uuid.uuid4().hex}.zip"
+    folder.write(name, packed.getvalue())
+    context.addPyFile(f"{folder.uri}/{name}")
+    _shipped_to.add(context)
 
 
 @contextmanager
@@ -65,6 +73,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def task_count(spark: SparkSession) -> int:
+    """Tasks for a step that waits on files, which is slow even if its rows are few and narrow."""
+    chosen = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return max(chosen, spark.sparkContext.defaultParallelism)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones don't idle the cluster."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

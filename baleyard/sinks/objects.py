@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from baleyard.functions.arrow import equal_runs, extended
+from baleyard.session import task_count
 from baleyard.storage import Folder
 
 _GZIP_CONTAINER = 16 + zlib.MAX_WBITS
@@ -74,15 +75,10 @@ class _Draft:
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pa.RecordBatch]]:
     """Cut sorted batches wherever the struct ``target`` changes."""
-    for batch in filter(len, batches):
+    for batch in batches:
         targets = batch["target"]
-        ends = {
-            end for part in targets.flatten() for end in pc.run_end_encode(part).run_ends.to_pylist()
-        }
-        start = 0
-        for end in sorted(ends):
-            yield targets[start].as_py(), batch.slice(start, end - start)
-            start = end
+        for run in equal_runs(targets.flatten()):
+            yield targets[run.start].as_py(), batch[run]
 
 
 def _write_each(
@@ -92,10 +88,7 @@ def _write_each(
     returns: str,
 ) -> DataFrame:
     """Call ``write`` with each target's rows in order. A failure is reported, not raised."""
-    schema = StructType(
-        [lines.schema[name] for name in target]
-        + StructType.fromDDL(f"{returns}, error string").fields
-    )
+    schema = extended(lines.select(*target).schema, f"{returns}, error string")
     arrow_schema = to_arrow_schema(schema)
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +105,7 @@ def _write_each(
 
     texts = [name for name in lines.columns if name not in (*target, "ordinal")]
     return (
-        lines.repartition(*target)
+        lines.repartition(task_count(lines.sparkSession), *target)
         .sortWithinPartitions(F.xxhash64(*target), *target, "ordinal")
         .select(F.struct(*target).alias("target"), *(F.col(t).cast("binary") for t in texts))
         .mapInArrow(write_partition, schema)

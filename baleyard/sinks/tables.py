@@ -85,9 +85,8 @@ class LogTable(_Table):
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the rows whose keys the table lacks, so that a second run adds nothing."""
-        stored = self.read()
-        if stored is not None:
-            rows = lookup(rows, stored.select(*keys), keys, "left_anti")
+        if self.commits():
+            rows = lookup(rows, self.read().select(*keys), keys, "left_anti")
         return self.append(rows)
 
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from baleyard.functions.arrow import extended
 from baleyard.functions.names import DATA_SUFFIX, INDEX_SUFFIX
 
 _GZIP_CONTAINER = 16 + zlib.MAX_WBITS
 _PIECE_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 256
-_LINE = "intact boolean, line_no int, line string, line_bytes bigint"
+_LINE = "intact boolean, line_no int, line binary"
 
 
 def bundle_objects(objects: DataFrame) -> DataFrame:
@@ -63,17 +64,16 @@ def _split_lines(body: Iterable[bytes]) -> Iterator[bytes]:
 def _line_rows(content: bytes | None) -> Iterator[tuple]:
     body, line_no = _checked_body(content or b""), None
     for line_no, line in enumerate(_split_lines(body or [])):
-        yield True, line_no, line.decode(errors="replace"), len(line)
+        yield True, line_no, line
     if line_no is None:
-        yield body is not None, None, None, None
+        yield body is not None, None, None
 
 
 def unpack(objects: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``intact``, ``line_no``, ``line`` and ``line_bytes``.
+    """Replace ``content`` by ``intact``, ``line_no`` and ``line``.
 
-    Lines end at line feeds only. ``line`` has U+FFFD for bytes that aren't UTF-8, while
-    ``line_bytes`` is the length as stored. An empty or damaged object gives one row without a
-    line; a damaged one never gives any of its lines.
+    Lines end at line feeds only, and keep their bytes even where those aren't UTF-8. An empty or
+    damaged object gives one row without a line; a damaged one never gives any of its lines.
     """
     kept = objects.drop("content").schema
     line_schema = StructType.fromDDL(_LINE)
@@ -91,10 +91,11 @@ def unpack(objects: DataFrame) -> DataFrame:
                 for line in _line_rows(content.as_py()):
                     owners.append(owner)
                     lines.append(line)
-                    size += (line[-1] or 0) + _ROW_OVERHEAD_BYTES
+                    size += len(line[-1] or b"") + _ROW_OVERHEAD_BYTES
                     if size >= _PIECE_BYTES:
                         yield assemble(batch, owners, lines)
                         owners, lines, size = [], [], 0
             yield assemble(batch, owners, lines)
 
-    return objects.mapInArrow(unpack_partition, StructType(kept.fields + line_schema.fields))
+    unpacked = objects.mapInArrow(unpack_partition, extended(kept, _LINE))
+    return unpacked.withColumn("line", F.col("line").cast("string"))

@@ -1,9 +1,16 @@
 """The input tables, each stored as ``<data_dir>/<name>.parquet`` (a file or a folder)."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from baleyard.session import ship_library
+from baleyard.storage import Folder
+
+# By default Spark makes no split smaller than this.
+_LEAST_SPLIT_BYTES = 4 * 2**20
 
 SCHEMAS = {
     "agents": (
@@ -50,6 +57,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def write_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Create an input table from the declared columns among ``rows``, and read it back."""
+    columns = StructType.fromDDL(SCHEMAS[name])
+    rows.to(columns).write.parquet(f"{data_dir}/{name}.parquet")
+    return read_table(rows.sparkSession, data_dir, name)
+
+
 def with_copy_id(scan: DataFrame) -> DataFrame:
     """Add ``copy_id``, which tells repeated rows of a Parquet scan apart by where they lie.
 
@@ -57,3 +71,16 @@ def with_copy_id(scan: DataFrame) -> DataFrame:
     without ever aggregating file contents.
     """
     return scan.withColumn("copy_id", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal a scan out by ``keys`` if it is too small to give most cores a split.
+
+    Compressed JSON takes far longer to parse than to shuffle. A large table is left as it is.
+    """
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    files = scan.inputFiles()
+    if len(files) * 2 > n_cores:
+        return scan
+    n_bytes = sum(Folder(unquote(file)).info("").size for file in files)
+    return scan if n_bytes * 2 > n_cores * _LEAST_SPLIT_BYTES else scan.repartition(n_cores, *keys)

@@ -1,6 +1,6 @@
 """Live metrics and alerts. Each monitor keeps one stored table, updated once per batch."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,7 +8,7 @@ from baleyard.functions.times import epoch, micros_between, seconds, start_of_ho
 from baleyard.operators.admission import admit, fate, judge_contents, set_aside
 from baleyard.operators.catalog import BUNDLE_KEY, catalog, pair_aggregates, size_histogram
 from baleyard.operators.joins import union_all
-from baleyard.operators.lines import data_lines
+from baleyard.operators.lines import LINE_KEY, data_lines
 from baleyard.operators.measurements import UPLOAD_ORDER
 from baleyard.operators.notifications import UPLOAD_TIMEOUT_S
 from baleyard.operators.payloads import violations, with_schema_id
@@ -110,7 +110,7 @@ def start_reject_rates(entries: DataFrame, settings: DataFrame, out_dir: str) ->
     hourly = SnapshotTable(spark, f"{out_dir}/hourly")
     quarantine = LogTable(spark, f"{out_dir}/quarantine")
     facts = ["file_id", "agent_id", "experiment", "datatype", "path", "arrived_at"]
-    files = judge_contents(admit(entries, settings)).select(*facts, "watched", "reason", "verdict")
+    files = admit(judge_contents(entries), settings).select(*facts, "watched", "reason", "verdict")
     hour_start = start_of_hour(F.col("arrived_at"))
     ones = {count: (fate() == name).cast("long") for name, count in _FATE_COUNTS.items()}
     fault_rate = F.expr("try_divide(n_rejected + n_bad, n_rejected + n_bad + n_good)")
@@ -153,7 +153,7 @@ def start_schema_drift(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         found = (
-            violations(batch, published, "created_at")
+            violations(batch, published, LINE_KEY, "created_at")
             .withColumns({"n_lines": F.lit(1), "last_seen": F.col("created_at")})
             .withColumnsRenamed(dict(zip(UPLOAD_ORDER, example)))
         )

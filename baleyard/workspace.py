@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from functools import lru_cache
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,17 @@ _log = logging.getLogger(__name__)
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
+@lru_cache(maxsize=8)
+def _default_file_system(spark: SparkSession) -> str:
+    return spark.sql("SET fs.defaultFS").first().value
+
+
 def qualify(spark: SparkSession, location: str | os.PathLike) -> str:
     """The URI that Spark means by ``location``, so that tasks resolve it the same way."""
     location = os.fspath(location)
     if urlparse(location).scheme:
         return location.rstrip("/")
-    default = spark.sql("SET fs.defaultFS").first().value
+    default = _default_file_system(spark)
     if urlparse(default).scheme in ("", "file"):
         return f"file:{os.path.abspath(location)}"
     if not location.startswith("/"):

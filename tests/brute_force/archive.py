@@ -43,7 +43,8 @@ def classify(item):
     other = item.plus(kind="other", **dict.fromkeys(NAME_PARTS.split()))
     if not (match := NAME.fullmatch(item.name)):
         return other
-    home, organization, experiment, folder, day, stamp, datatype, machine, site, again, suffix = match.groups()
+    home, organization, experiment, folder, day, *file_name = match.groups()
+    stamp, datatype, machine, site, again, suffix = file_name
     file_date, opened_at = exact_time(day, "%Y/%m/%d"), exact_time(stamp, STAMP)
     kind = {(datatype, "data"): "data", ("index1", "index1"): "index"}.get((folder, suffix))
     if not (kind and file_date and opened_at and experiment == again):

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 from functools import cached_property
 from statistics import fmean
 
-from tests.brute_force.tools import Record, digest, grouped, member, percentile, pick, typed
+from tests.brute_force.tools import Record, digest, grouped, member, ordered, percentile, pick, typed
 
 KINDS = ["RECORD", "BOOLEAN", "INTEGER", "FLOAT", "TIMESTAMP", "DATE", "STRING"]
 
@@ -24,6 +24,16 @@ def _violations(path, value, fields):
                     yield from _violations(f"{path}.{name}", inner, fields)
 
 
+def _per_violation(checked):
+    return [row.plus(field_path=path, violation=kind) for row in checked for path, kind in row.violations]
+
+
+def _fate_counts(checked):
+    for key, rows in grouped(checked, "bucket table_object file_date").items():
+        fates = Counter(row.fate for row in rows)
+        yield *key, *(fates[fate] for fate in ("unreadable", "held", "rejected", "loaded"))
+
+
 def _values(record, prefix=""):
     for name, value in record.items():
         for item in value if isinstance(value, list) else [value]:
@@ -85,29 +95,40 @@ class PayloadJobs:
     def records(self):
         return [line for line in self.readable if isinstance(line.payload, dict)]
 
-    @cached_property
-    def _violating(self):
-        return [
-            line.plus(field_path=path, violation=violation)
-            for line in self.checked_lines
-            for path, violation in line.violations
-        ]
-
     def _of(self, datatype):
         return [line for line in self.readable if line.datatype == datatype]
 
     def payload_violations(self):
-        return pick(self._violating, "object_id line_no field_path violation schema_id")
+        return pick(_per_violation(self.checked_lines), "object_id line_no field_path violation schema_id")
 
     def stream_schema_drift(self):
-        for key, lines in grouped(self._violating, "schema_id field_path violation").items():
+        found = _per_violation(self.checked_lines)
+        for key, lines in grouped(found, "schema_id field_path violation").items():
             first, last = lines[0], lines[-1]
             yield *key, len(lines), first.created_at, last.created_at, first.object_id, first.line_no
 
     def load_bundles_to_tables(self):
-        for key, lines in grouped(self.checked_lines, "bucket table_object file_date").items():
-            fates = Counter(line.fate for line in lines)
-            yield *key, *(fates[fate] for fate in ("unreadable", "held", "rejected", "loaded"))
+        return _fate_counts(self.checked_lines)
+
+    @cached_property
+    def _checked_files(self):
+        files = []
+        for file in ordered((f for f in self.files() if f.fate == "archived"), "arrived_at file_id"):
+            name = f"{file.agent.home}/tables/{file.experiment}/{file.datatype}.table.json"
+            schema = self.registry.get((file.agent.bucket, name))
+            usable = schema and schema.fields
+            found = set(_violations("raw", file.value, schema.fields)) if usable else set()
+            fate = "rejected" if found else "loaded" if usable else "held"
+            files.append(file.plus(bucket=file.agent.bucket, table_object=name, violations=found, fate=fate))
+        return files
+
+    def spool_to_tables(self):
+        return _fate_counts(self._checked_files)
+
+    def spool_schema_preflight(self):
+        found = _per_violation(self._checked_files)
+        for key, files in grouped(found, "agent_id datatype field_path violation").items():
+            yield *key, len(files), files[0].arrived_at, files[-1].arrived_at, files[0].path
 
     def field_fill_rates(self):
         by_schema = grouped(self.checked_lines, "schema_id")

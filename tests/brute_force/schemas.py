@@ -251,8 +251,8 @@ class SchemaJobs:
                 *_, verdict, decision = self.gate(launch, listed, registry)
                 revision = (registry[key].revision if key in registry else 0) + (decision == "publish")
                 if decision == "publish":
-                    fields = by_path(listed.compiled)
-                    registry[key] = launch.plus(fields=fields, revision=revision, updated_at=launch.started_at)
+                    fields, now = by_path(listed.compiled), launch.started_at
+                    registry[key] = launch.plus(fields=fields, revision=revision, updated_at=now)
                 rows.append((launch.launch_id, listed.datatype, *key, verdict, decision, revision))
                 if decision == "refuse":
                     break

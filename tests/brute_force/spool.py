@@ -431,6 +431,13 @@ class SpoolJobs:
             held = [(f.arrived_at, b.closed_at, f.line_bytes) for b in bundles for f in b.good]
             yield *key, len(bundles), *_peak(lives), *_peak(held)
 
+    def restart_exposure(self):
+        for event in (e for e in self.events if e.op == "restart" and e.agent_id in self.agents):
+            now, own = event.event_at, (b for b in self.bundles if b.agent_id == event.agent_id)
+            held = [bundle for bundle in own if bundle.opened_at <= now < bundle.closed_at]
+            size = sum(f.line_bytes for bundle in held for f in bundle.good if f.arrived_at <= now)
+            yield event.event_id, event.agent_id, now, len(held), size
+
     def bundle_limit_sweep(self):
         for size, age in product((1024, 20971520, 30000000), (10, 3600, 10800)):
             for key, files in grouped(self.files(size_max=size, age_max_s=age), "datatype").items():

@@ -85,7 +85,7 @@ def exact_time(text, form):
         time = datetime.strptime(text, form)
     except (TypeError, ValueError):
         return None
-    return time if time.strftime(form) == text else None
+    return time if time.strftime(form.replace("%Y", f"{time.year:04}")) == text else None
 
 
 def typed(value, column_type):

@@ -1,7 +1,11 @@
 import os
+from functools import cache
+from inspect import signature
+from types import SimpleNamespace
 
 import pytest
 
+from baleyard.cli import jobs
 from baleyard.session import build_session
 from tests.brute_force import BruteForce
 from tests.odd_fleet import odd_tables
@@ -38,6 +42,25 @@ def sample():
     return BruteForce(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def odd_run(spark, odd, tmp_path_factory):
+    """Runs a job on the odd fleet, once for all tests, and gives its rows and output folder."""
+
+    @cache
+    def run(name):
+        job, folder = jobs()[name], str(tmp_path_factory.mktemp(name))
+        options = {"out_dir": folder} if "out_dir" in signature(job).parameters else {}
+        return SimpleNamespace(rows=job(spark, odd.data_dir, **options).collect(), out_dir=folder)
+
+    return run
+
+
+@pytest.fixture
+def tables(spark, tmp_path_factory):
+    """Writes the given input tables to a new folder, and returns that."""
+    return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
+
+
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")

@@ -211,8 +211,9 @@ def columns_of(shape):
         column = {"name": name, "description": f"about {name}"}
         if isinstance(value, list):
             column["mode"], value = "REPEATED", value[0]
-        nested = isinstance(value, dict)
-        columns.append(column | ({"type": "RECORD", "fields": columns_of(value)} if nested else {"type": value}))
+        if isinstance(value, dict):
+            column["fields"], value = columns_of(value), "RECORD"
+        columns.append(column | {"type": value})
     return columns
 
 
@@ -279,7 +280,8 @@ def _schema_body(random, datatype):
     invalid = [[], [1], [{"type": "DATE"}], [added | {"type": "string"}], [added | {"type": "RECORD"}]]
     if random.random() < 0.04:
         return random.choice([None, "{}", "null", "[", "[] x"])
-    return json.dumps(random.choice(invalid if random.random() < 0.06 else usable), indent=random.choice([None, 1]))
+    chosen = random.choice(invalid if random.random() < 0.06 else usable)
+    return json.dumps(chosen, indent=random.choice([None, 1]))
 
 
 def _launches(random):
@@ -320,9 +322,15 @@ def _launches(random):
         paths = {f"/var/spool/datatypes/{datatype}.json": datatype for datatype in SHAPES}
         for path, datatype in (paths | {"/etc/a:b.json": "rtt1"}).items():
             files.append({"launch_id": launch_id, "path": path, "body": _schema_body(random, datatype)})
-    for agent_id, datatypes in ((1, ["annot1", "rtt1"]), (3, ["annot1"])):
-        launches.append(launch(200 + agent_id, agent_id=agent_id, datatypes=datatypes))
-        for datatype in datatypes:
+    last_flags = {
+        1: {"datatypes": ["annot1", "rtt1"]},
+        2: {"datatypes": []},
+        3: {"datatypes": ["annot1"]},
+        4: {"datatypes": ["rate1", "rtt1", "route1"], "bucket": "other"},
+    }
+    for agent_id, flags in last_flags.items():
+        launches.append(launch(200 + agent_id, agent_id=agent_id, **flags))
+        for datatype in flags["datatypes"]:
             body = compact(columns_of(SHAPES[datatype] | {f"by{agent_id}": "DATE"}))
             path = f"/var/spool/datatypes/{datatype}.json"
             files.append({"launch_id": 200 + agent_id, "path": path, "body": body})
@@ -387,7 +395,7 @@ _DATA_DAMAGE = [
     lambda line: line + "\r",
     lambda line: line + "}",
     lambda line: f"[{line}]",
-    lambda line: line.replace('"Date"', '"date"').replace('"Archiver"', '"archiver"').replace('"Raw"', '"raw"'),
+    lambda line: line.replace("Date", "date").replace("Archiver", "archiver").replace("Raw", "raw"),
     lambda line: line.replace("-", "/", 2),
     lambda line: line.replace("-", "/", 1),
     lambda line: line.replace('"Raw":', ' "Raw" :\t'),

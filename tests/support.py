@@ -21,12 +21,16 @@ def at(seconds):
     return START + timedelta(seconds=seconds)
 
 
+def write_rows(path, table, rows):
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
+    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+
+
 def write_tables(folder, **tables):
     """Write all input tables below ``folder``; those not given are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    for name, columns in SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(columns))
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), f"{folder}/{name}.parquet")
+    for name in SCHEMAS:
+        write_rows(f"{folder}/{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
@@ -115,6 +119,15 @@ def files_below(folder):
     }
 
 
+def expected_objects(bundles):
+    """What ``files_below`` should find in the store of these brute-force bundles."""
+    return {
+        f"{bundle.bucket}/{name}": body
+        for bundle in bundles
+        for name, body in ((bundle.data_object, bundle.data), (bundle.index_object, bundle.index))
+    }
+
+
 def _comparable(value):
     if isinstance(value, (list, tuple)):
         return tuple(map(_comparable, value))

@@ -10,6 +10,7 @@ from baleyard.functions.json_values import is_invalid_json
 from baleyard.functions.names import node_parts
 from baleyard.functions.paths import clean_path, is_watched
 from baleyard.functions.times import parse_date
+from baleyard.operators.joins import with_agent
 
 # The characters that an admitted path may have.
 _PATH_CHARACTERS = string.ascii_letters + string.digits + "/:._-"
@@ -56,7 +57,7 @@ def admit(entries: DataFrame, settings: DataFrame) -> DataFrame:
         "watched": is_watched(F.col("path"), F.col("extensions")),
     }
     return (
-        entries.join(settings, "agent_id")
+        with_agent(entries, settings)
         .select("*", computed_once(cleaned))
         .withColumn("below_data_dir", F.substr(path, F.length(data_dir) + 1))
         .withColumn("file_date", parse_date(F.substring(below, 2, 10), "/"))

@@ -13,6 +13,7 @@ from baleyard.functions.envelope import data_line, envelope_head, escaped_length
 from baleyard.functions.names import bundle_id, bundle_names
 from baleyard.functions.times import epoch, format_time_added, seconds
 from baleyard.operators.admission import admit, judge_contents, raw_value
+from baleyard.operators.joins import with_agent
 from baleyard.operators.packing import LIMITS, pack
 from baleyard.operators.sequences import sequences
 
@@ -76,7 +77,7 @@ def summarize(assigned: DataFrame) -> DataFrame:
 def with_names(rows: DataFrame, settings: DataFrame) -> DataFrame:
     """Add the agent's settings, and the id, object names and URL of each row's bundle."""
     return (
-        rows.join(settings.drop(*LIMITS), "agent_id")
+        with_agent(rows, settings.drop(*LIMITS))
         .withColumn("bundle_id", bundle_id(F.col("file_date"), F.col("stamp")))
         .withColumns(bundle_names(F.col("bundle_id")))
     )

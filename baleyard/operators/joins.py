@@ -9,15 +9,23 @@ from pyspark.sql import functions as F
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key. Null keys match each other.
 
-    Use it when ``table`` is an aggregate over the same keys. A plain join would reuse the
-    aggregate's partitioning, and adaptive execution could then not split a hot key over
-    several tasks. The null-safe comparison gives both sides a shuffle that it can split.
+    A plain join shares its partitioning with an aggregate over the same keys before or after
+    it, and adaptive execution then cannot split a hot key over several tasks. The null-safe
+    comparison gives the join a shuffle of its own, which can be split.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def with_agent(rows: DataFrame, agents: DataFrame) -> DataFrame:
+    """Add each row's agent, and drop rows of unknown agents.
+
+    Spark broadcasts the agents once it has seen that their table is small.
+    """
+    return lookup(rows, agents, ["agent_id"], "inner")
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row by ``order`` for each key, found by an aggregate that combines map-side."""
     others = [name for name in rows.columns if name not in keys]

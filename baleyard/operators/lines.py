@@ -1,6 +1,7 @@
 """Read the lines of catalogued bundles into columns."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from baleyard.functions.envelope import with_envelope, with_index_entry
 from baleyard.functions.paths import stem
 from baleyard.functions.times import parse_date
+from baleyard.operators.sequences import slice_rows
+from baleyard.sources.tables import spread
+from baleyard.workspace import materialize
 
 LINE_KEY = ["object_id", "line_no"]
 
@@ -31,23 +35,54 @@ def parse_index_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("readable", F.col("filename").isNotNull())
 
 
-def data_lines(
-    lines: DataFrame, objects: DataFrame, datatypes: Sequence[str] | None = None
-) -> DataFrame:
-    """The parsed lines of a catalog's data objects, with their objects' columns.
+class ArchiveLines:
+    """A table of archived lines, to be joined with rows about their objects.
 
-    Lines are normally parsed where they are read, so that the join moves only the columns that
-    a job uses. With ``datatypes`` the join comes first, so that no other lines are parsed.
+    One object may hold much of the table. The lines of long objects are therefore joined in
+    blocks, each of which gets its own copy of the object's row.
     """
-    data = objects.where("kind = 'data'")
-    if datatypes is None:
-        return parse_data_lines(lines).join(data, "object_id")
-    return parse_data_lines(lines.join(data.where(F.col("datatype").isin(*datatypes)), "object_id"))
 
-
-def index_lines(lines: DataFrame, objects: DataFrame) -> DataFrame:
-    """The parsed lines of a catalog's index objects, with their objects' columns."""
-    return parse_index_lines(lines.join(objects.where("kind = 'index'"), "object_id"))
+    def __init__(self, table: DataFrame):
+        self.rows = spread(table, *LINE_KEY)
+        self._table = table
+        self._block_lines = slice_rows(table.sparkSession)
+        self._block = F.expr(f"line_no div {self._block_lines}")
+
+    @cached_property
+    def _last_blocks(self) -> DataFrame | None:
+        """Parquet's statistics let this skip every row group without a long object."""
+        beyond = self._table.where(F.col("line_no") >= self._block_lines)
+        if beyond.isEmpty():
+            return None
+        return materialize(beyond.groupBy("object_id").agg(F.max(self._block).alias("last_block")))
+
+    def _join(self, lines: DataFrame, objects: DataFrame) -> DataFrame:
+        if self._last_blocks is None:
+            return lines.join(objects, "object_id")
+        blocks = objects.join(self._last_blocks, "object_id", "left").selectExpr(
+            *objects.columns, "explode(sequence(0L, nvl(last_block, 0))) AS block"
+        )
+        in_blocks = lines.withColumn("block", F.greatest(self._block, F.lit(0)))
+        return in_blocks.join(materialize(blocks), ["object_id", "block"]).drop("block")
+
+    def of(self, objects: DataFrame) -> DataFrame:
+        """The unparsed lines of these objects, with their columns."""
+        return self._join(self.rows, objects)
+
+    def data(self, objects: DataFrame, datatypes: Sequence[str] = ()) -> DataFrame:
+        """The parsed lines of a catalog's data objects, with their objects' columns.
+
+        Lines are normally parsed where they are read, so that the join moves only the columns
+        that a job uses. With ``datatypes`` the join comes first, so that no others are parsed.
+        """
+        data = objects.where("kind = 'data'")
+        if datatypes:
+            return parse_data_lines(self.of(data.where(F.col("datatype").isin(*datatypes))))
+        return self._join(parse_data_lines(self.rows), data)
+
+    def index(self, objects: DataFrame) -> DataFrame:
+        """The parsed lines of a catalog's index objects, with their objects' columns."""
+        return parse_index_lines(self.of(objects.where("kind = 'index'")))
 
 
 def unreadable_lines(parsed: DataFrame) -> DataFrame:

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from baleyard.functions.paths import is_watched
 from baleyard.functions.times import microseconds, next_multiple, seconds, whole_units
 from baleyard.operators.bundles import ARRIVAL_ORDER
-from baleyard.operators.joins import latest, lookup
+from baleyard.operators.joins import latest, lookup, with_agent
+from baleyard.operators.sequences import SLICE, sequences
+from baleyard.workspace import materialize
 
 # The events that mean that a file is complete.
 READY_OPS = ("close_write", "moved_to")
 UPLOAD_TIMEOUT_S = 3600
 
 AGENT_PATH = ["agent_id", "path"]
+EVENT_ORDER = ("event_at", "event_id")
 
 
 def significant_events(events: DataFrame, agents: DataFrame) -> DataFrame:
@@ -24,41 +27,58 @@ def significant_events(events: DataFrame, agents: DataFrame) -> DataFrame:
     op, path = F.col("op"), F.col("path")
     ready = op.isin(*READY_OPS) & is_watched(path, F.col("extensions"))
     return (
-        events.join(agents.select("agent_id", "extensions"), "agent_id")
+        with_agent(events, agents.select("agent_id", "extensions"))
         .where((op == "restart") | (path.isNotNull() & (ready | (op == "ack"))))
         .withColumn("op", F.when(op.isin(*READY_OPS), "ready").otherwise(op))
         .drop("extensions")
     )
 
 
-def pending_paths(events: DataFrame, agents: DataFrame) -> DataFrame:
-    """The paths that agents still remember after the last event.
+def unacknowledged(events: DataFrame) -> DataFrame:
+    """The announcements among ``significant_events`` that no acknowledgement or restart follows.
 
-    A path is pending exactly if it was announced after both its last acknowledgement and its
-    agent's last restart, so aggregates suffice and no events need to be replayed. The first such
-    announcement gives ``notified_at``; the rest count in ``n_suppressed``.
+    They are found by aggregates, without replaying any events in order.
     """
-    events = significant_events(events, agents).withColumn("at", F.struct("event_at", "event_id"))
+    events = events.withColumn("at", F.struct(*EVENT_ORDER))
     restarts = events.where("op = 'restart'").groupBy("agent_id").agg(F.max("at").alias("restart"))
     acks = events.where("op = 'ack'").groupBy(*AGENT_PATH).agg(F.max("at").alias("ack"))
-    ready = events.where("op = 'ready'").select(*AGENT_PATH, "at")
+    ready = events.where("op = 'ready'").select(*AGENT_PATH, "at").distinct()
     since_restart = lookup(ready, restarts, ["agent_id"]).where("restart IS NULL OR at > restart")
+    since_ack = lookup(since_restart, acks, AGENT_PATH).where("ack IS NULL OR at > ack")
+    return since_ack.select(*AGENT_PATH, "at.*")
+
+
+def pending_paths(events: DataFrame, agents: DataFrame) -> DataFrame:
+    """The paths that agents still remember after the last event.
+
+    A path's first open announcement gives ``notified_at``; the rest count in ``n_suppressed``.
+    """
     return (
-        lookup(since_restart, acks, AGENT_PATH)
-        .where("ack IS NULL OR at > ack")
+        unacknowledged(significant_events(events, agents))
         .groupBy(*AGENT_PATH)
-        .agg(
-            F.min("at.event_at").alias("notified_at"),
-            (F.count_distinct("at.event_id") - 1).alias("n_suppressed"),
-        )
+        .agg(F.min("event_at").alias("notified_at"), (F.count("*") - 1).alias("n_suppressed"))
     )
 
 
+def passed_on(events: DataFrame) -> DataFrame:
+    """Of stored, distinct ``significant_events``, those that announce a path that isn't pending.
+
+    That is so unless the path's previous event is an announcement since the agent's last restart.
+    """
+    op, at = F.col("op"), F.struct(*EVENT_ORDER)
+    by_agent = sequences(events, ["agent_id"], EVENT_ORDER)
+    restarted = by_agent.running({"restart": ("max", F.when(op == "restart", at))}).rows
+    by_path = sequences(materialize(restarted.where(op != "restart").drop(SLICE)), AGENT_PATH, EVENT_ORDER)
+    linked = by_path.running({"previous": ("max", F.struct(at.alias("at"), op))}, own_row=False).rows
+    is_new = "previous IS NULL OR previous.op = 'ack' OR previous.at < restart"
+    return linked.where(op == "ready").where(is_new).select(*events.columns)
+
+
 def scannable(entries: DataFrame, agents: DataFrame) -> DataFrame:
     """The watched regular files with a modification time, with their agents' rescan settings."""
     rescans = agents.select("agent_id", "extensions", "missed_age_s", "missed_interval_s")
     return (
-        entries.join(rescans, "agent_id")
+        with_agent(entries, rescans)
         .where("kind = 'file' AND modified_at IS NOT NULL")
         .where(is_watched(F.col("path"), F.col("extensions")))
     )

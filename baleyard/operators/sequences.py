@@ -103,7 +103,7 @@ class Sequences:
         return both.applyInArrow(run_task, schema)
 
 
-def _slice_rows(spark: SparkSession, n_rows: int) -> int:
+def slice_rows(spark: SparkSession, n_rows: int = 0) -> int:
     """One core's share of the rows, within bounds that suit a task's overhead and memory."""
     configured = spark.conf.get(SLICE_ROWS_SETTING, None)
     if configured:
@@ -120,7 +120,7 @@ def sequences(stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     """
     spark = stored.sparkSession
     n_rows, largest = stored.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    limit = _slice_rows(spark, n_rows or 0)
+    limit = slice_rows(spark, n_rows or 0)
     n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil((n_rows or 0) / limit))
     if (largest or 0) <= limit:
         return Sequences(stored.withColumn(SLICE, F.lit(0)), keys, order, n_tasks, is_cut=False)

@@ -80,7 +80,7 @@ def archiver_version_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     order = ["opened_at", "object_id"]
     builds = (
-        parse_data_lines(inputs.lines)
+        parse_data_lines(inputs.lines.rows)
         .where("readable")
         .groupBy("object_id")
         .agg(F.min_by(F.struct("version", "git_commit"), "line_no").alias("build"))
@@ -118,7 +118,7 @@ def archive_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     Far means more than three times those dates' median absolute deviation, ``spread``.
     """
     inputs = Inputs(spark, data_dir)
-    readable = parse_data_lines(inputs.lines).where("readable")
+    readable = parse_data_lines(inputs.lines.rows).where("readable")
     by_date = Window.partitionBy(*_STREAM).orderBy("file_date")
     last_quiet_date = F.coalesce(F.date_sub(F.lead("file_date").over(by_date), 1), "file_date")
     daily = (

@@ -9,7 +9,7 @@ from baleyard.operators.bundles import distinct_files, judge
 from baleyard.operators.catalog import catalog
 from baleyard.operators.gate import published_schemas
 from baleyard.operators.launches import check_launches, datatype_schemas
-from baleyard.operators.lines import LINE_KEY, data_lines, index_lines
+from baleyard.operators.lines import ArchiveLines
 from baleyard.sources.tables import read_table, spread, with_copy_id
 from baleyard.workspace import materialize
 
@@ -47,19 +47,18 @@ class Inputs:
         return self.objects.where("kind = 'data'")
 
     @cached_property
-    def lines(self) -> DataFrame:
-        """The text of all archived lines, ready to be parsed."""
-        return spread(self.table("archive_lines"), *LINE_KEY)
+    def lines(self) -> ArchiveLines:
+        return ArchiveLines(self.table("archive_lines"))
 
     def data_lines(self, *datatypes: str) -> DataFrame:
         """The lines of all data objects, or of those with the given datatypes."""
-        return data_lines(self.lines, self.objects, datatypes or None)
+        return self.lines.data(self.objects, datatypes)
 
     def readable_lines(self, *datatypes: str) -> DataFrame:
         return self.data_lines(*datatypes).where("readable")
 
     def index_lines(self) -> DataFrame:
-        return index_lines(self.lines, self.objects)
+        return self.lines.index(self.objects)
 
     @cached_property
     def published(self) -> DataFrame:

@@ -147,7 +147,7 @@ def _refresh(inputs: Inputs, eligible: Column, table: DatedTable, loaded: LogTab
     if (known := loaded.read()) is None:
         objects = objects.where("is_new")
     else:
-        objects = (
+        objects = materialize(
             objects.join(known.withColumn("known", F.lit(True)), "object_id", "left")
             .where("is_new OR known")
             .selectExpr("object_id", *_TABLE_DATE, "known IS NULL AS is_new")
@@ -158,7 +158,7 @@ def _refresh(inputs: Inputs, eligible: Column, table: DatedTable, loaded: LogTab
     dates = table.dates_in(changed)
     due = objects.join(changed, _TABLE_DATE, "left_semi")
     fresh = (
-        parse_data_lines(inputs.lines.join(due, "object_id"))
+        parse_data_lines(inputs.lines.of(due))
         .where("readable")
         .select(*_TABLE_DATE, *LINE_KEY, "line_date", *ARCHIVER_COLUMNS.values(), "raw")
     )

@@ -57,7 +57,7 @@ def rebuild_missing_indexes(
         .withColumn("index_object", index_name_of(F.col("data_object")))
     )
     entry = index_line(F.col("filename"), F.col("line_bytes"), format_time_added(F.col("opened_at")))
-    parsed = parse_data_lines(inputs.lines.join(orphans, "object_id"))
+    parsed = parse_data_lines(inputs.lines.of(orphans))
     lines = materialize(
         parsed.select("bucket", "index_object", *LINE_KEY, "readable", entry.alias("index_line"))
     )
@@ -106,7 +106,7 @@ def compact_archive(
     placed = materialize(packed.withColumn("data_object", name).drop("line_bytes"))
 
     entry = index_line(F.col("filename"), F.col("size"), format_time_added(F.col("arrived_at")))
-    lines = parse_data_lines(inputs.lines.join(placed, LINE_KEY))
+    lines = parse_data_lines(inputs.lines.rows.hint("merge").join(placed, LINE_KEY))
     receipts = _write_bundles(lines.withColumn("index_line", entry), out_dir)
     return (
         placed.groupBy(*BUNDLE_KEY, "folder", "bundle_no")
@@ -143,14 +143,14 @@ def migrate_archive_layout(
         .withColumn("data_object", F.concat(F.lit(f"{SECOND_HOME}/{organization}"), below_home))
     )
     indexes = moves.selectExpr("index_id AS object_id", "data_id")
-    entries = parse_index_lines(lines.join(indexes, "object_id")).selectExpr(
+    entries = parse_index_lines(lines.of(indexes)).selectExpr(
         "data_id AS object_id", "line_no", "filename", "written_time"
     )
     position = F.instr("line", F.col("old_object"))
     renamed = F.overlay("line", "data_object", position, F.length("old_object"))
     entry = index_line(F.col("filename"), F.octet_length("line"), F.col("written_time"))
     moved = (
-        lines.join(moves.withColumnRenamed("data_id", "object_id"), "object_id")
+        lines.of(moves.withColumnRenamed("data_id", "object_id"))
         .join(entries, LINE_KEY)
         .withColumn("line", F.when(position > 0, renamed).otherwise(F.col("line")))
         .select(*BUNDLE_KEY, F.col("line_no").alias("ordinal"), "line", entry.alias("index_line"))

@@ -41,9 +41,14 @@ class Replay:
         fewest = int(spark.conf.get(BATCHES_SETTING, str(_FEWEST_BATCHES)))
         n_batches = max(fewest, math.ceil(n_rows / (_ROWS_PER_FILE * n_cores)))
         n_files = n_batches * n_cores
-        dealt = rows.repartitionByRange(n_files, *order) if order else rows.repartition(n_files)
+        # Ordering by position as well lets even a flood of equal rows be cut.
+        placed = rows.withColumn("_position", F.monotonically_increasing_id())
+        if order:
+            dealt = placed.repartitionByRange(n_files, *order, "_position")
+        else:
+            dealt = placed.repartition(n_files, "_position")
         draft = f"cutting-{uuid.uuid4().hex}"
-        batches = dealt.withColumn(_BATCH, F.floor(F.spark_partition_id() / n_cores))
+        batches = dealt.drop("_position").withColumn(_BATCH, F.floor(F.spark_partition_id() / n_cores))
         batches.write.partitionBy(_BATCH).parquet(f"{self._folder.uri}/{draft}")
         self._folder.publish(draft, "waiting")
 

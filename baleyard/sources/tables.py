@@ -80,7 +80,7 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """
     n_cores = scan.sparkSession.sparkContext.defaultParallelism
     files = scan.inputFiles()
-    if len(files) * 2 > n_cores:
+    if not files or len(files) * 2 > n_cores:
         return scan
     n_bytes = sum(Folder(unquote(file)).info("").size for file in files)
     return scan if n_bytes * 2 > n_cores * _LEAST_SPLIT_BYTES else scan.repartition(n_cores, *keys)

@@ -7,15 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 from baleyard.functions.times import epoch
 from baleyard.operators.bundles import ARRIVAL_ORDER
 from baleyard.operators.joins import union_all
-from baleyard.operators.notifications import AGENT_PATH, READY_OPS, first_scan_time, scannable
+from baleyard.operators.notifications import AGENT_PATH, EVENT_ORDER, READY_OPS, first_scan_time, scannable
 from baleyard.operators.sequences import sequences
 from baleyard.session import run_together
 from baleyard.sinks.tables import LogTable, SnapshotTable
 from baleyard.sources.tables import read_table
-from baleyard.streaming.notifications import EVENT_ORDER
 from baleyard.streaming.runner import (
     batch_commit,
     flush_commit,
+    once_per_file,
     play,
     replay_table,
     running,
@@ -55,10 +55,9 @@ class BackfillMerge:
             scannable(entries, agents)
             .withColumns({"at": F.col("arrived_at"), "scan_at": first_scan_time()})
             .select(*_WAITING)
-            .dropDuplicates(["file_id"])
         )
         ready = events.where(F.col("op").isin(*READY_OPS)).selectExpr(*AGENT_PATH, "event_at AS at")
-        return start_query(union_all(files, ready), self._on_batch, self._out_dir)
+        return start_query(union_all(once_per_file(files), ready), self._on_batch, self._out_dir)
 
     def flush(self) -> None:
         """Let rescans find all files that still wait, once both streams have ended."""
@@ -71,7 +70,7 @@ class BackfillMerge:
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         commit = batch_commit(batch_id)
         at, is_file = F.col("at"), F.col("file_id").isNotNull()
-        rows = union_all(materialize(batch, self._spark), self._waiting.read(before=commit))
+        rows = union_all(materialize(batch.distinct(), self._spark), self._waiting.read(before=commit))
         clocks = rows.agg(*(F.max(F.when(side, at)).cast("string") for side in (is_file, ~is_file)))
         files_clock, events_clock = (F.lit(time).cast("timestamp_ntz") for time in clocks.first())
 

@@ -8,7 +8,7 @@ from baleyard.functions.times import epoch, micros_between, seconds, start_of_ho
 from baleyard.operators.admission import admit, fate, judge_contents, set_aside
 from baleyard.operators.catalog import BUNDLE_KEY, catalog, pair_aggregates, size_histogram
 from baleyard.operators.joins import union_all
-from baleyard.operators.lines import LINE_KEY, data_lines
+from baleyard.operators.lines import LINE_KEY, ArchiveLines
 from baleyard.operators.measurements import UPLOAD_ORDER
 from baleyard.operators.notifications import UPLOAD_TIMEOUT_S
 from baleyard.operators.payloads import violations, with_schema_id
@@ -16,7 +16,7 @@ from baleyard.plans.inputs import Inputs
 from baleyard.session import run_together
 from baleyard.sinks.tables import LogTable, SnapshotTable
 from baleyard.sources.replay import Replay
-from baleyard.streaming.runner import play, replay_table, running, start_query
+from baleyard.streaming.runner import once_per_file, play, replay_table, running, start_query
 from baleyard.workspace import materialize, output_folder
 
 _HOUR = ["experiment", "datatype", "hour_start"]
@@ -132,7 +132,7 @@ def start_reject_rates(entries: DataFrame, settings: DataFrame, out_dir: str) ->
             ],
         )
 
-    return start_query(files.dropDuplicates(["file_id"]), on_batch, out_dir)
+    return start_query(once_per_file(files), on_batch, out_dir)
 
 
 def stream_reject_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -152,8 +152,9 @@ def start_schema_drift(
     example = ["first_seen", "first_object_id", "first_line_no"]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        readable = ArchiveLines(batch).data(objects).where("readable")
         found = (
-            violations(batch, published, LINE_KEY, "created_at")
+            violations(with_schema_id(readable, published), published, LINE_KEY, "created_at")
             .withColumns({"n_lines": F.lit(1), "last_seen": F.col("created_at")})
             .withColumnsRenamed(dict(zip(UPLOAD_ORDER, example)))
         )
@@ -170,8 +171,7 @@ def start_schema_drift(
         )
         drift.replace(merged, batch_id)
 
-    readable = with_schema_id(data_lines(lines, objects).where("readable"), published)
-    return start_query(readable.select(*UPLOAD_ORDER, "schema_id", "payload"), on_batch, out_dir)
+    return start_query(lines, on_batch, out_dir)
 
 
 def stream_schema_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

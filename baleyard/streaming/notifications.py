@@ -1,91 +1,65 @@
 """Turn raw watcher events into one notification per file."""
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.streaming.stateful_processor import TimerValues
-
-from baleyard.functions.times import epoch, micros_between, microseconds
-from baleyard.operators.notifications import significant_events
-from baleyard.sinks.tables import LogTable
+from pyspark.sql.streaming import StreamingQuery
+
+from baleyard.operators.joins import latest, union_all
+from baleyard.operators.notifications import (
+    AGENT_PATH,
+    EVENT_ORDER,
+    passed_on,
+    significant_events,
+    unacknowledged,
+)
+from baleyard.session import run_together
+from baleyard.sinks.tables import LogTable, SnapshotTable
 from baleyard.sources.tables import read_table
 from baleyard.streaming.runner import play, replay_table, running, start_query
-from baleyard.workspace import output_folder
+from baleyard.workspace import materialize, output_folder
 
-EVENT_ORDER = ("event_at", "event_id")
 
+def notification_log(spark: SparkSession, out_dir: str) -> LogTable:
+    columns = "event_id bigint, agent_id bigint, path string, event_at timestamp_ntz"
+    return LogTable(spark, f"{out_dir}/notifications", columns)
 
-def _pending_paths() -> StatefulProcessor:
-    """A processor with one state entry per path that is passed on and not yet acknowledged.
 
-    Applying an event twice in a row changes nothing, so repeated rows need no memory. The class
-    is local so that it travels by value: Spark first loads it in a process that doesn't receive
-    shipped code.
-    """
+def start_file_notifications(events: DataFrame, agents: DataFrame, out_dir: str) -> StreamingQuery:
+    """Log the events of a time-ordered stream that announce a path which isn't pending.
 
-    class PendingPaths(StatefulProcessor):
-        def init(self, handle: StatefulProcessorHandle) -> None:
-            self.pending = handle.getMapState("pending", "path string", "event_id bigint")
+    The state is the table ``pending``: the last announcement of each path that is neither
+    acknowledged nor cleared by a restart. It is put in front of the next batch's events. Keyed
+    state would have to bring a busy agent's events to one task, since a restart affects them all.
+    """
+    spark = events.sparkSession
+    log, pending = notification_log(spark, out_dir), SnapshotTable(spark, f"{out_dir}/pending")
 
-        def handleInputRows(
-            self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
-        ) -> Iterator[Row]:
-            events = sorted((row.at, row.event_id, row.op, row.path or "") for row in rows)
-            has_stored = self.pending.exists()
-            changed: dict[str, int | None] = {}
-            for at, event_id, op, path in events:
-                if op == "restart":
-                    self.pending.clear()
-                    has_stored, changed = False, {}
-                elif op == "ack":
-                    changed[path] = None
-                elif changed.get(path) is None:
-                    if path in changed or not (has_stored and self.pending.containsKey((path,))):
-                        changed[path] = event_id
-                        yield Row(event_id=event_id, agent_id=key[0], path=path, at=at)
-            for path, event_id in changed.items():
-                if event_id is not None:
-                    self.pending.updateValue((path,), (event_id,))
-                elif has_stored:
-                    self.pending.removeKey((path,))
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        both = union_all(batch.withColumn("is_new", F.lit(True)), pending.read(before=batch_id))
+        distinct = both.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
+        known = materialize(distinct, spark)
 
-    return PendingPaths()
+        def notify() -> None:
+            new = passed_on(known).where("is_new")
+            log.append(new.select("event_id", *AGENT_PATH, "event_at"), batch_id)
 
+        def remember() -> None:
+            last = latest(unacknowledged(known), AGENT_PATH, EVENT_ORDER)
+            pending.replace(last.selectExpr("*", "'ready' AS op", "false AS is_new"), batch_id)
 
-def file_notifications(events: DataFrame, agents: DataFrame, shards: int = 8) -> DataFrame:
-    """The events of a time-ordered stream that announce a path which isn't pending.
+        run_together(spark, [notify, remember])
 
-    An agent's paths are spread over ``shards`` state keys, and its restarts go to all of them.
-    The number must stay the same for the life of a checkpoint.
-    """
-    every_shard = F.sequence(F.lit(0), F.lit(shards - 1))
-    own_shard = F.array(F.pmod(F.hash("path"), F.lit(shards)))
-    shard = F.explode(F.when(F.col("op") == "restart", every_shard).otherwise(own_shard))
-    at = micros_between(epoch(), F.col("event_at"))
-    return (
-        significant_events(events, agents)
-        .select("agent_id", shard.alias("shard"), at.alias("at"), "event_id", "op", "path")
-        .groupBy("agent_id", "shard")
-        .transformWithState(
-            _pending_paths(), "event_id bigint, agent_id bigint, path string, at bigint", "append", "none"
-        )
-        .select("event_id", "agent_id", "path", (epoch() + microseconds(F.col("at"))).alias("event_at"))
-    )
+    return start_query(significant_events(events, agents), on_batch, out_dir)
 
 
-def stream_file_notifications(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def stream_file_notifications(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay watcher events, and log each file once until it is acknowledged or its agent restarts.
 
     Returns the table ``notifications``, which grows with every batch.
     """
     out_dir = output_folder(spark, out_dir, "stream_file_notifications")
     events = replay_table(spark, data_dir, "watch_events", out_dir, EVENT_ORDER)
-    passed_on = file_notifications(events.stream, read_table(spark, data_dir, "agents"))
-    log = LogTable(spark, f"{out_dir}/notifications", passed_on.schema)
-    with running(start_query(passed_on, log.append, out_dir)) as query:
+    agents = read_table(spark, data_dir, "agents")
+    with running(start_file_notifications(events.stream, agents, out_dir)) as query:
         play(query, events)
-    return log.read()
+    return notification_log(spark, out_dir).read()

@@ -21,6 +21,7 @@ ORDER_DEPENDENT_JOBS = [
     "restart_exposure",
     "resume_from_archive",
     "smallest_size_limit",
+    "stream_file_notifications",
 ]
 
 
@@ -54,6 +55,12 @@ def test_cutting_groups_into_slices_changes_nothing(name, spark, odd):
         assert_same_rows(jobs()[name](spark, odd.data_dir), getattr(odd, name)())
 
 
+@pytest.mark.parametrize("name", ["bundle_row_faults", "envelope_audit", "typed_rtt_rows"])
+def test_joining_long_objects_in_blocks_changes_nothing(name, spark, odd):
+    with session_settings(spark, {SLICE_ROWS_SETTING: "2"}):
+        assert_same_rows(jobs()[name](spark, odd.data_dir), getattr(odd, name)())
+
+
 @pytest.mark.parametrize(
     ("name", "position", "n_outcomes"),
     [

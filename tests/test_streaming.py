@@ -13,7 +13,7 @@ from baleyard.sinks.tables import LogTable, SnapshotTable
 from baleyard.sources.tables import SCHEMAS
 from baleyard.streaming.backfill import BackfillMerge
 from baleyard.streaming.monitors import unpaired_alerts
-from baleyard.streaming.notifications import file_notifications
+from baleyard.streaming.notifications import notification_log, start_file_notifications
 from baleyard.streaming.runner import running, start_query
 from baleyard.streaming.uploader import StreamingUploader, stream_wall_clock_bundles
 from tests.brute_force.tools import SECOND, TIME_ADDED
@@ -89,18 +89,18 @@ def test_wall_clock_timers_close_bundles_and_stamp_the_real_time(spark, tables,
 
 
 def test_notifications_flow_at_once_and_acknowledged_paths_are_forgotten(spark, tables, tmp_path, out_dir):
-    events, log = Inbox(spark, tmp_path, "watch_events"), LogTable(spark, f"{out_dir}/log")
-    passed_on = file_notifications(events.stream, Inputs(spark, tables(agents=[agent()])).table("agents"))
+    events, log = Inbox(spark, tmp_path, "watch_events"), notification_log(spark, out_dir)
+    agents = Inputs(spark, tables(agents=[agent()])).table("agents")
     batches = [
         ([event(1, "close_write"), event(2, "moved_to", "/b.json")], [1, 2], 2),
-        ([event(3, "close_write"), event(4, "ack", "/b.json")], [1, 2], 1),
+        ([event(2, "moved_to", "/b.json"), event(3, "close_write"), event(4, "ack", "/b.json")], [1, 2], 1),
         ([event(5, "restart", None), event(6, "close_write"), event(7, "ack")], [1, 2, 6], 0),
     ]
-    with running(start_query(passed_on, log.append, out_dir)) as query:
+    with running(start_file_notifications(events.stream, agents, out_dir)) as query:
         for rows, notified, n_remembered in batches:
             events.send(query, *rows)
             assert sorted(row.event_id for row in log.read().collect()) == notified
-            assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == n_remembered
+            assert SnapshotTable(spark, f"{out_dir}/pending").read().count() == n_remembered
 
 
 def test_alerts_are_raised_while_the_stream_runs(spark, tmp_path, out_dir):

@@ -30,7 +30,7 @@ _ENVELOPE = (
     " raw: string, payload: string>"
 )
 _SPELLINGS = {"Date": "date", "Archiver": "archiver", "Raw": "raw"}
-_UNESCAPED = r'[^"\\\x00-\x1f]'
+_UNESCAPED = r'[^"\\\x00-\x1f\ufffd]'
 _USUAL_HEAD = (
     rf'\A\{{"[Dd]ate":"{_UNESCAPED}*","[Aa]rchiver":\{{"Version":"{_UNESCAPED}*",'
     rf'"GitCommit":"{_UNESCAPED}*","ArchiveURL":"{_UNESCAPED}*",'
@@ -67,29 +67,32 @@ def index_line(filename: Column, size: Column, time_added: Column) -> Column:
     return F.to_json(entry)
 
 
-def _read_unusual_line(stored: bytes) -> tuple | None:
+def _member_spans(line: str) -> dict[str, tuple[int, int]]:
+    """Where each member's value stands in a valid JSON object. The last of a name counts."""
+    spans, position, closing = {}, skip_space(line, line.index("{") + 1), line.rindex("}")
+    while position < closing:
+        name, colon = read_value(line, position)
+        _, end = read_value(line, colon + 1)
+        spans[_SPELLINGS.get(name, name)] = colon + 1, end
+        position = end + 1
+    return spans
+
+
+def _read_unusual_line(line: bytes) -> tuple | None:
     """The envelope fields of a line in any legal spelling; None if it isn't readable."""
-    line = stored.decode(errors="surrogateescape")
+    # Latin-1 gives one character per byte, so positions in the text are positions in the line.
+    text = line.decode("latin-1")
     try:
-        if not isinstance(loads(line), dict):
-            return None
+        spans = _member_spans(text) if isinstance(loads(text), dict) else {}
     except ValueError:
         return None
-    members, raw, payload = {}, None, None
-    position, closing = skip_space(line, line.index("{") + 1), line.rindex("}")
-    while position < closing:
-        name, colon = read_value(line, position)
-        name = _SPELLINGS.get(name, name)
-        members[name], end = read_value(line, colon + 1)
-        if name == "raw":
-            raw = line[colon + 1 : closing].encode(errors="surrogateescape")
-            payload = line[colon + 1 : end].encode(errors="surrogateescape")
-        position = end + 1
-    archiver = members.get("archiver")
+    values = {name: line[start:end] for name, (start, end) in spans.items()}
+    date, archiver = (loads(values.get(n, b"null").decode(errors="replace")) for n in ("date", "archiver"))
     if not isinstance(archiver, dict) or not storable(archiver.get("Filename")):
         return None
-    texts = [members.get("date"), *(archiver.get(name) for name in ARCHIVER_COLUMNS)]
-    return (*map(storable, texts), raw, payload)
+    raw = line[spans["raw"][0] : line.rindex(b"}")] if "raw" in spans else None
+    members = (storable(archiver.get(name)) for name in ARCHIVER_COLUMNS)
+    return storable(date), *members, raw, values.get("raw")
 
 
 def with_envelope(rows: DataFrame, line: Column) -> DataFrame:

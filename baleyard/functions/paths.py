@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 def clean_path(path: Column) -> Column:
     """The shortest path that is lexically equivalent to ``path``; ``.`` if nothing is left.
 
-    Nearly all paths are clean already, so only suspicious ones are taken apart.
+    Nearly all paths are clean already, so only the others are taken apart.
     """
     rooted = path.startswith("/")
 
@@ -26,8 +26,7 @@ def clean_path(path: Column) -> Column:
         return F.when(rooted, F.concat(F.lit("/"), joined)).when(joined == "", ".").otherwise(joined)
 
     cleaned = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step, spell)
-    suspicious = ~rooted | path.contains("//") | path.contains("/.") | path.endswith("/")
-    return F.when(suspicious, cleaned).otherwise(path)
+    return F.when(path.rlike(r"\A(?:/[^/.][^/]*)++\z"), path).otherwise(cleaned)
 
 
 def base_name(path: Column) -> Column:

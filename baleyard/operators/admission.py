@@ -81,7 +81,7 @@ def judge_contents(entries: DataFrame) -> DataFrame:
         "unreadable": payload.isNull(),
         "empty": F.octet_length(content) == 0,
         "invalid_json": is_invalid_json(payload),
-        "not_one_line": payload.contains("\n"),
+        "not_one_line": F.contains(payload.cast("binary"), F.lit(b"\n")),
     }
     return (
         entries.withColumn("payload", raw_value(content).cast("string"))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MOST_BROADCAST_ROWS = 100_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key. Null keys match each other.
@@ -18,6 +20,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def narrow_side(table: DataFrame) -> DataFrame:
+    """Prepare narrow rows for a join with texts: broadcast if a count shows them to be few.
+
+    Left to itself, Spark goes by stored sizes, which are so low for compressed JSON that it may
+    broadcast the texts instead.
+    """
+    allowed = not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return table.hint("broadcast" if allowed and table.count() <= _MOST_BROADCAST_ROWS else "merge")
+
+
 def with_agent(rows: DataFrame, agents: DataFrame) -> DataFrame:
     """Add each row's agent, and drop rows of unknown agents.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from baleyard.functions.envelope import with_envelope, with_index_entry
 from baleyard.functions.paths import stem
 from baleyard.functions.times import parse_date
+from baleyard.operators.joins import narrow_side
 from baleyard.operators.sequences import slice_rows
 from baleyard.sources.tables import spread
 from baleyard.workspace import materialize
@@ -58,12 +59,12 @@ class ArchiveLines:
 
     def _join(self, lines: DataFrame, objects: DataFrame) -> DataFrame:
         if self._last_blocks is None:
-            return lines.join(objects, "object_id")
+            return lines.join(narrow_side(objects), "object_id")
         blocks = objects.join(self._last_blocks, "object_id", "left").selectExpr(
             *objects.columns, "explode(sequence(0L, nvl(last_block, 0))) AS block"
         )
         in_blocks = lines.withColumn("block", F.greatest(self._block, F.lit(0)))
-        return in_blocks.join(materialize(blocks), ["object_id", "block"]).drop("block")
+        return in_blocks.join(narrow_side(materialize(blocks)), ["object_id", "block"]).drop("block")
 
     def of(self, objects: DataFrame) -> DataFrame:
         """The unparsed lines of these objects, with their columns."""

@@ -4,20 +4,25 @@ A file opens a new bundle if it arrives ``age_max_s`` or more after the open bun
 file, or if that bundle's bytes plus the file's ``size`` exceed ``size_max``. It then adds its
 ``line_bytes``. A bad file has null ``line_bytes``: it is placed alike but adds nothing.
 
-Each cut depends on the one before, yet no task has to see a whole group. A large group is cut
-into slices and packed in three steps:
+Each cut depends on the one before, yet a large group needn't go to one task. It is cut into
+slices and packed in three steps:
 
 1. Every slice tabulates its *crossing*: for each of its first files that could be the one to
    open a bundle, the bundle that would be open at the slice's end.
-2. One pass over the crossings, a lookup for each, finds the bundle open at each slice's start.
+2. A lookup in each crossing in turn finds the bundle open at each slice's start. If there are
+   many, blocks of them are first folded into one, and the blocks are connected before the slices.
 3. Every slice is packed from that start.
 
 The result is the same as packing file by file. Groups of one slice need only the last step.
+A *trial* below is a row for one slice under one pair of limits.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
-from typing import NamedTuple
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +33,13 @@ from pyspark.sql.types import StructType
 
 from baleyard.functions.arrow import extended
 from baleyard.functions.times import epoch, micros_between
+from baleyard.operators.packing_rules import NULL, Crossing, Files, Limits, OpenBundle
 from baleyard.operators.sequences import SLICE, Sequences, Slices
 from baleyard.workspace import materialize
 
 LIMITS = ["size_max", "age_max_s"]
-UNLIMITED = 2**60
 
-_LONG_AGO = -(2**62)
-_NULL = -(2**63)
+_MOST_UNFOLDED_SLICES = 64
 _PLACEMENT = (
     "bundle_no bigint, ordinal bigint, running_bytes bigint, opens_bundle boolean,"
     " opened_at timestamp_ntz, stamp timestamp_ntz, next_opened_at timestamp_ntz"
@@ -44,195 +48,96 @@ _TALLY = "n_files bigint, n_bundles bigint, n_size_closed bigint, max_bytes bigi
 _CROSSING = "crossing binary, slice_lines bigint, slice_bytes bigint"
 
 
-class _Open(NamedTuple):
-    """The bundle that is open between two files. Times are microseconds since 1970."""
-
-    open_no: int = -1
-    open_since: int = _LONG_AGO
-    open_stamp: int = _LONG_AGO
-    open_lines: int = 0
-    open_bytes: int = 0
-
-    @classmethod
-    def of(cls, trial: dict) -> "_Open":
-        return cls(*(trial[name] for name in cls._fields))
-
-
-class _Limits(NamedTuple):
-    size: int
-    age: int
-
-    @classmethod
-    def of(cls, trial: dict) -> "_Limits":
-        return cls(min(trial["size_max"], UNLIMITED), min(trial["age_max_s"] * 10**6, UNLIMITED))
-
-    def first_refused(self, bundle: _Open, times: np.ndarray, reach: np.ndarray) -> int:
-        """The position of the first file that ``bundle`` doesn't take."""
-        too_old = times.searchsorted(bundle.open_since + self.age)
-        too_full = reach.searchsorted(self.size - bundle.open_bytes, "right")
-        return int(min(too_old, too_full))
-
-
-def _numbers(rows: pa.Table) -> np.ndarray:
-    """The files' times, sizes and line bytes (-1 for a bad file), as three rows."""
+def _each_trial(rows: pa.Table, slices: Slices, skip_oversize: bool) -> Iterator[tuple[dict, Files]]:
     columns = rows["arrived_at"], rows["size"], rows["line_bytes"].fill_null(-1)
-    return np.stack([column.cast(pa.int64()).to_numpy() for column in columns])
-
-
-class _Files:
-    """A slice's files, as prefix sums that any limits can be tried on."""
-
-    def __init__(self, numbers: np.ndarray):
-        self.times, self.sizes, line_bytes = numbers
-        self.count = len(self.times)
-        self.lines_before = np.append(0, (line_bytes >= 0).cumsum())
-        self.bytes_before = np.append(0, np.maximum(line_bytes, 0).cumsum())
-        # The room that a bundle must have at the slice's start to take all files up to each.
-        self.reach = np.maximum.accumulate(self.bytes_before[:-1] + self.sizes)
-
-    def successors(self, limits: _Limits) -> np.ndarray:
-        """For each file, supposing it opens a bundle, the position that opens the next."""
-        before = self.bytes_before[:-1]
-        oversize = self.sizes > limits.size
-        reach = np.maximum.accumulate(before + np.where(oversize, 0, self.sizes))
-        too_full = reach.searchsorted(before + limits.size, "right")
-        too_old = self.times.searchsorted(self.times + limits.age)
-        next_oversize = np.append(np.flatnonzero(oversize), self.count)[oversize.cumsum()]
-        return np.minimum(np.minimum(too_full, too_old), next_oversize)
-
-    def openers(self, entry: _Open, limits: _Limits) -> np.ndarray:
-        """The positions that open bundles if ``entry`` is open at the start."""
-        successor = self.successors(limits).item
-        found = []
-        position = limits.first_refused(entry, self.times, self.reach)
-        while position < self.count:
-            found.append(position)
-            position = successor(position)
-        return np.array(found, dtype=np.int64)
-
-    def crossing(self, limits: _Limits) -> np.ndarray:
-        """A column per possible first opener: its time, its reach and the last open bundle.
-
-        No earlier bundle outlasts an empty one opened with the slice's first file, which
-        bounds the candidates. Their chains of openers are followed by pointer doubling.
-        """
-        if not self.count:
-            return np.empty(0, dtype=np.int64)
-        successors = self.successors(limits)
-        hops = (successors < self.count).astype(np.int64)
-        last = np.where(hops, successors, np.arange(self.count))
-        stamp = np.maximum(self.times + hops, self.times[last])
-        while (further := hops[last]).any():
-            stamp = np.maximum(stamp + further, stamp[last])
-            hops, last = hops + further, last[last]
-        head = slice(limits.first_refused(_Open(0, self.times[0]), self.times, self.reach) + 1)
-        last = last[head]
-        exits = _Open(
-            hops[head] + 1,
-            self.times[last],
-            stamp[head],
-            self.lines_before[-1] - self.lines_before[last],
-            self.bytes_before[-1] - self.bytes_before[last],
-        )
-        return np.stack([self.times[head], self.reach[head], *exits])
-
-
-def _cross(entry: _Open, trial: dict) -> tuple[_Open, int | None]:
-    """The bundle open after a slice, and when the slice opens its first, if it does."""
-    table = np.frombuffer(trial["crossing"], np.int64).reshape(2 + len(_Open._fields), -1)
-    position = _Limits.of(trial).first_refused(entry, table[0], table[1])
-    if position == table.shape[1]:
-        lines, size = entry.open_lines + trial["slice_lines"], entry.open_bytes + trial["slice_bytes"]
-        return entry._replace(open_lines=lines, open_bytes=size), None
-    opened_at, _, *fields = table[:, position].tolist()
-    last = _Open(*fields)
-    stamp = max(last.open_stamp, entry.open_stamp + last.open_no)
-    return last._replace(open_no=entry.open_no + last.open_no, open_stamp=stamp), opened_at
-
-
-def _each_trial(rows: pa.Table, slices: Slices, skip_oversize: bool) -> Iterator[tuple[dict, _Files]]:
-    numbers = _numbers(rows)
+    numbers = np.stack([column.cast(pa.int64()).to_numpy() for column in columns])
     for span, trials in slices:
         own = numbers[:, span]
-        files = _Files(own)
+        files = Files(*own)
         for trial in trials:
-            yield trial, _Files(own[:, files.sizes <= trial["size_max"]]) if skip_oversize else files
+            yield trial, Files(*own[:, files.sizes <= trial["size_max"]]) if skip_oversize else files
+
+
+def _in_slice_order(
+    trials: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[Iterator[dict]], Iterator[dict]],
+    schema: StructType,
+) -> DataFrame:
+    """Stream each group's trials through ``function``, without holding them all."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def stream(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, group in groupby(rows, itemgetter(*keys)):
+            for row in function(group):
+                yield pa.RecordBatch.from_pylist([row], arrow_schema)
+
+    return trials.repartition(*keys).sortWithinPartitions(*keys, SLICE).mapInArrow(stream, schema)
+
+
+def _connect(trials: Iterator[dict]) -> Iterator[dict]:
+    """Carry the first trial's open bundle through all, noting when each opens its first."""
+    entry = None
+    for trial in trials:
+        entry = entry or OpenBundle.of(trial)
+        exits, openings = Crossing.of(trial).exits(np.array([entry]).T)
+        yield trial | entry._asdict() | {"next_opening": min(openings, default=None)}
+        entry = OpenBundle(*exits[:, 0])
+
+
+def _fold(trials: Iterator[dict]) -> Iterator[dict]:
+    """Merge into the first crossing that ends every bundle all those that follow it."""
+    for trial in trials:
+        crossing = Crossing.of(trial)
+        if crossing.ends_every_bundle():
+            crossing = reduce(Crossing.followed_by, map(Crossing.of, trials), crossing)
+        yield trial | crossing.as_row()
+
+
+def _connect_in_blocks(crossings: DataFrame, chain: list[str], size: int, schema: StructType) -> DataFrame:
+    block = [*chain, "block"]
+    crossings = materialize(crossings.withColumn("block", F.expr(f"{SLICE} div {size}")))
+    folded = _in_slice_order(crossings, block, _fold, crossings.schema)
+    starts = (
+        _in_slice_order(folded, chain, _connect, extended(schema, "block bigint"))
+        .groupBy(*block)
+        .agg(*(F.min_by(name, SLICE).alias(name) for name in OpenBundle._fields))
+    )
+    started = crossings.drop(*OpenBundle._fields).hint("merge").join(starts, block)
+    return _in_slice_order(started, block, _connect, schema)
 
 
 def _with_entries(files: Sequences, trials: DataFrame, skip_oversize: bool) -> DataFrame:
-    """Add to each slice's trials the bundle open at its start, and the next opening after it."""
-    unknown = {name: value for name, value in _Open()._asdict().items() if name not in trials.columns}
-    unknown["next_opening"] = None
-    trials = trials.withColumns({name: F.lit(value).cast("long") for name, value in unknown.items()})
+    """Add to each trial the bundle open at its slice's start, and the next opening after it."""
+    defaults = OpenBundle()._asdict() | {"next_opening": None}
+    trials = trials.withColumns(
+        {name: F.lit(value).cast("long") for name, value in defaults.items() if name not in trials.columns}
+    )
     if not files.is_cut:
         return trials
 
     chain = [*files.keys, *LIMITS]
-    trial_schema = trials.schema.toNullable()
-    crossing_schema = extended(trial_schema, _CROSSING)
-    arrow_trials, arrow_crossings = to_arrow_schema(trial_schema), to_arrow_schema(crossing_schema)
+    schema = trials.schema.toNullable()
+    arrow_crossings = to_arrow_schema(extended(schema, _CROSSING))
 
     def tabulate(rows: pa.Table, slices: Slices) -> pa.Table:
-        crossings = [
-            trial
-            | {
-                "crossing": part.crossing(_Limits.of(trial)).tobytes(),
-                "slice_lines": part.lines_before[-1],
-                "slice_bytes": part.bytes_before[-1],
-            }
-            for trial, part in _each_trial(rows, slices, skip_oversize)
-        ]
-        return pa.Table.from_pylist(crossings, arrow_crossings)
-
-    def connect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, entry = None, None
-        for batch in batches:
-            entered = []
-            for trial in batch.to_pylist():
-                if (key := [trial[name] for name in chain]) != current:
-                    current, entry = key, _Open.of(trial)
-                following, first_opening = _cross(entry, trial)
-                entered.append(trial | entry._asdict() | {"next_opening": first_opening})
-                entry = following
-            yield pa.RecordBatch.from_pylist(entered, arrow_trials)
-
-    slices = Window.partitionBy(*chain)
-    trials = materialize(trials.withColumn("alone", F.count("*").over(slices) == 1))
-    later_slices = slices.orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-    needed = dict.fromkeys([*files.keys, SLICE, *files.order, "size", "line_bytes"])
-    connected = (
-        replace(files, rows=files.rows.select(*needed))
-        .map_slices(trials.where("NOT alone").drop("alone"), tabulate, crossing_schema)
-        .repartition(*chain)
-        .sortWithinPartitions(*chain, SLICE)
-        .mapInArrow(connect, trial_schema)
-        .withColumn("next_opening", F.min("next_opening").over(later_slices))
-    )
-    return trials.where("alone").drop("alone").unionByName(materialize(connected))
-
-
-def _place(trial: dict, files: _Files) -> np.ndarray:
-    """The columns of ``_PLACEMENT`` for one slice, as rows of integers."""
-    entry = _Open.of(trial)
-    openers = files.openers(entry, _Limits.of(trial))
-    opens = np.zeros(files.count, dtype=np.int64)
-    opens[openers] = 1
-    bundle = opens.cumsum()
-
-    # These have one element per bundle, starting with the one that was open already.
-    opened_at = np.append(entry.open_since, files.times[openers])
-    after_slice = _NULL if trial["next_opening"] is None else trial["next_opening"]
-    next_opened_at = np.append(opened_at[1:], after_slice)
-    steps = np.arange(len(opened_at))
-    stamps = np.maximum.accumulate(np.append(entry.open_stamp, opened_at[1:]) - steps) + steps
-    first_line = np.append(-entry.open_lines, files.lines_before[openers])
-    first_byte = np.append(-entry.open_bytes, files.bytes_before[openers])
-
-    is_good = np.diff(files.lines_before)
-    ordinal = np.where(is_good, files.lines_before[:-1] - first_line[bundle], _NULL)
-    running_bytes = files.bytes_before[1:] - first_byte[bundle]
-    times = opened_at[bundle], stamps[bundle], next_opened_at[bundle]
-    return np.stack([entry.open_no + bundle, ordinal, running_bytes, opens, *times])
+        each = _each_trial(rows, slices, skip_oversize)
+        found = [trial | part.crossing(Limits.of(trial)).as_row() for trial, part in each]
+        return pa.Table.from_pylist(found, arrow_crossings)
+
+    in_chain = Window.partitionBy(*chain)
+    trials = materialize(trials.withColumn("alone", F.count("*").over(in_chain) == 1))
+    alone, linked = (trials.where(condition).drop("alone") for condition in ("alone", "NOT alone"))
+    narrow = replace(files, rows=files.rows.select(*files.keys, SLICE, *files.order, "size", "line_bytes"))
+    crossings = narrow.map_slices(linked, tabulate, extended(schema, _CROSSING))
+    if files.n_tasks > _MOST_UNFOLDED_SLICES:
+        connected = _connect_in_blocks(crossings, chain, math.isqrt(files.n_tasks), schema)
+    else:
+        connected = _in_slice_order(crossings, chain, _connect, schema)
+    later_slices = in_chain.orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+    connected = connected.withColumn("next_opening", F.min("next_opening").over(later_slices))
+    return alone.unionByName(materialize(connected))
 
 
 def pack(files: Sequences, last_bundles: DataFrame | None = None) -> DataFrame:
@@ -253,15 +158,19 @@ def pack(files: Sequences, last_bundles: DataFrame | None = None) -> DataFrame:
         last_stamp = micros_between(epoch(), F.col("stamp"))
         trials = trials.join(last_bundles, list(files.keys), "left").select(
             *trials.columns,
-            F.coalesce("bundle_no", F.lit(_Open().open_no)).alias("open_no"),
-            F.coalesce(last_stamp, F.lit(_Open().open_stamp)).alias("open_stamp"),
+            F.coalesce("bundle_no", F.lit(OpenBundle().open_no)).alias("open_no"),
+            F.coalesce(last_stamp, F.lit(OpenBundle().open_stamp)).alias("open_stamp"),
         )
     new_fields = to_arrow_schema(StructType.fromDDL(_PLACEMENT))
 
     def place(rows: pa.Table, slices: Slices) -> pa.Table:
-        placed = np.hstack([_place(*each) for each in _each_trial(rows, slices, False)])
-        for field, values in zip(new_fields, placed):
-            rows = rows.append_column(field, pa.array(values, mask=values == _NULL).cast(field.type))
+        placed = [
+            part.place(OpenBundle.of(trial), Limits.of(trial), trial["next_opening"])
+            for trial, part in _each_trial(rows, slices, skip_oversize=False)
+        ]
+        for field in new_fields:
+            values = np.concatenate([columns[field.name] for columns in placed])
+            rows = rows.append_column(field, pa.array(values, mask=values == NULL).cast(field.type))
         return rows
 
     entries = _with_entries(files, trials, skip_oversize=False)
@@ -269,7 +178,7 @@ def pack(files: Sequences, last_bundles: DataFrame | None = None) -> DataFrame:
 
 
 def try_limits(files: Sequences, trials: DataFrame, skip_oversize: bool = False) -> DataFrame:
-    """Count what packing would give under several limits, moving each file only once.
+    """Count what packing would give under several limits, without copying the files for each.
 
     ``trials`` has a row per slice (the keys and ``slice_no``) and pair of limits to try; all
     slices of a group need the same pairs. Each row comes back with its slice's share of
@@ -280,19 +189,8 @@ def try_limits(files: Sequences, trials: DataFrame, skip_oversize: bool = False)
     arrow_schema = to_arrow_schema(schema)
 
     def tally(rows: pa.Table, slices: Slices) -> pa.Table:
-        tallies = []
-        for trial, part in _each_trial(rows, slices, skip_oversize):
-            entry, limits = _Open.of(trial), _Limits.of(trial)
-            openers = part.openers(entry, limits)
-            lifetimes = np.diff(np.append(entry.open_since, part.times[openers]))
-            ends = part.bytes_before[np.append(openers, part.count)]
-            counts = {
-                "n_files": part.count,
-                "n_bundles": len(openers),
-                "n_size_closed": (lifetimes < limits.age).sum(),
-                "max_bytes": np.diff(np.append(-entry.open_bytes, ends)).max(),
-            }
-            tallies.append(trial | counts)
-        return pa.Table.from_pylist(tallies, arrow_schema)
+        each = _each_trial(rows, slices, skip_oversize)
+        found = [trial | part.tally(OpenBundle.of(trial), Limits.of(trial)) for trial, part in each]
+        return pa.Table.from_pylist(found, arrow_schema)
 
     return files.map_slices(_with_entries(files, trials, skip_oversize), tally, schema)

@@ -26,7 +26,7 @@ SLICE_ROWS_SETTING = "spark.baleyard.sliceRows"
 Slices = list[tuple[slice, list[dict]]]
 
 _FEWEST_SLICE_ROWS = 50_000
-_MOST_SLICE_ROWS = 2_000_000
+_MOST_SLICE_ROWS = 1_000_000
 
 # For each running aggregate: how to compute it, and how to combine two partial results.
 _AGGREGATES = {

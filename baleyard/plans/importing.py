@@ -8,7 +8,7 @@ from baleyard.functions.paths import clean_path
 from baleyard.operators.launches import listed_datatypes
 from baleyard.session import run_together, ship_library
 from baleyard.sources.blobs import bundle_objects, unpack
-from baleyard.sources.folders import list_store, with_contents
+from baleyard.sources.folders import list_store, read_objects, with_contents
 from baleyard.sources.tables import read_table, write_table
 from baleyard.storage import Folder
 from baleyard.workspace import qualify
@@ -28,16 +28,15 @@ def import_store(spark: SparkSession, data_dir: str, store_dir: str) -> DataFram
         "*", "monotonically_increasing_id() AS object_id", "modified_at AS created_at", "size AS stored_bytes"
     )
     objects = write_table(listed, data_dir, "archive_objects")
-    location = F.concat_ws("/", "bucket", "name")
 
     def import_bundles() -> None:
-        read = with_contents(bundle_objects(objects), store, location)
+        read = read_objects(bundle_objects(objects), store)
         blobs = write_table(read.withColumnRenamed("object_id", "blob_id").dropna(), data_dir, "bundle_blobs")
         lines = unpack(blobs.selectExpr("blob_id AS object_id", "content"))
         write_table(lines.dropna(), data_dir, "archive_lines")
 
     def import_schemas() -> None:
-        read = with_contents(objects.where(F.col("name").endswith(TABLE_SUFFIX)), store, location)
+        read = read_objects(objects.where(F.col("name").endswith(TABLE_SUFFIX)), store)
         schemas = read.selectExpr("*", "object_id AS schema_id", "created_at AS updated_at", _TEXT)
         write_table(schemas.dropna(), data_dir, "table_schemas")
 

@@ -14,6 +14,7 @@ from baleyard.operators.gate import TABLE_KEY
 from baleyard.operators.lines import LINE_KEY, parse_data_lines, unreadable_lines
 from baleyard.operators.measurements import MEASUREMENT_FILE, UPLOAD_ORDER, merge_measurements
 from baleyard.operators.payloads import violations, with_schema_id
+from baleyard.operators.sequences import slice_rows
 from baleyard.operators.typed_tables import table_type, typed_columns
 from baleyard.plans.inputs import Inputs
 from baleyard.session import run_together, session_settings
@@ -59,6 +60,7 @@ def _lines_by_fate(lines: DataFrame, published: DataFrame) -> DataFrame:
         *LINE_KEY,
         *TABLE_KEY,
         *ARCHIVER_COLUMNS.values(),
+        "schema_id",
         "file_date",
         "fate",
         "violations",
@@ -69,6 +71,28 @@ def _lines_by_fate(lines: DataFrame, published: DataFrame) -> DataFrame:
     return materialize(staged.hint("rebalance", "target"), partition_by=["target"])
 
 
+def _write_typed_tables(
+    lines: DataFrame, counts: DataFrame, published: DataFrame, out_dir: str
+) -> dict[int, DatedTable]:
+    """Each table has a type, and so a plan, of its own. The registry bounds their number."""
+    spark = lines.sparkSession
+    loads = counts.groupBy("schema_id").agg(
+        F.collect_set(F.col("file_date").cast("string")).alias("dates"),
+        (F.sum("n_loaded") <= slice_rows(spark)).alias("is_small"),
+    )
+    columns_for = cache(typed_columns)
+
+    def write(load: Row) -> tuple[int, DatedTable]:
+        table = typed_table(spark, out_dir, load.bucket, load.table_object)
+        rows = lines.where(f"target = {load.schema_id}").select(*columns_for(table_type(load.columns)))
+        table.replace_dates(rows, load.dates, load.is_small)
+        return load.schema_id, table
+
+    writes = [partial(write, load) for load in published.join(loads, "schema_id").collect()]
+    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
+        return dict(run_together(spark, writes))
+
+
 def load_lines(lines: DataFrame, published: DataFrame, out_dir: str) -> DataFrame:
     """Write parsed data lines to their typed tables or the quarantine, and count them."""
     spark = lines.sparkSession
@@ -78,23 +102,17 @@ def load_lines(lines: DataFrame, published: DataFrame, out_dir: str) -> DataFram
     )
     LogTable(spark, f"{out_dir}/quarantine").append_new(set_aside, [*LINE_KEY, "reason"])
     counts = materialize(
-        lines.groupBy(*TABLE_KEY, "file_date").agg(
+        lines.groupBy(*TABLE_KEY, "schema_id", "file_date").agg(
             *(F.count_if(F.col("fate") == fate).alias(f"n_{fate}") for fate in _FATES)
         )
     )
-    dates = counts.groupBy(*TABLE_KEY).agg(F.collect_set(F.expr("string(file_date)")).alias("dates"))
-    # Each table has a type, and so a plan, of its own. The registry bounds their number.
-    tables = published.where("status = 'ok'").join(dates, TABLE_KEY).collect()
-    columns_for = cache(typed_columns)
-
-    def load(table: Row) -> None:
-        rows = lines.where(F.col("target") == table.schema_id)
-        typed = rows.select(*columns_for(table_type(table.columns)))
-        typed_table(spark, out_dir, table.bucket, table.table_object).replace_dates(typed, table.dates)
-
-    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        run_together(spark, [partial(load, table) for table in tables])
-    return counts
+    written = DatedTable.count_all(spark, _write_typed_tables(lines, counts, published, out_dir))
+    return (
+        counts.drop("n_loaded")
+        .join(written.toDF("schema_id", "file_date", "n_loaded"), ["schema_id", "file_date"], "left")
+        .fillna({"n_loaded": 0})
+        .select(*TABLE_KEY, "file_date", *(f"n_{fate}" for fate in _FATES))
+    )
 
 
 def load_bundles_to_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -162,7 +180,7 @@ def _refresh(inputs: Inputs, eligible: Column, table: DatedTable, loaded: LogTab
         .where("readable")
         .select(*_TABLE_DATE, *LINE_KEY, "line_date", *ARCHIVER_COLUMNS.values(), "raw")
     )
-    before = table.read(dates) or fresh.limit(0)
+    before = table.read(dates) if table.commits() else fresh.limit(0)
     table.replace_dates(fresh.unionByName(before.join(changed, _TABLE_DATE, "left_anti")), dates)
     loaded.append(objects.where("is_new").select("object_id"))
 

@@ -21,7 +21,8 @@ from baleyard.functions.times import format_stamp, format_time_added
 from baleyard.operators.catalog import BUNDLE_KEY, pair_objects
 from baleyard.operators.joins import union_all
 from baleyard.operators.lines import LINE_KEY, parse_data_lines, parse_index_lines, unreadable_lines
-from baleyard.operators.packing import UNLIMITED, pack
+from baleyard.operators.packing import pack
+from baleyard.operators.packing_rules import UNLIMITED
 from baleyard.operators.reconcile import row_faults
 from baleyard.operators.sequences import sequences
 from baleyard.plans.inputs import Inputs

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from baleyard.operators.bundles import ARRIVAL_ORDER, GROUP, distinct_files, judge
 from baleyard.operators.joins import union_all
-from baleyard.operators.packing import LIMITS, UNLIMITED, try_limits
+from baleyard.operators.packing import LIMITS, try_limits
+from baleyard.operators.packing_rules import UNLIMITED
 from baleyard.operators.sequences import SLICE, Sequences, sequences
 from baleyard.plans.inputs import Inputs
 from baleyard.workspace import materialize

@@ -8,7 +8,7 @@ nothing. A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,9 @@ class _Table:
         names = (entry.base_name for entry in self._folder.entries(_COMMITS))
         return sorted(int(name) for name in names if name.isdigit())
 
+    def has_commit(self, number: int) -> bool:
+        return self._folder.exists(_commit_file(number))
+
     def next_commit(self) -> int:
         return max(self.commits(), default=-1) + 1
 
@@ -52,10 +55,10 @@ class _Table:
     def _commit(self, number: int | None, schema: StructType, folders: Sequence[str]) -> None:
         number = self.next_commit() if number is None else number
         record = {"schema": schema.jsonValue(), "folders": folders}
-        self._folder.write(f"{_COMMITS}/{number:012d}", json.dumps(record).encode())
+        self._folder.write(_commit_file(number), json.dumps(record).encode())
 
     def _record(self, number: int) -> tuple[StructType, list[str]]:
-        record = json.loads(self._folder.read(f"{_COMMITS}/{number:012d}"))
+        record = json.loads(self._folder.read(_commit_file(number)))
         return StructType.fromJson(record["schema"]), record["folders"]
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
@@ -76,7 +79,7 @@ class LogTable(_Table):
 
     def append(self, rows: DataFrame, commit: int | None = None) -> DataFrame:
         """Add ``rows`` unless the commit exists, and return that commit's stored rows."""
-        if commit is not None and commit in self.commits():
+        if commit is not None and self.has_commit(commit):
             _consume(rows)
             return self.read_commit(commit)
         folders = [self._write(rows)]
@@ -108,7 +111,7 @@ class SnapshotTable(_Table):
         """Store ``rows`` unless the commit exists, and return that commit's stored rows."""
         if commit is None:
             commit = self.next_commit()
-        elif commit in self.commits():
+        elif self.has_commit(commit):
             return self.read_commit(commit)
         folder = self._write(rows)
         self._commit(commit, rows.schema, [folder])
@@ -127,7 +130,7 @@ class SnapshotTable(_Table):
         """Drop old snapshots that this very object wrote. Those of other runs stay."""
         while len(self._written_here) > self._SNAPSHOTS_KEPT:
             number, folder = self._written_here.pop(0)
-            self._folder.filesystem.delete_file(self._folder.path(f"{_COMMITS}/{number:012d}"))
+            self._folder.filesystem.delete_file(self._folder.path(_commit_file(number)))
             self._folder.filesystem.delete_dir(self._folder.path(folder))
 
 
@@ -144,28 +147,54 @@ class DatedTable(_Table):
         return [row[0] for row in dates.collect()]
 
     def read(self, dates: Iterable[str] | None = None) -> DataFrame | None:
-        """All rows, or those of some dates; None before the first commit."""
+        """All rows, or those of some dates."""
         numbers = self.commits()
         if not numbers:
-            return None
-        schema, folders = self._record(numbers[-1])
-        if dates is not None:
-            stored = _by_date(folders)
-            folders = [stored[date] for date in dates if date in stored]
-        return self._scan(schema, folders)
-
-    def replace_dates(self, rows: DataFrame, dates: Iterable[str] = ()) -> None:
-        """Make ``rows`` the whole content of each date that occurs in them or in ``dates``."""
-        # Rebalancing gathers each small date in one file and spreads a large one over tasks.
-        name = self._write(rows.hint("rebalance", self._date_column), self._date_column)
+            return self._unwritten()
+        stored = self._current_folders()
+        wanted = stored.keys() if dates is None else stored.keys() & dates
+        return self._scan(self._record(numbers[-1])[0], [stored[date] for date in wanted])
+
+    def replace_dates(self, rows: DataFrame, dates: Iterable[str] = (), is_small: bool = False) -> None:
+        """Make ``rows`` the whole content of each date that occurs in them or in ``dates``.
+
+        Rows are rebalanced, which gathers each small date in one file and spreads a large one over
+        tasks. A caller who has counted them and found them few may skip that with ``is_small``.
+        """
+        arranged = rows if is_small else rows.hint("rebalance", self._date_column)
+        name = self._write(arranged, self._date_column)
         entries = self._folder.entries(name)
         written = [f"{name}/{entry.base_name}" for entry in entries if "=" in entry.base_name]
-        numbers = self.commits()
-        kept = _by_date(self._record(numbers[-1])[1] if numbers else [])
+        kept = self._current_folders()
         for date in dates:
             kept.pop(date, None)
         self._commit(None, rows.schema, list((kept | _by_date(written)).values()))
 
+    def _current_folders(self) -> dict[str, str]:
+        numbers = self.commits()
+        return _by_date(self._record(numbers[-1])[1]) if numbers else {}
+
+    @staticmethod
+    def count_all(spark: SparkSession, tables: Mapping[int, "DatedTable"]) -> DataFrame:
+        """``table_id``, ``date`` and ``count`` of many tables' stored rows, from a single scan."""
+        owners, locations = [], set()
+        for table_id, table in tables.items():
+            for date, folder in table._current_folders().items():
+                owners.append({"folder": folder, "table_id": table_id, "date": date})
+                locations.add(f"{table._folder.uri}/{folder.partition('/')[0]}")
+        rows = spark.read.schema(StructType()).parquet(*locations, recursiveFileLookup=True)
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
+        return (
+            rows.groupBy(folder.alias("folder"))
+            .count()
+            .join(spark.createDataFrame(owners, "folder string, table_id bigint, date string"), "folder")
+            .selectExpr("table_id", "date(date) AS date", "count")
+        )
+
+
+def _commit_file(number: int) -> str:
+    return f"{_COMMITS}/{number:012d}"
+
 
 def _consume(rows: DataFrame) -> None:
     """A repeated batch of a stateful stream must still be computed, so that its state is saved."""

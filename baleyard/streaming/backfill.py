@@ -62,7 +62,7 @@ class BackfillMerge:
     def flush(self) -> None:
         """Let rescans find all files that still wait, once both streams have ended."""
         commit = flush_commit(self._waiting.commits())
-        if waiting := self._waiting.read(before=commit):
+        if (waiting := self._waiting.read(before=commit)) is not None:
             files = waiting.where(F.col("file_id").isNotNull())
             self.feed.append(_entered(files, F.lit(None)), commit)
             self._waiting.replace(waiting.limit(0), commit)

@@ -44,6 +44,7 @@ def unpaired_alerts(objects: DataFrame, lateness_s: int = 600) -> DataFrame:
     in_time = F.abs(F.col("index_created_at") - F.col("data_created_at")) <= timeout
     return (
         catalog(objects)
+        .where("kind != 'other' OR object_id IS NULL")
         .select(*BUNDLE_KEY, "kind", "object_id", "created_at", instant.alias("instant"))
         .withWatermark("instant", f"{lateness_s} seconds")
         .groupBy(*BUNDLE_KEY, F.session_window("instant", f"{UPLOAD_TIMEOUT_S + 1} seconds"))

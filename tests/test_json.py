@@ -46,6 +46,15 @@ def test_envelopes_are_read_alike_with_and_without_python(spark):
     assert_same_rows(parsed, expected)
 
 
+def test_bytes_that_are_not_utf8_stay_in_payloads_and_are_replaced_in_names(spark):
+    # Made-up lines, with an invalid byte put in on purpose.
+    lines = [data_line(name, '"?"').encode().replace(b"?", b"\xff") for name in ("/a", "/a?")]
+    rows = spark.createDataFrame([(line,) for line in lines], "line binary")
+    parsed = parse_data_lines(rows.selectExpr("string(line) AS line"))
+    stored = parsed.selectExpr("binary(filename)", "binary(raw)")
+    assert_same_rows(stored, [(b"/a", b'"\xff"'), ("/a\ufffd".encode(), b'"\xff"')])
+
+
 def test_depth_and_length_have_no_limit(spark):
     nested = "[" * DEEP + '1,"x"' + "]" * DEEP
     texts = [f'{{"deep":{nested},"n":7}}', f'{{"{"k" * 60_000}":{"9" * 9000},"n":7}}']

@@ -55,7 +55,7 @@ def test_packing_equals_the_file_by_file_rule(spark, slice_rows):
     random = Random(slice_rows)
     groups = [list(random_group(random, key)) for key in range(30)]
     files = ordered_files(spark, [row for group in groups for row in group], slice_rows)
-    assert files.is_cut == (slice_rows < 400)
+    assert (files.is_cut, files.n_tasks > 64) == (slice_rows < 400, slice_rows < 100)
     packed = pack(files).drop("arrived_at", "size", "line_bytes", "size_max", "age_max_s")
     assert_same_rows(packed, [row for group in groups for row in pack_one_by_one(group)])
 

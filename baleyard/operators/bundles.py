@@ -6,11 +6,11 @@ and payloads are joined back when lines are made.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from baleyard.functions.envelope import data_line, envelope_head, escaped_length, index_line
-from baleyard.functions.names import bundle_id, bundle_names
+from baleyard.functions.names import archive_url, bundle_id, bundle_names
 from baleyard.functions.times import epoch, format_time_added, seconds
 from baleyard.operators.admission import admit, judge_contents, raw_value
 from baleyard.operators.joins import with_agent
@@ -83,15 +83,19 @@ def with_names(rows: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
-def wrap(named: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add ``line`` and ``index_line`` to the good files, taking payloads from ``entries``."""
+def with_payloads(assigned: DataFrame, entries: DataFrame) -> DataFrame:
+    """The good files, each with its ``raw`` value from ``entries``."""
     payloads = entries.select("file_id", "copy_id", raw_value(F.col("content")).alias("raw"))
-    lines = {
-        "line": data_line(envelope_head(F.col("archive_url")), F.col("raw")),
-        "index_line": index_line(
-            F.col("path"), F.col("line_bytes"), format_time_added(F.col("arrived_at"))
-        ),
-    }
-    good = named.where(F.col("ordinal").isNotNull())
+    good = assigned.where(F.col("ordinal").isNotNull())
     # Stored sizes say too little about payloads for them ever to be broadcast.
-    return payloads.hint("merge").join(good, ["file_id", "copy_id"]).withColumns(lines)
+    return payloads.hint("merge").join(good, ["file_id", "copy_id"])
+
+
+def bundle_lines() -> dict[str, Column]:
+    """``line`` and ``index_line`` of a file that has its names and its payload."""
+    added = format_time_added(F.col("arrived_at"))
+    head = envelope_head(archive_url(F.col("bucket"), F.col("data_object")))
+    return {
+        "line": data_line(head, F.col("raw")),
+        "index_line": index_line(F.col("path"), F.col("line_bytes"), added),
+    }

@@ -9,11 +9,16 @@ slices and packed in three steps:
 
 1. Every slice tabulates its *crossing*: for each of its first files that could be the one to
    open a bundle, the bundle that would be open at the slice's end.
-2. A lookup in each crossing in turn finds the bundle open at each slice's start. If there are
-   many, blocks of them are first folded into one, and the blocks are connected before the slices.
+2. A lookup in each crossing in turn finds the bundle open at each slice's start.
 3. Every slice is packed from that start.
 
 The result is the same as packing file by file. Groups of one slice need only the last step.
+
+With very many slices, two things keep the second step small. Where bundles are shorter than
+slices, the crossings of a block of slices fold into one, and blocks are connected first. Where
+they are longer, a pass with rough crossings rules out nearly all candidates: a bundle that opens
+later never ends sooner, so each true cut lies between that pass's early and late ones.
+
 A *trial* below is a row for one slice under one pair of limits.
 """
 
@@ -39,7 +44,7 @@ from baleyard.workspace import materialize
 
 LIMITS = ["size_max", "age_max_s"]
 
-_MOST_UNFOLDED_SLICES = 64
+_MANY_SLICES = 64
 _PLACEMENT = (
     "bundle_no bigint, ordinal bigint, running_bytes bigint, opens_bundle boolean,"
     " opened_at timestamp_ntz, stamp timestamp_ntz, next_opened_at timestamp_ntz"
@@ -95,17 +100,59 @@ def _fold(trials: Iterator[dict]) -> Iterator[dict]:
         yield trial | crossing.as_row()
 
 
-def _connect_in_blocks(crossings: DataFrame, chain: list[str], size: int, schema: StructType) -> DataFrame:
+def _crossings(
+    files: Sequences,
+    trials: DataFrame,
+    skip_oversize: bool,
+    shrink: Callable[[Crossing, dict], Crossing] = lambda crossing, trial: crossing,
+) -> DataFrame:
+    schema = extended(trials.schema.toNullable(), _CROSSING)
+    arrow_schema = to_arrow_schema(schema)
+
+    def tabulate(rows: pa.Table, slices: Slices) -> pa.Table:
+        found = [
+            trial | shrink(part.crossing(Limits.of(trial)), trial).as_row()
+            for trial, part in _each_trial(rows, slices, skip_oversize)
+        ]
+        return pa.Table.from_pylist(found, arrow_schema)
+
+    narrow = files.rows.select(*files.keys, SLICE, *files.order, "size", "line_bytes")
+    return replace(files, rows=narrow).map_slices(trials, tabulate, schema)
+
+
+def _connect_slices(crossings: DataFrame, chain: list[str]) -> DataFrame:
+    trials = crossings.drop(*StructType.fromDDL(_CROSSING).names)
+    return _in_slice_order(crossings, chain, _connect, trials.schema)
+
+
+def _connect_blocks(crossings: DataFrame, chain: list[str], size: int) -> DataFrame:
     block = [*chain, "block"]
     crossings = materialize(crossings.withColumn("block", F.expr(f"{SLICE} div {size}")))
-    folded = _in_slice_order(crossings, block, _fold, crossings.schema)
     starts = (
-        _in_slice_order(folded, chain, _connect, extended(schema, "block bigint"))
+        _connect_slices(_in_slice_order(crossings, block, _fold, crossings.schema), chain)
         .groupBy(*block)
         .agg(*(F.min_by(name, SLICE).alias(name) for name in OpenBundle._fields))
     )
-    started = crossings.drop(*OpenBundle._fields).hint("merge").join(starts, block)
-    return _in_slice_order(started, block, _connect, schema)
+    started = crossings.drop(*OpenBundle._fields).join(starts, block, "left")
+    return _connect_slices(started, block).drop("block")
+
+
+def _connect_many(files: Sequences, trials: DataFrame, chain: list[str], skip_oversize: bool) -> DataFrame:
+    def roughen(crossing: Crossing, trial: dict) -> Crossing:
+        return crossing.rough(trial["is_late"])
+
+    def narrow_down(crossing: Crossing, trial: dict) -> Crossing:
+        return crossing.between(OpenBundle.of(trial["early"]), OpenBundle.of(trial["late"]))
+
+    size, entry = math.isqrt(files.n_tasks), F.struct(*OpenBundle._fields)
+    both_ways = trials.withColumn("is_late", F.explode(F.lit([False, True])))
+    bounds = (
+        _connect_blocks(_crossings(files, both_ways, skip_oversize, roughen), [*chain, "is_late"], size)
+        .groupBy(*chain, SLICE)
+        .agg(F.min_by(entry, "is_late").alias("early"), F.max_by(entry, "is_late").alias("late"))
+    )
+    exact = _crossings(files, trials.join(bounds, [*chain, SLICE]), skip_oversize, narrow_down)
+    return _connect_blocks(exact.drop("early", "late"), chain, size)
 
 
 def _with_entries(files: Sequences, trials: DataFrame, skip_oversize: bool) -> DataFrame:
@@ -118,23 +165,13 @@ def _with_entries(files: Sequences, trials: DataFrame, skip_oversize: bool) -> D
         return trials
 
     chain = [*files.keys, *LIMITS]
-    schema = trials.schema.toNullable()
-    arrow_crossings = to_arrow_schema(extended(schema, _CROSSING))
-
-    def tabulate(rows: pa.Table, slices: Slices) -> pa.Table:
-        each = _each_trial(rows, slices, skip_oversize)
-        found = [trial | part.crossing(Limits.of(trial)).as_row() for trial, part in each]
-        return pa.Table.from_pylist(found, arrow_crossings)
-
     in_chain = Window.partitionBy(*chain)
     trials = materialize(trials.withColumn("alone", F.count("*").over(in_chain) == 1))
     alone, linked = (trials.where(condition).drop("alone") for condition in ("alone", "NOT alone"))
-    narrow = replace(files, rows=files.rows.select(*files.keys, SLICE, *files.order, "size", "line_bytes"))
-    crossings = narrow.map_slices(linked, tabulate, extended(schema, _CROSSING))
-    if files.n_tasks > _MOST_UNFOLDED_SLICES:
-        connected = _connect_in_blocks(crossings, chain, math.isqrt(files.n_tasks), schema)
+    if files.n_tasks > _MANY_SLICES:
+        connected = _connect_many(files, linked, chain, skip_oversize)
     else:
-        connected = _in_slice_order(crossings, chain, _connect, schema)
+        connected = _connect_slices(_crossings(files, linked, skip_oversize), chain)
     later_slices = in_chain.orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
     connected = connected.withColumn("next_opening", F.min("next_opening").over(later_slices))
     return alone.unionByName(materialize(connected))

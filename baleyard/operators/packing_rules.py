@@ -3,6 +3,7 @@
 Times are microseconds since 1970.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -84,6 +85,22 @@ class Crossing(NamedTuple):
         """The crossing of both stretches, provided that this one ends every bundle."""
         return self._replace(table=np.vstack([self.table[:2], other.exits(self.table[2:])[0]]))
 
+    def rough(self, late: bool) -> "Crossing":
+        """A far smaller table, whose cuts come a little ``late`` or else a little early."""
+        n_candidates = self.table.shape[1]
+        step = math.isqrt(n_candidates) + 1
+        firsts = np.arange(0, n_candidates, step)
+        lasts = np.minimum(firsts + step, n_candidates) - 1
+        exits = self.table[2:, lasts if late else firsts]
+        return self._replace(table=np.vstack([self.table[:2, lasts], exits]))
+
+    def between(self, early: OpenBundle, late: OpenBundle) -> "Crossing":
+        """Only the candidates left if the bundle before the stretch opened between these two."""
+        if early.open_no != late.open_no:
+            return self
+        first, last = (self.limits.first_refused(bound, *self.table[:2]) for bound in (early, late))
+        return self._replace(table=self.table[:, first : last + 1])
+
 
 class Files:
     """A slice's files, as prefix sums that any limits can be tried on."""

@@ -4,10 +4,8 @@ Each payload becomes one row per place and kind of value. The rest is joins with
 fields and aggregates.
 """
 
-import json
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +13,8 @@ from baleyard.functions.common import first_match
 from baleyard.functions.json_shapes import is_object, payload_nodes
 from baleyard.functions.names import table_object
 from baleyard.operators.gate import TABLE_KEY, declared_fields
+from baleyard.operators.joins import lookup
+from baleyard.workspace import materialize
 
 # The types that values are checked against, narrowest first. Anything fits the other types.
 CHECKED_TYPES = ("RECORD", "BOOLEAN", "INTEGER", "FLOAT", "TIMESTAMP", "DATE", "STRING")
@@ -132,27 +132,39 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def _schema_file(fields: pa.Table) -> pa.Table:
-    top: list[dict] = []
-    records: dict[str, dict] = {}
-    for field in fields.sort_by("field_path").to_pylist():
-        parent, dot, name = field["field_path"].rpartition(".")
-        if not name or (dot and parent not in records):
-            continue
-        column = {"name": name, "type": field["type"], "mode": field["mode"]}
-        (records[parent].setdefault("fields", []) if dot else top).append(column)
-        if field["type"] == "RECORD":
-            records[field["field_path"]] = column
-    for record in records.values():
-        if "fields" not in record:
-            record["type"] = "JSON"
-    return pa.table({"datatype": fields["datatype"][:1], "body": [json.dumps(top, indent=2)]})
-
-
-def schema_files_for(fields: DataFrame) -> DataFrame:
-    """Nest inferred fields into one schema file ``body`` per datatype.
-
-    Fields below something that isn't a record are left out, and a record that never had a
-    member becomes JSON, since a schema file can express neither.
+def schema_file_lines(fields: DataFrame) -> DataFrame:
+    """Stored inferred fields as the ``line`` values of one nested schema file per datatype.
+
+    ``ordinal`` sorts a record before its children and its closing line after them. Fields below
+    something that isn't a record are left out, and a record that never had a member becomes JSON,
+    since a schema file can express neither.
     """
-    return fields.groupBy("datatype").applyInArrow(_schema_file, "datatype string, body string")
+    place = ["datatype", "names"]
+    named = fields.withColumn("names", F.split("field_path", r"\.")).where("NOT array_contains(names, '')")
+    ancestors = named.selectExpr(
+        "datatype", "field_path", "explode(transform(names, (name, i) -> slice(names, 1, i))) AS names"
+    )
+    stray = lookup(ancestors.where("size(names) > 0"), named.where("type = 'RECORD'"), place, "left_anti")
+    columns = materialize(
+        named.join(stray, ["datatype", "field_path"], "left_anti").selectExpr(
+            *place, "type", "mode", "slice(names, 1, size(names) - 1) AS parent"
+        )
+    )
+    arrays = columns.groupBy("datatype", "parent").agg(F.min("names").alias("first_child"))
+    records = arrays.selectExpr("datatype", "parent AS names", "true AS has_children")
+
+    column_type = F.expr("if(type = 'RECORD' AND has_children IS NULL, 'JSON', type)")
+    text = F.to_json(F.struct(F.element_at("names", -1).alias("name"), column_type.alias("type"), "mode"))
+    definition = F.when(F.col("has_children"), F.regexp_replace(text, r"\}\z", ',"fields":')).otherwise(text)
+    separator = F.expr("concat(repeat('  ', size(parent)), if(names = first_child, '[', ','))")
+    # Every name sorts before the closing mark once it has a space in front.
+    ordinal = F.expr("transform(names, name -> concat(' ', name))")
+    opening = lookup(lookup(columns, arrays, ["datatype", "parent"]), records, place).select(
+        "datatype", ordinal.alias("ordinal"), F.concat(separator, definition).alias("line")
+    )
+    closing = records.select(
+        "datatype",
+        F.array_append(ordinal, "]").alias("ordinal"),
+        F.expr("concat(repeat('  ', size(names)), if(size(names) = 0, ']', ']}'))").alias("line"),
+    )
+    return opening.unionByName(closing)

@@ -108,7 +108,7 @@ def slice_rows(spark: SparkSession, n_rows: int = 0) -> int:
     configured = spark.conf.get(SLICE_ROWS_SETTING, None)
     if configured:
         return int(configured)
-    share = n_rows // spark.sparkContext.defaultParallelism
+    share = math.ceil(n_rows / spark.sparkContext.defaultParallelism)
     return min(max(share, _FEWEST_SLICE_ROWS), _MOST_SLICE_ROWS)
 
 

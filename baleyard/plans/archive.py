@@ -71,7 +71,7 @@ def unpack_bundle_blobs(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def verify_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prove from stored gzip objects that each bundle and its index agree, or say why not."""
-    verdicts = verify(Inputs(spark, data_dir).table("bundle_blobs"))
+    verdicts = verify(Inputs(spark, data_dir).blobs)
     return verdicts.select(*BUNDLE_KEY, "verdict", "n_data", "n_index")
 
 

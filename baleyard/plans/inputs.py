@@ -31,7 +31,7 @@ class Inputs:
     @cached_property
     def entries(self) -> DataFrame:
         """Spool entries with their contents, repeats included."""
-        return spread(with_copy_id(self.table("spool_files")), "file_id")
+        return spread(with_copy_id(self.table("spool_files")), "file_id", "copy_id")
 
     @cached_property
     def files(self) -> DataFrame:
@@ -60,6 +60,10 @@ class Inputs:
     def index_lines(self) -> DataFrame:
         return self.lines.index(self.objects)
 
+    @cached_property
+    def blobs(self) -> DataFrame:
+        return spread(self.table("bundle_blobs"), "blob_id")
+
     @cached_property
     def published(self) -> DataFrame:
         """The parsed registry, stored so that joins see its true size."""

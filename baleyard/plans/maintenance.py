@@ -5,7 +5,7 @@ No job here changes or removes an object that it reads.
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baleyard.functions.envelope import index_line
@@ -32,10 +32,10 @@ from baleyard.storage import Folder
 from baleyard.workspace import materialize, output_folder
 
 
-def _write_bundles(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Write bundles that are given without their index names, and return the receipts."""
+def _write_bundles(lines: DataFrame, entry: Column, out_dir: str) -> DataFrame:
+    """Write bundles of each row's ``line`` and its index ``entry``, and return the receipts."""
     lines = lines.withColumn("index_object", index_name_of(F.col("data_object")))
-    receipts = materialize(write_bundles(lines, Folder(f"{out_dir}/store")))
+    receipts = materialize(write_bundles(lines, Folder(f"{out_dir}/store"), F.col("line"), entry))
     require_written(receipts)
     return receipts
 
@@ -108,7 +108,7 @@ def compact_archive(
 
     entry = index_line(F.col("filename"), F.col("size"), format_time_added(F.col("arrived_at")))
     lines = parse_data_lines(inputs.lines.rows.hint("merge").join(placed, LINE_KEY))
-    receipts = _write_bundles(lines.withColumn("index_line", entry), out_dir)
+    receipts = _write_bundles(lines, entry, out_dir)
     return (
         placed.groupBy(*BUNDLE_KEY, "folder", "bundle_no")
         .agg(F.count_distinct("object_id").alias("n_sources"))
@@ -154,9 +154,9 @@ def migrate_archive_layout(
         lines.of(moves.withColumnRenamed("data_id", "object_id"))
         .join(entries, LINE_KEY)
         .withColumn("line", F.when(position > 0, renamed).otherwise(F.col("line")))
-        .select(*BUNDLE_KEY, F.col("line_no").alias("ordinal"), "line", entry.alias("index_line"))
+        .select(*BUNDLE_KEY, F.col("line_no").alias("ordinal"), "line", entry.alias("entry"))
     )
-    receipts = _write_bundles(union_all(moved, moves.select(*BUNDLE_KEY)), out_dir)
+    receipts = _write_bundles(union_all(moved, moves.select(*BUNDLE_KEY)), F.col("entry"), out_dir)
     return moves.join(receipts, BUNDLE_KEY).selectExpr(
         "bucket",
         "old_object",

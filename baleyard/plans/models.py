@@ -89,26 +89,29 @@ def misfiled_payloads(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def _weekly_forecast(daily_value: str) -> Column:
-    """Seven days' worth of a series' linear trend, in the week ``weeks_ahead``.
+def _daily_trend() -> list[Column]:
+    """Over a series' days: the ``level`` of its objects today, and their daily ``growth``.
 
     The slope is shrunk by the share of it that noise could explain, so that a series without a
-    clear trend is forecast at its mean.
+    clear trend stays at its mean. A decline lowers the level but isn't expected to go on, since
+    too little capacity costs more than too much.
     """
-    explained = F.coalesce(F.regr_r2(daily_value, "day"), F.lit(0.0))
+    explained = F.regr_r2("objects", "day")
     noise_share = F.try_divide(1 - explained, explained * (F.count("*") - 2))
-    trust = F.coalesce(F.greatest(1 - noise_share, F.lit(0.0)), F.lit(0.0))
-    slope = F.coalesce(F.regr_slope(daily_value, "day") * trust, F.lit(0.0))
-    midweek = F.col("weeks_ahead") * 7 - 3
-    return 7 * F.greatest(F.avg(daily_value) + slope * (midweek - F.avg("day")), F.lit(0.0))
+    slope = F.coalesce(F.regr_slope("objects", "day") * F.greatest(1 - noise_share, F.lit(0.0)), F.lit(0.0))
+    return [
+        F.greatest(F.avg("objects") - slope * F.avg("day"), F.lit(0.0)).alias("level"),
+        F.greatest(slope, F.lit(0.0)).alias("growth"),
+    ]
 
 
 def archive_growth_forecast(spark: SparkSession, data_dir: str, weeks: int = 4) -> DataFrame:
     """Forecast the objects and stored bytes that each coming week adds, for capacity planning.
 
-    Both objects of a bundle count for its datatype, by day of upload. The trend is fitted to the
-    last thirteen weeks, with quiet days as zeros. The listing's last day is probably incomplete,
-    and is used only by series that have no other. ``total_*`` include what is already stored.
+    Both objects of a bundle count for its datatype, by day of upload. A linear trend of their
+    number is fitted to the last thirteen weeks, with quiet days as zeros, and their mean size is
+    taken to stay. The listing's last day is probably incomplete, and is used only by series that
+    have no other. ``total_*`` include what is already stored.
     """
     objects = Inputs(spark, data_dir).objects.where("kind != 'other'")
     daily = materialize(
@@ -116,27 +119,29 @@ def archive_growth_forecast(spark: SparkSession, data_dir: str, weeks: int = 4)
             F.count("*").alias("objects"), F.sum("stored_bytes").alias("bytes")
         )
     )
-    measures = ["objects", "bytes"]
-    dated = daily.withColumn("today", daily.agg(F.max("date")).scalar()).withColumn(
-        "day", F.datediff("date", "today")
-    )
-    series = dated.groupBy(*_STREAM, "today").agg(
+    today = daily.agg(F.max("date")).scalar()
+    daily = daily.withColumn("today", today).withColumn("day", F.datediff("date", "today"))
+    series = daily.groupBy(*_STREAM, "today").agg(
         F.greatest(F.min("day"), F.lit(-_HISTORY_DAYS)).alias("first_day"),
-        *(F.sum(measure).alias(f"stored_{measure}") for measure in measures),
+        F.sum("objects").alias("stored_objects"),
+        F.sum("bytes").alias("stored_bytes"),
     )
-    weekly = (
+    added = F.sum("new_objects").over(Window.partitionBy(*_STREAM).orderBy("weeks_ahead"))
+    return (
         series.withColumn("day", F.expr("explode(sequence(first_day, greatest(first_day, -1)))"))
-        .join(dated.select(*_STREAM, "day", *measures), [*_STREAM, "day"], "left")
-        .fillna(0, measures)
+        .join(daily.drop("today"), [*_STREAM, "day"], "left")
+        .fillna({"objects": 0})
+        .groupBy(*series.columns)
+        .agg(*_daily_trend(), F.expr("nvl(try_divide(sum(bytes), sum(objects)), 0)").alias("mean_bytes"))
         .withColumn("weeks_ahead", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
-        .groupBy(*series.columns, "weeks_ahead")
-        .agg(*(_weekly_forecast(measure).alias(f"new_{measure}") for measure in measures))
-    )
-    so_far = Window.partitionBy(*_STREAM).orderBy("weeks_ahead")
-    return weekly.select(
-        *_STREAM,
-        "weeks_ahead",
-        F.expr("date_add(today, 7 * weeks_ahead - 6)").alias("week_start"),
-        *(f"new_{measure}" for measure in measures),
-        *((F.col(f"stored_{m}") + F.sum(f"new_{m}").over(so_far)).alias(f"total_{m}") for m in measures),
+        .withColumn("new_objects", F.expr("7 * (level + growth * (7 * weeks_ahead - 3))"))
+        .select(
+            *_STREAM,
+            "weeks_ahead",
+            F.expr("date_add(today, 7 * weeks_ahead - 6)").alias("week_start"),
+            "new_objects",
+            (F.col("new_objects") * F.col("mean_bytes")).alias("new_bytes"),
+            (F.col("stored_objects") + added).alias("total_objects"),
+            (F.col("stored_bytes") + added * F.col("mean_bytes")).alias("total_bytes"),
+        )
     )

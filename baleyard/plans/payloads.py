@@ -8,12 +8,12 @@ from baleyard.operators.lines import LINE_KEY
 from baleyard.operators.payloads import (
     fill_rates,
     infer_fields,
-    schema_files_for,
+    schema_file_lines,
     violations,
     with_schema_id,
 )
 from baleyard.plans.inputs import Inputs
-from baleyard.sinks.objects import write_documents, write_objects
+from baleyard.sinks.objects import write_objects
 from baleyard.storage import Folder
 from baleyard.workspace import materialize, output_folder
 
@@ -40,8 +40,8 @@ def infer_datatype_schemas(
     Returns the fields, with ``n_misfit`` counting the values that the proposal would reject.
     """
     fields = materialize(infer_fields(Inputs(spark, data_dir).readable_lines()))
-    files = schema_files_for(fields).withColumn("name", F.expr("concat(datatype, '.json')"))
-    write_documents(files, Folder(output_folder(spark, out_dir, "infer_datatype_schemas")))
+    lines = schema_file_lines(fields).withColumn("name", F.expr("concat(datatype, '.json')"))
+    write_objects(lines, Folder(output_folder(spark, out_dir, "infer_datatype_schemas")))
     return fields
 
 

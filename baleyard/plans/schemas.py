@@ -13,7 +13,7 @@ from baleyard.operators.gate import (
     judge_schemas,
     published_schemas,
 )
-from baleyard.operators.joins import latest
+from baleyard.operators.joins import latest, union_all
 from baleyard.operators.launches import LAUNCH_ORDER, before_first
 from baleyard.operators.registry import (
     initial_registry,
@@ -126,6 +126,34 @@ def publish_table_schemas(
     return judged.select(*_LISTED, *TABLE_KEY, "verdict", "decision", "revision")
 
 
+def dropped_published_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fields that publications would take away from their tables, writing nothing.
+
+    The gate publishes a schema that adds a field even if it drops others, and payloads that still
+    fill those are rejected from then on. One row per such publication and lost field.
+    """
+    inputs = Inputs(spark, data_dir)
+    registry = initial_registry(inputs.table("table_schemas"))
+    judged = replay_launches(candidates(inputs.launches), inputs.schemas, registry)
+    revisions = (
+        judged.where("decision = 'publish'")
+        .join(inputs.schemas, "body_id")
+        .withColumn("columns", table_columns(F.col("columns")))
+    )
+    replaced = union_all(revisions, inputs.published).select(
+        *TABLE_KEY,
+        F.expr("nvl(revision, 0) + 1").alias("revision"),
+        counting_columns(F.col("columns")).alias("old"),
+    )
+    publication = ["launch_id", "started_at", *TABLE_KEY, "revision"]
+    lost = F.expr("filter(old, column -> NOT array_contains(columns.field_path, column.field_path))")
+    return (
+        revisions.join(replaced, [*TABLE_KEY, "revision"])
+        .select(*publication, F.inline(lost))
+        .select(*publication, "field_path", "type")
+    )
+
+
 def _usage(launches: DataFrame) -> DataFrame:
     """How often and when each agent launched each usable schema file for a datatype."""
     return (

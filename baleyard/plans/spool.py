@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from baleyard.functions.json_shapes import array_faults, outer_type
 from baleyard.functions.times import seconds
 from baleyard.operators.admission import admit, judge_contents, set_aside
-from baleyard.operators.bundles import ARRIVAL_ORDER, BUNDLE, assign, with_names, wrap
+from baleyard.operators.bundles import ARRIVAL_ORDER, BUNDLE, assign, bundle_lines, with_names, with_payloads
 from baleyard.operators.delivery import Archive
 from baleyard.operators.notifications import UPLOAD_TIMEOUT_S, missed_files, pending_paths
 from baleyard.plans.inputs import Inputs
@@ -72,8 +72,8 @@ def bundle_object_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def envelope_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wrap each good file, byte for byte, in the standard columns, and make its index line."""
     inputs = Inputs(spark, data_dir)
-    lines = wrap(with_names(assign(inputs.files), inputs.settings), inputs.entries)
-    return lines.select("file_id", "line", "line_bytes", "index_line")
+    files = with_payloads(with_names(assign(inputs.files), inputs.settings), inputs.entries)
+    return files.withColumns(bundle_lines()).select("file_id", "line", "line_bytes", "index_line")
 
 
 def bundle_acknowledgements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,14 @@ that runs twice does no harm.
 
 import hashlib
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import suppress
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -82,13 +82,14 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pa.RecordBa
 
 
 def _write_each(
-    lines: DataFrame,
+    rows: DataFrame,
     target: list[str],
+    texts: Mapping[str, Column],
     write: Callable[[dict, Iterator[pa.RecordBatch]], dict],
     returns: str,
 ) -> DataFrame:
-    """Call ``write`` with each target's rows in order. A failure is reported, not raised."""
-    schema = extended(lines.select(*target).schema, f"{returns}, error string")
+    """Call ``write`` with each target's ``texts`` in order. A failure is reported, not raised."""
+    schema = extended(rows.select(*target).schema, f"{returns}, error string")
     arrow_schema = to_arrow_schema(schema)
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,24 +104,28 @@ def _write_each(
                 receipts = []
         yield pa.RecordBatch.from_pylist(receipts, arrow_schema)
 
-    texts = [name for name in lines.columns if name not in (*target, "ordinal")]
+    # Names share long prefixes, so sorting by their hash first saves most comparisons.
     return (
-        lines.repartition(task_count(lines.sparkSession), *target)
+        rows.repartition(task_count(rows.sparkSession), *target)
         .sortWithinPartitions(F.xxhash64(*target), *target, "ordinal")
-        .select(F.struct(*target).alias("target"), *(F.col(t).cast("binary") for t in texts))
+        .select(F.struct(*target).alias("target"), *(t.cast("binary").alias(n) for n, t in texts.items()))
         .mapInArrow(write_partition, schema)
     )
 
 
-def write_bundles(lines: DataFrame, store: Folder, replace: bool = True) -> DataFrame:
+def write_bundles(
+    rows: DataFrame, store: Folder, line: Column, index_line: Column, replace: bool = True
+) -> DataFrame:
     """Write each bundle's gzip data object and then its index, below a folder per bucket.
 
-    ``lines`` has ``bucket``, ``data_object``, ``index_object``, ``ordinal``, ``line`` and
-    ``index_line``. A row with null lines adds nothing but makes sure that its bundle exists.
-    Unless ``replace`` is set, an object that exists with other content is kept, and counts as a
-    failure. The objects are written when the result is computed, so store it once. It has one
-    receipt per bundle: the names, the data's ``n_lines`` and ``line_bytes``, both bodies'
-    digests, both stored sizes and ``error``.
+    ``rows`` have ``bucket``, ``data_object``, ``index_object`` and ``ordinal``. The two lines are
+    computed from them after the shuffle, so that it needn't carry what the lines repeat. A row
+    with a null ordinal adds no line, but makes sure that its bundle exists. Unless ``replace`` is
+    set, an object that exists with other content is kept, and counts as a failure.
+
+    The objects are written when the result is computed, so store it once. It has one receipt per
+    bundle: the names, the data's ``n_lines`` and ``line_bytes``, both bodies' digests, both stored
+    sizes and ``error``.
     """
 
     def write(names: dict, batches: Iterator[pa.RecordBatch]) -> dict:
@@ -147,7 +152,9 @@ def write_bundles(lines: DataFrame, store: Folder, replace: bool = True) -> Data
         "n_lines bigint, line_bytes bigint, data_sha256 string, index_sha256 string,"
         " data_stored_bytes bigint, index_stored_bytes bigint"
     )
-    return _write_each(lines.select(*target, "ordinal", "line", "index_line"), target, write, returns)
+    has_line = F.col("ordinal").isNotNull()
+    texts = {"line": F.when(has_line, line), "index_line": F.when(has_line, index_line)}
+    return _write_each(rows, target, texts, write, returns)
 
 
 def write_objects(lines: DataFrame, store: Folder, replace: bool = True) -> None:
@@ -160,8 +167,7 @@ def write_objects(lines: DataFrame, store: Folder, replace: bool = True) -> None
             draft.publish(replace)
         return {"stored_bytes": draft.stored_bytes}
 
-    lines = lines.select("name", "ordinal", "line")
-    require_written(_write_each(lines, ["name"], write, "stored_bytes bigint"))
+    require_written(_write_each(lines, ["name"], {"line": F.col("line")}, write, "stored_bytes bigint"))
 
 
 def write_documents(documents: DataFrame, store: Folder) -> None:

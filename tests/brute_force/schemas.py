@@ -244,7 +244,7 @@ class SchemaJobs:
     @cached_property
     def replayed(self):
         registry = {key: s.plus(revision=0, launch_id=None) for key, s in self.registry.items()}
-        rows = []
+        rows, dropped = [], []
         for launch in self._daemons:
             for listed in launch.listed:
                 key = launch.bucket, listed.table_object
@@ -252,15 +252,21 @@ class SchemaJobs:
                 revision = (registry[key].revision if key in registry else 0) + (decision == "publish")
                 if decision == "publish":
                     fields, now = by_path(listed.compiled), launch.started_at
+                    old = registry[key].fields if key in registry else {}
+                    for path in old.keys() - fields.keys():
+                        dropped.append((launch.launch_id, now, *key, revision, path, old[path].type))
                     registry[key] = launch.plus(fields=fields, revision=revision, updated_at=now)
                 rows.append((launch.launch_id, listed.datatype, *key, verdict, decision, revision))
                 if decision == "refuse":
                     break
-        return rows, registry
+        return rows, registry, dropped
 
     def publish_table_schemas(self):
         return self.replayed[0]
 
+    def dropped_published_fields(self):
+        return self.replayed[2]
+
     def stream_schema_registry(self):
         return [
             (*key, *schema.pick("revision launch_id updated_at"), len(schema.fields) or None)

@@ -1,9 +1,12 @@
+from itertools import accumulate
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from baleyard.operators.packing import pack
+from baleyard.operators.packing_rules import UNLIMITED, Crossing, Files, Limits, OpenBundle
 from baleyard.operators.sequences import SLICE, SLICE_ROWS_SETTING, exact_percentiles, sequences
 from baleyard.session import session_settings
 from baleyard.workspace import materialize
@@ -60,6 +63,22 @@ def test_packing_equals_the_file_by_file_rule(spark, slice_rows):
     assert_same_rows(packed, [row for group in groups for row in pack_one_by_one(group)])
 
 
+def test_rough_crossings_bound_the_cuts_of_bundles_longer_than_slices():
+    sizes = np.random.default_rng(1).integers(1, 9, 1_000_000)
+    limits = Limits(size=400_000, age=UNLIMITED)
+    crossings = [Files(0 * part, part, part).crossing(limits) for part in np.split(sizes, 100)]
+
+    def entries(chain):
+        start = np.array([OpenBundle()]).T
+        found = accumulate(chain, lambda entry, crossing: crossing.exits(entry)[0], initial=start)
+        return [OpenBundle(*entry[:, 0]) for entry in found]
+
+    early, late = (entries(crossing.rough(is_late) for crossing in crossings) for is_late in (False, True))
+    narrowed = list(map(Crossing.between, crossings, early, late))
+    assert entries(narrowed) == entries(crossings)
+    assert sum(crossing.table.shape[1] for crossing in narrowed) < len(sizes) / 20
+
+
 def test_limits_at_their_boundaries(spark):
     arrivals = [(0, 10, 60), (1, 40, 70), (2, 1, None), (61.999999, 100, 5), (62, 1, 5)]
     rows = [(0, n, at(second), size, line, 100, 60) for n, (second, size, line) in enumerate(arrivals)]

@@ -52,6 +52,9 @@ def test_inferred_files_are_usable_schemas(odd_run):
     files = {name: read_schema_file(body.decode()) for name, body in files_below(run.out_dir).items()}
     assert set(files) == {f"{row.datatype}.json" for row in run.rows}
     assert {status for status, _, _ in files.values()} == {"ok"}
+    types = {(f"{row.datatype}.json", row.field_path): row.type for row in run.rows}
+    for name, (_, written, _) in files.items():
+        assert all(types[name, column.path] == column.type.replace("JSON", "RECORD") for column in written)
     columns = pick(files["route1.json"][1], "path type mode")
     assert ("Trace.nodes.links.Links.Probes.Replies", "RECORD", "REPEATED") in columns
     assert ("Trace.nodes.links.Links.Probes.Replies.RTT", "FLOAT", "NULLABLE") in columns

@@ -9,12 +9,13 @@ import pytest
 from baleyard.cli import jobs
 from baleyard.operators.delivery import Archive
 from baleyard.plans.inputs import Inputs
+from baleyard.session import session_settings
 from baleyard.sinks.tables import LogTable, SnapshotTable
 from baleyard.sources.tables import SCHEMAS
 from baleyard.streaming.backfill import BackfillMerge
 from baleyard.streaming.monitors import unpaired_alerts
 from baleyard.streaming.notifications import notification_log, start_file_notifications
-from baleyard.streaming.runner import running, start_query
+from baleyard.streaming.runner import REPEAT_MEMORY_SETTING, once_per_file, running, start_query
 from baleyard.streaming.uploader import StreamingUploader, stream_wall_clock_bundles
 from tests.brute_force.tools import SECOND, TIME_ADDED
 from tests.support import (
@@ -64,6 +65,17 @@ def test_the_clock_closes_an_idle_bundle_and_late_files_still_count(spark, table
     assert_same_rows(archive.ledger.read().select("file_id", "bundle_no"), [(0, 0), (1, 1)])
 
 
+def test_the_memory_of_repeats_can_be_limited_without_losing_late_files(spark, tmp_path, out_dir):
+    spool, log = Inbox(spark, tmp_path, "spool_files"), LogTable(spark, f"{out_dir}/log")
+    with session_settings(spark, {REPEAT_MEMORY_SETTING: "1 millisecond"}):
+        files = once_per_file(spool.stream)
+    with running(start_query(files, log.append, out_dir)) as query:
+        spool.send(query, spool_file(9000), spool_file(9000), spool_file(9001))
+        spool.send(query, spool_file(1))
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    assert_same_rows(log.read().select("file_id"), [(1,), (9000,), (9001,)])
+
+
 def test_the_drill_fails_between_data_and_index_and_then_completes_them(spark, odd, odd_run):
     archive = Archive(spark, odd_run("stream_restart_once").out_dir)
     failed = archive.receipts.read().where("error IS NOT NULL").collect()

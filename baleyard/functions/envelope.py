@@ -9,6 +9,8 @@ The index line in the same position describes it::
     {"Filename":…,"Size":<bytes of the data line>,"TimeAdded":…}
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +32,12 @@ _ENVELOPE = (
     " raw: string, payload: string>"
 )
 _SPELLINGS = {"Date": "date", "Archiver": "archiver", "Raw": "raw"}
-_UNESCAPED = r'[^"\\\x00-\x1f\ufffd]'
+# The characters of usual dates, builds, URLs and paths. Java matches them fastest when listed singly.
+_PLAIN = f"[{string.ascii_letters}{string.digits} /:._@+-]"
 _USUAL_HEAD = (
-    rf'\A\{{"[Dd]ate":"{_UNESCAPED}*","[Aa]rchiver":\{{"Version":"{_UNESCAPED}*",'
-    rf'"GitCommit":"{_UNESCAPED}*","ArchiveURL":"{_UNESCAPED}*",'
-    rf'"Filename":"{_UNESCAPED}+"\}},"[Rr]aw":'
+    rf'\A\{{"[Dd]ate":"{_PLAIN}*","[Aa]rchiver":\{{"Version":"{_PLAIN}*",'
+    rf'"GitCommit":"{_PLAIN}*","ArchiveURL":"{_PLAIN}*",'
+    rf'"Filename":"{_PLAIN}+"\}},"[Rr]aw":'
 )
 # Where the date and the four members stand when the usual head is split at its quotes.
 _HEAD_POSITIONS = (3, 9, 13, 17, 21)

@@ -30,13 +30,20 @@ def _enclose(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
 
+def _first_attempt(text: Column) -> Column:
+    """The parser takes some letters beyond ASCII for hex digits, so it isn't asked about those."""
+    has_escape = F.contains(text.cast("binary"), F.lit(b"\\u"))
+    misread = has_escape & text.rlike(r"\\u[0-9a-fA-F]{0,3}[^\x00-\x7f]")
+    return F.when(~misread, _enclose(text))
+
+
 def _is_whole(enclosed: Column) -> Column:
     return F.try_variant_get(enclosed, "$[1]", "string").eqNullSafe(_END_MARK)
 
 
 def is_plain_json(text: Column) -> Column:
     """True only for strict JSON, but false for the rare JSON that Spark cannot parse."""
-    return _is_whole(_enclose(text))
+    return _is_whole(_first_attempt(text))
 
 
 def _is_invalid(text: str) -> bool:
@@ -89,7 +96,7 @@ def with_json(rows: DataFrame, name: str, text: Column, shape: str) -> DataFrame
     respelled = per_value(_respell, F.when(~_is_whole(enclosed), text), "string")
     value = F.when(_is_whole(enclosed), enclosed).otherwise(_enclose(respelled))
     return (
-        rows.withColumn("_enclosed", _enclose(text))
+        rows.withColumn("_enclosed", _first_attempt(text))
         .withColumn(name, F.try_variant_get(value, "$[0]", shape))
         .drop("_enclosed")
     )

@@ -33,7 +33,9 @@ def frame(spark, texts):
 
 def test_validity_agrees_with_a_strict_decoder(spark):
     seeds = [*ODD_VALUES, *NOT_JSON, '{"a":[1.5e3,true,null,{"b":"c\\n"}],"d":-0.1}']
-    texts = seeds + list(mutations(seeds, 20_000))
+    places = ['"\\u00@0"', '"\\\\u@"', '"\\@"', '"@"', "1@", "@1", "true@", "[1@2]"]
+    each_character = [place.replace("@", chr(code)) for place in places for code in range(0x500)]
+    texts = [*seeds, *each_character, *mutations(seeds, 20_000)]
     verdicts = frame(spark, texts).select("line", is_invalid_json(F.col("line")))
     assert_same_rows(verdicts, [(text, parse(text) is INVALID) for text in texts])
 

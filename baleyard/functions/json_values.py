@@ -25,6 +25,9 @@ _END_MARK = uuid.uuid4().hex
 _TYPED_DEPTH = 250
 _TYPED_NAME_LENGTH = 10_000
 
+# The variant parser takes no longer string. Such a one reads as null, so that its neighbours stay.
+_TYPED_STRING_LENGTH = 20_000_000
+
 
 def _enclose(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
@@ -66,6 +69,8 @@ def is_invalid_json(text: Column) -> Column:
 def _spell(value: Any, levels: int) -> str:
     if isinstance(value, (dict, list)) and levels == 0:
         return "null"
+    if isinstance(value, str) and len(value) > _TYPED_STRING_LENGTH:
+        return "null"
     if isinstance(value, dict):
         names = (name for name in value if len(name) <= _TYPED_NAME_LENGTH)
         members = {json.dumps(storable(name)): value[name] for name in names}

@@ -60,10 +60,11 @@ def test_bytes_that_are_not_utf8_stay_in_payloads_and_are_replaced_in_names(spar
 def test_depth_and_length_have_no_limit(spark):
     nested = "[" * DEEP + '1,"x"' + "]" * DEEP
     texts = [f'{{"deep":{nested},"n":7}}', f'{{"{"k" * 60_000}":{"9" * 9000},"n":7}}']
+    texts.append(f'{{"text":"{"x" * 21_000_000}","n":7}}')
     rows = with_json(frame(spark, texts), "value", F.col("line"), "struct<n: variant>")
     line = F.col("line")
     result = rows.select("number", is_invalid_json(line), as_integer(F.col("value.n")), array_faults(line))
-    assert_same_rows(result, [(0, False, 7, (1, DEEP - 1)), (1, False, 7, (0, 0))])
+    assert_same_rows(result, [(0, False, 7, (1, DEEP - 1)), (1, False, 7, (0, 0)), (2, False, 7, (0, 0))])
 
 
 @pytest.mark.parametrize("middle", ["NaN", "[] NaN", "1,", "}", "[", '"'])

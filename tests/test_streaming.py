@@ -115,6 +115,12 @@ def test_notifications_flow_at_once_and_acknowledged_paths_are_forgotten(spark,
             assert SnapshotTable(spark, f"{out_dir}/pending").read().count() == n_remembered
 
 
+def test_the_reject_monitor_quarantines_each_faulty_file_once(spark, odd, odd_run):
+    quarantine = LogTable(spark, odd_run("stream_reject_rates").out_dir + "/quarantine").read()
+    faulty = [(f.file_id, f.reason or f.verdict) for f in odd.files() if f.fate in ("rejected", "bad")]
+    assert_same_rows(quarantine.select("file_id", "reason"), faulty)
+
+
 def test_alerts_are_raised_while_the_stream_runs(spark, tmp_path, out_dir):
     uploads, log = Inbox(spark, tmp_path, "archive_objects"), LogTable(spark, f"{out_dir}/log")
 

@@ -1,11 +1,12 @@
-"""A Bloom filter stored as a table, so that it needn't fit into one process.
+"""Bloom filters as tables: building one is an aggregate, and asking it is a join.
 
-Each key sets a few bits in one 4 KiB block, and each block is a row. Building the filter is an
-aggregate and asking it is a join on the block number.
+In the stored filter each key sets a few bits in one 4 KiB block, and each block is a row, so that it
+needn't fit into one process. ``prefilter`` uses blocks of 64 bits, and few enough to broadcast.
 """
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ _BLOCK_BITS = 32768
 _BITS_PER_KEY = 16
 _PROBES = 5
 
+# 8 MiB of bits. Beyond some tens of millions of keys they let ever more rows pass.
+_MOST_PREFILTER_WORDS = 2**20
+_KEYS_PER_WORD = 2
+
 
 def _block(digest: Column, n_blocks: int) -> Column:
     return F.pmod(digest, F.lit(n_blocks)).alias("block_no")
@@ -61,3 +66,20 @@ def might_contain(rows: DataFrame, blocks: DataFrame, name: str) -> DataFrame:
         .join(blocks, "block_no", "left")
         .select(*rows.columns, found.alias(name))
     )
+
+
+def prefilter(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Drop most ``rows`` whose ``key`` is not in that column of ``wanted``, without moving any.
+
+    This goes before a join, so that rows without a partner are never shuffled. ``wanted`` is read
+    twice. What is broadcast has a fixed bound, however many keys there are.
+    """
+    n_words = min(wanted.count() // _KEYS_PER_WORD + 1, _MOST_PREFILTER_WORDS)
+    digest = F.xxhash64(key)
+    word_no = F.shiftrightunsigned(digest, 24) % n_words
+    distances = (F.shiftright(digest, start).bitwiseAND(63).cast("int") for start in range(0, 24, 6))
+    one = F.lit(1).cast("long")
+    mask = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, by) for by in distances))
+    words = wanted.groupBy(word_no.alias("_word_no")).agg(F.bit_or(mask).alias("_word"))
+    is_set = (word_no == F.col("_word_no")) & (F.col("_word").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), is_set, "left_semi")

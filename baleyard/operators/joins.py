@@ -1,12 +1,19 @@
 """Joins that stay balanced when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from baleyard.session import task_count
+
 _MOST_BROADCAST_ROWS = 100_000
 
+# A key with fewer rows is not worth splitting, however many tasks there are.
+_FEWEST_HOT_ROWS = 500
+_SAMPLED_ROWS_PER_TASK = 200
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key. Null keys match each other.
@@ -20,6 +27,46 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def _hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
+    """The keys with more than one task's share of the rows, and how many shares each has.
+
+    There are fewer of them than tasks. They are found in a sample, since they only shape the plan.
+    """
+    n_rows = rows.count()
+    share = max(n_rows / task_count(rows.sparkSession), _FEWEST_HOT_ROWS)
+    if n_rows <= share:
+        return {}
+    fraction = _SAMPLED_ROWS_PER_TASK / share
+    counts = rows.sample(fraction, seed=0).groupBy(key).count()
+    hot = counts.where(F.col("count") > _SAMPLED_ROWS_PER_TASK).collect()
+    return {digest: math.ceil(count / _SAMPLED_ROWS_PER_TASK) for digest, count in hot}
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Like ``lookup``, but deal the rows of each hot key to several tasks by ``spread_by``.
+
+    Each of those tasks gets a copy of the key's rows in ``table``. ``rows`` is read three times,
+    so it should be stored, and its keys must have the types of the table's.
+    """
+    key = F.xxhash64(*keys)
+    hot = _hot_keys(rows, key)
+    if not hot:
+        return lookup(rows, table, keys, how)
+    listed = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    shares = F.broadcast(rows.sparkSession.range(1).select(F.explode(listed).alias("_hot_key", "_shares")))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        measured = side.join(shares, key == F.col("_hot_key"), "left")
+        return measured.withColumn("_salt", salt).drop(*shares.columns)
+
+    n_shares = F.coalesce("_shares", F.lit(1))
+    dealt = salted(rows, F.pmod(F.hash(*spread_by), n_shares))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), n_shares - 1)))
+    return lookup(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def narrow_side(table: DataFrame) -> DataFrame:
     """Prepare narrow rows for a join with texts: broadcast if a count shows them to be few.
 

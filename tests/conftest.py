@@ -37,9 +37,22 @@ def odd(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample():
-    """The same for the stored sample fleet."""
-    return BruteForce(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def stored_tables():
+    """The folder with the stored tables in several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(stored_tables):
+    return os.path.join(stored_tables, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sample(sample_dir):
+    """The stored sample fleet's expected results."""
+    return BruteForce(sample_dir)
 
 
 @pytest.fixture(scope="session")

@@ -19,13 +19,13 @@ def _values(array: pa.Array) -> Iterable:
     return array.to_pylist()
 
 
-def per_value(function: Callable[[Any], Any], values: Column, returns: str) -> Column:
+def per_value(function: Callable[[Any], Any], values: Column, returns: str | DataType) -> Column:
     """Apply a Python function to the non-null ``values``. Nulls stay null and cost next to nothing.
 
     The call is marked nondeterministic only to stop the optimizer from copying it, and the
     parsing that feeds it, into every filter on its result.
     """
-    data_type = DataType.fromDDL(returns)
+    data_type = DataType.fromDDL(returns) if isinstance(returns, str) else returns
     arrow_type = to_arrow_type(data_type)
 
     def apply(batch: pa.Array) -> pa.Array:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from baleyard.functions.arrow import per_value
-from baleyard.functions.json_values import as_integer, as_string, is_plain_json, with_json
+from baleyard.functions.json_values import is_plain_json, with_json
 from baleyard.functions.strict_json import loads, read_value, skip_space, storable
 from baleyard.functions.times import parse_time_added
 
@@ -131,14 +131,14 @@ def with_index_entry(rows: DataFrame, line: Column) -> DataFrame:
 
     A readable line is one strict JSON object whose ``Filename`` is a non-empty string. The
     struct holds ``filename``, ``size`` and ``time_added`` (null where badly written), and
-    ``written_time``, which is TimeAdded as it stands.
+    ``written_time``, which is the JSON text of TimeAdded.
     """
-    filename, written_time = as_string(F.col("entry.Filename")), F.col("entry.TimeAdded")
+    filename, written_time = F.col("entry.Filename"), F.col("entry.TimeAdded")
     entry = F.struct(
         filename.alias("filename"),
-        as_integer(F.col("entry.Size")).alias("size"),
-        parse_time_added(written_time.try_cast("string")).alias("time_added"),
+        F.col("entry.Size").alias("size"),
+        parse_time_added(F.btrim(written_time, F.lit('"'))).alias("time_added"),
         written_time.alias("written_time"),
     )
-    shape = "struct<Filename: variant, Size: variant, TimeAdded: variant>"
+    shape = "struct<Filename: string, Size: bigint, TimeAdded: variant>"
     return with_json(rows, "entry", line, shape).withColumn("entry", F.when(filename != "", entry))

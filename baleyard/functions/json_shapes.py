@@ -1,4 +1,8 @@
-"""The structure of JSON documents of unknown depth, which no fixed Spark type can describe."""
+"""The structure of JSON documents of unknown depth, which no fixed Spark type can describe.
+
+A document is expanded level by level from its variant, within its row. Python does the same for the
+rare documents that Spark cannot parse.
+"""
 
 import datetime
 import re
@@ -9,15 +13,16 @@ from pyspark.sql import functions as F
 
 from baleyard.functions.arrow import per_value
 from baleyard.functions.common import first_match
-from baleyard.functions.strict_json import loads, storable
+from baleyard.functions.json_values import REFUSED, VARIANT
+from baleyard.functions.strict_json import Real, loads, storable
 from baleyard.functions.times import DATE_PATTERN, RFC3339_PATTERN
 
 _TIME_OR_DATE = re.compile(f"{RFC3339_PATTERN}|{DATE_PATTERN}")
-_KINDS = {dict: "RECORD", list: "ARRAY", bool: "BOOLEAN", float: "FLOAT", type(None): "NULL"}
-_NODE = (
-    "struct<field_path: string, route: string, trail: string, nesting: int, buried: boolean,"
-    " kind: string, n_values: bigint>"
-)
+_KINDS = {dict: "RECORD", list: "ARRAY", bool: "BOOLEAN", int: "INTEGER", Real: "FLOAT", type(None): "NULL"}
+_NODES = "array<struct<field_path: string, trail: string, kind: string>>"
+
+# Marks the step from an array to its elements. No name in a JSON Pointer is spelled with it.
+_ELEMENT = "~*"
 
 
 def route_step(name: str) -> str:
@@ -25,79 +30,150 @@ def route_step(name: str) -> str:
     return "/" + name.replace("~", "~0").replace("/", "~1")
 
 
+def route_of(trail: Column) -> Column:
+    """The JSON Pointer of a node's member names, through any arrays."""
+    return F.replace(trail, F.lit(_ELEMENT))
+
+
+def route_names(route: Column) -> Column:
+    steps = F.split(F.substr(route, F.lit(2)), "/")
+    return F.transform(steps, lambda step: F.regexp_replace(F.regexp_replace(step, "~1", "/"), "~0", "~"))
+
+
+def trails_inside(node: Column) -> Column:
+    """How the trails of all that a node holds begin, and no others."""
+    steps = {"/": node.kind == "RECORD", _ELEMENT: node.kind == "ARRAY"}
+    return F.concat(node.trail, first_match(steps, "~."))
+
+
+def is_element(trail: Column) -> Column:
+    return trail.endswith(_ELEMENT)
+
+
+def is_buried(trail: Column) -> Column:
+    """Whether a node lies somewhere inside an array that is directly in an array."""
+    return trail.contains(_ELEMENT * 2)
+
+
 def _kind(value: Any) -> str:
-    if type(value) is str:
-        if not _TIME_OR_DATE.fullmatch(value):
-            return "STRING"
-        try:
-            datetime.date.fromisoformat(value[:10])
-        except ValueError:
-            return "STRING"
-        return "DATE" if len(value) == 10 else "TIMESTAMP"
-    if type(value) is int:
-        return "INTEGER" if -(2**63) <= value < 2**63 else "FLOAT"
-    return _KINDS[type(value)]
+    if type(value) is not str:
+        return _KINDS[type(value)]
+    if not _TIME_OR_DATE.fullmatch(value):
+        return "STRING"
+    try:
+        datetime.date.fromisoformat(value[:10])
+    except ValueError:
+        return "STRING"
+    return "DATE" if len(value) == 10 else "TIMESTAMP"
+
+
+def _kind_sql(value: str) -> str:
+    """Containers are told by casts, since ``schema_of_variant`` would go through all that they hold."""
+    text = f"string({value})"
+    return rf"""CASE
+        WHEN try_cast({value} AS struct<>) IS NOT NULL THEN 'RECORD'
+        WHEN try_cast({value} AS array<struct<>>) IS NOT NULL THEN 'ARRAY'
+        ELSE aggregate(array(schema_of_variant({value})), '', (_, type) -> CASE type
+            WHEN 'BIGINT' THEN 'INTEGER'
+            WHEN 'STRING' THEN if(
+                {text} RLIKE r'\A(?:{_TIME_OR_DATE.pattern})\z'
+                    AND try_cast(left({text}, 10) AS date) IS NOT NULL,
+                if(length({text}) = 10, 'DATE', 'TIMESTAMP'),
+                'STRING')
+            WHEN 'BOOLEAN' THEN 'BOOLEAN'
+            WHEN 'VOID' THEN 'NULL'
+            ELSE 'FLOAT' END)
+        END"""
+
+
+def _level_by_level(first_level: str, next_level: str, start: str, add_level: str) -> Column:
+    """Fold a document's levels into a result.
+
+    ``next_level`` and ``add_level`` can use ``walk.level`` and ``walk.result``. Two nested loops give more
+    levels than Spark's parser accepts, and few idle turns for a shallow document.
+    """
+    step = f"named_struct('level', {next_level}, 'result', {add_level})"
+    for _ in range(2):
+        step = f"aggregate(sequence(1, 32), walk, (walk, _) -> if(size(walk.level) = 0, walk, {step}))"
+    begun = f"named_struct('level', {first_level}, 'result', {start})"
+    return F.when(F.col(VARIANT).isNotNull(), F.expr(f"transform(array({begun}), walk -> {step}.result)[0]"))
 
 
 def _payload_nodes(text: str) -> list[tuple]:
-    nodes = []
-    places = [("raw", "/raw", "", 0, False, [loads(text)])]
-    while places:
-        path, route, above, nesting, buried, values = places.pop()
-        by_kind: dict[str, list] = {}
-        for value in values:
-            by_kind.setdefault(_kind(value), []).append(value)
-        for kind, alike in by_kind.items():
-            trail = f"{above}{len(nodes)}."
-            nodes.append((path, route, trail, nesting, buried, kind, len(alike)))
-            if kind == "ARRAY":
-                elements = [element for array in alike for element in array]
-                places.append((path, route, trail, nesting + 1, buried or nesting > 0, elements))
-            elif kind == "RECORD":
-                members: dict[str, list] = {}
-                for record in alike:
-                    for name, member in record.items():
-                        members.setdefault(name, []).append(member)
-                for name, found in zip(map(storable, members), members.values()):
-                    step = route_step(name)
-                    places.append((f"{path}.{name}", route + step, trail, 0, buried, found))
+    nodes, pending = [], [("raw", "/raw", loads(text))]
+    while pending:
+        path, trail, value = pending.pop()
+        nodes.append((path, trail, _kind(value)))
+        if type(value) is list:
+            pending += ((path, trail + _ELEMENT, element) for element in value)
+        elif type(value) is dict:
+            members = zip(map(storable, value), value.values())
+            pending += ((f"{path}.{name}", trail + route_step(name), member) for name, member in members)
     return nodes
 
 
-def payload_nodes(payload: Column) -> Column:
-    """One struct per place and kind of value in a valid JSON payload, rooted at ``raw``.
+def payload_nodes() -> Column:
+    """One struct per value in a valid payload that has been through ``with_parsed``, rooted at ``raw``.
 
-    * ``field_path``, ``route``: the member names, joined by dots and as a JSON Pointer.
-    * ``trail``: an id that starts with the trail of every node that encloses this one.
-    * ``nesting``: 0 for a member's own value, 1 for elements of its array, and so on.
-    * ``buried``: whether it lies somewhere inside an array that is directly in an array.
-    * ``kind``: NULL, ARRAY, or the narrowest schema type that the values fit.
-    * ``n_values``: how many values of the payload the struct stands for.
+    * ``field_path``: the member names, joined by dots.
+    * ``trail``: the same as a JSON Pointer, with a mark for each array on the way.
+    * ``kind``: NULL, ARRAY, or the narrowest schema type that the value fits.
     """
-    return per_value(_payload_nodes, payload, f"array<{_NODE}>")
+
+    def node(path: str, trail: str, value: str) -> str:
+        described = f"struct({path} AS field_path, {trail} AS trail, {_kind_sql(value)} AS kind)"
+        return f"struct({described} AS node, {value} AS value)"
+
+    step = "replace(replace(member.key, '~', '~0'), '/', '~1')"
+    member = node(
+        "concat(at.node.field_path, '.', member.key)", f"concat(at.node.trail, '/', {step})", "member.value"
+    )
+    element = node("at.node.field_path", f"concat(at.node.trail, '{_ELEMENT}')", "element")
+    children = f"""flatten(transform(filter(walk.level, at -> at.node.kind IN ('RECORD', 'ARRAY')), at -> if(
+        at.node.kind = 'RECORD',
+        transform(map_entries(CAST(at.value AS map<string, variant>)), member -> {member}),
+        transform(CAST(at.value AS array<variant>), element -> {element}))))"""
+    root = node("'raw'", "'/raw'", VARIANT)
+    walked = _level_by_level(
+        f"array({root})", children, f"CAST(array() AS {_NODES})", "concat(walk.result, walk.level.node)"
+    )
+    return F.coalesce(walked, per_value(_payload_nodes, F.col(REFUSED), _NODES))
 
 
-def _array_faults(text: str) -> tuple[int, int]:
-    n_mixed = n_nested = 0
-    pending = [loads(text)]
+def _array_contents(text: str) -> list[list[str]]:
+    contents, pending = [], [loads(text)]
     while pending:
         value = pending.pop()
         if type(value) is dict:
             pending += value.values()
         elif type(value) is list:
-            types = {float if type(item) is int else type(item) for item in value} - {type(None)}
-            n_mixed += len(types) > 1
-            n_nested += list in types
+            contents.append(list(set(map(_kind, value))))
             pending += value
-    return n_mixed, n_nested
+    return contents
+
+
+def array_faults() -> Column:
+    """``n_mixed`` and ``n_nested``: a parsed document's arrays of several JSON types, and of arrays."""
+    elements = "try_cast(value AS array<variant>)"
+    children = f"coalesce(map_values(try_cast(value AS map<string, variant>)), {elements}, array())"
+    kinds = f"array_distinct(transform({elements}, element -> {_kind_sql('element')}))"
+    walked = _level_by_level(
+        f"array({VARIANT})",
+        f"flatten(transform(walk.level, value -> {children}))",
+        "CAST(array() AS array<array<string>>)",
+        f"concat(walk.result, filter(transform(walk.level, value -> {kinds}), kinds -> kinds IS NOT NULL))",
+    )
+    contents = F.coalesce(walked, per_value(_array_contents, F.col(REFUSED), "array<array<string>>"))
 
+    def count(counts: Column, kinds: Column) -> Column:
+        def json_type(kind: Column) -> Column:
+            return first_match({"FLOAT": kind == "INTEGER", "STRING": kind.isin("DATE", "TIMESTAMP")}, kind)
 
-def array_faults(text: Column) -> Column:
-    """``n_mixed`` and ``n_nested``: arrays of several JSON types, and arrays of arrays."""
-    counts = per_value(
-        _array_faults, F.when(text.contains("["), text), "n_mixed bigint, n_nested bigint"
-    )
-    return F.coalesce(counts, F.expr("named_struct('n_mixed', 0L, 'n_nested', 0L)"))
+        is_mixed = F.size(F.array_distinct(F.transform(F.array_remove(kinds, "NULL"), json_type))) > 1
+        faults = {"n_mixed": is_mixed, "n_nested": F.array_contains(kinds, "ARRAY")}
+        return F.struct(*((counts[name] + found.cast("long")).alias(name) for name, found in faults.items()))
+
+    return F.aggregate(contents, F.expr("named_struct('n_mixed', 0L, 'n_nested', 0L)"), count)
 
 
 def outer_type(text: Column) -> Column:

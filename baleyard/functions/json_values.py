@@ -1,33 +1,28 @@
 """Strict JSON as Spark variants, and typed values that are never coerced.
 
-Spark's variant parser does the work. It refuses some valid JSON: repeated member names, very
-long numbers and very deep nesting. Only the text that it refuses is sent to Python for a
-second opinion.
+Spark's variant parser does the work. It refuses some valid JSON: repeated member names, very long
+numbers, names and strings, and very deep nesting. Only the text that it refuses is sent to Python,
+which has no such limits and gives the same results.
 """
 
-import json
-import math
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from baleyard.functions.arrow import per_value
-from baleyard.functions.strict_json import loads, storable
-from baleyard.functions.times import parse_date, parse_rfc3339
+from baleyard.functions.strict_json import Real, dumps, loads, storable
+
+# The columns that ``with_parsed`` adds: the value as a variant, or else the text that was refused.
+VARIANT, REFUSED = PARSED = ("json_variant", "json_refused")
 
 # The variant parser ignores whatever follows the first value. So text is parsed as
 # [<text>,"<mark>"] with a mark that it cannot know, and is whole only if the mark comes second.
 _END_MARK = uuid.uuid4().hex
 
-# Far beyond anything that a Spark type would ask for, and within the variant parser's limits.
-_TYPED_DEPTH = 250
-_TYPED_NAME_LENGTH = 10_000
-
-# The variant parser takes no longer string. Such a one reads as null, so that its neighbours stay.
-_TYPED_STRING_LENGTH = 20_000_000
-
 
 def _enclose(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
@@ -66,72 +61,100 @@ def is_invalid_json(text: Column) -> Column:
     return F.coalesce(per_value(_is_invalid, doubtful, "boolean"), F.lit(False))
 
 
-def _spell(value: Any, levels: int) -> str:
-    if isinstance(value, (dict, list)) and levels == 0:
-        return "null"
-    if isinstance(value, str) and len(value) > _TYPED_STRING_LENGTH:
-        return "null"
-    if isinstance(value, dict):
-        names = (name for name in value if len(name) <= _TYPED_NAME_LENGTH)
-        members = {json.dumps(storable(name)): value[name] for name in names}
-        return "{" + ",".join(f"{n}:{_spell(v, levels - 1)}" for n, v in members.items()) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(_spell(element, levels - 1) for element in value) + "]"
-    if isinstance(value, float) and math.isinf(value):
-        return "1e999" if value > 0 else "-1e999"
-    return json.dumps(value)
-
-
-def _respell(text: str) -> str | None:
-    """The same value in a spelling that the variant parser takes; None if it isn't JSON."""
-    try:
-        return _spell(loads(text), _TYPED_DEPTH)
-    except ValueError:
-        return None
+def with_parsed(rows: DataFrame, text: Column) -> DataFrame:
+    """Add the ``PARSED`` columns, from which ``typed_value`` and others read without parsing again."""
+    enclosed = F.col("_enclosed")
+    value = F.when(_is_whole(enclosed), F.try_variant_get(enclosed, "$[0]", "variant"))
+    parsed = {VARIANT: value, REFUSED: F.when(~_is_whole(enclosed), text)}
+    return rows.withColumn("_enclosed", _first_attempt(text)).withColumns(parsed).drop("_enclosed")
 
 
 def with_json(rows: DataFrame, name: str, text: Column, shape: str) -> DataFrame:
-    """Add the column ``name``: ``text`` read into ``shape``, or null if it isn't strict JSON.
+    """Add the struct ``name``: the members of ``text``, read into ``shape``.
 
-    ``shape`` is a Spark type, usually structs and arrays with ``variant`` leaves for the
-    ``as_*`` functions below. Member names match exactly. Where the text has no object or array
-    in a place that the shape expects one, only that place is null.
+    The shape is made of structs, arrays, ``string``, ``boolean``, ``bigint`` (no fraction or exponent),
+    ``double`` (any number) and ``variant``, which gives any value as JSON text. Names match exactly.
+    Where the text has nothing of the expected type, only that place is null; all are if it isn't
+    strict JSON.
     """
-    enclosed = F.col("_enclosed")
-    respelled = per_value(_respell, F.when(~_is_whole(enclosed), text), "string")
-    value = F.when(_is_whole(enclosed), enclosed).otherwise(_enclose(respelled))
+    members, odd = DataType.fromDDL(shape), F.col("_odd")
+    plain = F.col(VARIANT).try_cast(with_leaves(members, lambda _: VariantType()))
+    # Members are put together one by one, so that the optimizer can leave out those that aren't used.
+    either = (
+        F.coalesce(F.expr(_exact_sql(f"_plain.`{field.name}`", field.dataType)), odd[field.name]).alias(
+            field.name
+        )
+        for field in members
+    )
     return (
-        rows.withColumn("_enclosed", _first_attempt(text))
-        .withColumn(name, F.try_variant_get(value, "$[0]", shape))
-        .drop("_enclosed")
+        with_parsed(rows, text)
+        .withColumns({"_plain": plain, "_odd": _read_refused(members, any_as_text=False)})
+        .withColumn(name, F.struct(*either))
+        .drop(*PARSED, "_plain", "_odd")
     )
 
 
-def _exactly(value: Column, variant_type: str) -> Column:
-    return F.when(F.schema_of_variant(value) == variant_type, value.try_cast(variant_type))
-
-
-def as_string(value: Column) -> Column:
-    return _exactly(value, "STRING")
-
-
-def as_boolean(value: Column) -> Column:
-    return _exactly(value, "BOOLEAN")
-
-
-def as_integer(value: Column) -> Column:
-    """A number written without fraction or exponent that fits 64 bits."""
-    return _exactly(value, "BIGINT")
-
-
-def as_float(value: Column) -> Column:
-    """Any number. Quoted numbers are strings, and give null."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
-
-
-def as_timestamp(value: Column) -> Column:
-    return parse_rfc3339(value.try_cast("string"))
-
-
-def as_date(value: Column) -> Column:
-    return parse_date(value.try_cast("string"))
+def typed_value(shape: DataType, any_refused: bool = True) -> Column:
+    """The ``PARSED`` value, which is known to fit ``shape``. There a string takes any value, as text."""
+    plain = F.col(VARIANT).try_cast(shape)
+    return F.coalesce(plain, _read_refused(shape, any_as_text=True)) if any_refused else plain
+
+
+def with_leaves(shape: DataType, replace: Callable[[DataType], DataType]) -> DataType:
+    """The same structs and arrays around other types."""
+    if isinstance(shape, ArrayType):
+        return ArrayType(with_leaves(shape.elementType, replace))
+    if isinstance(shape, StructType):
+        return StructType([StructField(field.name, with_leaves(field.dataType, replace)) for field in shape])
+    return replace(shape)
+
+
+def _exact_sql(value: str, shape: DataType) -> str:
+    """SQL that turns the variant leaves of ``value`` into those of ``shape``."""
+    match shape.typeName():
+        case "array":
+            return f"transform({value}, element -> {_exact_sql('element', shape.elementType)})"
+        case "struct":
+            members = (f"{_exact_sql(f'{value}.`{f.name}`', f.dataType)} AS `{f.name}`" for f in shape)
+            return f"if({value} IS NULL, NULL, struct({', '.join(members)}))"
+        case "variant":
+            return f"to_json({value})"
+        case "double":
+            return (
+                f"if(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({value} AS double))"
+            )
+    leaf = shape.simpleString().upper()
+    return f"if(schema_of_variant({value}) = '{leaf}', try_cast({value} AS {leaf}), NULL)"
+
+
+def _read_refused(shape: DataType, any_as_text: bool) -> Column:
+    def read_refused(text: str) -> Any:
+        try:
+            return _fit(loads(text), shape, any_as_text)
+        except ValueError:
+            return None
+
+    returns = with_leaves(shape, lambda leaf: StringType() if leaf == VariantType() else leaf)
+    return per_value(read_refused, F.col(REFUSED), returns)
+
+
+def _fit(value: Any, shape: DataType, any_as_text: bool) -> Any:
+    match shape.typeName(), value:
+        case "array", list():
+            return [_fit(element, shape.elementType, any_as_text) for element in value]
+        case "struct", dict():
+            members = {storable(name): member for name, member in value.items()}
+            return {
+                f.name: _fit(members[f.name], f.dataType, any_as_text) for f in shape if f.name in members
+            }
+        case "variant", _:
+            return dumps(value)
+        case "string", _:
+            return dumps(value) if any_as_text and not isinstance(value, str | None) else storable(value)
+        case kind, bool():
+            return value if kind == "boolean" else None
+        case "long", int():
+            return value
+        case "double", int() | Real():
+            return float(value)
+    return None

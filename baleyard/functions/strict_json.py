@@ -12,12 +12,19 @@ def _refuse(token: str) -> NoReturn:
     raise ValueError(f"{token} is not JSON")
 
 
-def _integer(token: str) -> int | float:
-    """Digits that cannot fit 64 bits become a float, which accepts any number of them."""
-    return int(token) if len(token) <= 20 else float(token)
+class Real(float):
+    """A number that is no 64-bit integer. It remembers its digits, however many they are."""
 
+    def __init__(self, token: str):
+        self.token = token
 
-_DECODER = json.JSONDecoder(parse_int=_integer, parse_constant=_refuse)
+
+def _integer(token: str) -> int | Real:
+    return int(token) if len(token) <= 20 and -(2**63) <= int(token) < 2**63 else Real(token)
+
+
+_NUMBERS = {"parse_int": _integer, "parse_float": Real}
+_DECODER = json.JSONDecoder(**_NUMBERS, parse_constant=_refuse)
 
 
 def skip_space(text: str, position: int) -> int:
@@ -42,6 +49,25 @@ def loads(text: str) -> Any:
     return value
 
 
+def dumps(value: Any) -> str:
+    """A decoded value of any depth as compact JSON, with members in the order of their names."""
+    # A tuple holds text that is ready to be written.
+    pieces, pending = [], [value]
+    while pending:
+        match pending.pop():
+            case tuple([text]) | Real(token=text):
+                pieces.append(text)
+            case list(items):
+                parts = [part for item in items for part in ((",",), item)]
+                pending += reversed([("[",), *parts[1:], ("]",)])
+            case dict(members):
+                parts = [part for name in sorted(members) for part in ((",",), name, (":",), members[name])]
+                pending += reversed([("{",), *parts[1:], ("}",)])
+            case scalar:
+                pieces.append(json.dumps(scalar, ensure_ascii=False))
+    return storable("".join(pieces))
+
+
 def storable(value: Any) -> str | None:
     """A decoded string as Spark would hold it (lone surrogates become ``?``); else None."""
     if not isinstance(value, str):
@@ -69,6 +95,4 @@ def _read_inside_out(text: str, start: int) -> tuple[Any, int]:
 
 
 def _fill_in(text: str, stack: list) -> Any:
-    return json.loads(
-        text, parse_int=_integer, parse_constant=lambda name: stack.pop() if stack else _refuse(name)
-    )
+    return json.loads(text, **_NUMBERS, parse_constant=lambda name: stack.pop() if stack else _refuse(name))

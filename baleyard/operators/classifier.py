@@ -5,15 +5,26 @@ set gets its commonest datatype. For a new set, each known name votes with the s
 examples. A set without any known name gets the commonest datatype of all.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from baleyard.functions.arrow import per_value
+from baleyard.functions.strict_json import loads, storable
 from baleyard.operators.joins import lookup
 
 
-def member_names(payload: Column) -> Column:
-    """``members``, the set of names in a payload that is a JSON object."""
-    return F.sort_array(F.array_distinct(F.json_object_keys(payload))).alias("members")
+def _member_names(payload: str) -> list[str]:
+    return list(map(storable, loads(payload)))
+
+
+def with_member_names(rows: DataFrame) -> DataFrame:
+    """Add ``members``, the set of names in each ``payload``, which is a JSON object.
+
+    Python reads only those that exceed the limits of Spark's parser.
+    """
+    refused = per_value(_member_names, F.expr("if(members IS NULL, payload, NULL)"), "array<string>")
+    listed = rows.withColumn("members", F.json_object_keys("payload"))
+    return listed.withColumn("members", F.sort_array(F.array_distinct(F.coalesce("members", refused))))
 
 
 def train_classifier(examples: DataFrame) -> DataFrame:

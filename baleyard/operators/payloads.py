@@ -1,17 +1,25 @@
 """Compare payloads with schemas, and derive schemas from payloads.
 
-Each payload becomes one row per place and kind of value. The rest is joins with the declared
-fields and aggregates.
+Each payload becomes an array with the place and kind of each of its values. Violations are found within
+the row; the rest is aggregates.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from baleyard.functions.common import first_match
-from baleyard.functions.json_shapes import is_object, payload_nodes
+from baleyard.functions.common import computed_once, first_match
+from baleyard.functions.json_shapes import (
+    is_buried,
+    is_element,
+    is_object,
+    payload_nodes,
+    route_names,
+    route_of,
+    trails_inside,
+)
+from baleyard.functions.json_values import with_parsed
 from baleyard.functions.names import table_object
+from baleyard.functions.schema_documents import counting_columns
 from baleyard.operators.gate import TABLE_KEY, declared_fields
 from baleyard.operators.joins import lookup
 from baleyard.workspace import materialize
@@ -19,6 +27,8 @@ from baleyard.workspace import materialize
 # The types that values are checked against, narrowest first. Anything fits the other types.
 CHECKED_TYPES = ("RECORD", "BOOLEAN", "INTEGER", "FLOAT", "TIMESTAMP", "DATE", "STRING")
 
+_FINDINGS = "array<struct<inside: string, field_path: string, violation: string>>"
+
 
 def fits(kind: Column, column_type: Column) -> Column:
     """Whether a value of this kind may stand in a column of this type."""
@@ -33,53 +43,75 @@ def fits(kind: Column, column_type: Column) -> Column:
 def with_schema_id(rows: DataFrame, published: DataFrame) -> DataFrame:
     """Add ``table_object`` to catalogued rows, and its ``schema_id`` if that schema is usable."""
     usable = published.where("status = 'ok'").select(*TABLE_KEY, "schema_id")
-    return rows.withColumn("table_object", table_object()).join(usable, TABLE_KEY, "left")
+    named = rows if "table_object" in rows.columns else rows.withColumn("table_object", table_object())
+    return named.join(usable, TABLE_KEY, "left")
+
+
+def _with_nodes(lines: DataFrame) -> DataFrame:
+    return with_parsed(lines, F.col("payload")).withColumn("nodes", payload_nodes())
 
 
-def _nodes(lines: DataFrame, *kept: str) -> DataFrame:
-    described = lines.select(*kept, payload_nodes(F.col("payload")).alias("nodes"))
-    return described.select(*kept, F.inline("nodes"))
+def _finding(node: Column) -> Column:
+    """A node with its ``violation``, which is empty for a container of an unchecked type. Null if it fits."""
+    declared, kind = F.col("declared")[node.field_path], node.kind
+
+    def judged(_: Column, field: Column) -> Column:
+        needs_array = (field.mode == "REPEATED") & ~is_element(node.trail)
+        fitting = F.when(needs_array, kind == "ARRAY").otherwise(fits(kind, field.type))
+        opaque = kind.isin("RECORD", "ARRAY") & ~needs_array & ~field.type.isin(*CHECKED_TYPES)
+        return first_match(
+            {"undeclared": field.isNull(), "wrong_type": (kind != "NULL") & ~fitting, "": opaque}
+        )
+
+    violation = F.aggregate(F.array(declared), F.lit(""), judged)
+    return F.struct(
+        trails_inside(node).alias("inside"), node.field_path.alias("field_path"), violation.alias("violation")
+    )
 
 
-def violations(lines: DataFrame, published: DataFrame, key: Sequence[str], *kept: str) -> DataFrame:
-    """One row per payload ``with_schema_id``, which ``key`` identifies, field path and violation.
+def with_violations(lines: DataFrame, published: DataFrame) -> DataFrame:
+    """Parse each payload ``with_schema_id``, and add its distinct ``violations`` with their field paths.
 
-    A violation is ``undeclared`` or ``wrong_type``. Nothing inside such a value is reported, nor
-    inside a container of an unchecked type. Only these few nodes are shuffled.
+    A violation is ``undeclared`` or ``wrong_type``. Nothing inside such a value is reported, nor inside
+    a container of an unchecked type. Without a schema or a payload the array is null.
     """
-    kind, column_type = F.col("kind"), F.col("type")
-    needs_array = (F.col("mode") == "REPEATED") & (F.col("nesting") == 0)
-    fitting = F.when(needs_array, kind == "ARRAY").otherwise(fits(kind, column_type))
-    rules = {"undeclared": column_type.isNull(), "wrong_type": (kind != "NULL") & ~fitting}
-    opaque = ~needs_array & ~column_type.isin(*CHECKED_TYPES) & kind.isin("RECORD", "ARRAY")
-
-    # Trails hold only digits and dots, so those that start with t sort between t and t + "~".
-    earlier = Window.partitionBy(*key).orderBy("trail").rowsBetween(Window.unboundedPreceding, -1)
-    closed_until = F.max(F.concat("trail", F.lit("~"))).over(earlier)
-
-    columns = [*key, "schema_id", *kept]
-    fields = declared_fields(published).select("schema_id", "field_path", "type", "mode")
+    fields = counting_columns(F.col("columns"))
+    traits = F.transform(fields, lambda field: F.struct(field.type.alias("type"), field.mode.alias("mode")))
+    schemas = published.select("schema_id", F.map_from_arrays(fields.field_path, traits).alias("declared"))
+
+    def add_if_outermost(kept: Column, found: Column) -> Column:
+        """In the order of their trails, nodes follow directly on their equals and on what encloses them."""
+        last = F.try_element_at(kept, F.lit(-1))
+        is_enclosed = found.inside.startswith(last.inside) & (found.inside != last.inside)
+        return F.when(is_enclosed | (found == last), kept).otherwise(F.concat(kept, F.array(found)))
+
+    flagged = F.sort_array(
+        F.filter(F.transform("nodes", _finding), lambda found: found.violation.isNotNull())
+    )
+    kept = F.aggregate(flagged, F.array().cast(_FINDINGS), add_if_outermost)
+    outermost = F.filter(kept, lambda found: found.violation != "")
+    reported = F.array_distinct(F.transform(outermost, lambda found: found.dropFields("inside")))
     return (
-        _nodes(lines.where(F.col("schema_id").isNotNull()), *columns)
-        .join(fields, ["schema_id", "field_path"], "left")
-        .withColumn("violation", first_match(rules))
-        .where(F.col("violation").isNotNull() | opaque)
-        .withColumn("enclosed", F.coalesce(F.col("trail") < closed_until, F.lit(False)))
-        .where("violation IS NOT NULL AND NOT enclosed")
-        .select(*columns, "field_path", "violation")
-        .distinct()
+        _with_nodes(lines)
+        .join(schemas, "schema_id", "left")
+        .select("*", computed_once({"violations": F.when(F.col("schema_id").isNotNull(), reported)}))
+        .drop("nodes", "declared")
     )
 
 
+def violations(lines: DataFrame, published: DataFrame, *kept: str) -> DataFrame:
+    """One row per payload, ``field_path`` and ``violation``, with ``schema_id`` and the ``kept`` columns."""
+    checked = with_violations(lines.where(F.col("schema_id").isNotNull()), published)
+    return checked.select(*kept, "schema_id", F.inline("violations"))
+
+
 def fill_rates(lines: DataFrame, published: DataFrame) -> DataFrame:
     """For each declared payload field, how many of its schema's readable lines fill it."""
-    nodes = payload_nodes(F.col("payload"))
     values = F.filter("nodes", lambda node: ~node["kind"].isin("NULL", "ARRAY"))
     # Every line also counts under the empty route, which gives the totals in the same pass.
-    routes = F.array_union(F.coalesce(values["route"], F.array()), F.array(F.lit("")))
+    routes = F.array_union(F.coalesce(F.transform(values["trail"], route_of), F.array()), F.array(F.lit("")))
     counts = (
-        lines.where(F.col("schema_id").isNotNull())
-        .select("schema_id", nodes.alias("nodes"))
+        _with_nodes(lines.where(F.col("schema_id").isNotNull()))
         .select("schema_id", F.explode(routes).alias("route"))
         .groupBy("schema_id", "route")
         .count()
@@ -100,9 +132,13 @@ def fill_rates(lines: DataFrame, published: DataFrame) -> DataFrame:
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:
-    """The type and mode that suit most values at each path of each datatype's payloads."""
+    """The type and mode that suit most values at each path of each datatype's payloads.
+
+    ``routes`` has the JSON Pointers that spell a path: several only if member names hold dots.
+    """
+    trail = F.col("trail")
     per_kind = [
-        F.sum(F.when(F.col("kind") == kind, F.col("n_values")).otherwise(0)).alias(kind)
+        F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).alias(kind)
         for kind in CHECKED_TYPES
     ]
     most = F.greatest(*CHECKED_TYPES)
@@ -112,13 +148,17 @@ def infer_fields(lines: DataFrame) -> DataFrame:
         F.when(fits(F.lit(kind), F.col("type")), 0).otherwise(F.col(kind)) for kind in CHECKED_TYPES
     ]
     return (
-        _nodes(lines.where(is_object(F.col("payload"))), "datatype")
-        .where("NOT buried AND kind NOT IN ('NULL', 'ARRAY') AND route != '/raw'")
+        _with_nodes(lines.where(is_object(F.col("payload"))))
+        .select("datatype", F.inline_outer("nodes"))
+        .groupBy("datatype", "field_path", "trail", "kind")
+        .count()
+        .where(~is_buried(trail) & F.expr("kind NOT IN ('NULL', 'ARRAY') AND field_path != 'raw'"))
         .groupBy("datatype", F.substr("field_path", F.lit(len("raw.") + 1)).alias("field_path"))
         .agg(
             *per_kind,
-            F.sum("n_values").alias("n_values"),
-            F.expr("sum(if(nesting > 0, n_values, 0))").alias("n_elements"),
+            F.sum("count").alias("n_values"),
+            F.sum(F.when(is_element(trail), F.col("count")).otherwise(0)).alias("n_elements"),
+            F.collect_set(route_of(trail)).alias("routes"),
         )
         .withColumn("type", widened)
         .select(
@@ -128,6 +168,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
             F.expr("if(2 * n_elements > n_values, 'REPEATED', 'NULLABLE')").alias("mode"),
             "n_values",
             sum(misfits).alias("n_misfit"),
+            "routes",
         )
     )
 
@@ -140,13 +181,17 @@ def schema_file_lines(fields: DataFrame) -> DataFrame:
     since a schema file can express neither.
     """
     place = ["datatype", "names"]
-    named = fields.withColumn("names", F.split("field_path", r"\.")).where("NOT array_contains(names, '')")
+    named = (
+        fields.withColumn("route", F.explode("routes"))
+        .withColumn("names", route_names(F.substr("route", F.lit(len("/raw") + 1))))
+        .where("NOT array_contains(names, '')")
+    )
     ancestors = named.selectExpr(
-        "datatype", "field_path", "explode(transform(names, (name, i) -> slice(names, 1, i))) AS names"
+        "datatype", "route", "explode(transform(names, (name, i) -> slice(names, 1, i))) AS names"
     )
     stray = lookup(ancestors.where("size(names) > 0"), named.where("type = 'RECORD'"), place, "left_anti")
     columns = materialize(
-        named.join(stray, ["datatype", "field_path"], "left_anti").selectExpr(
+        named.join(stray, ["datatype", "route"], "left_anti").selectExpr(
             *place, "type", "mode", "slice(names, 1, size(names) - 1) AS parent"
         )
     )

@@ -19,6 +19,7 @@ from pyspark.sql.types import (
 )
 
 from baleyard.functions.envelope import ARCHIVER_COLUMNS
+from baleyard.functions.json_values import typed_value, with_leaves
 from baleyard.functions.times import epoch, micros_between, parse_rfc3339
 
 # Values of all other types aren't checked before loading, so they are kept as text.
@@ -32,10 +33,13 @@ _SPARK_TYPES = {
 
 
 def table_type(columns: Sequence[Row]) -> StructType:
-    """The nested Spark type of a table schema's flat columns, with descriptions as comments."""
+    """The nested Spark type of a table schema's flat columns, with descriptions as comments.
+
+    A record without fields can hold nothing, and gets its column only once it has some.
+    """
     children = defaultdict(list)
-    for column in columns:
-        if column.counts:
+    for column in sorted(columns, key=lambda column: -column.depth):
+        if column.counts and (column.type != "RECORD" or children[column.route]):
             children[column.route.rpartition("/")[0]].append(column)
 
     def field(column: Row) -> StructField:
@@ -51,18 +55,14 @@ def table_type(columns: Sequence[Row]) -> StructType:
 
 
 def _times_as_text(data_type: DataType) -> DataType:
-    if isinstance(data_type, ArrayType):
-        return ArrayType(_times_as_text(data_type.elementType))
-    if isinstance(data_type, StructType):
-        return StructType(
-            [StructField(f.name, _times_as_text(f.dataType), metadata=f.metadata) for f in data_type]
-        )
-    return StringType() if isinstance(data_type, TimestampType) else data_type
+    return with_leaves(
+        data_type, lambda leaf: StringType() if leaf in (TimestampType(), DateType()) else leaf
+    )
 
 
 def _parse_times(value: Column, data_type: DataType) -> Column:
     """Spark's own cast misses some RFC 3339 spellings, so times are converted separately."""
-    if _times_as_text(data_type) == data_type:
+    if "timestamp" not in data_type.simpleString():
         return value
     if isinstance(data_type, ArrayType):
         return F.transform(value, lambda element: _parse_times(element, data_type.elementType))
@@ -72,10 +72,10 @@ def _parse_times(value: Column, data_type: DataType) -> Column:
     return F.timestamp_micros(micros_between(epoch(), parse_rfc3339(value)))
 
 
-def typed_columns(table: StructType) -> list[Column]:
+def typed_columns(table: StructType, any_refused: bool) -> list[Column]:
     """``date``, ``archiver`` and ``raw`` of parsed lines that conform to the table's schema.
 
-    The lines hold their payload as the variant column ``value``.
+    The lines have been through ``with_parsed``. Only with ``any_refused`` does the plan call Python.
     """
 
     def metadata(record: DataType | None, name: str) -> dict:
@@ -90,6 +90,6 @@ def typed_columns(table: StructType) -> list[Column]:
     values = {"date": F.col("file_date"), "archiver": F.struct(*members)}
     if "raw" in table.names:
         raw_type = table["raw"].dataType
-        raw = F.col("value").try_cast(_times_as_text(raw_type))
+        raw = typed_value(_times_as_text(raw_type), any_refused)
         values["raw"] = _parse_times(raw, raw_type).cast(raw_type)
     return [value.alias(name, metadata=metadata(table, name)) for name, value in values.items()]

@@ -7,36 +7,29 @@ neighbours as they are.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from baleyard.functions.json_values import (
-    as_boolean,
-    as_date,
-    as_float,
-    as_integer,
-    as_string,
-    as_timestamp,
-    with_json,
-)
+from baleyard.functions.json_values import with_json
+from baleyard.functions.times import parse_date, parse_rfc3339
 from baleyard.operators.lines import LINE_KEY
 
 _RTT_SHAPE = """struct<
-    UUID: variant, Server: variant, Client: variant, StartTime: variant,
-    Samples: array<struct<RTT: variant, RTTVar: variant, MinRTT: variant>>>"""
+    UUID: string, Server: string, Client: string, StartTime: string,
+    Samples: array<struct<RTT: double, RTTVar: double, MinRTT: double>>>"""
 
 _RATE_SHAPE = """struct<
-    measurementUUID: variant, measurementTime: variant, date: variant,
-    clientASN: variant, clientCountry: variant, clientCity: variant, latencyMs: array<variant>,
-    download: struct<bps: array<variant>, bytes: array<variant>>,
-    upload: struct<bps: array<variant>>,
-    packetLoss: struct<lossRatio: variant>, reachability: struct<reachable: variant>>"""
-
-_ROUTE_SHAPE = """struct<Trace: struct<src: variant, nodes: array<struct<
-    addr: variant,
+    measurementUUID: string, measurementTime: string, date: string,
+    clientASN: bigint, clientCountry: string, clientCity: string, latencyMs: array<double>,
+    download: struct<bps: array<double>, bytes: array<bigint>>,
+    upload: struct<bps: array<double>>,
+    packetLoss: struct<lossRatio: double>, reachability: struct<reachable: boolean>>"""
+
+_ROUTE_SHAPE = """struct<Trace: struct<src: string, nodes: array<struct<
+    addr: string,
     links: array<struct<Links: array<struct<
-        Addr: variant,
-        Probes: array<struct<Replies: array<struct<RTT: variant, Rx: struct<Sec: variant>>>>>
+        Addr: string,
+        Probes: array<struct<Replies: array<struct<RTT: double, Rx: struct<Sec: bigint>>>>>
     >>>>>>>>"""
 
-_ANNOTATION_SHAPE = "struct<ASN: variant, Country: variant, City: variant>"
+_ANNOTATION_SHAPE = "struct<ASN: bigint, Country: string, City: string>"
 
 
 def _member(path: str) -> Column:
@@ -49,18 +42,12 @@ def _with_members(lines: DataFrame, shape: str, columns: dict[str, Column]) -> D
 
 def with_rtt(lines: DataFrame) -> DataFrame:
     """Add the members of an ``rtt1`` payload: a latency measurement with its samples."""
-
-    def sample(element: Column) -> Column:
-        members = {"rtt": "RTT", "rtt_var": "RTTVar", "min_rtt": "MinRTT"}
-        typed = [as_float(element[member]).alias(name) for name, member in members.items()]
-        return F.when(element.isNotNull(), F.struct(*typed))
-
     columns = {
-        "uuid": as_string(_member("UUID")),
-        "server": as_string(_member("Server")),
-        "client": as_string(_member("Client")),
-        "start_time": as_timestamp(_member("StartTime")),
-        "samples": F.transform(_member("Samples"), sample),
+        "uuid": _member("UUID"),
+        "server": _member("Server"),
+        "client": _member("Client"),
+        "start_time": parse_rfc3339(_member("StartTime")),
+        "samples": _member("Samples").cast("array<struct<rtt: double, rtt_var: double, min_rtt: double>>"),
     }
     return _with_members(lines, _RTT_SHAPE, columns)
 
@@ -68,18 +55,18 @@ def with_rtt(lines: DataFrame) -> DataFrame:
 def with_rate(lines: DataFrame) -> DataFrame:
     """Add the members of a ``rate1`` payload: a speed test."""
     columns = {
-        "uuid": as_string(_member("measurementUUID")),
-        "measured_at": as_timestamp(_member("measurementTime")),
-        "test_date": as_date(_member("date")),
-        "asn": as_integer(_member("clientASN")),
-        "country": as_string(_member("clientCountry")),
-        "city": as_string(_member("clientCity")),
-        "latency_ms": F.transform(_member("latencyMs"), as_float),
-        "download_bps": F.transform(_member("download.bps"), as_float),
-        "download_bytes": F.transform(_member("download.bytes"), as_integer),
-        "upload_bps": F.transform(_member("upload.bps"), as_float),
-        "loss_ratio": as_float(_member("packetLoss.lossRatio")),
-        "reachable": as_boolean(_member("reachability.reachable")),
+        "uuid": _member("measurementUUID"),
+        "measured_at": parse_rfc3339(_member("measurementTime")),
+        "test_date": parse_date(_member("date")),
+        "asn": _member("clientASN"),
+        "country": _member("clientCountry"),
+        "city": _member("clientCity"),
+        "latency_ms": _member("latencyMs"),
+        "download_bps": _member("download.bps"),
+        "download_bytes": _member("download.bytes"),
+        "upload_bps": _member("upload.bps"),
+        "loss_ratio": _member("packetLoss.lossRatio"),
+        "reachable": _member("reachability.reachable"),
     }
     return _with_members(lines, _RATE_SHAPE, columns)
 
@@ -87,9 +74,9 @@ def with_rate(lines: DataFrame) -> DataFrame:
 def with_annotation(lines: DataFrame) -> DataFrame:
     """Add the members of an ``annot1`` payload: where a measurement's client is."""
     columns = {
-        "asn": as_integer(_member("ASN")),
-        "country": as_string(_member("Country")),
-        "city": as_string(_member("City")),
+        "asn": _member("ASN"),
+        "country": _member("Country"),
+        "city": _member("City"),
     }
     return _with_members(lines, _ANNOTATION_SHAPE, columns)
 
@@ -112,16 +99,16 @@ def route_links(lines: DataFrame) -> DataFrame:
     hops = _elements(F.transform(_member("Trace.nodes"), links_of))
     return (
         with_json(lines, "_value", F.col("payload"), _ROUTE_SHAPE)
-        .select(*LINE_KEY, as_string(_member("Trace.src")).alias("source"), hops.alias("hops"))
+        .select(*LINE_KEY, _member("Trace.src").alias("source"), hops.alias("hops"))
         .select(*LINE_KEY, "source", F.posexplode("hops").alias("link_no", "hop"))
         .select(
             *LINE_KEY,
             "link_no",
             "source",
-            as_string(F.col("hop.near")).alias("near_addr"),
-            as_string(F.col("hop.far")).alias("far_addr"),
+            F.col("hop.near").alias("near_addr"),
+            F.col("hop.far").alias("far_addr"),
             F.coalesce(F.array_size("hop.replies"), F.lit(0)).cast("long").alias("n_replies"),
-            F.array_min(F.transform("hop.replies.RTT", as_float)).alias("min_rtt"),
-            F.array_min(F.transform("hop.replies.Rx.Sec", as_integer)).alias("first_rx_sec"),
+            F.array_min("hop.replies.RTT").alias("min_rtt"),
+            F.array_min("hop.replies.Rx.Sec").alias("first_rx_sec"),
         )
     )

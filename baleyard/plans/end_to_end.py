@@ -36,13 +36,9 @@ def spool_schema_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     good = admit(judge_contents(inputs.entries), inputs.settings).where("admitted AND verdict = 'ok'")
     facts = ["agent_id", "datatype", "path", "arrived_at"]
-    files = (
-        with_schema_id(good, inputs.published)
-        .select("file_id", "schema_id", *facts, "payload")
-        .distinct()
-    )
     return (
-        violations(files, inputs.published, ["file_id"], *facts)
+        violations(with_schema_id(good, inputs.published), inputs.published, "file_id", *facts)
+        .distinct()
         .groupBy("agent_id", "datatype", "field_path", "violation")
         .agg(
             F.count("*").alias("n_files"),

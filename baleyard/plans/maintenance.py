@@ -149,7 +149,7 @@ def migrate_archive_layout(
     )
     position = F.instr("line", F.col("old_object"))
     renamed = F.overlay("line", "data_object", position, F.length("old_object"))
-    entry = index_line(F.col("filename"), F.octet_length("line"), F.col("written_time"))
+    entry = index_line(F.col("filename"), F.octet_length("line"), F.try_parse_json("written_time"))
     moved = (
         lines.of(moves.withColumnRenamed("data_id", "object_id"))
         .join(entries, LINE_KEY)

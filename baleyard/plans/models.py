@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from baleyard.functions.arrow import per_value
 from baleyard.functions.json_shapes import is_object
 from baleyard.operators.admission import judge_contents
-from baleyard.operators.classifier import member_names, predict_datatypes, train_classifier
+from baleyard.operators.classifier import predict_datatypes, train_classifier, with_member_names
 from baleyard.operators.lines import line_totals
 from baleyard.plans.inputs import Inputs
 from baleyard.session import run_together
@@ -17,7 +17,7 @@ from baleyard.workspace import materialize, output_folder
 
 _STREAM = ["experiment", "datatype"]
 _TERMS = {"base_bytes": "1", "bytes_per_line": "n_lines", "bytes_per_text_byte": "line_bytes"}
-_HISTORY_DAYS = 91
+_TREND_SIGMAS = 3
 
 
 def _solve_normal_equations(equations: list[list]) -> tuple[float, ...]:
@@ -70,10 +70,10 @@ def misfiled_payloads(spark: SparkSession, data_dir: str, out_dir: str | None =
     inputs = Inputs(spark, data_dir)
     saved = SnapshotTable(spark, output_folder(spark, out_dir, "misfiled_payloads") + "/model")
     payload = F.col("payload")
-    examples = inputs.readable_lines().where(is_object(payload)).select("datatype", member_names(payload))
+    examples = with_member_names(inputs.readable_lines().where(is_object(payload)))
     spooled = judge_contents(inputs.entries.where("kind = 'file'"))
     spooled = spooled.where((F.col("verdict") == "ok") & is_object(payload))
-    described = spooled.select("file_id", "datatype", member_names(payload))
+    described = with_member_names(spooled).select("file_id", "datatype", "members")
     model, files = run_together(
         spark,
         [
@@ -89,29 +89,48 @@ def misfiled_payloads(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def _daily_trend() -> list[Column]:
-    """Over a series' days: the ``level`` of its objects today, and their daily ``growth``.
+def _daily_trends(days: DataFrame, keys: list[str], half_life_days: int) -> DataFrame:
+    """Each series' ``mean`` objects a day around ``middle``, and their ``slope``, by weighted least squares.
 
-    The slope is shrunk by the share of it that noise could explain, so that a series without a
-    clear trend stays at its mean. A decline lowers the level but isn't expected to go on, since
-    too little capacity costs more than too much.
+    A slope counts only as far as it stands out from noise. A mean is drawn towards that of the datatype
+    in all experiments, the more so the noisier it is, which lets sparse series borrow from the others.
     """
-    explained = F.regr_r2("objects", "day")
-    noise_share = F.try_divide(1 - explained, explained * (F.count("*") - 2))
-    slope = F.coalesce(F.regr_slope("objects", "day") * F.greatest(1 - noise_share, F.lit(0.0)), F.lit(0.0))
-    return [
-        F.greatest(F.avg("objects") - slope * F.avg("day"), F.lit(0.0)).alias("level"),
-        F.greatest(slope, F.lit(0.0)).alias("growth"),
-    ]
+    weight = F.pow(0.5, -F.col("day") / half_life_days)
+
+    def average(value: str) -> Column:
+        return F.sum(weight * F.expr(value)) / F.sum(weight)
+
+    def covariance(first: str, second: str) -> Column:
+        return average(f"double({first}) * {second}") - average(first) * average(second)
+
+    spread = covariance("day", "day")
+    slope = F.coalesce(F.try_divide(covariance("day", "objects"), spread), F.lit(0.0))
+    n_free = F.greatest(F.sum(weight) ** 2 / F.sum(weight**2) - 2, F.lit(1.0))
+    noise = F.greatest(covariance("objects", "objects") - slope**2 * spread, F.lit(0.0)) / n_free
+    credible = F.greatest(1 - F.try_divide(_TREND_SIGMAS**2 * noise, slope**2 * spread), F.lit(0.0))
+    fitted = days.groupBy(*keys).agg(
+        average("objects").alias("own_mean"),
+        average("day").alias("middle"),
+        (slope * credible).alias("slope"),
+        noise.alias("noise"),
+        F.coalesce(F.try_divide(average("bytes"), average("objects")), F.lit(0.0)).alias("mean_bytes"),
+    )
+    alike, excess = Window.partitionBy("datatype"), F.col("excess")
+    true_variance = F.greatest(F.avg(excess**2 - F.col("noise")).over(alike), F.lit(0.0))
+    chance_share = F.coalesce(F.try_divide("noise", F.col("noise") + true_variance), F.lit(0.0))
+    compared = fitted.withColumn("excess", F.col("own_mean") - F.avg("own_mean").over(alike))
+    return compared.withColumn("mean", F.col("own_mean") - chance_share * excess)
 
 
-def archive_growth_forecast(spark: SparkSession, data_dir: str, weeks: int = 4) -> DataFrame:
+def archive_growth_forecast(
+    spark: SparkSession, data_dir: str, weeks: int = 4, half_life_days: int = 28
+) -> DataFrame:
     """Forecast the objects and stored bytes that each coming week adds, for capacity planning.
 
-    Both objects of a bundle count for its datatype, by day of upload. A linear trend of their
-    number is fitted to the last thirteen weeks, with quiet days as zeros, and their mean size is
-    taken to stay. The listing's last day is probably incomplete, and is used only by series that
-    have no other. ``total_*`` include what is already stored.
+    Both objects of a bundle count for its datatype, by day of upload. A rising or falling trend of their
+    number is fitted to all history, with quiet days as zeros and a day's weight halving every
+    ``half_life_days``. Their mean size is taken to stay. The listing's last day is probably incomplete,
+    and is used only by series that have no other. ``total_*`` include what is already stored.
     """
     objects = Inputs(spark, data_dir).objects.where("kind != 'other'")
     daily = materialize(
@@ -122,19 +141,20 @@ def archive_growth_forecast(spark: SparkSession, data_dir: str, weeks: int = 4)
     today = daily.agg(F.max("date")).scalar()
     daily = daily.withColumn("today", today).withColumn("day", F.datediff("date", "today"))
     series = daily.groupBy(*_STREAM, "today").agg(
-        F.greatest(F.min("day"), F.lit(-_HISTORY_DAYS)).alias("first_day"),
+        F.min("day").alias("first_day"),
         F.sum("objects").alias("stored_objects"),
         F.sum("bytes").alias("stored_bytes"),
     )
-    added = F.sum("new_objects").over(Window.partitionBy(*_STREAM).orderBy("weeks_ahead"))
-    return (
+    days = (
         series.withColumn("day", F.expr("explode(sequence(first_day, greatest(first_day, -1)))"))
         .join(daily.drop("today"), [*_STREAM, "day"], "left")
-        .fillna({"objects": 0})
-        .groupBy(*series.columns)
-        .agg(*_daily_trend(), F.expr("nvl(try_divide(sum(bytes), sum(objects)), 0)").alias("mean_bytes"))
+        .fillna(0, ["objects", "bytes"])
+    )
+    added = F.sum("new_objects").over(Window.partitionBy(*_STREAM).orderBy("weeks_ahead"))
+    return (
+        _daily_trends(days, series.columns, half_life_days)
         .withColumn("weeks_ahead", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
-        .withColumn("new_objects", F.expr("7 * (level + growth * (7 * weeks_ahead - 3))"))
+        .withColumn("new_objects", F.expr("7 * greatest(mean + slope * (7 * weeks_ahead - 3 - middle), 0)"))
         .select(
             *_STREAM,
             "weeks_ahead",

@@ -22,7 +22,7 @@ def payload_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the undeclared and wrongly typed fields in every archived payload."""
     inputs = Inputs(spark, data_dir)
     lines = with_schema_id(inputs.readable_lines(), inputs.published)
-    found = violations(lines, inputs.published, LINE_KEY)
+    found = violations(lines, inputs.published, *LINE_KEY)
     return found.select(*LINE_KEY, "field_path", "violation", "schema_id")
 
 
@@ -42,7 +42,7 @@ def infer_datatype_schemas(
     fields = materialize(infer_fields(Inputs(spark, data_dir).readable_lines()))
     lines = schema_file_lines(fields).withColumn("name", F.expr("concat(datatype, '.json')"))
     write_objects(lines, Folder(output_folder(spark, out_dir, "infer_datatype_schemas")))
-    return fields
+    return fields.drop("routes")
 
 
 def sample_payloads(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baleyard.functions.json_values import as_string, with_json
+from baleyard.functions.json_values import with_json
 from baleyard.operators.admission import admit
 from baleyard.operators.bloom import build_filter, key_digest, might_contain
 from baleyard.operators.catalog import NODE
@@ -75,8 +75,8 @@ def approx_frequent_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = Inputs(spark, data_dir).readable_lines("rtt1")
     return (
-        with_json(lines, "value", F.col("payload"), "struct<Client: variant>")
-        .select(as_string(F.col("value.Client")).alias("client"))
+        with_json(lines, "value", F.col("payload"), "struct<Client: string>")
+        .select(F.col("value.Client").alias("client"))
         .where(F.col("client").isNotNull())
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baleyard.functions.json_shapes import array_faults, outer_type
+from baleyard.functions.json_values import with_parsed
 from baleyard.functions.times import seconds
 from baleyard.operators.admission import admit, judge_contents, set_aside
 from baleyard.operators.bundles import ARRIVAL_ORDER, BUNDLE, assign, bundle_lines, with_names, with_payloads
@@ -40,8 +41,8 @@ def payload_format_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     files = judge_contents(Inputs(spark, data_dir).entries.where("kind = 'file'"))
     text = F.col("payload")
     return (
-        files.where("verdict = 'ok'")
-        .withColumns({"outer_type": outer_type(text), "faults": array_faults(text)})
+        with_parsed(files.where("verdict = 'ok'"), text)
+        .withColumns({"outer_type": outer_type(text), "faults": array_faults()})
         .select("file_id", "datatype", "outer_type", "faults.*")
         .where("outer_type != 'object' OR n_mixed > 0 OR n_nested > 0")
         .distinct()

@@ -6,13 +6,15 @@ from datetime import timedelta
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from baleyard.operators.bloom import build_filter, key_digest, might_contain
 from baleyard.plans.models import archive_growth_forecast, compressed_size_model, misfiled_payloads
 from baleyard.plans.sketches import approx_distinct_files, approx_file_size_quantiles, approx_frequent_clients
 from baleyard.sinks.tables import SnapshotTable
-from tests.brute_force.tools import DAY, grouped
+from tests.brute_force.archive import classify
+from tests.brute_force.tools import DAY, Record, grouped
 from tests.support import (
     START,
     archive_object,
@@ -165,3 +167,35 @@ def test_the_forecast_is_close_to_held_out_weeks(spark, tables):
         assert row.new_bytes == pytest.approx(100 * row.new_objects)
         assert row.week_start == START.date() + (36 + 7 * row.weeks_ahead) * DAY
         assert row.total_objects > row.new_objects
+
+
+def test_the_forecast_beats_repeating_last_week_on_stored_uploads(spark, stored_tables, tables):
+    uploads = pq.read_table(f"{stored_tables}/sf0.1/archive_objects.parquet").to_pylist()
+    bundles = [item for item in (classify(Record(**row)) for row in uploads) if item.kind != "other"]
+    first_day, errors = min(item.created_at for item in bundles).date(), Counter()
+
+    def week_from(start):
+        return Counter(
+            b.pick("experiment datatype") for b in bundles if 0 <= (b.created_at.date() - start).days < 7
+        )
+
+    for today in (first_day + days * DAY for days in (13, 17, 20)):
+        known = tables(archive_objects=[row for row in uploads if row["created_at"].date() <= today])
+        forecast = Counter(
+            {row[:2]: row.new_objects for row in archive_growth_forecast(spark, known, 1).collect()}
+        )
+        actual = week_from(today + DAY)
+        for name, guess in {"forecast": forecast, "last week": week_from(today - 7 * DAY)}.items():
+            errors[name] += sum(abs(guess[series] - actual[series]) for series in actual | guess)
+    assert errors["forecast"] < 0.85 * errors["last week"]
+
+
+def test_payloads_beyond_the_parsers_limits_are_judged_by_their_names(spark, tables):
+    examples = {"rtt1": ['{"rtt":2}'] * 9, "annot1": ['{"asn":3}']}
+    archive = archive_of((name, START, [data_line("/a", p) for p in own]) for name, own in examples.items())
+    files = [
+        spool_file(n, b'{"asn":%b}' % value)
+        for n, value in enumerate([b"9" * 1500, b"[" * 1500 + b"]" * 1500])
+    ]
+    result = misfiled_payloads(spark, tables(spool_files=files, **archive))
+    assert_same_rows(result.select("predicted_datatype"), [("annot1",)] * 2)

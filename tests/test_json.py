@@ -3,8 +3,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from baleyard.functions.json_shapes import array_faults
-from baleyard.functions.json_values import as_float, as_integer, as_string, is_invalid_json, with_json
+from baleyard.functions.json_shapes import array_faults, payload_nodes
+from baleyard.functions.json_values import REFUSED, VARIANT, is_invalid_json, with_json, with_parsed
 from baleyard.functions.strict_json import loads
 from baleyard.operators.lines import parse_data_lines
 from tests.brute_force.archive import DATA_COLUMNS, read_data_line
@@ -58,13 +58,34 @@ def test_bytes_that_are_not_utf8_stay_in_payloads_and_are_replaced_in_names(spar
 
 
 def test_depth_and_length_have_no_limit(spark):
-    nested = "[" * DEEP + '1,"x"' + "]" * DEEP
-    texts = [f'{{"deep":{nested},"n":7}}', f'{{"{"k" * 60_000}":{"9" * 9000},"n":7}}']
-    texts.append(f'{{"text":"{"x" * 21_000_000}","n":7}}')
-    rows = with_json(frame(spark, texts), "value", F.col("line"), "struct<n: variant>")
-    line = F.col("line")
-    result = rows.select("number", is_invalid_json(line), as_integer(F.col("value.n")), array_faults(line))
-    assert_same_rows(result, [(0, False, 7, (1, DEEP - 1)), (1, False, 7, (0, 0)), (2, False, 7, (0, 0))])
+    nested, name, long = "[" * DEEP + '1,"x"' + "]" * DEEP, "k" * 60_000, "x" * 21_000_000
+    texts = [f'{{"deep":{nested},"n":7}}', f'{{"{name}":{"9" * 9000},"n":7}}', f'{{"text":"{long}","n":7}}']
+    line, shape = F.col("line"), f"struct<n: bigint, deep: variant, {name}: variant, text: string>"
+    rows = with_parsed(with_json(frame(spark, texts), "value", line, shape), line)
+    assert_same_rows(
+        rows.select(is_invalid_json(line), "value", array_faults()),
+        [
+            (False, (7, nested, None, None), (1, DEEP - 1)),
+            (False, (7, None, "9" * 9000, None), (0, 0)),
+            (False, (7, None, None, long), (0, 0)),
+        ],
+    )
+
+
+def test_spark_walks_ordinary_payloads_itself_and_as_python_does(spark):
+    seeds = [
+        *ODD_VALUES,
+        '{"a/~":[1.5,[2,{"b.c":"2024-02-29"}],null,{}],"t":"2024-01-01T00:00:00Z","":[true,""]}',
+    ]
+    deep = "[" * 900 + '{"a":1},2' + "]" * 900
+    texts = [text for text in (*seeds, deep, *mutations(seeds, 3000)) if parse(text) is not INVALID]
+    parsed = with_parsed(frame(spark, texts), F.col("line"))
+    refused = {row.line for row in parsed.where(F.col(REFUSED).isNotNull()).select("line").collect()}
+    assert refused.isdisjoint([seeds[-1], deep]) and len(refused) < len(texts) / 5
+
+    walks = ["number", F.sort_array(payload_nodes()), array_faults()]
+    forced = parsed.withColumns({VARIANT: F.lit(None).cast("variant"), REFUSED: F.col("line")})
+    assert_same_rows(parsed.select(*walks), forced.select(*walks).collect())
 
 
 @pytest.mark.parametrize("middle", ["NaN", "[] NaN", "1,", "}", "[", '"'])
@@ -75,10 +96,11 @@ def test_faults_are_found_at_any_depth(middle):
 
 def test_the_last_repeated_member_counts_and_nothing_is_coerced(spark):
     texts = ['{"v":"7"}', '{"v":"x","v":7}', '{"v":7,"v":7.0}', '{"V":7}', '{"v":1,"v":-1e999}', '{"v":7}!']
-    rows = with_json(frame(spark, texts), "value", F.col("line"), "struct<v: variant>")
-    value = F.col("value.v")
+    rows = frame(spark, texts)
+    for kind in ("string", "bigint", "double"):
+        rows = with_json(rows, kind, F.col("line"), f"struct<v: {kind}>")
     assert_same_rows(
-        rows.select("number", as_string(value), as_integer(value), as_float(value)),
+        rows.select("number", "string.v", "bigint.v", "double.v"),
         [
             (0, "7", None, None),
             (1, None, 7, 7.0),

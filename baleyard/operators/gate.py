@@ -150,3 +150,37 @@ def field_changes(proposed: DataFrame, schemas: DataFrame, published: DataFrame)
         .withColumn("report_no", F.row_number().over(in_report_order))
     )
     return lookup(matched, changed, SCHEMA_PAIR, "inner")
+
+
+def schema_changes(tables: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """What it takes to bring each stored table from its ``old`` to its ``new`` published schema.
+
+    Adds the ``action``, the number of paths that it adds as ``n_added``, and ``lost_fields``: the old
+    ones that are gone or differ in type or mode.
+    """
+
+    def fields(published: DataFrame, name: str) -> DataFrame:
+        def traits(column: Column) -> Column:
+            return F.struct(*(column[trait].alias(trait) for trait in ("field_path", "type", "mode")))
+
+        return published.select(
+            *TABLE_KEY, F.transform(counting_columns(F.col("columns")), traits).alias(name)
+        )
+
+    n_gained = F.array_size("new") - F.coalesce(F.array_size("old"), F.lit(0))
+    actions = {
+        "no_schema": F.col("new").isNull(),
+        "created": F.col("old").isNull(),
+        "blocked": F.array_size("lost_fields") > 0,
+        "widened": n_gained > 0,
+    }
+    return (
+        tables.join(fields(old, "old"), TABLE_KEY, "left")
+        .join(fields(new, "new"), TABLE_KEY, "left")
+        .withColumn("lost_fields", F.array_except("old", "new"))
+        .withColumn("action", first_match(actions, "unchanged"))
+        .withColumn(
+            "n_added", F.when(F.col("action").isin("created", "widened"), n_gained).otherwise(0).cast("long")
+        )
+        .drop("old", "new")
+    )

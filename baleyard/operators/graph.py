@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from baleyard.operators.joins import Salts
+from baleyard.session import task_count
 from baleyard.workspace import scratch_folder
 
 
@@ -11,22 +13,30 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``edges`` has ``near`` and ``far``. The result has each reachable ``address``, its ``hops``
     and the least ``source`` at that distance. Every level is written once and never rewritten,
-    so plans stay short and a lost executor costs at most one level.
+    so plans stay short and a lost executor costs at most one level. The edges are shuffled once,
+    with those of hubs spread over tasks, and each level's addresses are brought to them.
     """
     spark = edges.sparkSession
+    salts = Salts(edges, ["near"])
+    bucketed = salts.deal(edges.select("near", "far"), ["far"]).repartition(task_count(spark), *salts.keys)
     folder, levels = scratch_folder(spark), []
     found = sources.select("address", F.lit(0).alias("hops"), F.col("address").alias("source"))
-    reader = spark.read.schema(found.schema)
-    while True:
-        size = Observation()
-        levels.append(f"{folder}/{len(levels)}")
-        found.observe(size, F.count("*").alias("rows")).write.parquet(levels[-1])
-        frontier, reached = reader.parquet(levels[-1]), reader.parquet(*levels)
-        if not size.get["rows"]:
-            return reached
-        found = (
-            edges.join(frontier, F.col("near") == F.col("address"))
-            .groupBy(F.col("far").alias("address"))
-            .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
-            .join(reached, "address", "left_anti")
-        )
+    reader = spark.read.schema(found.schema).option("recursiveFileLookup", True)
+    bucketed.persist()
+    try:
+        while True:
+            size = Observation()
+            levels.append(f"{folder}/{len(levels)}")
+            found.observe(size, F.count("*").alias("rows")).write.parquet(levels[-1])
+            frontier, reached = reader.parquet(levels[-1]), reader.parquet(folder)
+            if not size.get["rows"]:
+                return reached
+            starts = salts.copy(frontier.withColumnRenamed("address", "near"))
+            found = (
+                bucketed.join(starts.hint("shuffle_hash"), salts.keys)
+                .groupBy(F.col("far").alias("address"))
+                .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
+                .join(reached, "address", "left_anti")
+            )
+    finally:
+        bucketed.unpersist()

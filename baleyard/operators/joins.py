@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key holds much of the data."""
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ _MOST_BROADCAST_ROWS = 100_000
 # A key with fewer rows is not worth splitting, however many tasks there are.
 _FEWEST_HOT_ROWS = 500
 _SAMPLED_ROWS_PER_TASK = 200
+_SALT = "_salt"
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -27,44 +29,52 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def _hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
-    """The keys with more than one task's share of the rows, and how many shares each has.
+class Salts:
+    """Splits each key that has more than one task's share of some stored rows.
 
-    There are fewer of them than tasks. They are found in a sample, since they only shape the plan.
+    There are fewer such keys than tasks, so they can be broadcast. They are found in a sample, since
+    they only shape the plan. The other side of a join must have keys of the same types.
     """
-    n_rows = rows.count()
-    share = max(n_rows / task_count(rows.sparkSession), _FEWEST_HOT_ROWS)
-    if n_rows <= share:
-        return {}
-    fraction = _SAMPLED_ROWS_PER_TASK / share
-    counts = rows.sample(fraction, seed=0).groupBy(key).count()
-    hot = counts.where(F.col("count") > _SAMPLED_ROWS_PER_TASK).collect()
-    return {digest: math.ceil(count / _SAMPLED_ROWS_PER_TASK) for digest, count in hot}
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._key, self._shares = F.xxhash64(*keys), {}
+        n_rows = rows.count()
+        share = max(n_rows / task_count(rows.sparkSession), _FEWEST_HOT_ROWS)
+        if n_rows > share:
+            counts = rows.sample(_SAMPLED_ROWS_PER_TASK / share, seed=0).groupBy(self._key).count()
+            hot = counts.where(F.col("count") > _SAMPLED_ROWS_PER_TASK).collect()
+            self._shares = {digest: math.ceil(count / _SAMPLED_ROWS_PER_TASK) for digest, count in hot}
+        self.keys = [*keys, _SALT] if self._shares else list(keys)
+
+    def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Give each row one of its key's salts."""
+        return self._salted(rows, lambda n_shares: F.pmod(F.hash(*spread_by), n_shares))
+
+    def copy(self, table: DataFrame) -> DataFrame:
+        """Repeat each row with all of its key's salts."""
+        return self._salted(table, lambda n_shares: F.explode(F.sequence(F.lit(0), n_shares - 1)))
+
+    def _salted(self, side: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        if not self._shares:
+            return side
+        listed = F.from_json(F.lit(json.dumps(list(self._shares.items()))), "array<array<bigint>>")
+        pairs = side.sparkSession.range(1).select(F.explode(listed).alias("_hot"))
+        measured = side.join(F.broadcast(pairs), self._key == F.col("_hot")[0], "left")
+        return measured.withColumn(_SALT, salt(F.coalesce(F.col("_hot")[1], F.lit(1)))).drop("_hot")
 
 
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Like ``lookup``, but deal the rows of each hot key to several tasks by ``spread_by``.
-
-    Each of those tasks gets a copy of the key's rows in ``table``. ``rows`` is read three times,
-    so it should be stored, and its keys must have the types of the table's.
-    """
-    key = F.xxhash64(*keys)
-    hot = _hot_keys(rows, key)
-    if not hot:
-        return lookup(rows, table, keys, how)
-    listed = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    shares = F.broadcast(rows.sparkSession.range(1).select(F.explode(listed).alias("_hot_key", "_shares")))
+    """Like ``lookup``, but deal the stored ``rows`` of each hot key to several tasks by ``spread_by``."""
+    salts = Salts(rows, keys)
+    return lookup(salts.deal(rows, spread_by), salts.copy(table), salts.keys, how).drop(_SALT)
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        measured = side.join(shares, key == F.col("_hot_key"), "left")
-        return measured.withColumn("_salt", salt).drop(*shares.columns)
 
-    n_shares = F.coalesce("_shares", F.lit(1))
-    dealt = salted(rows, F.pmod(F.hash(*spread_by), n_shares))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), n_shares - 1)))
-    return lookup(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+def may_broadcast(table: DataFrame) -> bool:
+    """Whether a count shows narrow rows to be few, in a session that allows broadcasts."""
+    allowed = not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return allowed and table.count() <= _MOST_BROADCAST_ROWS
 
 
 def narrow_side(table: DataFrame) -> DataFrame:
@@ -73,8 +83,7 @@ def narrow_side(table: DataFrame) -> DataFrame:
     Left to itself, Spark goes by stored sizes, which are so low for compressed JSON that it may
     broadcast the texts instead.
     """
-    allowed = not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return table.hint("broadcast" if allowed and table.count() <= _MOST_BROADCAST_ROWS else "merge")
+    return table.hint("broadcast" if may_broadcast(table) else "merge")
 
 
 def with_agent(rows: DataFrame, agents: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Read the lines of catalogued bundles into columns."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from baleyard.functions.envelope import with_envelope, with_index_entry
 from baleyard.functions.paths import stem
 from baleyard.functions.times import parse_date
-from baleyard.operators.joins import narrow_side
+from baleyard.operators.bloom import prefilter
+from baleyard.operators.joins import may_broadcast
 from baleyard.operators.sequences import slice_rows
 from baleyard.sources.tables import spread
 from baleyard.workspace import materialize
@@ -57,18 +58,24 @@ class ArchiveLines:
             return None
         return materialize(beyond.groupBy("object_id").agg(F.max(self._block).alias("last_block")))
 
-    def _join(self, lines: DataFrame, objects: DataFrame) -> DataFrame:
-        if self._last_blocks is None:
-            return lines.join(narrow_side(objects), "object_id")
-        blocks = objects.join(self._last_blocks, "object_id", "left").selectExpr(
-            *objects.columns, "explode(sequence(0L, nvl(last_block, 0))) AS block"
-        )
-        in_blocks = lines.withColumn("block", F.greatest(self._block, F.lit(0)))
-        return in_blocks.join(narrow_side(materialize(blocks)), ["object_id", "block"]).drop("block")
+    def of(self, objects: DataFrame, parse: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The lines of these objects, with their columns. ``parse`` is applied before the join.
 
-    def of(self, objects: DataFrame) -> DataFrame:
-        """The unparsed lines of these objects, with their columns."""
-        return self._join(self.rows, objects)
+        If the objects are too many to broadcast, a Bloom filter of their ids keeps the lines of others
+        out of the shuffle.
+        """
+        wanted, lines, keys = objects, self.rows, ["object_id"]
+        if self._last_blocks is not None:
+            blocks = objects.join(self._last_blocks, "object_id", "left").selectExpr(
+                *objects.columns, "explode(sequence(0L, nvl(last_block, 0))) AS block"
+            )
+            objects, keys = materialize(blocks), ["object_id", "block"]
+            lines = lines.withColumn("block", F.greatest(self._block, F.lit(0)))
+        if may_broadcast(objects):
+            objects = objects.hint("broadcast")
+        else:
+            objects, lines = objects.hint("merge"), prefilter(lines, "object_id", wanted)
+        return (parse(lines) if parse else lines).join(objects, keys).drop("block")
 
     def data(self, objects: DataFrame, datatypes: Sequence[str] = ()) -> DataFrame:
         """The parsed lines of a catalog's data objects, with their objects' columns.
@@ -79,7 +86,7 @@ class ArchiveLines:
         data = objects.where("kind = 'data'")
         if datatypes:
             return parse_data_lines(self.of(data.where(F.col("datatype").isin(*datatypes))))
-        return self._join(parse_data_lines(self.rows), data)
+        return self.of(data, parse_data_lines)
 
     def index(self, objects: DataFrame) -> DataFrame:
         """The parsed lines of a catalog's index objects, with their objects' columns."""

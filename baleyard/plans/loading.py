@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from baleyard.functions.common import first_match
 from baleyard.functions.envelope import ARCHIVER_COLUMNS
-from baleyard.functions.json_values import with_json
+from baleyard.functions.json_values import PARSED, REFUSED
 from baleyard.functions.names import TABLE_SUFFIX
 from baleyard.functions.times import micros_between, seconds
-from baleyard.operators.gate import TABLE_KEY
+from baleyard.operators.gate import TABLE_KEY, candidates, published_schemas, schema_changes
+from baleyard.operators.joins import union_all
 from baleyard.operators.lines import LINE_KEY, parse_data_lines, unreadable_lines
 from baleyard.operators.measurements import MEASUREMENT_FILE, UPLOAD_ORDER, merge_measurements
-from baleyard.operators.payloads import violations, with_schema_id
+from baleyard.operators.payloads import with_schema_id, with_violations
+from baleyard.operators.registry import initial_registry, last_publications, replay_launches, updated_registry
 from baleyard.operators.sequences import slice_rows
 from baleyard.operators.typed_tables import table_type, typed_columns
 from baleyard.plans.inputs import Inputs
 from baleyard.session import run_together, session_settings
-from baleyard.sinks.tables import DatedTable, LogTable
+from baleyard.sinks.tables import DatedTable, LogTable, SnapshotTable
 from baleyard.storage import safe_name
 from baleyard.workspace import materialize, output_folder
 
@@ -40,52 +42,64 @@ def _lines_by_fate(lines: DataFrame, published: DataFrame) -> DataFrame:
 
     Loaded lines have their payload parsed; the others keep their text and reasons.
     """
-    lines = with_schema_id(lines, published)
-    reason = F.concat_ws(" ", "violation", "field_path")
-    rejections = (
-        violations(lines.where("readable"), published, LINE_KEY)
-        .groupBy(*LINE_KEY)
-        .agg(F.sort_array(F.collect_list(reason)).alias("violations"))
-    )
     fates = {
         "unreadable": ~F.col("readable"),
         "held": F.col("schema_id").isNull(),
-        "rejected": F.col("violations").isNotNull(),
+        "rejected": F.size("violations") > 0,
     }
     loaded = F.col("fate") == "loaded"
-    judged = lines.join(materialize(rejections), LINE_KEY, "left").withColumn(
-        "fate", first_match(fates, "loaded")
-    )
-    staged = with_json(judged, "value", F.when(loaded, F.col("payload")), "variant").select(
+    reasons = F.transform("violations", lambda found: F.concat_ws(" ", found.violation, found.field_path))
+    judged = with_violations(with_schema_id(lines, published), published)
+    staged = judged.withColumn("fate", first_match(fates, "loaded")).select(
         *LINE_KEY,
         *TABLE_KEY,
         *ARCHIVER_COLUMNS.values(),
         "schema_id",
         "file_date",
         "fate",
-        "violations",
-        "value",
+        F.when(F.col("fate") == "rejected", F.sort_array(reasons)).alias("violations"),
+        *(F.when(loaded, F.col(name)).alias(name) for name in PARSED),
         F.when(~loaded, F.col("line")).alias("line"),
         F.when(loaded, F.col("schema_id")).alias("target"),
     )
     return materialize(staged.hint("rebalance", "target"), partition_by=["target"])
 
 
+def _set_aside(lines: DataFrame) -> DataFrame:
+    columns = [*LINE_KEY, *TABLE_KEY, "file_date", "line", "fate AS reason", "violations"]
+    return lines.where(F.col("target").isNull()).selectExpr(*columns)
+
+
+def _count_fates(lines: DataFrame) -> DataFrame:
+    counts = (F.count_if(F.col("fate") == fate).alias(f"n_{fate}") for fate in _FATES)
+    dates = lines.groupBy(*TABLE_KEY, "schema_id", "file_date")
+    return materialize(dates.agg(*counts, F.count(REFUSED).alias("n_refused")))
+
+
 def _write_typed_tables(
-    lines: DataFrame, counts: DataFrame, published: DataFrame, out_dir: str
+    lines: DataFrame, counts: DataFrame, published: DataFrame, out_dir: str, addition: int | None = None
 ) -> dict[int, DatedTable]:
-    """Each table has a type, and so a plan, of its own. The registry bounds their number."""
+    """Each table has a type, and so a plan, of its own. The registry bounds their number.
+
+    The lines replace their dates. Those of a numbered ``addition`` join them instead, once only.
+    """
     spark = lines.sparkSession
+    touched = F.when((F.col("n_loaded") > 0) | F.lit(addition is None), F.col("file_date").cast("string"))
     loads = counts.groupBy("schema_id").agg(
-        F.collect_set(F.col("file_date").cast("string")).alias("dates"),
+        F.collect_set(touched).alias("dates"),
         (F.sum("n_loaded") <= slice_rows(spark)).alias("is_small"),
+        (F.sum("n_refused") > 0).alias("any_refused"),
     )
     columns_for = cache(typed_columns)
 
     def write(load: Row) -> tuple[int, DatedTable]:
         table = typed_table(spark, out_dir, load.bucket, load.table_object)
-        rows = lines.where(f"target = {load.schema_id}").select(*columns_for(table_type(load.columns)))
-        table.replace_dates(rows, load.dates, load.is_small)
+        columns = columns_for(table_type(load.columns), load.any_refused)
+        rows = lines.where(f"target = {load.schema_id}").select(*columns)
+        if addition is None:
+            table.replace_dates(rows, load.dates, load.is_small)
+        elif table.label() != addition:
+            table.replace_dates(union_all(rows, table.read(load.dates, rows.schema)), label=addition)
         return load.schema_id, table
 
     writes = [partial(write, load) for load in published.join(loads, "schema_id").collect()]
@@ -97,15 +111,8 @@ def load_lines(lines: DataFrame, published: DataFrame, out_dir: str) -> DataFram
     """Write parsed data lines to their typed tables or the quarantine, and count them."""
     spark = lines.sparkSession
     lines = _lines_by_fate(lines, published)
-    set_aside = lines.where(F.col("target").isNull()).selectExpr(
-        *LINE_KEY, *TABLE_KEY, "file_date", "line", "fate AS reason", "violations"
-    )
-    LogTable(spark, f"{out_dir}/quarantine").append_new(set_aside, [*LINE_KEY, "reason"])
-    counts = materialize(
-        lines.groupBy(*TABLE_KEY, "schema_id", "file_date").agg(
-            *(F.count_if(F.col("fate") == fate).alias(f"n_{fate}") for fate in _FATES)
-        )
-    )
+    LogTable(spark, f"{out_dir}/quarantine").append_new(_set_aside(lines), [*LINE_KEY, "reason"])
+    counts = _count_fates(lines)
     written = DatedTable.count_all(spark, _write_typed_tables(lines, counts, published, out_dir))
     return (
         counts.drop("n_loaded")
@@ -127,6 +134,64 @@ def load_bundles_to_tables(spark: SparkSession, data_dir: str, out_dir: str | No
     return load_lines(inputs.data_lines(), inputs.published, out_dir)
 
 
+def evolve_tables(tables: DataFrame, old: DataFrame, new: DataFrame, out_dir: str) -> DataFrame:
+    """Carry the loaded ``tables`` from the ``old`` published schemas over to the ``new`` ones.
+
+    A table that is ``created`` or ``widened`` takes its new schema, in one commit together with the
+    quarantined lines that now fit. Only the dates of those lines are rewritten; other rows read null in
+    new columns. A ``blocked`` table stays as it is, and the table ``blocking_fields`` says why. The
+    quarantine changes last, so an interrupted run can be repeated and adds no row twice.
+    """
+    spark, quarantine = tables.sparkSession, LogTable(tables.sparkSession, f"{out_dir}/quarantine")
+    changes = materialize(schema_changes(tables, old, new).withColumn("table_id", F.xxhash64(*TABLE_KEY)))
+    blocking = changes.where("action = 'blocked'").select(*TABLE_KEY, F.inline("lost_fields"))
+    SnapshotTable(spark, f"{out_dir}/blocking_fields").replace(blocking)
+
+    evolving = changes.where("action IN ('created', 'widened')").select(
+        *TABLE_KEY, F.lit(True).alias("evolves")
+    )
+    marked = quarantine.read().join(evolving, TABLE_KEY, "left")
+    is_due = F.expr("evolves IS TRUE AND reason != 'unreadable'")
+    due = marked.where(is_due).select(*LINE_KEY, *TABLE_KEY, "file_date", "line").distinct()
+    lines = _lines_by_fate(parse_data_lines(due), new)
+    counts = _count_fates(lines)
+    targets = materialize(new.join(evolving, TABLE_KEY, "left_semi"))
+    _write_typed_tables(
+        lines, union_all(counts, targets.select("schema_id")), targets, out_dir, quarantine.next_commit()
+    )
+    remaining = quarantine.rewrite(_set_aside(lines).unionByName(marked.where(~is_due).drop("evolves")))
+
+    named = changes.select("table_id", *TABLE_KEY).collect()
+    stored = DatedTable.count_all(spark, {row[0]: typed_table(spark, out_dir, *row[1:]) for row in named})
+    return (
+        changes.join(counts.groupBy(*TABLE_KEY).agg(F.sum("n_loaded").alias("n_released")), TABLE_KEY, "left")
+        .join(stored.groupBy("table_id").agg(F.sum("count").alias("n_loaded")), "table_id", "left")
+        .join(remaining.groupBy(*TABLE_KEY).agg(F.count("*").alias("n_quarantined")), TABLE_KEY, "left")
+        .select(*TABLE_KEY, "action", "n_added", "n_released", "n_loaded", "n_quarantined")
+        .fillna(0)
+    )
+
+
+def evolve_loaded_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Carry loaded tables over to the schemas that the launches publish, and release lines that now fit.
+
+    The first run in ``out_dir`` loads the archive under the old schemas. Returns one row per table.
+    """
+    inputs = Inputs(spark, data_dir)
+    out_dir = output_folder(spark, out_dir, "evolve_loaded_tables")
+    first_load = SnapshotTable(spark, f"{out_dir}/first_load")
+    loaded = first_load.read() or first_load.replace(
+        load_lines(inputs.data_lines(), inputs.published, out_dir)
+    )
+    registry = initial_registry(inputs.table("table_schemas"))
+    judged = replay_launches(candidates(inputs.launches), inputs.schemas, registry)
+    evolved = updated_registry(registry, last_publications(judged, inputs.schemas))
+    new = materialize(
+        published_schemas(evolved.withColumn("schema_id", F.xxhash64(*TABLE_KEY, "body"))).drop("body")
+    )
+    return evolve_tables(loaded.select(*TABLE_KEY).distinct(), inputs.published, new, out_dir)
+
+
 def upsert_measurements(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, increments: int = 3
 ) -> DataFrame:

@@ -9,6 +9,8 @@ nothing. A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,13 @@ from baleyard.storage import Folder
 
 _COMMITS = "_commits"
 _WRITE = "write_id"
+_WHOLE = "whole"
+
+
+class _Record(NamedTuple):
+    schema: StructType | None
+    folders: list[str]
+    label: Any = None
 
 
 class _Table:
@@ -28,6 +37,7 @@ class _Table:
         self._spark = spark
         self._folder = Folder(location)
         self._schema = schema
+        self._written_here: dict[int, str] = {}
 
     def commits(self) -> list[int]:
         """The numbers of the finished changes, ascending."""
@@ -38,11 +48,25 @@ class _Table:
         return self._folder.exists(_commit_file(number))
 
     def next_commit(self) -> int:
-        return max(self.commits(), default=-1) + 1
+        """A writer that made the last commit itself needn't list them all."""
+        own = next(reversed(self._written_here), None)
+        return own + 1 if own is not None and not self.has_commit(own + 1) else max(
+            self.commits(), default=-1
+        ) + 1
 
     def read_commit(self, number: int) -> DataFrame:
         """The rows that one commit names."""
-        return self._scan(*self._record(number))
+        return self._scan(*self._record(number)[:2])
+
+    def label(self, number: int | None = None) -> Any:
+        """The small JSON value that a commit, or else the last one, was given."""
+        return (self._latest() if number is None else self._record(number)).label
+
+    def expire(self, before: int) -> None:
+        """Remove the earlier commits that this very object wrote. Those of other runs stay."""
+        for number in [number for number in self._written_here if number < before]:
+            self._folder.filesystem.delete_file(self._folder.path(_commit_file(number)))
+            self._folder.filesystem.delete_dir(self._folder.path(self._written_here.pop(number)))
 
     def _unwritten(self) -> DataFrame | None:
         return self._spark.createDataFrame([], self._schema) if self._schema else None
@@ -52,39 +76,48 @@ class _Table:
         rows.write.partitionBy(*partition_by).parquet(f"{self._folder.uri}/{name}")
         return name
 
-    def _commit(self, number: int | None, schema: StructType, folders: Sequence[str]) -> None:
-        number = self.next_commit() if number is None else number
-        record = {"schema": schema.jsonValue(), "folders": folders}
-        self._folder.write(_commit_file(number), json.dumps(record).encode())
+    def _add(self, rows: DataFrame, number: int | None, label: Any = None) -> DataFrame:
+        number, folder = self.next_commit() if number is None else number, self._write(rows)
+        self._commit(number, _Record(rows.schema, [folder], label))
+        self._written_here[number] = folder
+        return self._scan(rows.schema, [folder])
+
+    def _commit(self, number: int, record: _Record) -> None:
+        text = json.dumps(record._asdict() | {"schema": record.schema.jsonValue()})
+        self._folder.write(_commit_file(number), text.encode())
 
-    def _record(self, number: int) -> tuple[StructType, list[str]]:
+    def _record(self, number: int) -> _Record:
         record = json.loads(self._folder.read(_commit_file(number)))
-        return StructType.fromJson(record["schema"]), record["folders"]
+        return _Record(**record | {"schema": StructType.fromJson(record["schema"])})
+
+    def _latest(self) -> _Record:
+        numbers = self.commits()
+        return self._record(numbers[-1]) if numbers else _Record(None, [])
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(StructType(schema.fields[:]).add(_WRITE, "string"))
         paths = [f"{self._folder.uri}/{folder}" for folder in folders]
-        rows = reader.option("basePath", self._folder.uri).parquet(*paths)
-        return rows.select(*(F.col(f.name).alias(f.name, metadata=f.metadata) for f in schema))
+        return reader.option("basePath", self._folder.uri).parquet(*paths).drop(_WRITE)
 
 
 class LogTable(_Table):
-    """A table that only gains rows."""
+    """A table that gains rows."""
 
-    def read(self) -> DataFrame | None:
-        records = [self._record(number) for number in self.commits()]
+    def read(self, commits: Iterable[int] | None = None) -> DataFrame | None:
+        """All rows, or those of some commits, which then needn't be listed."""
+        with ThreadPoolExecutor() as pool:
+            records = list(pool.map(self._record, self.commits() if commits is None else commits))
         if not records:
             return self._unwritten()
-        return self._scan(records[-1][0], [name for _, folders in records for name in folders])
+        first = max((n for n, record in enumerate(records) if record.label == _WHOLE), default=0)
+        return self._scan(records[-1].schema, [name for record in records[first:] for name in record.folders])
 
-    def append(self, rows: DataFrame, commit: int | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, commit: int | None = None, label: Any = None) -> DataFrame:
         """Add ``rows`` unless the commit exists, and return that commit's stored rows."""
         if commit is not None and self.has_commit(commit):
             _consume(rows)
             return self.read_commit(commit)
-        folders = [self._write(rows)]
-        self._commit(commit, rows.schema, folders)
-        return self._scan(rows.schema, folders)
+        return self._add(rows, commit, label)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the rows whose keys the table lacks, so that a second run adds nothing."""
@@ -92,32 +125,28 @@ class LogTable(_Table):
             rows = lookup(rows, self.read().select(*keys), keys, "left_anti")
         return self.append(rows)
 
+    def rewrite(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table. Given the table's own rows, this compacts it."""
+        return self._add(rows, None, _WHOLE)
+
 
 class SnapshotTable(_Table):
     """A table that is replaced as a whole, such as the state of a stream."""
 
     _SNAPSHOTS_KEPT = 10
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | str | None = None):
-        super().__init__(spark, location, schema)
-        self._written_here: list[tuple[int, str]] = []
-
     def read(self, before: int | None = None) -> DataFrame | None:
         """The latest snapshot, or the latest before a commit."""
         numbers = [number for number in self.commits() if before is None or number < before]
         return self.read_commit(numbers[-1]) if numbers else self._unwritten()
 
-    def replace(self, rows: DataFrame, commit: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, commit: int | None = None, label: Any = None) -> DataFrame:
         """Store ``rows`` unless the commit exists, and return that commit's stored rows."""
-        if commit is None:
-            commit = self.next_commit()
-        elif self.has_commit(commit):
+        if commit is not None and self.has_commit(commit):
             return self.read_commit(commit)
-        folder = self._write(rows)
-        self._commit(commit, rows.schema, [folder])
-        self._written_here.append((commit, folder))
-        self._expire()
-        return self._scan(rows.schema, [folder])
+        stored = self._add(rows, commit, label)
+        self.expire(before=list(self._written_here)[-self._SNAPSHOTS_KEPT :][0])
+        return stored
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], commit: int | None = None) -> DataFrame:
         """Store ``rows`` in place of the stored rows with the same keys."""
@@ -126,13 +155,6 @@ class SnapshotTable(_Table):
             rows = rows.unionByName(lookup(stored, rows.select(*keys), keys, "left_anti"))
         return self.replace(rows, commit)
 
-    def _expire(self) -> None:
-        """Drop old snapshots that this very object wrote. Those of other runs stay."""
-        while len(self._written_here) > self._SNAPSHOTS_KEPT:
-            number, folder = self._written_here.pop(0)
-            self._folder.filesystem.delete_file(self._folder.path(_commit_file(number)))
-            self._folder.filesystem.delete_dir(self._folder.path(folder))
-
 
 class DatedTable(_Table):
     """A table divided by date, in which a change replaces some dates and keeps the rest."""
@@ -146,16 +168,20 @@ class DatedTable(_Table):
         dates = rows.select(F.col(self._date_column).cast("string")).distinct()
         return [row[0] for row in dates.collect()]
 
-    def read(self, dates: Iterable[str] | None = None) -> DataFrame | None:
-        """All rows, or those of some dates."""
-        numbers = self.commits()
-        if not numbers:
-            return self._unwritten()
-        stored = self._current_folders()
-        wanted = stored.keys() if dates is None else stored.keys() & dates
-        return self._scan(self._record(numbers[-1])[0], [stored[date] for date in wanted])
+    def read(self, dates: Iterable[str] | None = None, schema: StructType | None = None) -> DataFrame | None:
+        """All rows, or those of some dates. Fields that only a wider ``schema`` has are null."""
+        latest = self._latest()
+        if latest.schema is None:
+            return None
+        stored, schema = _by_date(latest.folders), schema or latest.schema
+        rows = self._scan(
+            schema, [stored[date] for date in (stored if dates is None else stored.keys() & dates)]
+        )
+        return rows.select(*(F.col(f.name).alias(f.name, metadata=f.metadata) for f in schema))
 
-    def replace_dates(self, rows: DataFrame, dates: Iterable[str] = (), is_small: bool = False) -> None:
+    def replace_dates(
+        self, rows: DataFrame, dates: Iterable[str] = (), is_small: bool = False, label: Any = None
+    ) -> None:
         """Make ``rows`` the whole content of each date that occurs in them or in ``dates``.
 
         Rows are rebalanced, which gathers each small date in one file and spreads a large one over
@@ -165,21 +191,19 @@ class DatedTable(_Table):
         name = self._write(arranged, self._date_column)
         entries = self._folder.entries(name)
         written = [f"{name}/{entry.base_name}" for entry in entries if "=" in entry.base_name]
-        kept = self._current_folders()
+        kept = _by_date(self._latest().folders)
         for date in dates:
             kept.pop(date, None)
-        self._commit(None, rows.schema, list((kept | _by_date(written)).values()))
-
-    def _current_folders(self) -> dict[str, str]:
-        numbers = self.commits()
-        return _by_date(self._record(numbers[-1])[1]) if numbers else {}
+        self._commit(
+            self.next_commit(), _Record(rows.schema, list((kept | _by_date(written)).values()), label)
+        )
 
     @staticmethod
     def count_all(spark: SparkSession, tables: Mapping[int, "DatedTable"]) -> DataFrame:
         """``table_id``, ``date`` and ``count`` of many tables' stored rows, from a single scan."""
         owners, locations = [], set()
         for table_id, table in tables.items():
-            for date, folder in table._current_folders().items():
+            for date, folder in _by_date(table._latest().folders).items():
                 owners.append({"folder": folder, "table_id": table_id, "date": date})
                 locations.add(f"{table._folder.uri}/{folder.partition('/')[0]}")
         rows = spark.read.schema(StructType()).parquet(*locations, recursiveFileLookup=True)

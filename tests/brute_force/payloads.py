@@ -4,7 +4,17 @@ from collections import Counter, defaultdict
 from functools import cached_property
 from statistics import fmean
 
-from tests.brute_force.tools import Record, digest, grouped, member, ordered, percentile, pick, typed
+from tests.brute_force.tools import (
+    Record,
+    digest,
+    first_true,
+    grouped,
+    member,
+    ordered,
+    percentile,
+    pick,
+    typed,
+)
 
 KINDS = ["RECORD", "BOOLEAN", "INTEGER", "FLOAT", "TIMESTAMP", "DATE", "STRING"]
 
@@ -110,6 +120,29 @@ class PayloadJobs:
     def load_bundles_to_tables(self):
         return _fate_counts(self.checked_lines)
 
+    def evolve_loaded_tables(self):
+        for key, lines in grouped(self.checked_lines, "bucket table_object").items():
+            old, new = (
+                key in known and known[key].fields or {} for known in (self.registry, self.replayed[1])
+            )
+            action = first_true(
+                ("no_schema", not new),
+                ("created", not old),
+                (
+                    "blocked",
+                    set(pick(old.values(), "path type mode")) - set(pick(new.values(), "path type mode")),
+                ),
+                ("widened", len(new) > len(old)),
+                otherwise="unchanged",
+            )
+            evolves = action in ("created", "widened")
+            waiting = [line for line in lines if evolves and line.fate in ("held", "rejected")]
+            n_released = sum(
+                line.raw is None or not any(_violations("raw", line.payload, new)) for line in waiting
+            )
+            n_loaded = n_released + sum(line.fate == "loaded" for line in lines)
+            yield *key, action, evolves * (len(new) - len(old)), n_released, n_loaded, len(lines) - n_loaded
+
     @cached_property
     def _checked_files(self):
         files = []

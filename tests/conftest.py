@@ -77,3 +77,20 @@ def tables(spark, tmp_path_factory):
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def plans_run(spark, monkeypatch):
+    """The physical plans of all that is written or collected during a test."""
+    plans, kind = [], type(spark.range(0))
+
+    def recording(action):
+        def run(rows):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(rows)
+
+        return run
+
+    monkeypatch.setattr(kind, "write", property(recording(kind.write.fget)))
+    monkeypatch.setattr(kind, "collect", recording(kind.collect))
+    return plans

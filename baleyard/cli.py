@@ -17,6 +17,7 @@ _OPTION_FORMS = {
     str: {},
     str | None: {},
     int: {"type": int},
+    tuple[str, ...]: {"nargs": "+"},
     tuple[int, ...]: {"type": int, "nargs": "+"},
 }
 

@@ -7,15 +7,17 @@ from baleyard.functions.names import archive_url
 from baleyard.functions.paths import folder_of
 from baleyard.functions.times import date_folder, micros_between
 from baleyard.operators.catalog import BUNDLE_KEY, NAME_COLUMNS, NODE, pair_objects
-from baleyard.operators.joins import lookup
+from baleyard.operators.joins import lookup, union_all
 from baleyard.operators.lines import LINE_KEY, unreadable_lines
 from baleyard.operators.measurements import UPLOAD_ORDER
-from baleyard.operators.reconcile import row_faults, verify
+from baleyard.operators.reconcile import row_faults, verify, verify_and_locate
 from baleyard.plans.inputs import Inputs
-from baleyard.session import run_together
+from baleyard.session import run_together, ship_library
 from baleyard.sinks.tables import DatedTable, LogTable
 from baleyard.sources.blobs import bundle_objects, unpack
-from baleyard.workspace import materialize, output_folder
+from baleyard.sources.folders import list_store, read_objects
+from baleyard.storage import Folder
+from baleyard.workspace import materialize, output_folder, qualify
 
 
 def archive_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,11 +30,13 @@ def read_data_lines(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Unreadable lines give nulls, and are copied to the table ``quarantine``.
     """
-    lines = Inputs(spark, data_dir).data_lines()
+    archiver = ["version", "git_commit", "archive_url", "filename"]
+    columns = [*LINE_KEY, "readable", "line_date", *archiver, "measurement_id", "raw"]
+    parsed = Inputs(spark, data_dir).data_lines()
+    lines = materialize(parsed.selectExpr(*columns, "bucket", "name", "if(readable, NULL, line) AS line"))
     quarantine = LogTable(spark, output_folder(spark, out_dir, "read_data_lines") + "/quarantine")
     quarantine.append_new(unreadable_lines(lines), LINE_KEY)
-    archiver = ["version", "git_commit", "archive_url", "filename"]
-    return lines.select(*LINE_KEY, "readable", "line_date", *archiver, "measurement_id", "raw")
+    return lines.select(*columns)
 
 
 def read_index_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -75,6 +79,26 @@ def verify_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select(*BUNDLE_KEY, "verdict", "n_data", "n_index")
 
 
+def verify_folders(spark: SparkSession, data_dir: str, more_dirs: tuple[str, ...] = ()) -> DataFrame:
+    """Check the gzip bundles below ``data_dir`` in place, and point to each faulty one's first bad line.
+
+    Each top folder is a bucket, and ``more_dirs`` hold further buckets or parts of them. Of equal names
+    the first counts. No table or saved state is needed, no link is followed, and nothing is changed.
+    """
+    ship_library(spark)
+    stores = [Folder(qualify(spark, location)) for location in (data_dir, *more_dirs)]
+    listed = blobs = None
+    for store in stores:
+        if not store.exists(""):
+            raise FileNotFoundError(store.uri)
+        new = bundle_objects(list_store(spark, store))
+        if listed is not None:
+            new = new.join(listed, ["bucket", "name"], "left_anti")
+        listed, blobs = union_all(listed, new), union_all(blobs, read_objects(new, store))
+    counts = ["n_data", "n_index", "stored_bytes"]
+    return verify_and_locate(blobs).select(*BUNDLE_KEY, "verdict", *counts, "first_fault_line")
+
+
 def bundle_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find data objects without an index and indexes without data, from the listing alone."""
     delay = micros_between(F.col("data_created_at"), F.col("index_created_at"))

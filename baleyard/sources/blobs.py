@@ -2,6 +2,7 @@
 
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -69,6 +70,10 @@ def _line_rows(content: bytes | None) -> Iterator[tuple]:
         yield body is not None, None, None
 
 
+def have_same_lines(first: bytes, second: bytes) -> bool:
+    return all(a == b for a, b in zip_longest(_line_rows(first), _line_rows(second)))
+
+
 def unpack(objects: DataFrame) -> DataFrame:
     """Replace ``content`` by ``intact``, ``line_no`` and ``line``.
 

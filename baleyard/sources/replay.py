@@ -16,24 +16,35 @@ _ROWS_PER_FILE = 250_000
 _BATCH = "replay_batch"
 
 
+def _summary(rows: DataFrame) -> tuple:
+    """A count and a checksum that don't depend on the order of the rows."""
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))).first())
+
+
 class Replay:
     """The rows of a table, unchanged, as a file stream that the caller advances.
 
     The table is cut into batches once, by ranges of ``order`` or else arbitrarily. Each batch is
     released by renaming its folder into the stream's inbox, so ``location`` must support atomic
     renames, as a stream's checkpoint must. A replay over the same location goes on where the
-    last one stopped.
+    last one stopped, and refuses a table whose rows have changed since.
     """
 
     def __init__(self, rows: DataFrame, location: str, order: Sequence[str] = ()):
         spark = rows.sparkSession
         self._folder = Folder(location)
+        self._folder.filesystem.create_dir(self._folder.path("inbox"))
         if not self._folder.exists("waiting"):
             self._cut(rows, order)
-        self._folder.filesystem.create_dir(self._folder.path("inbox"))
+        elif _summary(rows) != _summary(self._read_back(rows)):
+            raise ValueError(f"the table has changed since its replay in {location} began; use a new out_dir")
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(f"{location}/inbox")
 
+    def _read_back(self, rows: DataFrame) -> DataFrame:
+        folders = (f"{self._folder.uri}/{name}" for name in ("inbox", "waiting"))
+        return rows.sparkSession.read.schema(rows.schema).parquet(*folders, recursiveFileLookup=True)
+
     def _cut(self, rows: DataFrame, order: Sequence[str]) -> None:
         """A batch has at most one file of bounded size per core, however large the table is."""
         spark = rows.sparkSession

@@ -4,6 +4,7 @@ Spark's own readers and writers choose file names themselves and hide names that
 an underscore or a dot. Bundles and spool files need neither, so tasks use this instead.
 """
 
+import os
 import re
 import uuid
 from functools import cached_property
@@ -42,6 +43,16 @@ class Folder:
     def filesystem(self) -> fs.FileSystem:
         return self._connection[0]
 
+    @property
+    def is_local(self) -> bool:
+        return isinstance(self.filesystem, fs.LocalFileSystem)
+
+    def is_linked(self, name: str) -> bool:
+        """Whether the way from this folder to ``name`` leads through a symbolic link."""
+        return (
+            self.is_local and os.path.realpath(self.path(name)) != f"{os.path.realpath(self.path())}/{name}"
+        )
+
     def path(self, name: str = "") -> str:
         """The file system's own path for ``name``, or for the folder itself."""
         root = self._connection[1]

@@ -189,6 +189,9 @@ class ArchiveJobs:
         return [(blob.blob_id, *line) for blob in self.blobs for line in enumerate(blob.lines or [])]
 
     def verify_bundles(self):
+        return [row[:5] for row in self.located_verdicts()]
+
+    def located_verdicts(self):
         blobs = [blob.plus(data_object=blob.data_object or blob.name) for blob in self.blobs]
         for key, group in grouped(blobs, "bucket data_object").items():
             names = {}
@@ -207,7 +210,15 @@ class ArchiveJobs:
                 ("order_mismatch", data != index or len(set(data)) < len(data)),
                 otherwise="ok",
             )
-            yield *key, verdict, *(None if side is None else len(side) for side in (data, index))
+            compared = verdict in ("unreadable_line", "missing_file", "order_mismatch")
+            faults = [
+                number
+                for own, other in (((data, index), (index, data)) if compared else ())
+                for number, name in enumerate(own)
+                if name is None or name not in other or other.index(name) != number
+            ]
+            counts = (None if side is None else len(side) for side in (data, index))
+            yield *key, verdict, *counts, sum(len(blob.content) for blob in group), min(faults, default=None)
 
     def bundle_pairing(self):
         for key, (data, index) in self.pairs.items():

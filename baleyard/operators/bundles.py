@@ -43,22 +43,25 @@ def judge(entries: DataFrame, settings: DataFrame) -> DataFrame:
     return admit(judge_contents(entries), agents.drop(*blank)).withColumn("line_bytes", line_bytes)
 
 
-def distinct_files(judged: DataFrame) -> DataFrame:
+def distinct_files(judged: DataFrame, *kept: str) -> DataFrame:
     """One narrow row per file, with the ``copy_id`` of the entry that will supply its payload."""
-    return judged.groupBy(*FILE_COLUMNS).agg(F.min("copy_id").alias("copy_id"))
+    return judged.groupBy(*FILE_COLUMNS, *kept).agg(
+        F.min("copy_id").alias("copy_id"), F.count("*").alias("n_copies")
+    )
 
 
 def assign(
     files: DataFrame,
     order: Sequence[str] = ARRIVAL_ORDER,
     last_bundles: DataFrame | None = None,
+    kept: Sequence[str] = (),
 ) -> DataFrame:
     """Pack the admitted ones among stored ``distinct_files``, per agent, datatype and date.
 
     Each gets the columns that ``pack`` adds, and its bundle's ``closed_at`` and
     ``close_reason``: ``size`` if the next bundle opened before it grew too old, else ``age``.
     """
-    admitted = files.where("admitted").select(*_FACTS, "copy_id")
+    admitted = files.where("admitted").select(*_FACTS, "copy_id", "n_copies", *kept)
     deadline = F.col("opened_at") + seconds(F.col("age_max_s"))
     closing = {
         "closed_at": F.least("next_opened_at", deadline),

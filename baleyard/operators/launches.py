@@ -29,6 +29,11 @@ def _body_id() -> Column:
     return F.sha2("body", 256).alias("body_id")
 
 
+def identified(schema_files: DataFrame) -> DataFrame:
+    """Schema files with a ``body_id`` in place of their text."""
+    return schema_files.select("launch_id", "path", _body_id())
+
+
 def datatype_schemas(schema_files: DataFrame) -> DataFrame:
     """Each distinct schema file, parsed once and stored: ``body_id``, ``status``, ``columns``."""
     bodies = schema_files.where(F.col("body").isNotNull()).select("body").distinct()
@@ -89,8 +94,9 @@ def check_launches(launches: DataFrame, schema_files: DataFrame, schemas: DataFr
 
     Adds the ``body_id`` and ``status`` of each file. ``error`` becomes the first that would stop
     the launch, whether in its flags or its files, and ``culprit`` names the flag or datatype.
+    The schema files may be ``identified`` already.
     """
-    files = schema_files.select("launch_id", F.col("path").alias("schema_path"), _body_id())
+    files = schema_files if "body_id" in schema_files.columns else identified(schema_files)
     unusable = F.when(
         F.col("status").isin("missing", "malformed"), F.struct("position", "status", "datatype")
     )
@@ -105,7 +111,7 @@ def check_launches(launches: DataFrame, schema_files: DataFrame, schemas: DataFr
     }
     return (
         listed_datatypes(launches)
-        .join(files, ["launch_id", "schema_path"], "left")
+        .join(files.withColumnRenamed("path", "schema_path"), ["launch_id", "schema_path"], "left")
         .join(schemas.select("body_id", "status"), "body_id", "left")
         .fillna({"status": "missing"})
         .withColumn("unusable", first_unusable)
@@ -114,7 +120,7 @@ def check_launches(launches: DataFrame, schema_files: DataFrame, schemas: DataFr
     )
 
 
-def before_first(condition: Column) -> Column:
+def before_first(condition: Column, or_at: bool = False) -> Column:
     """Whether a datatype is listed before the launch's first one that meets ``condition``."""
     first = F.min(F.when(condition, F.col("position"))).over(Window.partitionBy("launch_id"))
-    return F.coalesce(F.col("position") < first, F.lit(True))
+    return F.coalesce(F.col("position") < first + int(or_at), F.lit(True))

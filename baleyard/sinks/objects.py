@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from baleyard.functions.arrow import equal_runs, extended
 from baleyard.session import task_count
+from baleyard.sources.blobs import have_same_lines
 from baleyard.storage import Folder
 
 _GZIP_CONTAINER = 16 + zlib.MAX_WBITS
@@ -69,9 +70,14 @@ class _Draft:
         if replace or not self._store.exists(self._name):
             self._store.publish(self._draft, self._name)
             self._published = True
-        elif self._store.read(self._name) != self._store.read(self._draft):
+        elif not self._equals_stored():
             raise FileExistsError(f"{self._name} exists with other content")
 
+    def _equals_stored(self) -> bool:
+        """Whether the existing object holds the same lines, however it was compressed."""
+        stored, own = (self._store.read(name) for name in (self._name, self._draft))
+        return stored == own or (self._gzip is not None and have_same_lines(stored, own))
+
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pa.RecordBatch]]:
     """Cut sorted batches wherever the struct ``target`` changes."""
@@ -87,6 +93,7 @@ def _write_each(
     texts: Mapping[str, Column],
     write: Callable[[dict, Iterator[pa.RecordBatch]], dict],
     returns: str,
+    is_gathered: bool = False,
 ) -> DataFrame:
     """Call ``write`` with each target's ``texts`` in order. A failure is reported, not raised."""
     schema = extended(rows.select(*target).schema, f"{returns}, error string")
@@ -104,28 +111,34 @@ def _write_each(
                 receipts = []
         yield pa.RecordBatch.from_pylist(receipts, arrow_schema)
 
+    gathered = rows if is_gathered else rows.repartition(task_count(rows.sparkSession), *target)
     # Names share long prefixes, so sorting by their hash first saves most comparisons.
     return (
-        rows.repartition(task_count(rows.sparkSession), *target)
-        .sortWithinPartitions(F.xxhash64(*target), *target, "ordinal")
+        gathered.sortWithinPartitions(F.xxhash64(*target), *target, "ordinal")
         .select(F.struct(*target).alias("target"), *(t.cast("binary").alias(n) for n, t in texts.items()))
         .mapInArrow(write_partition, schema)
     )
 
 
 def write_bundles(
-    rows: DataFrame, store: Folder, line: Column, index_line: Column, replace: bool = True
+    rows: DataFrame,
+    store: Folder,
+    line: Column,
+    index_line: Column,
+    replace: bool = True,
+    is_gathered: bool = False,
 ) -> DataFrame:
     """Write each bundle's gzip data object and then its index, below a folder per bucket.
 
     ``rows`` have ``bucket``, ``data_object``, ``index_object`` and ``ordinal``. The two lines are
     computed from them after the shuffle, so that it needn't carry what the lines repeat. A row
     with a null ordinal adds no line, but makes sure that its bundle exists. Unless ``replace`` is
-    set, an object that exists with other content is kept, and counts as a failure.
+    set, an object that exists with other content is kept, and counts as a failure. ``is_gathered`` says
+    that each bundle lies in one partition already.
 
     The objects are written when the result is computed, so store it once. It has one receipt per
     bundle: the names, the data's ``n_lines`` and ``line_bytes``, both bodies' digests, both stored
-    sizes and ``error``.
+    sizes and ``error``. If only the index failed, ``data_stored_bytes`` is set as well.
     """
 
     def write(names: dict, batches: Iterator[pa.RecordBatch]) -> dict:
@@ -137,7 +150,10 @@ def write_bundles(
                 data.add(batch["line"])
                 index.add(batch["index_line"])
             data.publish(replace)
-            index.publish(replace)
+            try:
+                index.publish(replace)
+            except OSError as error:
+                return {"data_stored_bytes": data.stored_bytes, "error": str(error)}
         return {
             "n_lines": data.n_lines,
             "line_bytes": data.line_bytes,
@@ -154,11 +170,14 @@ def write_bundles(
     )
     has_line = F.col("ordinal").isNotNull()
     texts = {"line": F.when(has_line, line), "index_line": F.when(has_line, index_line)}
-    return _write_each(rows, target, texts, write, returns)
+    return _write_each(rows, target, texts, write, returns, is_gathered)
 
 
-def write_objects(lines: DataFrame, store: Folder, replace: bool = True) -> None:
-    """Write one object per ``name``, holding its ``line`` values in ``ordinal`` order."""
+def try_objects(lines: DataFrame, store: Folder, replace: bool = True) -> DataFrame:
+    """Write one object per ``name``, holding its ``line`` values in ``ordinal`` order.
+
+    That happens when the result is computed, which has each name's ``stored_bytes`` or ``error``.
+    """
 
     def write(names: dict, batches: Iterator[pa.RecordBatch]) -> dict:
         with _Draft(store, names["name"]) as draft:
@@ -167,7 +186,12 @@ def write_objects(lines: DataFrame, store: Folder, replace: bool = True) -> None
             draft.publish(replace)
         return {"stored_bytes": draft.stored_bytes}
 
-    require_written(_write_each(lines, ["name"], {"line": F.col("line")}, write, "stored_bytes bigint"))
+    return _write_each(lines, ["name"], {"line": F.col("line")}, write, "stored_bytes bigint")
+
+
+def write_objects(lines: DataFrame, store: Folder, replace: bool = True) -> None:
+    """Do ``try_objects`` now, and raise ``WriteError`` if any fails."""
+    require_written(try_objects(lines, store, replace))
 
 
 def write_documents(documents: DataFrame, store: Folder) -> None:

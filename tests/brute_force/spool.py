@@ -2,6 +2,7 @@
 
 import posixpath
 import re
+from collections import Counter
 from datetime import datetime
 from functools import cache, cached_property
 from itertools import count, product
@@ -88,9 +89,10 @@ def admitted(entry, agent):
     )
 
 
-def _open_bundle(file, previous):
+def _open_bundle(file, previous, delay=0):
     agent = file.agent
     stamp = max(file.arrived_at, previous.stamp + MICROSECOND) if previous else file.arrived_at
+    stamp += delay * MICROSECOND
     base = "/".join(filter(None, [agent.home, agent.organization, agent.experiment]))
     tag = "-".join([file.datatype, *node_parts(agent.node_name)[1:3], agent.experiment])
     identity = f"{file.file_date:%Y/%m/%d}/{stamp:{STAMP}}"
@@ -101,6 +103,7 @@ def _open_bundle(file, previous):
         file_date=file.file_date,
         bundle_no=previous.bundle_no + 1 if previous else 0,
         opened_at=file.arrived_at,
+        opened_by=file.file_id,
         closed_at=file.arrived_at + agent.age_max_s * SECOND,
         close_reason="age",
         stamp=stamp,
@@ -134,7 +137,7 @@ def _add(bundle, file):
     (bundle.good if file.verdict == "ok" else bundle.bad).append(file)
 
 
-def pack(files, order=ARRIVAL):
+def pack(files, order=ARRIVAL, delays=Counter()):
     bundles = []
     for group in grouped([f for f in files if f.admitted], "agent_id datatype file_date").values():
         bundle = None
@@ -144,7 +147,7 @@ def pack(files, order=ARRIVAL):
             if full:
                 bundle.closed_at, bundle.close_reason = file.arrived_at, "size"
             if full or not alive:
-                bundle = _open_bundle(file, bundle)
+                bundle = _open_bundle(file, bundle, delays[file.file_id])
                 bundles.append(bundle)
             _add(bundle, file)
     for bundle in bundles:
@@ -294,9 +297,92 @@ class SpoolJobs:
                 yield file.file_id, "skipped", min(found)
             else:
                 remaining.append(file)
-        for bundle in pack(remaining):
+        for bundle in self._pack_around_existing_objects(remaining):
             yield from ((f.file_id, f.fate, bundle.data_object) for f in bundle.good + bundle.bad)
 
+    def _pack_around_existing_objects(self, files):
+        bodies = {(o.bucket, o.name): "\n".join(line.line for line in o.lines).encode() for o in self.objects}
+        delays = Counter()
+        while True:
+            bundles = pack(files, delays=delays)
+            clashing = [
+                bundle
+                for bundle in bundles
+                for name, body in ((bundle.data_object, bundle.data), (bundle.index_object, bundle.index))
+                if bodies.get((bundle.bucket, name), body) != body
+            ]
+            if not clashing:
+                return bundles
+            delays.update(
+                own[0].opened_by for own in grouped(clashing, "agent_id datatype file_date").values()
+            )
+
+    def stream_upload_outage(self):
+        buckets = sorted({agent.bucket for agent in self.agents.values()}, reverse=True)
+        failures = dict(zip(buckets, [("data_failed", 0, 0), ("index_failed", 1, 0)]))
+        for bundle in self.bundles:
+            n_files = bundle.n_lines + bundle.n_bad
+            before = failures.get(bundle.bucket, ("uploaded", 2, n_files))
+            yield (
+                *bundle.pick(f"{BUNDLE} bucket data_object"),
+                *before,
+                n_files,
+                *bundle.pick("data_sha256 index_sha256"),
+            )
+
+    def deleted_file_audit(self):
+        files = grouped(ordered(self.files(), ARRIVAL), "agent_id path")
+        archived = grouped(self.readable, "bucket experiment machine site filename")
+        for ack in (e for e in self.events if e.op == "ack" and e.agent_id in self.agents):
+            arrived = [f for f in files.get((ack.agent_id, ack.path), []) if f.arrived_at <= ack.event_at]
+            if not arrived:
+                yield ack.event_id, ack.agent_id, ack.path, None, "unknown_file", None
+                continue
+            file, lines = arrived[-1], archived.get((*self.node_of(self.agents[ack.agent_id]), ack.path), [])
+            copies = [line for line in lines if line.raw is not None and line.raw.encode() == file.raw]
+            times = [
+                max(line.created_at, index.created_at)
+                for line in copies
+                if (index := self.pairs[line.bucket, line.data_object][1])
+                if file.fate == "archived" and ack.path in {entry.filename for entry in index.good}
+            ]
+            outcome = first_true(
+                ("not_admitted", not file.admitted),
+                ("bad", file.verdict != "ok"),
+                ("not_archived", not lines),
+                ("other_content", not copies),
+                ("unindexed", not times),
+                ("deleted_early", all(time > ack.event_at for time in times)),
+                otherwise="safe",
+            )
+            yield ack.event_id, ack.agent_id, ack.path, file.file_id, outcome, min(times, default=None)
+
+    def live_fleet_report(self):
+        current = {launch.agent_id: launch for launch in self.launches if not launch.local_mode}
+        files = grouped(self.real_files, "agent_id")
+        for agent_id in self.agents:
+            launch = current.get(agent_id, Record(launch_id=None, error=None))
+            decisions = {row[1]: row[5] for row in self.replayed[0] if row[0] == launch.launch_id}
+            refused = next((datatype for datatype in decisions if decisions[datatype] == "refuse"), None)
+            status = first_true(
+                ("never_launched", launch.launch_id is None),
+                ("bad_flags", launch.error),
+                ("schema_refused", refused is not None),
+                otherwise="running",
+            )
+            made = files.get((agent_id,), [])
+            handled = [f for f in made if status == "running" and f.datatype in decisions and f.admitted]
+            good = [len(file.raw) for file in handled if file.fate == "archived"]
+            totals = len(good), sum(good), len(handled) - len(good), len(made) - len(handled)
+            yield (
+                agent_id,
+                launch.launch_id,
+                status,
+                launch.error or refused,
+                [*decisions.values()].count("publish"),
+                *totals,
+            )
+
     @staticmethod
     def node_of(agent):
         return agent.bucket, agent.experiment, *node_parts(agent.node_name)[1:3]

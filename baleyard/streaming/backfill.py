@@ -12,10 +12,10 @@ from baleyard.operators.sequences import sequences
 from baleyard.session import run_together
 from baleyard.sinks.tables import LogTable, SnapshotTable
 from baleyard.sources.tables import read_table
+from baleyard.streaming.repeats import Arrivals
 from baleyard.streaming.runner import (
     batch_commit,
     flush_commit,
-    once_per_file,
     play,
     replay_table,
     running,
@@ -57,7 +57,7 @@ class BackfillMerge:
             .select(*_WAITING)
         )
         ready = events.where(F.col("op").isin(*READY_OPS)).selectExpr(*AGENT_PATH, "event_at AS at")
-        return start_query(union_all(once_per_file(files), ready), self._on_batch, self._out_dir)
+        return start_query(union_all(files, ready), self._on_batch, self._out_dir)
 
     def flush(self) -> None:
         """Let rescans find all files that still wait, once both streams have ended."""
@@ -65,12 +65,21 @@ class BackfillMerge:
         if (waiting := self._waiting.read(before=commit)) is not None:
             files = waiting.where(F.col("file_id").isNotNull())
             self.feed.append(_entered(files, F.lit(None)), commit)
-            self._waiting.replace(waiting.limit(0), commit)
+            self._waiting.replace(waiting.limit(0), commit, self._waiting.label())
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         commit = batch_commit(batch_id)
         at, is_file = F.col("at"), F.col("file_id").isNotNull()
-        rows = union_all(materialize(batch.distinct(), self._spark), self._waiting.read(before=commit))
+        if self._waiting.has_commit(commit):
+            return
+        batch, waiting = materialize(batch.distinct(), self._spark), self._waiting.read()
+        files, mark = Arrivals.of(batch, "at", clock="at").without_repeats(
+            self._waiting.label(), lambda: [
+                waiting,
+                self.feed.read(n for n in self.feed.commits() if n < commit),
+            ]
+        )
+        rows = union_all(batch.where(~is_file), files, waiting)
         clocks = rows.agg(*(F.max(F.when(side, at)).cast("string") for side in (is_file, ~is_file)))
         files_clock, events_clock = (F.lit(time).cast("timestamp_ntz") for time in clocks.first())
 
@@ -80,13 +89,8 @@ class BackfillMerge:
         notified_at = F.col("notified_at")
         entered = notified_at.isNotNull() | (F.col("scan_at") < events_clock)
         done = F.when(is_file, entered).otherwise(at < files_clock).eqNullSafe(True)
-        run_together(
-            self._spark,
-            [
-                lambda: self.feed.append(_entered(matched.where(is_file & done), notified_at), commit),
-                lambda: self._waiting.replace(matched.where(~done).select(*_WAITING), commit),
-            ],
-        )
+        self.feed.append(_entered(matched.where(is_file & done), notified_at), commit)
+        self._waiting.replace(matched.where(~done).select(*_WAITING), commit, mark)
 
 
 def stream_backfill_merge(

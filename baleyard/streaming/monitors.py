@@ -16,7 +16,8 @@ from baleyard.plans.inputs import Inputs
 from baleyard.session import run_together
 from baleyard.sinks.tables import LogTable, SnapshotTable
 from baleyard.sources.replay import Replay
-from baleyard.streaming.runner import once_per_file, play, replay_table, running, start_query
+from baleyard.streaming.repeats import once_per_file
+from baleyard.streaming.runner import play, replay_table, running, start_query
 from baleyard.workspace import materialize, output_folder
 
 _HOUR = ["experiment", "datatype", "hour_start"]
@@ -151,11 +152,12 @@ def start_schema_drift(
     """Sum up the schema violations in a stream of archive lines in the table ``drift``."""
     drift = SnapshotTable(lines.sparkSession, f"{out_dir}/drift")
     example = ["first_seen", "first_object_id", "first_line_no"]
+    objects = materialize(objects)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         readable = ArchiveLines(batch).data(objects).where("readable")
         found = (
-            violations(with_schema_id(readable, published), published, LINE_KEY, "created_at")
+            violations(with_schema_id(readable, published), published, *LINE_KEY, "created_at")
             .withColumns({"n_lines": F.lit(1), "last_seen": F.col("created_at")})
             .withColumnsRenamed(dict(zip(UPLOAD_ORDER, example)))
         )

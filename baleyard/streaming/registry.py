@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from baleyard.functions.schema_documents import counting_columns
 from baleyard.operators.gate import TABLE_KEY, candidates, published_schemas
-from baleyard.operators.launches import LAUNCH_ORDER, check_launches, datatype_schemas
+from baleyard.operators.launches import LAUNCH_ORDER, check_launches, datatype_schemas, identified
 from baleyard.operators.registry import (
     initial_registry,
     last_publications,
@@ -19,7 +19,7 @@ from baleyard.sinks.tables import LogTable, SnapshotTable
 from baleyard.sources.tables import read_table
 from baleyard.storage import Folder
 from baleyard.streaming.runner import play, replay_table, running, start_query
-from baleyard.workspace import output_folder
+from baleyard.workspace import materialize, output_folder
 
 
 def start_schema_registry(
@@ -32,13 +32,13 @@ def start_schema_registry(
     always judged against the registry that the batch before it left, so repeating it is harmless.
     """
     spark = launches.sparkSession
-    schemas = datatype_schemas(schema_files)
+    schemas, files = datatype_schemas(schema_files), materialize(identified(schema_files))
     registry = SnapshotTable(spark, f"{out_dir}/registry")
     refusals = LogTable(spark, f"{out_dir}/refusals")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         current = registry.read(before=batch_id) or initial_registry(table_schemas)
-        proposed = candidates(check_launches(batch, schema_files, schemas))
+        proposed = candidates(check_launches(batch, files, schemas))
         judged = replay_launches(proposed, schemas, current)
         publications = last_publications(judged, schemas)
         refused = judged.where("decision = 'refuse'").select(

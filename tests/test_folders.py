@@ -1,18 +1,22 @@
 """Jobs on real folder trees."""
 
+import json
 import os
 from pathlib import Path
 
 from baleyard.operators.delivery import Archive
+from baleyard.operators.fleet import gate_launches
 from baleyard.operators.spool_folders import release, spool_listing
-from baleyard.plans.archive import envelope_audit
+from baleyard.plans.archive import envelope_audit, verify_folders
 from baleyard.plans.importing import import_schema_files, import_store
 from baleyard.plans.inputs import Inputs
 from baleyard.plans.schemas import launch_checks, published_schema_fields
 from baleyard.plans.uploader import compact_folders, folder_report
+from baleyard.sources import folders
 from baleyard.sources.folders import list_tree
 from baleyard.sources.tables import SCHEMAS, write_table
 from baleyard.storage import Folder
+from baleyard.streaming.fleet import gate_and_watch
 from baleyard.streaming.runner import running, wait_for_batches
 from baleyard.streaming.watcher import FolderWatcher
 from tests.support import agent, assert_same_rows, files_below, launch
@@ -31,6 +35,11 @@ def deleter(failing=None):
     return delete
 
 
+def schema_file(launch_id, **types):
+    body = json.dumps([{"name": name, "type": kind} for name, kind in types.items()])
+    return {"launch_id": launch_id, "path": "/var/spool/datatypes/rtt1.json", "body": body}
+
+
 def test_listing_hides_no_name_at_any_depth(spark, tmp_path):
     root, names = Folder(str(tmp_path)), ["top", "_a/.b/c:d", "e f/%41", "/".join("deep" * 5)]
     for name in names:
@@ -38,6 +47,95 @@ def test_listing_hides_no_name_at_any_depth(spark, tmp_path):
     assert_same_rows(list_tree(spark, root).select("name", "size"), [(name, 0) for name in names])
 
 
+def test_a_walk_hands_on_the_folders_beyond_its_share_at_any_depth(tmp_path):
+    root = Folder(str(tmp_path))
+    for name in (f"{stem}/{n}/file" for stem in ("short", "a/much/longer/way/down") for n in range(30)):
+        root.write(name, b"")
+    for start in ("short", "a"):
+        left = list(folders._descend(root, 20, [{"name": start, "kind": "dir"}]))
+        assert [entry["kind"] for entry in left] == ["dir"] * 30
+
+
+def test_links_are_neither_followed_nor_disposed_of(spark, tables, tmp_path, out_dir):
+    root, outside = Folder(str(tmp_path / "spool")), Folder(str(tmp_path / "outside"))
+    root.write(f"{DATE_FOLDER}/own.json", b"{}")
+    outside.write("foreign.json", b"[]")
+    month = Path(root.path(DATE_FOLDER)).parent
+    links = (
+        {"11": month / "10", "12": outside.path(), "13": month, "10/link.json": outside.path("foreign.json")}
+    )
+    for name, target in links.items():
+        (month / name).symlink_to(target)
+    report = compact_folders(spark, tables(agents=[agent()]), root.uri, out_dir, deleter())
+    assert_same_rows(report, [(1, "rtt1", 1, 2, 0, 4, 1)])
+    assert outside.exists("foreign.json") and all((month / name).is_symlink() for name in links)
+
+
+def test_a_folder_that_became_a_link_since_its_listing_is_not_entered(spark, tables, tmp_path, out_dir):
+    root = Folder(str(tmp_path / "spool"))
+    root.write(f"{DATE_FOLDER}/a.json", b"{}")
+    listed = spool_listing(list_tree(spark, root), Inputs(spark, tables(agents=[agent()])).settings)
+    Path(root.path(DATE_FOLDER)).rename(tmp_path / "elsewhere")
+    Path(root.path(DATE_FOLDER)).symlink_to(tmp_path / "elsewhere")
+    release(listed, root, deleter(), Archive(spark, out_dir).release_failures)
+    assert (tmp_path / "elsewhere/a.json").exists()
+
+
+def test_a_growing_file_is_left_unjudged_until_it_is_complete(spark, tables, tmp_path, out_dir):
+    root, store = Folder(str(tmp_path / "spool")), Folder(str(tmp_path / "store"))
+    growing, moved = (Path(root.path(f"{DATE_FOLDER}/{name}.json")) for name in ("growing", "moved"))
+    unlisted = Path(root.path(DATE_FOLDER.replace("rtt1", "rate1") + "/a.json"))
+    for path, content in {growing: b'{"n":', moved: b"[]", unlisted: b"{}"}.items():
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+        os.utime(path, (path.stat().st_mtime - 1,) * 2)
+
+    def finish_writing(query):
+        wait_for_batches(query, 1)
+        assert list(files_below(store.path("main"))) == ["autoload/v1/tables/probe/rtt1.table.json"]
+        growing.write_bytes(b'{"n":1}')
+        os.utime(growing, (0, 0))
+        wait_for_batches(query, 2)
+
+    data_dir = tables(
+        agents=[agent(1), agent(2)], launches=[launch(1)], schema_files=[schema_file(1, n="INTEGER")]
+    )
+    report = gate_and_watch(spark, data_dir, root.uri, store.uri, out_dir, 1, deleter(), finish_writing)
+    assert_same_rows(
+        report, [(1, 1, "running", None, 1, 2, 9, 0, 1), (2, None, "never_launched", None, *[0] * 5)]
+    )
+    assert unlisted.exists() and not growing.exists()
+
+
+def test_each_launch_is_judged_against_what_earlier_runs_published(spark, tables, tmp_path):
+    store, one, two = Folder(str(tmp_path / "store")), {"a": "INTEGER"}, {"a": "INTEGER", "b": "STRING"}
+    steps = [
+        (one, "running", 1),
+        (one, "running", 0),
+        (two, "running", 1),
+        (one, "schema_refused", 0),
+        (two | {"b": "FLOAT"}, "schema_refused", 0),
+    ]
+    for last in range(len(steps)):
+        files = [schema_file(n, **fields) for n, (fields, _, _) in enumerate(steps)]
+        inputs = Inputs(spark, tables(launches=list(map(launch, range(last + 1))), schema_files=files))
+        outcomes = gate_launches(inputs.table("launches"), inputs.table("schema_files"), store)
+    assert_same_rows(
+        outcomes.select("launch_id", "status", "n_publish"), [(n, *s[1:]) for n, s in enumerate(steps)]
+    )
+    published = json.loads(store.read("main/autoload/v1/tables/probe/rtt1.table.json"))
+    assert {field["name"]: field["type"] for field in published[-1]["fields"]} == two
+
+
+def test_the_checker_reads_several_folders_where_they_lie(spark, odd, tmp_path):
+    stores = [Folder(str(tmp_path / name)) for name in ("first", "second")]
+    for number, blob in enumerate(odd.table("bundle_blobs")):
+        stores[number % 2].write(f"{blob.bucket}/{blob.name}", blob.content)
+    (tmp_path / "first/linked").symlink_to(tmp_path / "second/main")
+    result = verify_folders(spark, stores[0].uri, (stores[1].uri, stores[0].uri))
+    assert_same_rows(result, odd.located_verdicts())
+
+
 def test_compaction_archives_good_files_and_leaves_rejected_ones(spark, odd, tmp_path, out_dir):
     root = Folder(str(tmp_path / "spool"))
     for file in odd.real_files:
@@ -76,13 +174,15 @@ def test_the_watcher_takes_old_and_new_files_once_across_a_restart(spark, tables
     settings = Inputs(spark, tables(agents=[agent()])).settings
     for name, content in {"_a.json": b"{}", "bad.json": b"{", "note.txt": b"{}", "nil.json": b""}.items():
         root.write(f"{DATE_FOLDER}/{name}", content)
-    with running(FolderWatcher(root, archive, settings, deleter()).start(interval_s=30)) as query:
+    with running(
+        FolderWatcher(root, archive, settings, deleter(), all_moved_in=True).start(interval_s=30)
+    ) as query:
         wait_for_batches(query, 1)
     assert root.exists(f"{DATE_FOLDER}/_a.json")
 
     late = Path(root.path("1/var/spool/probe/rtt1/2020/01/01/at-09:00.json"))
     late.parent.mkdir(parents=True)
-    watcher = FolderWatcher(root, archive, settings, deleter())
+    watcher = FolderWatcher(root, archive, settings, deleter(), all_moved_in=True)
     with running(watcher.start(interval_s=1)) as query:
         (tmp_path / "late").write_bytes(b"[1]")
         os.utime(tmp_path / "late", (0, 0))

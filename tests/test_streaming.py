@@ -9,20 +9,22 @@ import pytest
 from baleyard.cli import jobs
 from baleyard.operators.delivery import Archive
 from baleyard.plans.inputs import Inputs
-from baleyard.session import session_settings
+from baleyard.sinks.objects import WriteError
 from baleyard.sinks.tables import LogTable, SnapshotTable
 from baleyard.sources.tables import SCHEMAS
 from baleyard.streaming.backfill import BackfillMerge
 from baleyard.streaming.monitors import unpaired_alerts
 from baleyard.streaming.notifications import notification_log, start_file_notifications
-from baleyard.streaming.runner import REPEAT_MEMORY_SETTING, once_per_file, running, start_query
+from baleyard.streaming.runner import running, start_query
 from baleyard.streaming.uploader import StreamingUploader, stream_wall_clock_bundles
+from tests.brute_force import BruteForce
 from tests.brute_force.tools import SECOND, TIME_ADDED
 from tests.support import (
     agent,
     archive_object,
     assert_same_rows,
     at,
+    expected_objects,
     files_below,
     object_name,
     spool_file,
@@ -65,15 +67,80 @@ def test_the_clock_closes_an_idle_bundle_and_late_files_still_count(spark, table
     assert_same_rows(archive.ledger.read().select("file_id", "bundle_no"), [(0, 0), (1, 1)])
 
 
-def test_the_memory_of_repeats_can_be_limited_without_losing_late_files(spark, tmp_path, out_dir):
-    spool, log = Inbox(spark, tmp_path, "spool_files"), LogTable(spark, f"{out_dir}/log")
-    with session_settings(spark, {REPEAT_MEMORY_SETTING: "1 millisecond"}):
-        files = once_per_file(spool.stream)
-    with running(start_query(files, log.append, out_dir)) as query:
-        spool.send(query, spool_file(9000), spool_file(9000), spool_file(9001))
+def test_repeats_are_caught_by_the_records_and_payloads_are_staged_once(spark, tables, tmp_path, out_dir):
+    archive, spool = Archive(spark, out_dir), Inbox(spark, tmp_path, "spool_files")
+    uploader = StreamingUploader(archive, Inputs(spark, tables(agents=[agent()])).settings)
+    rejected, staged = spool_file(2, b"", size=0), LogTable(spark, f"{out_dir}/staged")
+    with running(uploader.start(spool.stream)) as query:
+        spool.send(query, spool_file(1), rejected)
+        spool.send(query, spool_file(3))
+        assert_same_rows(staged.read().where("content IS NOT NULL").select("file_id"), [(1,), (3,)])
+        assert uploader.pending().count() == 2 and "content" not in uploader.pending().columns
+        spool.send(query, spool_file(3), spool_file(9000))
+        spool.send(query, spool_file(1), rejected, spool_file(9000), spool_file(9001))
+        assert not query.lastProgress["stateOperators"]
+    assert len(staged.commits()) == 2
+    uploader.flush()
+    assert_same_rows(archive.ledger.read().select("file_id"), [(1,), (3,), (9000,), (9001,)])
+    assert_same_rows(archive.quarantine.read().select("file_id"), [(2,)])
+    assert_same_rows(archive.bundles().select("n_lines"), [(2,), (2,)])
+
+
+def test_an_unwritable_bucket_stops_no_other_and_is_caught_up_with(spark, tables, tmp_path, out_dir):
+    files = [spool_file(n, agent_id=1 + n % 2) for n in (0, 1, 9000, 9002)]
+    fleet = BruteForce(tables(agents=[agent(1), agent(2, bucket="other")], spool_files=files))
+    archive, spool = Archive(spark, out_dir), Inbox(spark, tmp_path, "spool_files")
+    archive.store.write("other", b"a file where the bucket should be")
+    uploader = StreamingUploader(archive, Inputs(spark, fleet.data_dir).settings)
+    with running(uploader.start(spool.stream)) as query:
+        spool.send(query, *files[:3])
+        assert_same_rows(archive.ledger.read().select("file_id"), [(0,)])
+        with pytest.raises(WriteError, match="1 writes failed"):
+            uploader.require_delivered()
+        Path(archive.store.path("other")).unlink()
+        spool.send(query, files[3])
+        assert_same_rows(archive.ledger.read().select("file_id"), [(0,), (1,)])
+    uploader.flush()
+    assert files_below(archive.store.path()) == expected_objects(fleet.bundles)
+
+
+def test_an_interrupted_flush_is_finished_before_the_next_batch(
+    spark, tables, tmp_path, out_dir, monkeypatch
+):
+    archive, spool = Archive(spark, out_dir), Inbox(spark, tmp_path, "spool_files")
+    settings = Inputs(spark, tables(agents=[agent()])).settings
+    with running(StreamingUploader(archive, settings).start(spool.stream)) as query:
+        spool.send(query, spool_file(0))
+    with monkeypatch.context() as crash, pytest.raises(TypeError):
+        crash.setattr(archive.ledger, "append", None)
+        StreamingUploader(archive, settings).flush()
+    uploader = StreamingUploader(archive, settings)
+    with running(uploader.start(spool.stream)) as query:
         spool.send(query, spool_file(1))
-        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
-    assert_same_rows(log.read().select("file_id"), [(1,), (9000,), (9001,)])
+    uploader.flush()
+    assert_same_rows(archive.ledger.read().select("file_id", "bundle_no"), [(0, 0), (1, 1)])
+
+
+def test_after_an_outage_each_bundle_has_been_uploaded_once(spark, odd, odd_run):
+    receipts = Archive(spark, odd_run("stream_upload_outage").out_dir).receipts.read()
+    assert receipts.where("error IS NULL").count() == len(odd.bundles) < receipts.count()
+
+
+def test_the_drill_fails_even_if_no_bundle_closes_before_the_end(spark, tables, out_dir):
+    fleet = BruteForce(tables(agents=[agent()], spool_files=[spool_file(n) for n in range(6)]))
+    assert_same_rows(
+        jobs()["stream_restart_once"](spark, fleet.data_dir, out_dir), fleet.stream_restart_once()
+    )
+    assert Archive(spark, out_dir).receipts.read().where(
+        "error IS NOT NULL AND data_stored_bytes > 0"
+    ).count()
+
+
+def test_a_replay_refuses_a_table_that_has_grown(spark, tables, out_dir):
+    objects = [archive_object(n, object_name(at(n))) for n in range(6)]
+    jobs()["stream_size_histogram"](spark, tables(archive_objects=objects[:3]), out_dir)
+    with pytest.raises(ValueError, match="has changed"):
+        jobs()["stream_size_histogram"](spark, tables(archive_objects=objects), out_dir)
 
 
 def test_the_drill_fails_between_data_and_index_and_then_completes_them(spark, odd, odd_run):
@@ -86,15 +153,18 @@ def test_the_drill_fails_between_data_and_index_and_then_completes_them(spark, o
     assert_same_rows(archive.ledger.read().select("file_id"), admitted)
 
 
-def test_wall_clock_timers_close_bundles_and_stamp_the_real_time(spark, tables, out_dir):
-    data_dir = tables(agents=[agent()], spool_files=[spool_file(1), spool_file(2, b"{"), spool_file(3)] * 2)
+def test_wall_clock_timers_keep_each_agents_limit_and_stamp_the_real_time(spark, tables, out_dir):
+    files = [spool_file(1), spool_file(2, b"{"), *(spool_file(n, agent_id=2) for n in (0, *range(3, 9)))]
+    data_dir = tables(agents=[agent(1, age_max_s=1), agent(2)], spool_files=files * 2)
     started = datetime.now(UTC).replace(tzinfo=None)
-    bundles = stream_wall_clock_bundles(spark, data_dir, out_dir, longest_wait_s=1).collect()
+    bundles = stream_wall_clock_bundles(spark, data_dir, out_dir).collect()
     ended = datetime.now(UTC).replace(tzinfo=None)
-    assert (sum(row.n_lines for row in bundles), sum(row.n_bad for row in bundles)) == (2, 1)
+    assert (sum(row.n_lines for row in bundles), sum(row.n_bad for row in bundles)) == (8, 1)
+    assert [(row.n_lines, row.close_reason) for row in bundles if row.agent_id == 2] == [(7, "flush")]
+    assert min(bundles).close_reason == "age" and min(bundles).closed_at == min(bundles).opened_at + SECOND
     for row in bundles:
-        assert started <= row.opened_at == row.closed_at - SECOND <= ended - SECOND
-        assert row.close_reason == "age" and f"/2024/03/10/{row.opened_at:%Y%m%dT%H%M%S}" in row.data_object
+        assert started <= row.opened_at < row.closed_at <= ended
+        assert f"/2024/03/10/{row.opened_at:%Y%m%dT%H%M%S}" in row.data_object
     indexes = [body for name, body in files_below(f"{out_dir}/store").items() if "/index1/" in name]
     for entry in b"\n".join(filter(None, indexes)).splitlines():
         assert started <= datetime.strptime(json.loads(entry)["TimeAdded"], TIME_ADDED) <= ended

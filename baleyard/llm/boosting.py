@@ -21,7 +21,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, n_trees: int = 50, depth: int = 3, learning_rate: float = 0.2
+        cls,
+        features: np.ndarray,
+        labels: np.ndarray,
+        n_trees: int = 50,
+        depth: int = 3,
+        learning_rate: float = 0.2,
     ) -> "BoostedTrees":
         """Grow each tree level by level from histograms of the loss's first and second derivatives."""
         n_rows, n_features = features.shape

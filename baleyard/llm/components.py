@@ -18,7 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = _edges(links)
     while True:
-        parents = stored(edges.groupBy("high").agg(F.min("low").alias("parent"), F.count("*").alias("n_lows")))
+        parents = stored(
+            edges.groupBy("high").agg(F.min("low").alias("parent"), F.count("*").alias("n_lows"))
+        )
         if (parents.agg(F.max("n_lows")).first()[0] or 0) > 1:
             # Small star: a node's smaller neighbours are linked to the smallest of them.
             beside = salted_lookup(edges, parents, ["high"], ["low"])

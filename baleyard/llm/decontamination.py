@@ -50,14 +50,18 @@ class SpacedSeeds:
 
     def placements(self) -> list[tuple[int, int]]:
         """Each mask's number, with each offset at which it fits into a window."""
-        return [(n, offset) for n, mask in enumerate(self.masks) for offset in range(self.window - len(mask) + 1)]
+        return [
+            (n, offset) for n, mask in enumerate(self.masks) for offset in range(self.window - len(mask) + 1)
+        ]
 
     def seed(self, mask_no: int, words: str, start: Column) -> Column:
         return F.xxhash64(F.lit(mask_no), *(F.get(words, start + at) for at in self.picked(mask_no)))
 
 
 @stores_result
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+def benchmark_overlaps(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
+) -> DataFrame:
     """Say for each row whether it overlaps the ``text`` of an item of ``benchmark``, and where.
 
     Words are runs of letters and digits, in lower case. The columns are ``doc_id``, ``contaminated``,
@@ -70,7 +74,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     """
     texts = texts_of(docs)
     index = stored(_benchmark_seeds(benchmark, seeds))
-    hits = salted_lookup(stored(_likely_hits(texts, index, seeds)), index, ["seed"], ["doc_id", "at"], "inner")
+    likely = stored(_likely_hits(texts, index, seeds))
+    hits = salted_lookup(likely, index, ["seed"], ["doc_id", "at"], "inner")
     found = _per_document(_verified(hits, seeds))
     spans = F.coalesce("spans", F.array().cast(_SPANS))
     return lookup(texts.select("doc_id"), found, ["doc_id"]).select(
@@ -103,14 +108,19 @@ def _benchmark_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     windows = (
         _with_words(benchmark, "item_id")
         .where(n_words >= seeds.min_item_words)
-        .select("item_id", F.explode(F.transform(starts, lambda at: F.slice("words", at, seeds.window))).alias("window"))
+        .select(
+            "item_id",
+            F.explode(F.transform(starts, lambda at: F.slice("words", at, seeds.window))).alias("window"),
+        )
         .groupBy("window")
         .agg(F.min("item_id").alias("item_id"))
     )
     placed = [
         F.when(
             F.size("window") >= offset + len(seeds.masks[mask_no]),
-            F.struct(seeds.seed(mask_no, "window", F.lit(offset)).alias("seed"), F.lit(offset).alias("offset")),
+            F.struct(
+                seeds.seed(mask_no, "window", F.lit(offset)).alias("seed"), F.lit(offset).alias("offset")
+            ),
         )
         for mask_no, offset in seeds.placements()
     ]
@@ -125,7 +135,9 @@ def _likely_hits(texts: DataFrame, index: DataFrame, seeds: SpacedSeeds) -> Data
         _with_words(texts, "doc_id")
         .where(F.size("words") >= seeds.min_item_words)
         .withColumn("at", F.explode_outer(F.sequence(F.lit(0), F.size("words") - shortest)))
-        .withColumn("seed", F.explode_outer(F.array(*(seeds.seed(n, "words", at) for n in range(len(seeds.masks))))))
+        .withColumn(
+            "seed", F.explode_outer(F.array(*(seeds.seed(n, "words", at) for n in range(len(seeds.masks)))))
+        )
     )
     context_at = F.greatest(at - reach, F.lit(0))
     context = F.slice("words", context_at + 1, reach + seeds.window)
@@ -137,12 +149,17 @@ def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     start, length = F.col("at") - F.col("offset"), F.size("window")
     in_context = start - F.col("context_at")
     substitutions = sum(
-        F.when(F.get("window", n) != F.get("context", in_context + n), 1).otherwise(0) for n in range(seeds.window)
+        F.when(F.get("window", n) != F.get("context", in_context + n), 1).otherwise(0)
+        for n in range(seeds.window)
     )
     allowed = F.when(length == seeds.window, seeds.substitutions).otherwise(0)
     fits = (start >= 0) & (in_context + length <= F.size("context"))
     return hits.where(fits & (substitutions <= allowed)).select(
-        "doc_id", "item_id", start.alias("start"), (start + length).alias("end"), substitutions.alias("substitutions")
+        "doc_id",
+        "item_id",
+        start.alias("start"),
+        (start + length).alias("end"),
+        substitutions.alias("substitutions"),
     )
 
 

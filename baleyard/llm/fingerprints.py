@@ -71,7 +71,9 @@ class Fingerprinter:
 
     def fingerprint(self, text: Column) -> Column:
         def fingerprints(texts: pa.Array) -> pa.Array:
-            return pa.array([row.tobytes() for piece in pieces(texts) for row in self._pack(piece)], pa.binary())
+            return pa.array(
+                [row.tobytes() for piece in pieces(texts) for row in self._pack(piece)], pa.binary()
+            )
 
         return F.arrow_udf(fingerprints, "binary")(text)
 

@@ -81,9 +81,7 @@ def near_duplicate_classes(
     different = without_ids(texts.where(F.col("doc_id").isNotNull()), mere_copies)
     links = _links(_cells(different, originals, similarity), texts, similarity, block_docs)
     components = connected_components(links.union(copies))
-    return lookup(profiles.select("doc_id", "n_shingles"), components, ["doc_id"]).withColumn(
-        "component_id", F.coalesce("component_id", "doc_id")
-    )
+    return _labelled(profiles.select("doc_id", "n_shingles"), components)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -119,7 +117,9 @@ def _profiles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iter
 def _signatures(similarity: Similarity, batch: pa.RecordBatch) -> Occurrences:
     ids = batch["doc_id"].to_numpy()
     return concatenate(
-        Occurrences(part.signatures.values, *(c[part.signatures.owners] for c in (ids[part.rows], part.bands)))
+        Occurrences(
+            part.signatures.values, *(c[part.signatures.owners] for c in (ids[part.rows], part.bands))
+        )
         for part in similarity.sketches(similarity.sets(batch["text"]))
     )
 
@@ -179,8 +179,13 @@ def _links(members: DataFrame, texts: DataFrame, similarity: Similarity, block_d
     if large.isEmpty():
         return links
     known = connected_components(links)
-    labelled = lookup(large, known, ["doc_id"]).withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return known.union(_search(_open_tiles(stored(labelled), block_docs), texts, similarity))
+    tiles = _open_tiles(stored(_labelled(large, known)), block_docs)
+    return known.union(_search(tiles, texts, similarity))
+
+
+def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
+    component_id = F.coalesce("component_id", "doc_id")
+    return lookup(rows, components, ["doc_id"]).withColumn("component_id", component_id)
 
 
 def _open_tiles(members: DataFrame, block_docs: int) -> DataFrame:
@@ -193,7 +198,8 @@ def _open_tiles(members: DataFrame, block_docs: int) -> DataFrame:
     members = stored(salted_lookup(members, mains, ["cell"], ["doc_id"]))
     is_inside = F.col("component_id") == F.col("main_id")
     cells = members.groupBy("cell").agg(
-        _n_blocks(block_docs, ~is_inside).alias("n_outside"), _n_blocks(block_docs, is_inside).alias("n_inside")
+        _n_blocks(block_docs, ~is_inside).alias("n_outside"),
+        _n_blocks(block_docs, is_inside).alias("n_inside"),
     )
     n_outside = F.col("n_outside")
     unsettled = salted_lookup(members, cells.where(n_outside > 0), ["cell"], ["doc_id"], "inner")
@@ -214,4 +220,6 @@ def _search(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     n_bytes = tiles.agg(F.sum("n_bytes")).first()[0] or 0
     n_tasks = max(task_count(tiles.sparkSession), math.ceil(n_bytes / _TASK_BYTES))
     filled = tiles.select(*_TILE, "doc_id", "component_id").join(texts.hint("merge"), "doc_id")
-    return stored(filled.repartition(n_tasks, *_TILE).groupBy(*_TILE).applyInArrow(link, "doc_id long, other_id long"))
+    return stored(
+        filled.repartition(n_tasks, *_TILE).groupBy(*_TILE).applyInArrow(link, "doc_id long, other_id long")
+    )

@@ -30,7 +30,10 @@ WORDING = [
     ("apache-2.0", "terms and conditions for use REPRODUCTION and distribution"),
     ("mit", "permission is HEREBY granted free of charge to any person obtaining a copy of this software"),
     ("mit", "shall be included in all copies or SUBSTANTIAL portions of the software"),
-    ("bsl-1.0", "HEREBY granted free of charge to any person or organization obtaining a copy of the software"),
+    (
+        "bsl-1.0",
+        "HEREBY granted free of charge to any person or organization obtaining a copy of the software",
+    ),
     ("ofl", "HEREBY granted free of charge to any person obtaining a copy of the font software"),
     ("unicode", "to any person obtaining a copy of the UNICODE data files"),
     ("isc", "for any purpose with or without fee is HEREBY granted provided that the above copyright notice"),
@@ -45,8 +48,14 @@ WORDING = [
     ("unlicense", "this is free and UNENCUMBERED software released into the public domain"),
     ("mpl-2.0", f"this source code form is subject to the terms of the MOZILLA public {LICENSE} v 2 0"),
     ("mpl-2.0", "source code form is INCOMPATIBLE with secondary licenses"),
-    ("gpl-2.0", "the LICENSES for most software are designed to take away your freedom to share and change it"),
-    ("gpl-3.0", f"general public {LICENSE} is a free COPYLEFT {LICENSE} for software and other kinds of works"),
+    (
+        "gpl-2.0",
+        "the LICENSES for most software are designed to take away your freedom to share and change it",
+    ),
+    (
+        "gpl-3.0",
+        f"general public {LICENSE} is a free COPYLEFT {LICENSE} for software and other kinds of works",
+    ),
     ("agpl-3.0", f"{AGPL} is a free copyleft {LICENSE} for software and other kinds of works"),
     ("gfdl", "with no INVARIANT sections no front cover texts and no back cover texts"),
     ("cc0", "has WAIVED all copyright and related or neighbou?ring rights"),
@@ -62,7 +71,10 @@ WORDING = [
     ("openssl", "this product includes software developed by the OPENSSL project"),
     ("perl", "under the same terms as (?:the )?PERL(?: 5)?(?: programming language system)? itself"),
     ("ruby", "under the same terms as RUBY(?: itself)?"),
-    ("classpath-exception", "permission to link this library with INDEPENDENT modules to produce an executable"),
+    (
+        "classpath-exception",
+        "permission to link this library with INDEPENDENT modules to produce an executable",
+    ),
     ("commons-clause", f"the {LICENSE} does not GRANT to you the right to sell the software"),
 ]
 
@@ -292,8 +304,14 @@ CORE_PHRASES = [
 
 # Statements that reserve or give up rights without naming a license.
 NOTICES = [
-    ("no-ai-training", "not be used (?:for|to) (?:TRAIN|TRAINING)(?: of)? (?:ai|artificial intelligence|machine learning)"),
-    ("no-ai-training", "(?:all )?rights (?:are )?reserved including (?:those |rights )?for text and data MINING"),
+    (
+        "no-ai-training",
+        "not be used (?:for|to) (?:TRAIN|TRAINING)(?: of)? (?:ai|artificial intelligence|machine learning)",
+    ),
+    (
+        "no-ai-training",
+        "(?:all )?rights (?:are )?reserved including (?:those |rights )?for text and data MINING",
+    ),
     ("no-ai-training", "(?:NOAI|NOIMAGEAI|TDM reservation)"),
     ("all-rights-reserved", "all rights (?:are )?RESERVED"),
     ("all-rights-reserved", "alle rechte VORBEHALTEN"),
@@ -323,7 +341,10 @@ HINTS = [
     ("creative-commons", CC),
     ("creative-commons", "some rights RESERVED"),
     ("copyright", "COPYRIGHT (?:c |© ?)?(?:19|20)\\d\\d"),
-    ("see-license-file", f"see (?:the )?(?:(?:{NAMED_LICENSE}|COPYING) (?:file|txt|md)|file (?:{NAMED_LICENSE}|COPYING))"),
+    (
+        "see-license-file",
+        f"see (?:the )?(?:(?:{NAMED_LICENSE}|COPYING) (?:file|txt|md)|file (?:{NAMED_LICENSE}|COPYING))",
+    ),
     ("dual-licensed", "dual (?:LICENSED|LICENCED)"),
 ]
 

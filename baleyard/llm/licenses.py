@@ -90,8 +90,12 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         for batch in small_batches(batches):
             words = Words(batch["text"], LETTERS_AND_DIGITS, lower=True)
             present = words.hashes.where(among(words.hashes.values, keywords))
-            opened = ({rule for keyword in set(found.tolist()) for rule in gates[keyword]} for found in present)
-            detections = [_detect(words, row, rules, tried) if tried else [] for row, tried in enumerate(opened)]
+            opened = (
+                {rule for keyword in set(found.tolist()) for rule in gates[keyword]} for found in present
+            )
+            detections = [
+                _detect(words, row, rules, tried) if tried else [] for row, tried in enumerate(opened)
+            ]
             yield pa.record_batch([batch["doc_id"], words.hashes.sizes, detections], _SCANNED)
 
     standing = F.filter("detections", lambda detection: ~detection.suppressed)
@@ -119,8 +123,12 @@ def _detect(words: Words, row: int, rules: Sequence[Rule], tried: Iterable[int])
     if not spans:
         return []
     spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), np.uint32) == ord(" "))
-    matches = (Match(int(spaces.searchsorted(a)), int(spaces.searchsorted(b)) - 1, rule) for a, b, rule in spans)
-    return [(*m, rules[m.rule].label, rules[m.rule].confidence, is_out) for m, is_out in resolve_overlaps(matches)]
+    matches = (
+        Match(int(spaces.searchsorted(a)), int(spaces.searchsorted(b)) - 1, rule) for a, b, rule in spans
+    )
+    return [
+        (*m, rules[m.rule].label, rules[m.rule].confidence, is_out) for m, is_out in resolve_overlaps(matches)
+    ]
 
 
 def resolve_overlaps(matches: Iterable[Match]) -> Iterator[tuple[Match, bool]]:
@@ -128,5 +136,7 @@ def resolve_overlaps(matches: Iterable[Match]) -> Iterator[tuple[Match, bool]]:
     still_open: list[Match] = []
     for match in sorted(matches, key=lambda match: (match.first_word, -match.last_word, match.rule)):
         still_open = [other for other in still_open if other.last_word >= match.first_word]
-        yield match, any(other.last_word >= match.last_word and other.rule < match.rule for other in still_open)
+        yield (
+            match, any(other.last_word >= match.last_word and other.rule < match.rule for other in still_open)
+        )
         still_open.append(match)

@@ -54,7 +54,8 @@ class DomainModel:
         n_docs = dict(sample.groupBy("label").count().orderBy("label").take(_MOST_DOMAINS + 1))
         if len(n_docs) > _MOST_DOMAINS:
             raise ValueError(f"there are more than {_MOST_DOMAINS} domains")
-        words = sample.select("label", _words(F.col("text"))).select("label", _feature().alias("feature")).dropna()
+        pieces = sample.select("label", _words(F.col("text")))
+        words = pieces.select("label", _feature().alias("feature")).dropna()
         in_domains = F.array(*(F.count_if(F.col("label") == domain) for domain in n_docs)).cast("array<long>")
         counts = stored(words.groupBy("feature").agg(in_domains.alias("counts")))
         in_domain = [F.col("counts")[n] for n in range(len(n_docs))]
@@ -73,7 +74,8 @@ class DomainModel:
         The log-likelihoods are divided by the root of the number of words. Taken at face value they
         would put nearly every document wholly into one domain.
         """
-        words = texts_of(docs).withColumn("text_hash", F.xxhash64("text")).select(*_KEY, _words(F.col("text")))
+        keyed = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
+        words = keyed.select(*_KEY, _words(F.col("text")))
         weighted = words.withColumn("feature", _feature()).join(F.broadcast(self.weights), "feature", "left")
         n_rows = F.count_if(F.col("word_no") == 0)
         n_tokens = (F.count("feature") / n_rows).cast("long")
@@ -82,11 +84,17 @@ class DomainModel:
             for n, prior in enumerate(self.log_priors)
         ]
         scored = weighted.groupBy(*_KEY).agg(
-            n_rows.alias("n_rows"), n_tokens.alias("n_tokens"), F.array(*scores).cast("array<double>").alias("scores")
+            n_rows.alias("n_rows"),
+            n_tokens.alias("n_tokens"),
+            F.array(*scores).cast("array<double>").alias("scores"),
         )
         odds = F.transform("scores", lambda score: F.exp(score - F.array_max("scores")))
-        posteriors = F.transform("odds", lambda odd: odd / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b))
-        return scored.withColumn("odds", odds).select(*_KEY, "n_rows", "n_tokens", posteriors.alias("posteriors"))
+        posteriors = F.transform(
+            "odds", lambda odd: odd / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b)
+        )
+        return scored.withColumn("odds", odds).select(
+            *_KEY, "n_rows", "n_tokens", posteriors.alias("posteriors")
+        )
 
 
 @dataclass(frozen=True)
@@ -118,7 +126,9 @@ class Mixture:
         if not any(weights.values()):
             return [0.0] * len(supply)
         shares = {domain: weight / sum(weights.values()) for domain, weight in weights.items() if weight}
-        possible = min(sum(supply.values()), *(self.max_rate * supply[d] / share for d, share in shares.items()))
+        possible = min(
+            sum(supply.values()), *(self.max_rate * supply[d] / share for d, share in shares.items())
+        )
         total = possible if self.total_tokens is None else self.total_tokens
         return [total * shares.get(domain, 0) for domain in supply]
 
@@ -151,7 +161,9 @@ def mixing_rates(docs: DataFrame, model: DomainModel, mixture: Mixture = Mixture
 
 def mix_documents(docs: DataFrame, model: DomainModel, mixture: Mixture = Mixture()) -> DataFrame:
     """Each row of ``docs`` as many times as ``mixing_rates`` says."""
-    rated_id, rated_text, n_copies = (unused_name(docs, name) for name in ("rated_id", "rated_text", "n_copies"))
+    rated_id, rated_text, n_copies = (
+        unused_name(docs, name) for name in ("rated_id", "rated_text", "n_copies")
+    )
     changed = mixing_rates(docs, model, mixture).where(F.col("n_copies") != 1).select(*_KEY, "n_copies")
     text_hash = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
     is_rated = F.col("doc_id").eqNullSafe(F.col(rated_id)) & (text_hash == F.col(rated_text))
@@ -180,9 +192,13 @@ def _fit_rates(members: DataFrame, domains: Sequence[str], mixture: Mixture) ->
     expected = [min(1.0, mixture.max_rate) * n for n in supply]
     for step in range(1, mixture.max_steps + 1):
         # Rounded, so that the order in which partial sums arrive doesn't change the rates.
-        excess = [round((got - wanted) / n, 9) if n else 0.0 for got, wanted, n in zip(expected, targets, supply)]
+        excess = [
+            round((got - wanted) / n, 9) if n else 0.0 for got, wanted, n in zip(expected, targets, supply)
+        ]
         moved = F.col("rate") - sum(p * share for p, share in zip(posteriors, excess))
-        rated = rated.withColumn("rate", F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(mixture.max_rate))))
+        rated = rated.withColumn(
+            "rate", F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(mixture.max_rate)))
+        )
         if step % _STEPS_PER_TABLE == 0:
             rated = stored(rated)
         before, expected = expected, totals(rated, F.col("rate"))

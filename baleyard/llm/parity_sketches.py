@@ -63,7 +63,9 @@ class Similarity:
     def sketches(self, sets: Lists) -> Iterator[BandSketches]:
         """The sketches of the sets that aren't empty: for their own bands, then for lower ones."""
         own_bands = np.searchsorted(_BAND_TOPS, sets.sizes)
-        reach = np.where(sets.sizes > 0, own_bands - np.searchsorted(_BAND_TOPS, self._smallest_partner(sets.sizes)), -1)
+        reach = np.where(
+            sets.sizes > 0, own_bands - np.searchsorted(_BAND_TOPS, self._smallest_partner(sets.sizes)), -1
+        )
         for step in range(reach.max(initial=-1) + 1):
             rows = np.flatnonzero(reach >= step)
             bands, sizes = own_bands[rows] - step, sets.sizes[rows]
@@ -78,7 +80,9 @@ class Similarity:
             filled = Lists(signatures, bounds).where(signatures != 0)
             in_band = mix(filled.values + bands[filled.owners].astype(np.uint64))
             partners = tops if step else self._largest_partner(sizes)
-            yield BandSketches(rows, bands, self.most_different(sizes, partners), Lists(in_band, filled.bounds))
+            yield BandSketches(
+                rows, bands, self.most_different(sizes, partners), Lists(in_band, filled.bounds)
+            )
 
     def merge_classes(self, sets: Lists, classes: np.ndarray) -> np.ndarray:
         """Merge the ``classes`` of all similar sets, each time into the one with the smaller number.

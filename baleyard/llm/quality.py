@@ -47,7 +47,9 @@ def _shapes(words: Words) -> Lists:
 def indicators(texts: pa.Array) -> Lists:
     """The numbers of the features that each text has, in ascending order."""
     words, keys = Words(texts), []
-    for family, (tokens, orders) in enumerate([(words.hashes, _WORD_ORDERS), (_shapes(words), _SHAPE_ORDERS)]):
+    for family, (tokens, orders) in enumerate(
+        [(words.hashes, _WORD_ORDERS), (_shapes(words), _SHAPE_ORDERS)]
+    ):
         for grams in map(tokens.windows, orders):
             in_family = (grams.values >> np.uint64(64 - _FAMILY_BITS)).view(np.int64)
             keys.append(grams.owners << _FEATURE_BITS | family << _FAMILY_BITS | in_family)
@@ -85,7 +87,7 @@ class SupportVectors:
 
     @classmethod
     def fit(cls, rows: list[np.ndarray], labels: np.ndarray, cost: float) -> "SupportVectors":
-        """Minimize half the squared norm plus ``cost`` times the hinge losses, one dual variable at a time."""
+        """Minimize half the squared norm plus ``cost`` times the hinge losses, one dual at a time."""
         ratios, signs = log_count_ratios(rows, labels), np.where(labels, 1.0, -1.0)
         weights, bias, duals = np.zeros(len(ratios)), 0.0, np.zeros(len(rows))
         shuffler, active = np.random.default_rng(0), np.arange(len(rows))
@@ -166,7 +168,9 @@ def _collect_indicators(sample: DataFrame, max_indicators: int) -> pa.Table:
     def feature_lists(texts: pa.Array) -> pa.Array:
         return pa.array([row for piece in pieces(texts) for row in indicators(piece)], pa.list_(pa.int32()))
 
-    rows = stored(sample.select("digest", "label", F.arrow_udf(feature_lists, "array<int>")("text").alias("features")))
+    rows = stored(
+        sample.select("digest", "label", F.arrow_udf(feature_lists, "array<int>")("text").alias("features"))
+    )
     sizes = rows.select("digest", F.size("features").alias("size")).toArrow().sort_by("digest")
     beyond = sizes["digest"].to_numpy()[bounds_of(sizes["size"].to_numpy())[1:] > max_indicators]
     return (rows.where(F.col("digest") < int(beyond[0])) if len(beyond) else rows).toArrow()

@@ -30,10 +30,13 @@ def statement(name: str) -> str:
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by a Jaccard similarity of 0.9 on three-word shingles."""
-    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicate_classes(docs, shingle_words=3, threshold=0.9)
 
 
-def balanced_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_shards: int = N_SHARDS) -> DataFrame:
+def balanced_shards(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_shards: int = N_SHARDS
+) -> DataFrame:
     """Reshard the documents' files into shards of equal bytes, and list where each document now lies.
 
     ``text_crc32`` is read from the new shards; a null text has no bytes, and so 0. ``grown_shard`` is
@@ -61,7 +64,8 @@ def language_model(spark: SparkSession, data_dir: str) -> DomainModel:
     """A classifier whose domains are the languages of the labelled documents."""
     docs = read_corpus_table(spark, data_dir, "documents")
     reviewed = read_corpus_table(spark, data_dir, "labels").select("doc_id")
-    return DomainModel.fit(docs, docs.select("doc_id", F.col("lang").alias("domain")).join(reviewed, "doc_id", "left_semi"))
+    languages = docs.select("doc_id", F.col("lang").alias("domain"))
+    return DomainModel.fit(docs, languages.join(reviewed, "doc_id", "left_semi"))
 
 
 def language_mix_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +89,11 @@ def _remainder(modulus: int) -> Column:
 
 
 def _held_out_scores(
-    spark: SparkSession, data_dir: str, kind: type[ToxicityModel | QualityModel], held_out: Column, threshold: float
+    spark: SparkSession,
+    data_dir: str,
+    kind: type[ToxicityModel | QualityModel],
+    held_out: Column,
+    threshold: float,
 ) -> DataFrame:
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     scored = kind.fit(docs, labels.where(~held_out)).score_documents(docs)
@@ -104,7 +112,8 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
-    return scanned.withColumn("base", F.filter("detections", lambda found: found.rule.isin(core_rules))).select(
+    base = F.filter("detections", lambda found: found.rule.isin(core_rules))
+    return scanned.withColumn("base", base).select(
         "doc_id",
         "n_words",
         F.size("base").cast("long").alias("n_base"),
@@ -118,4 +127,5 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each document whether it holds 13 words of a benchmark item, with at most two replaced."""
-    return benchmark_overlaps(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return benchmark_overlaps(docs, benchmark)

@@ -85,7 +85,9 @@ class RepeatSearch:
         while True:
             groups = sent.repartitionById(n_groups, "group").groupBy("group")
             if n_sorted == n_groups:
-                return groups.applyInArrow(lambda rows: self._receive(rows)[1], from_arrow_schema(self.schema))
+                return groups.applyInArrow(
+                    lambda rows: self._receive(rows)[1], from_arrow_schema(self.schema)
+                )
             n_sorted = min(n_sorted * self.fan_out, n_groups)
             sent = groups.applyInArrow(self._forwarder(n_sorted), in_transit)
 
@@ -141,9 +143,15 @@ class RepeatSearch:
         firsts, groups = firsts.take(order), groups[order]
         starts = np.flatnonzero(run_starts(groups)).tolist()
         parcels = [
-            dict(zip(_PARCEL.names, (home - home % n_sorted + int(groups[a]), *_pack(firsts.take(slice(a, b))))))
+            dict(
+                zip(
+                    _PARCEL.names, (home - home % n_sorted + int(groups[a]), *_pack(firsts.take(slice(a, b))))
+                )
+            )
             for a, b in pairwise([*starts, len(groups)])
         ]
         travelling = report.append_column("group", pa.array(np.full(len(report), home, np.int32)))
-        both = pa.concat_tables([pa.Table.from_pylist(parcels, _PARCEL), travelling], promote_options="default")
+        both = pa.concat_tables(
+            [pa.Table.from_pylist(parcels, _PARCEL), travelling], promote_options="default"
+        )
         return both.cast(self._transit_schema()).combine_chunks()

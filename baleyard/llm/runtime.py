@@ -75,7 +75,9 @@ def quoted(name: str) -> Column:
 
 def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     listed = unused_name(docs, "listed_id")
-    return docs.join(narrow_side(ids.select(F.col("doc_id").alias(listed))), F.col("doc_id") == F.col(listed), how)
+    return docs.join(
+        narrow_side(ids.select(F.col("doc_id").alias(listed))), F.col("doc_id") == F.col(listed), how
+    )
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:

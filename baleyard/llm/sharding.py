@@ -127,12 +127,14 @@ class Shards:
         with scratch_scope(spark):
             blocks = self._blocks(self.plan(weights, zones))
             is_split = F.col("n_blocks") > 1
-            files = union_all(blocks.where(~is_split), self._rewrite(blocks.where(is_split), f"{location}/files"))
+            rewritten = self._rewrite(blocks.where(is_split), f"{location}/files")
             # Files that stay come first and keep their order, so that most rows also keep their slots.
-            order = F.desc(F.col("old_shard") == F.col("shard")), F.asc_nulls_last("old_shard"), "old_slot", "file"
-            slots = F.sum("n_rows").over(Window.partitionBy("shard").orderBy(*order)) - F.col("n_rows")
-            spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").write.parquet(f"{location}/schema")
-            files.withColumn("first_slot", slots).to(StructType.fromDDL(_MANIFEST)).write.parquet(f"{location}/manifest")
+            stays = F.col("old_shard") == F.col("shard")
+            in_shard = Window.partitionBy("shard").orderBy(stays.desc(), "old_shard", "old_slot", "file")
+            first_slot = F.sum("n_rows").over(in_shard) - F.col("n_rows")
+            manifest = union_all(blocks.where(~is_split), rewritten).withColumn("first_slot", first_slot)
+            spark.read.schema(self.schema).parquet().write.parquet(f"{location}/schema")
+            manifest.to(StructType.fromDDL(_MANIFEST)).write.parquet(f"{location}/manifest")
         return Shards.open(spark, location)
 
     def _scan(self, files: DataFrame) -> DataFrame:
@@ -153,9 +155,10 @@ class Shards:
             overall = starts[np.searchsorted(sources, old_shards.to_numpy())] + offsets.to_numpy()
             return pa.array(targets[np.searchsorted(starts, overall, "right") - 1], pa.int32())
 
-        files = self.manifest.select("file", F.col("shard").alias("old_shard"), F.col("first_slot").alias("old_slot"))
+        files = self.manifest.selectExpr("file", "shard AS old_shard", "first_slot AS old_slot")
         rows = stored(_measure(self._scan(files)).join(narrow_side(files), "file"))
-        laid_out = sequences(rows, ["old_shard"], ["old_slot", "row_no"]).running({"end": ("sum", F.col("size"))})
+        old_shards = sequences(rows, ["old_shard"], ["old_slot", "row_no"])
+        laid_out = old_shards.running({"end": ("sum", F.col("size"))})
         middle = F.col("end") - F.shiftright("size", 1)
         assigned = laid_out.rows.withColumn("shard", F.arrow_udf(target_at, "int")("old_shard", middle))
         blocks = _per_file(assigned, "old_shard", "old_slot", "shard")
@@ -163,7 +166,9 @@ class Shards:
 
     def _rewrite(self, blocks: DataFrame, location: str) -> DataFrame:
         """Split files into their blocks, and list the new files."""
-        cuts = stored(blocks.groupBy("file").agg(F.collect_list(F.struct("first_row", "shard")).alias("cuts")))
+        cuts = stored(
+            blocks.groupBy("file").agg(F.collect_list(F.struct("first_row", "shard")).alias("cuts"))
+        )
         scan = self._scan(cuts)
         place, listed, shard = (unused_name(scan, name) for name in ("place", "listed", "shard"))
         files = narrow_side(cuts.select(F.struct("*").alias(listed)))

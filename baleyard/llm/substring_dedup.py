@@ -109,7 +109,9 @@ def _cut_ranges(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Re
         # Of two texts under one id, the shorter may end before a range of the longer.
         lows = words.bounds[owners] + first
         highs = np.minimum(words.bounds[owners] + last + width, words.bounds[owners + 1])
-        cut = [words.content[words.starts[a] : words.ends[b - 1]] if a < b else b"" for a, b in zip(lows, highs)]
+        cut = [
+            words.content[words.starts[a] : words.ends[b - 1]] if a < b else b"" for a, b in zip(lows, highs)
+        ]
         yield pa.record_batch([batch["doc_id"].take(owners), first, last, cut], _CUT)
 
 
@@ -141,7 +143,9 @@ def _factors(batch: pa.RecordBatch, words: Words, width: int) -> Iterator[tuple[
         yield parsed.values[start], length
 
 
-def greedy_factors(text: Lists, reference: Lists, readers: np.ndarray, width: int) -> Iterator[tuple[int, int]]:
+def greedy_factors(
+    text: Lists, reference: Lists, readers: np.ndarray, width: int
+) -> Iterator[tuple[int, int]]:
     """Start in ``text.values`` and length of each factor of at least ``width`` symbols.
 
     Block ``i`` of the reference serves only the list ``readers[i]`` of the text.

@@ -7,7 +7,15 @@ import re
 from collections.abc import Iterator
 from typing import Any
 
-_TYPES = {type(None): "null", bool: "boolean", int: "integer", float: "number", str: "string", list: "array", dict: "object"}
+_TYPES = {
+    type(None): "null",
+    bool: "boolean",
+    int: "integer",
+    float: "number",
+    str: "string",
+    list: "array",
+    dict: "object",
+}
 
 # Keywords of JSON Schema that bound a number or a length: the types they apply to, and what must hold.
 _BOUNDS = {
@@ -67,7 +75,9 @@ def violations(value: Any, schema: dict | bool, path: str = "$") -> Iterator[str
         yield f"{path}: not allowed"
     if isinstance(schema, bool) or _is_reference(value):
         return
-    yield from (f"{path}: {keyword}" for keyword in sorted(schema) if not _holds(value, keyword, schema[keyword]))
+    yield from (
+        f"{path}: {keyword}" for keyword in sorted(schema) if not _holds(value, keyword, schema[keyword])
+    )
     for part in schema.get("allOf", ()):
         yield from violations(value, part, path)
     if isinstance(value, list):
@@ -77,7 +87,9 @@ def violations(value: Any, schema: dict | bool, path: str = "$") -> Iterator[str
         yield from (f"{path}.{name}: required" for name in schema.get("required", ()) if name not in value)
         others = schema.get("additionalProperties", True)
         for name in sorted(value):
-            yield from violations(value[name], schema.get("properties", {}).get(name, others), f"{path}.{name}")
+            yield from violations(
+                value[name], schema.get("properties", {}).get(name, others), f"{path}.{name}"
+            )
 
 
 def _holds(value: Any, keyword: str, wanted: Any) -> bool:

@@ -59,9 +59,19 @@ def format_chats(messages: DataFrame, tools: DataFrame, part_turns: int = 256) -
     links = stored(_links(calls, results))
 
     answered = links.select(*_LINK, F.col("result.place").alias("linked_result"))
-    unlinked = salted_lookup(results, answered, _LINK, ["place"]).where(~F.col("place").eqNullSafe(F.col("linked_result")))
+    unlinked = salted_lookup(results, answered, _LINK, ["place"]).where(
+        ~F.col("place").eqNullSafe(F.col("linked_result"))
+    )
     placed = rows.where(F.col("call_id").isNull()).unionByName(unlinked, allowMissingColumns=True)
-    message = F.struct("place.turn", "place.role", "text", "call_id", F.col("linked_result").isNotNull().alias("is_repeat"), "calls", "others")
+    message = F.struct(
+        "place.turn",
+        "place.role",
+        "text",
+        "call_id",
+        F.col("linked_result").isNotNull().alias("is_repeat"),
+        "calls",
+        "others",
+    )
     rendered = (
         lookup(placed, _calls_by_message(calls, links), ["place"])
         .withColumn("rendered", per_value(_render, message, _RENDERED))
@@ -86,11 +96,17 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def _checked_calls(rows: DataFrame, tools: DataFrame) -> DataFrame:
-    schemas = tools.where(F.col("name").isNotNull()).groupBy("name").agg(F.max("parameters").alias("parameters"))
+    schemas = tools.where(F.col("name").isNotNull()).groupBy("name").agg(
+        F.max("parameters").alias("parameters")
+    )
     listed = rows.select("conv_id", "place", F.posexplode("tool_calls").alias("call_no", "call"))
-    calls = listed.select("conv_id", "place", "call_no", F.col("call.id").alias("call_id"), "call.name", "call.arguments")
+    calls = listed.select(
+        "conv_id", "place", "call_no", F.col("call.id").alias("call_id"), "call.name", "call.arguments"
+    )
     described = salted_lookup(calls, schemas, ["name"], ["place"])
-    checked = described.withColumn("checked", per_value(_check, F.struct("arguments", "parameters"), _CHECKED))
+    checked = described.withColumn(
+        "checked", per_value(_check, F.struct("arguments", "parameters"), _CHECKED)
+    )
     return checked.select("conv_id", "place", "call_no", "call_id", "name", "checked.*")
 
 
@@ -105,7 +121,10 @@ def _check(call: Mapping[str, str | None]) -> tuple[str, list[str], list[tuple[s
         faults = [("unknown_tool", None)]
     else:
         try:
-            faults = [("invalid_arguments", _storable(at)) for at in violations(arguments, parse(call["parameters"]))]
+            faults = [
+                ("invalid_arguments", _storable(at))
+                for at in violations(arguments, parse(call["parameters"]))
+            ]
         except (ValueError, TypeError, AttributeError, RecursionError, re.error):
             faults = [("broken_schema", None)]
     return spelled, list(map(_storable, needs)), faults
@@ -118,7 +137,9 @@ def _storable(text: str) -> str:
 
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     """Each identifier's first ``caller`` and first ``result``. Both sides of the join have one row a key."""
-    callers = calls.where(F.col("call_id").isNotNull()).groupBy(*_LINK).agg(F.min(F.struct("place", "call_no")).alias("caller"))
+    callers = calls.where(F.col("call_id").isNotNull()).groupBy(*_LINK).agg(
+        F.min(F.struct("place", "call_no")).alias("caller")
+    )
     answers = results.groupBy(*_LINK).agg(F.min(F.struct("place", "text")).alias("result"))
     return lookup(callers.hint("shuffle_hash"), answers, _LINK)
 
@@ -128,16 +149,29 @@ def _calls_by_message(calls: DataFrame, links: DataFrame) -> DataFrame:
     needed = calls.select("conv_id", "place", F.explode("needs").alias("call_id"))
     resolved = salted_lookup(needed, links.drop("result"), _LINK, ["place"], "inner")
     elsewhere = resolved.where(F.col("caller.place") != F.col("place")).groupBy("place")
-    others = elsewhere.agg(F.collect_set(F.struct("call_id", (F.col("caller.place") < F.col("place")).alias("is_earlier"))).alias("others"))
+    others = elsewhere.agg(
+        F.collect_set(
+            F.struct("call_id", (F.col("caller.place") < F.col("place")).alias("is_earlier"))
+        ).alias("others")
+    )
 
     is_first = F.col("caller").eqNullSafe(F.struct("place", "call_no"))
     is_linked = is_first & F.col("result").isNotNull()
     result = F.struct("result.text", (F.col("result.place.turn") < F.col("place.turn")).alias("is_early"))
     call = F.struct(
-        "call_no", "call_id", "name", "arguments", "needs", "faults", is_first.alias("is_first"), F.when(is_linked, result).alias("result")
+        "call_no",
+        "call_id",
+        "name",
+        "arguments",
+        "needs",
+        "faults",
+        is_first.alias("is_first"),
+        F.when(is_linked, result).alias("result"),
     )
     gathered = salted_lookup(calls, links, _LINK, ["place"]).groupBy("place").agg(
-        F.collect_list(call).alias("calls"), F.count("*").alias("n_calls"), F.count_if(is_linked).alias("n_linked")
+        F.collect_list(call).alias("calls"),
+        F.count("*").alias("n_calls"),
+        F.count_if(is_linked).alias("n_linked"),
     )
     return gathered.join(others, "place", "left")
 
@@ -180,10 +214,15 @@ def _ordered_calls(message: Mapping[str, Any]) -> list[dict]:
 def _render(message: Mapping[str, Any]) -> tuple[str, int, list[dict]]:
     """The JSON of a message and of its calls' results, how many messages that makes, and their faults."""
     calls, turn = _ordered_calls(message), message["turn"]
-    faults = [{"turn": turn, "call_id": call["call_id"], **fault} for call in calls for fault in call["faults"]]
+    faults = [
+        {"turn": turn, "call_id": call["call_id"], **fault} for call in calls for fault in call["faults"]
+    ]
     members = {"content": canonical(message["text"]), "role": canonical(message["role"])}
     if calls:
-        written = (_object(arguments=c["arguments"], id=canonical(c["call_id"]), name=canonical(c["name"])) for c in calls)
+        written = (
+            _object(arguments=c["arguments"], id=canonical(c["call_id"]), name=canonical(c["name"]))
+            for c in calls
+        )
         members["tool_calls"] = f"[{','.join(written)}]"
     elif message["call_id"] is not None or message["role"] == "tool":
         members["tool_call_id"] = canonical(message["call_id"])
@@ -210,4 +249,6 @@ def _assemble(rendered: DataFrame, part_turns: int) -> DataFrame:
     )
     faults = F.flatten("turns.faults")
     record = F.concat(F.lit('{"messages":['), F.array_join("turns.json", ","), F.lit("]}"))
-    return parts.withColumns({"is_valid": F.size(faults) == 0, "faults": faults, "json": record}).drop("turns")
+    return (
+        parts.withColumns({"is_valid": F.size(faults) == 0, "faults": faults, "json": record}).drop("turns")
+    )

@@ -46,7 +46,7 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> "ToxicityModel":
-        """Learn from the whole texts of at most ``max_rows`` documents that ``labels`` marks ``toxic`` or not.
+        """Learn from at most ``max_rows`` whole documents that ``labels`` marks as ``toxic`` or not.
 
         Null labels are ignored, and an id with both labels is toxic. With one class only, every text
         scores near that class; with no labels, one half.
@@ -54,7 +54,9 @@ class ToxicityModel:
         with scratch_scope(docs.sparkSession):
             sample = labelled_sample(docs, labels, F.col("toxic").cast("boolean"), max_rows)
             *fold_lexicons, lexicon = _mine_lexicons(sample)
-            measured = sample.mapInArrow(partial(_measure, fold_lexicons), "digest long, label boolean, features array<double>")
+            measured = sample.mapInArrow(
+                partial(_measure, fold_lexicons), "digest long, label boolean, features array<double>"
+            )
             rows = measured.toArrow().sort_by([("digest", "ascending"), ("label", "ascending")])
         n_features = feature_matrix(pa.array([""]), lexicon).shape[1]
         features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, n_features)
@@ -96,7 +98,9 @@ def _term_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for label in (True, False):
             texts = batch["text"].filter(batch["label"].to_numpy(zero_copy_only=False) == label)
             found, counts = np.unique(_all_terms(texts).distinct().values, return_counts=True)
-            yield pa.record_batch({"term": found.view(np.int64), "n_toxic": counts * label, "n_clean": counts * (not label)})
+            yield pa.record_batch(
+                {"term": found.view(np.int64), "n_toxic": counts * label, "n_clean": counts * (not label)}
+            )
 
 
 def _candidates(sample: DataFrame) -> np.ndarray:
@@ -117,12 +121,15 @@ def _candidate_hits(candidates: np.ndarray, batches: Iterable[pa.RecordBatch]) -
     for batch in small_batches(batches):
         found = _all_terms(batch["text"])
         hits = found.where(among(found.values, candidates))
-        yield batch.select(["digest", "label"]).take(hits.owners).append_column("term", pa.array(hits.values.view(np.int64)))
+        holders = batch.select(["digest", "label"]).take(hits.owners)
+        yield holders.append_column("term", pa.array(hits.values.view(np.int64)))
 
 
 def _mine_lexicons(sample: DataFrame) -> list[np.ndarray]:
     """A lexicon without each fold in turn, and last one from the whole sample."""
-    found = sample.mapInArrow(partial(_candidate_hits, _candidates(sample)), "digest long, label boolean, term long")
+    found = sample.mapInArrow(
+        partial(_candidate_hits, _candidates(sample)), "digest long, label boolean, term long"
+    )
     hits = found.groupBy("digest", "label", "term").count().toArrow().sort_by("digest")
     return [_cover(hits.filter(fold_of(hits["digest"]) != fold)) for fold in range(N_FOLDS + 1)]
 

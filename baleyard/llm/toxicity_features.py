@@ -123,4 +123,7 @@ def _style_counts(words: Words) -> dict[str, np.ndarray]:
         "masked_letters": letter[:-2] & mask[1:-1] & letter[2:],
         "stretched_letters": letter[1:-1] & as_before[:-1] & as_before[1:],
     }
-    return {name: np.add.reduceat(marked, words.text_bounds[:-1] - 1, dtype=np.int32) for name, marked in marks.items()}
+    return {
+        name: np.add.reduceat(marked, words.text_bounds[:-1] - 1, dtype=np.int32)
+        for name, marked in marks.items()
+    }

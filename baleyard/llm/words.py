@@ -175,7 +175,9 @@ class Words:
         words, bounds = self.spelled(), self.bounds
         if keep is not None:
             words, bounds = words.filter(keep), bounds_of(keep)[bounds]
-        return pc.binary_join(pa.LargeListArray.from_arrays(bounds, words), pa.scalar(b" ", pa.large_binary()))
+        return pc.binary_join(
+            pa.LargeListArray.from_arrays(bounds, words), pa.scalar(b" ", pa.large_binary())
+        )
 
 
 def slices_by_weight(weights: np.ndarray, most: int) -> Iterator[slice]:

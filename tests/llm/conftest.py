@@ -1,8 +1,6 @@
 import duckdb
 import pytest
 
-from tests.llm.corpus import plan_of
-
 
 @pytest.fixture(scope="session")
 def corpus_sql(sample_dir):
@@ -11,13 +9,3 @@ def corpus_sql(sample_dir):
     for name in ("documents", "labels", "benchmark"):
         connection.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
     return connection
-
-
-@pytest.fixture
-def plans_run(spark, monkeypatch):
-    """The plans of all that is written or collected during a test."""
-    plans, kind = [], type(spark.range(0))
-    write, collect = kind.write.fget, kind.collect
-    monkeypatch.setattr(kind, "write", property(lambda rows: plans.append(plan_of(rows)) or write(rows)))
-    monkeypatch.setattr(kind, "collect", lambda rows: plans.append(plan_of(rows)) or collect(rows))
-    return plans

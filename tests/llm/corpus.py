@@ -9,7 +9,9 @@ import pyarrow as pa
 _LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 # Extra columns with names that the operators use for their own.
-CLASHING = "words score shard slot seed rate count label place listed listed_id n_copies first _metadata a.b".split()
+CLASHING = (
+    "words score shard slot seed rate count label place listed listed_id n_copies first _metadata a.b".split()
+)
 
 
 def words_of(text, lower=False, pattern=r"[^\x20\x09-\x0D]+"):
@@ -40,7 +42,9 @@ def odd_rows(first_id=9000):
     long = prose(1, 120_000)
     texts = [None, None, "", " \t\n", "one", "ONE", "Ünï çödé 日本語 🙂\0x", "y" * 70_000, "la " * 3000, long]
     rows = list(enumerate([*texts, long + " end"], first_id))
-    return [*rows, *[(first_id + 50, prose(2, 40))] * 2, (None, prose(2, 40)), (None, None), (-(2**63), "low")]
+    return (
+        [*rows, *[(first_id + 50, prose(2, 40))] * 2, (None, prose(2, 40)), (None, None), (-(2**63), "low")]
+    )
 
 
 def frame(spark, rows, n_partitions=3, extra=CLASHING):

@@ -19,7 +19,9 @@ NO_TERMS = np.empty(0, np.uint64)
 
 
 def labels_frame(spark, rows):
-    return spark.createDataFrame([(doc_id, label, label) for doc_id, label in rows], "doc_id long, toxic int, quality int")
+    return spark.createDataFrame(
+        [(doc_id, label, label) for doc_id, label in rows], "doc_id long, toxic int, quality int"
+    )
 
 
 def abusive(n):
@@ -34,7 +36,9 @@ def abusive(n):
 def junk(n):
     """Text corrupted on purpose: as a menu, as shouting, or with every word stuttered."""
     words = prose(n, 20 + n % 100).split()
-    return (" | ".join(words), "!! ".join(words).upper(), " ".join(word for word in words for _ in range(5)))[n % 3]
+    return (
+        " | ".join(words), "!! ".join(words).upper(), " ".join(word for word in words for _ in range(5))
+    )[n % 3]
 
 
 def rows_with(every_fifth):
@@ -67,12 +71,16 @@ def test_held_out_junk_scores_low(spark, quality):
 @pytest.mark.parametrize("name", ["toxicity", "quality"])
 def test_a_score_depends_on_the_text_alone(spark, request, name):
     model, rows = request.getfixturevalue(name), odd_rows()
-    alone = [(doc_id, round(model.probabilities(pa.array([text or ""]))[0].item(), 9)) for doc_id, text in rows]
+    alone = [
+        (doc_id, round(model.probabilities(pa.array([text or ""]))[0].item(), 9)) for doc_id, text in rows
+    ]
     scores = model.score_documents(frame(spark, rows)).collect()
     assert bag((doc_id, round(score, 9)) for doc_id, score in scores) == bag(alone)
     assert all(0 <= score <= 1 for _, score in scores)
     assert model.score_documents(frame(spark, [])).collect() == []
-    assert "Exchange" not in plan_of(model.score_documents(spark.range(1).selectExpr("id AS doc_id", "'a' AS text")))
+    assert "Exchange" not in plan_of(
+        model.score_documents(spark.range(1).selectExpr("id AS doc_id", "'a' AS text"))
+    )
 
 
 @pytest.mark.parametrize("kind", [ToxicityModel, QualityModel])
@@ -83,17 +91,25 @@ def test_no_labels_or_one_class(spark, kind, label, score):
 
 
 @pytest.mark.parametrize(("report", "label"), [(toxicity_scores, "toxic"), (quality_scores, "quality")])
-def test_reports_are_accurate_on_labels_that_they_never_saw(spark, sample_dir, corpus_sql, tmp_path, report, label):
+def test_reports_are_accurate_on_labels_that_they_never_saw(
+    spark, sample_dir, corpus_sql, tmp_path, report, label
+):
     rows = report(spark, sample_dir).collect()
     truth = dict(corpus_sql.sql(f"SELECT doc_id, {label} FROM labels").fetchall())
     modulus, remainder = (3, 1) if label == "toxic" else (5, 0)
     held_out = {row.doc_id for row in rows if zlib.crc32(str(row.doc_id).encode()) % modulus == remainder}
     assert held_out == {row.doc_id for row in rows if row.held_out}
-    assert np.mean([row.predicted == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth]) > 0.93
+    assert np.mean(
+        [row.predicted == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth]
+    ) > 0.93
 
-    flipped = {"doc_id": list(truth), label: [value ^ (doc_id in held_out) for doc_id, value in truth.items()]}
+    flipped = (
+        {"doc_id": list(truth), label: [value ^ (doc_id in held_out) for doc_id, value in truth.items()]}
+    )
     pq.write_table(pa.table(flipped), tmp_path / "labels.parquet")
-    corpus_sql.sql("SELECT doc_id, text FROM documents ORDER BY text").write_parquet(str(tmp_path / "documents.parquet"))
+    corpus_sql.sql("SELECT doc_id, text FROM documents ORDER BY text").write_parquet(
+        str(tmp_path / "documents.parquet")
+    )
     assert bag(report(spark, str(tmp_path)).collect()) == bag(rows)
 
 
@@ -105,7 +121,9 @@ def test_a_sample_keeps_its_bound_and_whole_texts(spark):
 
 def test_features_of_single_texts():
     # The insults are made up for the test.
-    texts = ["Ask you", "idiot", "YOU are an idiot!!", "sooo st*pid, m0ron", None, prose(0, 99_999) + " idiot"]
+    texts = (
+        ["Ask you", "idiot", "YOU are an idiot!!", "sooo st*pid, m0ron", None, prose(0, 99_999) + " idiot"]
+    )
     measured = {name: values.tolist() for name, values in features(pa.array(texts), NO_TERMS).items()}
     assert measured["insult_rate"] == [0, 1, 1 / 4, 0, 0, 1 / 100_000]
     assert measured["aimed_count"] == [0, 0, 1, 0, 0, 0]
@@ -132,7 +150,9 @@ def test_isotonic_regression_equals_its_minimax_formula():
     def mean(low, high):
         return labels[(margins >= low) & (margins <= high)].mean()
 
-    expected = [max(min(mean(low, high) for high in range(at, 30)) for low in range(at + 1)) for at in range(30)]
+    expected = [
+        max(min(mean(low, high) for high in range(at, 30)) for low in range(at + 1)) for at in range(30)
+    ]
     assert Isotonic.fit(margins, labels)(np.arange(30)) == pytest.approx(expected, abs=0.002)
 
 
@@ -152,7 +172,9 @@ def test_coordinate_descent_reaches_the_hinge_loss_optimum():
     ratios = np.log(good / good.sum() / (bad / bad.sum()))
     assert log_count_ratios(rows, labels)[:12] == pytest.approx(ratios)
 
-    signed = signs[:, None] * np.column_stack([present * ratios / np.sqrt(present.sum(axis=1))[:, None], np.ones(80)])
+    signed = signs[:, None] * np.column_stack(
+        [present * ratios / np.sqrt(present.sum(axis=1))[:, None], np.ones(80)]
+    )
     duals = np.zeros(80)
     for _ in range(20_000):
         duals = np.clip(duals - 0.01 * (signed @ (duals @ signed) - 1), 0, 1)

@@ -29,24 +29,36 @@ def brute_force(rows, items):
             if (wrong := sum(a != b for a, b in zip(window, own[at:]))) <= (2 if len(window) == 13 else 0)
         ]
         covered = {at for places, _, _ in hits for at in places}
-        spans = [sorted(at for at in covered if at - 1 not in covered), sorted(at + 1 for at in covered if at + 1 not in covered)]
+        spans = [
+            sorted(at for at in covered if at - 1 not in covered),
+            sorted(at + 1 for at in covered if at + 1 not in covered),
+        ]
         fewest = min((wrong for _, wrong, _ in hits), default=None)
         yield doc_id, bool(hits), len(covered), list(zip(*spans)), fewest, sorted({hit[2] for hit in hits})
 
 
 def assert_exact(spark, rows, items):
     result = benchmark_overlaps(frame(spark, rows), items_frame(spark, items)).collect()
-    assert bag((*row[:3], list(map(tuple, row.spans)), *row[4:]) for row in result) == bag(brute_force(rows, items))
+    assert bag((*row[:3], list(map(tuple, row.spans)), *row[4:]) for row in result) == bag(
+        brute_force(rows, items)
+    )
     return result
 
 
 def test_any_two_substitutions_are_found_and_no_three(spark):
     item = prose(0, 13)
     choices = [places for n in range(4) for places in combinations(range(13), n)]
-    texts = [" ".join("other" if at in places else w for at, w in enumerate(item.split())) for places in choices]
-    rows = [(n, f"{prose(n, n % 3, prefix='a')} {text} {prose(n, n % 2, prefix='b')}") for n, text in enumerate(texts)]
+    texts = [
+        " ".join("other" if at in places else w for at, w in enumerate(item.split())) for places in choices
+    ]
+    rows = [
+        (n, f"{prose(n, n % 3, prefix='a')} {text} {prose(n, n % 2, prefix='b')}")
+        for n, text in enumerate(texts)
+    ]
     result = assert_exact(spark, rows, [(1, item)])
-    assert {row.doc_id for row in result if row.contaminated} == {n for n, c in enumerate(choices) if len(c) < 3}
+    assert {row.doc_id for row in result if row.contaminated} == {
+        n for n, c in enumerate(choices) if len(c) < 3
+    }
 
 
 def test_chance_overlaps_in_a_tiny_vocabulary(spark):
@@ -57,8 +69,18 @@ def test_chance_overlaps_in_a_tiny_vocabulary(spark):
 def test_short_repeated_and_empty_items_with_other_case_and_punctuation(spark):
     short, tiny, long = "Größe " + prose(1, 7), prose(2, 7), prose(3, 40)
     items = [(1, short), (2, tiny), (3, long), (3, long), (4, long), (5, None), (6, "")]
-    texts = [short.title().replace(" ", ",\n"), short.replace("Größe", "x"), tiny, f"{long} and {long[:120]}", None]
-    assert [row.contaminated for row in sorted(assert_exact(spark, list(enumerate(texts)), items))] == [1, 0, 0, 1, 0]
+    texts = [
+        short.title().replace(" ", ",\n"),
+        short.replace("Größe", "x"),
+        tiny,
+        f"{long} and {long[:120]}",
+        None,
+    ]
+    assert (
+        [
+            row.contaminated for row in sorted(assert_exact(spark, list(enumerate(texts)), items))
+        ] == [1, 0, 0, 1, 0]
+    )
 
 
 def test_an_item_that_very_many_documents_hold(spark):
@@ -94,7 +116,8 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 def test_the_report_finds_the_stored_items_without_python(spark, sample_dir, corpus_sql, plans_run):
     spaced = r"regexp_replace({}.text, '\s+', ' ', 'g')"
-    holding = f"SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains({spaced.format('d')}, {spaced.format('b')})"
+    holds = f"contains({spaced.format('d')}, {spaced.format('b')})"
+    holding = f"SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON {holds}"
     expected = {doc_id for (doc_id,) in corpus_sql.sql(holding).fetchall()}
     found = {row.doc_id for row in contamination_report(spark, sample_dir).collect() if row.contaminated}
     assert expected and expected <= found and len(found) <= 1.2 * len(expected)

@@ -101,7 +101,9 @@ def test_components_of_a_chain_and_of_hubs(spark):
     links = [*zip(chain, chain[1:]), *((5000, n) for n in range(100, 2000)), (70, 70), (81, 80), (80, 81)]
     root = smallest_reachable(links)
     expected = {(node, root(node)) for link in links for node in link if node != root(node)}
-    assert bag(connected_components(spark.createDataFrame(links, "a long, b long")).collect()) == bag(expected)
+    assert (
+        bag(connected_components(spark.createDataFrame(links, "a long, b long")).collect()) == bag(expected)
+    )
 
 
 def test_the_report_equals_its_sql(spark, sample_dir, corpus_sql):

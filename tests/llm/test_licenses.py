@@ -40,7 +40,9 @@ def example(parsed, chooser):
             case "BRANCH":
                 parts.append(example(chooser.choice(value[1]), chooser))
             case "MAX_REPEAT" | "MIN_REPEAT":
-                parts += [example(value[2], chooser) for _ in range(chooser.randint(value[0], min(value[1], 2)))]
+                parts += [
+                    example(value[2], chooser) for _ in range(chooser.randint(value[0], min(value[1], 2)))
+                ]
     return "".join(parts)
 
 
@@ -80,10 +82,17 @@ def test_the_most_exact_rule_names_the_license(spark):
 
 def test_the_gated_scan_equals_trying_every_rule(spark):
     chooser, notices = random.Random(0), [text for rule in RULES for text in examples(rule, 2)]
-    texts = [re.sub(" ", lambda _: chooser.choice([" ", "-", ",\n"]), "é ".join(chooser.sample(notices, 5))) for _ in range(300)]
+    texts = [
+        re.sub(" ", lambda _: chooser.choice([" ", "-", ",\n"]), "é ".join(chooser.sample(notices, 5)))
+        for _ in range(300)
+    ]
     rows = [*enumerate(map(str.title, texts)), (500, prose(0, 50_000) + " MIT license"), *odd_rows()]
     found = [
-        (row.doc_id, row.n_words, sorted((d.first_word, d.last_word, d.rule, d.suppressed) for d in row.detections))
+        (
+            row.doc_id,
+            row.n_words,
+            sorted((d.first_word, d.last_word, d.rule, d.suppressed) for d in row.detections),
+        )
         for row in scan_licenses(frame(spark, rows)).collect()
     ]
     assert bag(found) == bag((n, len(words_of(text, True, WORD)), brute_force(text)) for n, text in rows)

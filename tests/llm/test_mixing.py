@@ -19,7 +19,9 @@ def labels_frame(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    labels = [(n, DOMAINS[n % 10]) for n in range(500)] + [(1, "web"), (2, None), (None, "law"), (10**6, "lost")]
+    labels = (
+        [(n, DOMAINS[n % 10]) for n in range(500)] + [(1, "web"), (2, None), (None, "law"), (10**6, "lost")]
+    )
     return DomainModel.fit(frame(spark, PURE), labels_frame(spark, labels), max_rows=400)
 
 
@@ -51,14 +53,19 @@ def test_targets_out_of_reach_leave_the_least_squares(spark, model):
     for _ in range(20):
         for n, own in enumerate(tokens.T):
             best[n] = np.clip(best[n] - own / supply @ (tokens @ best - targets) / (own / supply @ own), 0, 1)
-    found, least = (((totals - targets) ** 2 / supply).sum() for totals in (expected_tokens(rates, model.domains), tokens @ best))
+    found, least = (
+        ((totals - targets) ** 2 / supply).sum()
+        for totals in (expected_tokens(rates, model.domains), tokens @ best)
+    )
     assert found == pytest.approx(least, rel=0.02)
 
 
 def test_odd_rows_are_counted_whole_and_repeated_by_their_rates(spark, model):
     rows, mixture = PURE[:100] + odd_rows(), Mixture(temperature=1, total_tokens=600_000, max_rate=3)
     rates = mixing_rates(frame(spark, rows), model, mixture).collect()
-    assert {(r.doc_id, r.n_tokens): r.n_rows for r in rates} == Counter((n, len(words_of(t))) for n, t in rows)
+    assert {(r.doc_id, r.n_tokens): r.n_rows for r in rates} == Counter(
+        (n, len(words_of(t))) for n, t in rows
+    )
     assert all(sum(row.posteriors.values()) == pytest.approx(1) for row in rates)
     mixed = mix_documents(frame(spark, rows, 5), model, mixture)
     assert mixed.columns == ["doc_id", "text", *CLASHING]
@@ -75,7 +82,9 @@ def test_no_rows_and_no_labels(spark, model):
 
 def test_the_report_tempers_the_languages_without_python(spark, sample_dir, corpus_sql, plans_run):
     rates = language_mix_rates(spark, sample_dir).selectExpr("*", "1 AS n_rows").collect()
-    unlabelled = dict(corpus_sql.sql("SELECT doc_id, lang FROM documents ANTI JOIN labels USING (doc_id)").fetchall())
+    unlabelled = dict(
+        corpus_sql.sql("SELECT doc_id, lang FROM documents ANTI JOIN labels USING (doc_id)").fetchall()
+    )
     assert np.mean([row.domain == unlabelled[row.doc_id] for row in rates if row.doc_id in unlabelled]) > 0.93
     languages = sorted(rates[0].posteriors)
     tempered, mixed = token_matrix(rates, languages).sum(axis=1) ** 0.7, expected_tokens(rates, languages)

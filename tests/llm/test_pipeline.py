@@ -13,7 +13,9 @@ def stage_results(spark, docs, data_dir):
 
 
 def test_each_stage_removes_its_own_planted_cases_and_leaves_clean_documents(spark, sample_dir, corpus_sql):
-    labelled = corpus_sql.sql("SELECT doc_id, text, toxic FROM documents JOIN labels USING (doc_id) WHERE quality = 1").fetchall()
+    labelled = corpus_sql.sql(
+        "SELECT doc_id, text, toxic FROM documents JOIN labels USING (doc_id) WHERE quality = 1"
+    ).fetchall()
     long = sorted({text for _, text, toxic in labelled if not toxic and 1500 < len(text) < 2500})
     [(item,)] = corpus_sql.sql("SELECT max(text) FROM benchmark").fetchall()
     # The insults and the copies are made up for the test.
@@ -25,7 +27,9 @@ def test_each_stage_removes_its_own_planted_cases_and_leaves_clean_documents(spa
     docs = read_corpus_table(spark, sample_dir, "documents")
     added = frame(spark, list(enumerate(planted.values(), 10**6)), extra=[])
     results = stage_results(spark, docs.unionByName(added, allowMissingColumns=True), sample_dir)
-    assert [result.columns for result in results.values()] == [docs.columns] * 5 + [[*docs.columns, "shard", "slot"]]
+    assert [result.columns for result in results.values()] == [docs.columns] * 5 + [
+        [*docs.columns, "shard", "slot"]
+    ]
 
     ids = [{row.doc_id for row in result.collect()} for result in results.values()]
     assert all(10**6 + n in ids[n] - ids[n + 1] for n in range(3))
@@ -38,9 +42,16 @@ def test_each_stage_removes_its_own_planted_cases_and_leaves_clean_documents(spa
 def test_odd_rows_and_no_rows_pass_through_all_stages(spark, tmp_path, rows):
     docs = frame(spark, rows).selectExpr("*", "CAST(NULL AS string) AS lang")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    for name, columns in {"labels": "doc_id long, toxic int", "benchmark": "item_id long, text string"}.items():
-        spark.createDataFrame([(None, None)][: len(rows)], columns).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for name, columns in {
+        "labels": "doc_id long, toxic int",
+        "benchmark": "item_id long, text string",
+    }.items():
+        spark.createDataFrame([(None, None)][: len(rows)], columns).write.parquet(
+            str(tmp_path / f"{name}.parquet")
+        )
     result = corpus_pipeline.run(spark, str(tmp_path))
     near_copies = {9005, 9010}
     assert result.columns == docs.columns
-    assert bag(result.select("doc_id", "text").collect()) == bag({row for row in rows if row[0] not in near_copies})
+    assert bag(result.select("doc_id", "text").collect()) == bag(
+        {row for row in rows if row[0] not in near_copies}
+    )

@@ -48,7 +48,9 @@ def test_transfers_reach_the_lower_bounds_overall_and_between_zones(seed):
         taken[target] += n_bytes
     assert given == +Counter(sizes) and all(taken[shard] <= capacities[shard] for shard in taken)
     assert sum(n for source, target, n in transfers if source != target) == (+excess).total()
-    assert sum(n for source, target, n in transfers if zones[source] != zones[target]) == (+zone_excess).total()
+    assert (
+        sum(n for source, target, n in transfers if zones[source] != zones[target]) == (+zone_excess).total()
+    )
 
 
 def test_too_little_capacity_is_refused():
@@ -64,7 +66,9 @@ def test_resharding_moves_and_rewrites_only_what_it_must(spark, tmp_path):
     after = new.read().collect()
     sizes = shard_sizes(after)
     assert bag(row[:2] for row in after) == bag(ROWS)
-    assert [sizes[n] for n in range(5)] == pytest.approx([sizes.total() * n / 8 for n in (2, 2, 2, 1, 1)], abs=200)
+    assert [sizes[n] for n in range(5)] == pytest.approx(
+        [sizes.total() * n / 8 for n in (2, 2, 2, 1, 1)], abs=200
+    )
     assert {(before[row.doc_id].shard, row.shard) for row in after if row != before[row.doc_id]} == {(3, 4)}
     assert {row.shard for row in new.manifest.collect() if "/new/" in row.file} == {3, 4}
     assert bag(old.read().collect()) == bag(before.values())
@@ -95,4 +99,6 @@ def test_the_report_has_every_document_in_shards_of_near_equal_size(spark, sampl
     texts = corpus_sql.sql("SELECT doc_id, encode(coalesce(text, '')) FROM documents").fetchall()
     assert bag(row[:3] for row in rows) == bag((n, len(text) + 16, zlib.crc32(text)) for n, text in texts)
     sizes = shard_sizes(rows)
-    assert [sizes[n] for n in range(40)] == pytest.approx([sizes.total() / 40] * 40, abs=max(r["size"] for r in rows))
+    assert [sizes[n] for n in range(40)] == pytest.approx(
+        [sizes.total() / 40] * 40, abs=max(r["size"] for r in rows)
+    )

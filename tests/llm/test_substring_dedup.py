@@ -39,7 +39,12 @@ def assert_exact(spark, rows, width=13, **options):
 def test_copies_shared_passages_and_odd_rows(spark):
     passage, base = prose(0, 60), prose(3, 700)
     texts = [f"{prose(n, n % 30)}\n{passage}\t{prose(-n, n % 7)}" for n in range(900)]
-    texts += [edited(base, n, n) for n in range(40)] + [base.upper(), prose(5, 12), prose(5, 12), prose(5, 13)]
+    texts += [edited(base, n, n) for n in range(40)] + [
+        base.upper(),
+        prose(5, 12),
+        prose(5, 12),
+        prose(5, 13),
+    ]
     random.Random(0).shuffle(texts)
     assert_exact(spark, [*enumerate(texts), *odd_rows()])
 

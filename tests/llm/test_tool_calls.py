@@ -43,16 +43,25 @@ def run(spark, chats, **options):
     schema = f"conv_id long, turn int, role string, text string, tool_calls {CALLS}, tool_call_id string"
     clashing = dict.fromkeys(["place", "call_id", "name", "json", "faults", "part"], F.lit("x"))
     messages = spark.createDataFrame(rows, schema).withColumns(clashing)
-    return format_chats(messages, spark.createDataFrame(TOOLS, "name string, parameters string"), **options).collect()
+    return format_chats(
+        messages, spark.createDataFrame(TOOLS, "name string, parameters string"), **options
+    ).collect()
 
 
 def test_results_follow_their_calls_in_topological_order_as_canonical_json(spark):
     first = ("x", "add", '{ "b": 2.50, "a": 1e0 }')
-    chat = [said(0, 'Süm "it"\n'), called(1, add("y", "x"), first), answered(2, "y", "4"), said(3, None), answered(4, "x", "3")]
+    chat = [
+        said(0, 'Süm "it"\n'),
+        called(1, add("y", "x"), first),
+        answered(2, "y", "4"),
+        said(3, None),
+        answered(4, "x", "3"),
+    ]
     [row] = run(spark, {7: chat + chat})
     assert row.json == (
         '{"messages":[{"content":"Süm \\"it\\"\\n","role":"user"},'
-        '{"content":null,"role":"assistant","tool_calls":[{"arguments":{"a":1,"b":2.5},"id":"x","name":"add"},'
+        '{"content":null,"role":"assistant","tool_calls":['
+        '{"arguments":{"a":1,"b":2.5},"id":"x","name":"add"},'
         '{"arguments":{"a":{"$result":"x"}},"id":"y","name":"add"}]},'
         '{"content":"3","role":"tool","tool_call_id":"x"},{"content":"4","role":"tool","tool_call_id":"y"},'
         '{"content":null,"role":"user"}]}'
@@ -65,7 +74,10 @@ def test_each_fault_is_named_and_no_message_is_lost(spark):
         ([called(1, add("x")), answered(2, "x"), called(3, add("y", "x"), None), answered(3, "y")], []),
         ([called(1, add(None))], ["missing_id"]),
         ([called(1, add("x"), add("x")), answered(2, "x"), called(3, add("x"))], ["repeated_id"] * 2),
-        ([called(1, ("x", "other", None), ("y", None, "")), answered(2, "x"), answered(2, "y")], ["unknown_tool"] * 2),
+        (
+            [called(1, ("x", "other", None), ("y", None, "")), answered(2, "x"), answered(2, "y")],
+            ["unknown_tool"] * 2,
+        ),
         ([called(1, ("x", "broken", "{}")), answered(2, "x")], ["broken_schema"]),
         ([called(1, ("x", "add", '{"a":NaN}')), answered(2, "x")], ["malformed_arguments"]),
         ([called(1, ("x", "add", "[" * 100_000)), answered(2, "x")], ["malformed_arguments"]),
@@ -73,7 +85,10 @@ def test_each_fault_is_named_and_no_message_is_lost(spark):
         ([called(1, add("x"))], ["unanswered"]),
         ([answered(0, "x"), called(1, add("x"))], ["early_result"]),
         ([called(1, add("x", "z")), answered(2, "x")], ["unknown_reference"]),
-        ([called(1, add("x", "y")), answered(2, "x"), called(3, add("y")), answered(4, "y")], ["forward_reference"]),
+        (
+            [called(1, add("x", "y")), answered(2, "x"), called(3, add("y")), answered(4, "y")],
+            ["forward_reference"],
+        ),
         ([called(1, add("x", "y"), add("y", "x")), answered(2, "x"), answered(3, "y")], ["cycle"] * 2),
         ([answered(1, "x"), answered(2, None)], ["orphan_result"] * 2),
         ([called(1, add("x")), answered(2, "x"), answered(3, "x")], ["repeated_result"]),
@@ -85,10 +100,16 @@ def test_each_fault_is_named_and_no_message_is_lost(spark):
 
 
 def test_a_very_long_conversation_is_linked_across_parts_in_order(spark):
-    chat = [called(n, add(f"c{n}", n and "c0")) for n in range(1200)] + [answered(9000 - n, f"c{n}") for n in range(1200)]
+    chat = [called(n, add(f"c{n}", n and "c0")) for n in range(1200)] + [
+        answered(9000 - n, f"c{n}") for n in range(1200)
+    ]
     with session_settings(spark, {SLICE_ROWS_SETTING: "200"}):
         parts = sorted(run(spark, {1: chat}, part_turns=500))
-    assert [(row.part, row.n_linked, row.is_valid) for row in parts] == [(0, 500, True), (1, 500, True), (2, 200, True)]
+    assert [(row.part, row.n_linked, row.is_valid) for row in parts] == [
+        (0, 500, True),
+        (1, 500, True),
+        (2, 200, True),
+    ]
     messages = [message for row in parts for message in json.loads(row.json)["messages"]]
     ids = [message.get("tool_call_id") or message["tool_calls"][0]["id"] for message in messages]
     assert ids == [f"c{n // 2}" for n in range(2400)]
@@ -98,7 +119,11 @@ def test_nulls_ties_and_long_texts(spark):
     long = "é" * 2_000_000
     [row] = run(spark, {None: [said(1, long), said(1, "", "system"), said(None, None, None)]})
     assert row.conv_id is None
-    assert [tuple(m.values()) for m in json.loads(row.json)["messages"]] == [(None, None), ("", "system"), (long, "user")]
+    assert [tuple(m.values()) for m in json.loads(row.json)["messages"]] == [
+        (None, None),
+        ("", "system"),
+        (long, "user"),
+    ]
 
 
 def test_no_rows_and_chats_without_tool_columns(spark):
@@ -113,7 +138,9 @@ def test_the_order_is_the_first_permutation_that_respects_all_needs(seed):
     chooser = random.Random(seed)
     ranks = chooser.sample(range(6), 6)
     needs = [[b for b in range(6) if ranks[b] < ranks[a] and chooser.random() < 0.3] for a in range(6)]
-    fitting = (p for p in permutations(range(6)) if all(set(needs[item]) <= set(p[:at]) for at, item in enumerate(p)))
+    fitting = (
+        p for p in permutations(range(6)) if all(set(needs[item]) <= set(p[:at]) for at, item in enumerate(p))
+    )
     assert topological_order(needs) == (list(next(fitting)), [])
 
 
@@ -121,7 +148,11 @@ def test_the_order_is_the_first_permutation_that_respects_all_needs(seed):
     ("value", "schema", "expected"),
     [
         ({"b": True, "c": 1}, ADD, ["$.a: required", "$.b: type", "$.c: not allowed"]),
-        ([1, "x", None], {"items": {"type": ["integer", "null"]}, "maxItems": 2}, ["$: maxItems", "$[1]: type"]),
+        (
+            [1, "x", None],
+            {"items": {"type": ["integer", "null"]}, "maxItems": 2},
+            ["$: maxItems", "$[1]: type"],
+        ),
         (True, {"enum": [1, "a"]}, ["$: enum"]),
         ("abc", {"pattern": "^b", "minLength": 3, "minimum": 9}, ["$: pattern"]),
         (3, {"anyOf": [{"const": 3}, {"minimum": 0}], "oneOf": [{"const": 3}, {"minimum": 0}]}, ["$: oneOf"]),

@@ -1,6 +1,6 @@
 """Small builders that the other expressions share."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,3 +17,8 @@ def first_match(rules: Mapping[str, Column], otherwise: str | Column | None = No
 def computed_once(columns: Mapping[str, Column]) -> Column:
     """Select named columns such that filters on them cannot inline their expressions."""
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once for ``body``, even inside a lambda, where Spark would repeat it."""
+    return F.aggregate(F.array(), value, lambda kept, _: kept, body)

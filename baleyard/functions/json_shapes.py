@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from baleyard.functions.arrow import per_value
-from baleyard.functions.common import first_match
+from baleyard.functions.common import first_match, let
 from baleyard.functions.json_values import REFUSED, VARIANT
 from baleyard.functions.strict_json import Real, loads, storable
 from baleyard.functions.times import DATE_PATTERN, RFC3339_PATTERN
@@ -24,6 +24,10 @@ _NODES = "array<struct<field_path: string, trail: string, kind: string>>"
 # Marks the step from an array to its elements. No name in a JSON Pointer is spelled with it.
 _ELEMENT = "~*"
 
+# Levels are walked in stretches, since every turn copies the result even when nothing is left to add.
+# Together they are more than Spark's parser accepts.
+_STRETCHES = (4, 11, 50, 1000)
+
 
 def route_step(name: str) -> str:
     """A member name as a step of a JSON Pointer, which is unambiguous even if it holds dots."""
@@ -40,19 +44,20 @@ def route_names(route: Column) -> Column:
     return F.transform(steps, lambda step: F.regexp_replace(F.regexp_replace(step, "~1", "/"), "~0", "~"))
 
 
-def trails_inside(node: Column) -> Column:
-    """How the trails of all that a node holds begin, and no others."""
-    steps = {"/": node.kind == "RECORD", _ELEMENT: node.kind == "ARRAY"}
-    return F.concat(node.trail, first_match(steps, "~."))
+def trails_inside(node: str) -> str:
+    """SQL for how the trails of all that a node holds begin, and no others."""
+    step = f"CASE {node}.kind WHEN 'RECORD' THEN '/' WHEN 'ARRAY' THEN '{_ELEMENT}' ELSE '~.' END"
+    return f"concat({node}.trail, {step})"
 
 
-def is_element(trail: Column) -> Column:
-    return trail.endswith(_ELEMENT)
+def is_element(trail: str) -> str:
+    """SQL for whether a node lies directly in an array."""
+    return f"endswith({trail}, '{_ELEMENT}')"
 
 
-def is_buried(trail: Column) -> Column:
-    """Whether a node lies somewhere inside an array that is directly in an array."""
-    return trail.contains(_ELEMENT * 2)
+def is_buried(trail: str) -> str:
+    """SQL for whether a node lies somewhere inside an array that is directly in an array."""
+    return f"contains({trail}, '{_ELEMENT * 2}')"
 
 
 def _kind(value: Any) -> str:
@@ -73,7 +78,7 @@ def _kind_sql(value: str) -> str:
     return rf"""CASE
         WHEN try_cast({value} AS struct<>) IS NOT NULL THEN 'RECORD'
         WHEN try_cast({value} AS array<struct<>>) IS NOT NULL THEN 'ARRAY'
-        ELSE aggregate(array(schema_of_variant({value})), '', (_, type) -> CASE type
+        ELSE aggregate(array(), schema_of_variant({value}), (type, _) -> type, type -> CASE type
             WHEN 'BIGINT' THEN 'INTEGER'
             WHEN 'STRING' THEN if(
                 {text} RLIKE r'\A(?:{_TIME_OR_DATE.pattern})\z'
@@ -89,14 +94,24 @@ def _kind_sql(value: str) -> str:
 def _level_by_level(first_level: str, next_level: str, start: str, add_level: str) -> Column:
     """Fold a document's levels into a result.
 
-    ``next_level`` and ``add_level`` can use ``walk.level`` and ``walk.result``. Two nested loops give more
-    levels than Spark's parser accepts, and few idle turns for a shallow document.
+    ``next_level`` and ``add_level`` can use ``walk.level`` and ``walk.result``.
     """
     step = f"named_struct('level', {next_level}, 'result', {add_level})"
-    for _ in range(2):
-        step = f"aggregate(sequence(1, 32), walk, (walk, _) -> if(size(walk.level) = 0, walk, {step}))"
+    stretch = f"aggregate(sequence(1, n_levels), walk, (walk, _) -> {step})"
     begun = f"named_struct('level', {first_level}, 'result', {start})"
-    return F.when(F.col(VARIANT).isNotNull(), F.expr(f"transform(array({begun}), walk -> {step}.result)[0]"))
+    go_on = f"(walk, n_levels) -> if(size(walk.level) = 0, walk, {stretch})"
+    walk = f"aggregate(array{_STRETCHES}, {begun}, {go_on})"
+    return F.when(F.col(VARIANT).isNotNull(), F.expr(walk).result)
+
+
+def shape() -> Column:
+    """The type of a parsed document as text, which is far cheaper than a walk. Null if it doesn't tell all.
+
+    Array elements are merged into one type. That tells which places hold which JSON types, unless
+    some place holds several.
+    """
+    merged = F.schema_of_variant(VARIANT)
+    return let(merged, lambda text: F.when(~text.contains("VARIANT"), text))
 
 
 def _payload_nodes(text: str) -> list[tuple]:
@@ -163,7 +178,9 @@ def array_faults() -> Column:
         "CAST(array() AS array<array<string>>)",
         f"concat(walk.result, filter(transform(walk.level, value -> {kinds}), kinds -> kinds IS NOT NULL))",
     )
-    contents = F.coalesce(walked, per_value(_array_contents, F.col(REFUSED), "array<array<string>>"))
+    is_faultless = ~shape().contains("ARRAY<ARRAY<")
+    refused = per_value(_array_contents, F.col(REFUSED), "array<array<string>>")
+    contents = F.coalesce(F.when(is_faultless, F.array()), walked, refused)
 
     def count(counts: Column, kinds: Column) -> Column:
         def json_type(kind: Column) -> Column:

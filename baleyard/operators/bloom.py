@@ -68,13 +68,13 @@ def might_contain(rows: DataFrame, blocks: DataFrame, name: str) -> DataFrame:
     )
 
 
-def prefilter(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+def prefilter(rows: DataFrame, key: str, wanted: DataFrame, n_wanted: int | None = None) -> DataFrame:
     """Drop most ``rows`` whose ``key`` is not in that column of ``wanted``, without moving any.
 
-    This goes before a join, so that rows without a partner are never shuffled. ``wanted`` is read
-    twice. What is broadcast has a fixed bound, however many keys there are.
+    This goes before a join, so that rows without a partner are never shuffled. ``wanted`` is counted
+    unless its number is given. What is broadcast has a fixed bound, however many keys there are.
     """
-    n_words = min(wanted.count() // _KEYS_PER_WORD + 1, _MOST_PREFILTER_WORDS)
+    n_words = min((n_wanted or wanted.count()) // _KEYS_PER_WORD + 1, _MOST_PREFILTER_WORDS)
     digest = F.xxhash64(key)
     word_no = F.shiftrightunsigned(digest, 24) % n_words
     distances = (F.shiftright(digest, start).bitwiseAND(63).cast("int") for start in range(0, 24, 6))

@@ -45,7 +45,7 @@ class ArchiveLines:
     """
 
     def __init__(self, table: DataFrame):
-        self.rows = spread(table, *LINE_KEY)
+        self.rows = spread(table, "object_id", F.expr("line_no div 64"))
         self._table = table
         self._block_lines = slice_rows(table.sparkSession)
         self._block = F.expr(f"line_no div {self._block_lines}")

@@ -1,7 +1,7 @@
 """Compare payloads with schemas, and derive schemas from payloads.
 
-Each payload becomes an array with the place and kind of each of its values. Violations are found within
-the row; the rest is aggregates.
+A payload is walked into an array with the place and kind of each of its values, unless something cheaper
+settles the question. Violations are found within the row; the rest is aggregates.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,11 +15,12 @@ from baleyard.functions.json_shapes import (
     payload_nodes,
     route_names,
     route_of,
+    shape,
     trails_inside,
 )
 from baleyard.functions.json_values import with_parsed
 from baleyard.functions.names import table_object
-from baleyard.functions.schema_documents import counting_columns
+from baleyard.functions.schema_patterns import conforming_pattern
 from baleyard.operators.gate import TABLE_KEY, declared_fields
 from baleyard.operators.joins import lookup
 from baleyard.workspace import materialize
@@ -30,14 +31,12 @@ CHECKED_TYPES = ("RECORD", "BOOLEAN", "INTEGER", "FLOAT", "TIMESTAMP", "DATE", "
 _FINDINGS = "array<struct<inside: string, field_path: string, violation: string>>"
 
 
-def fits(kind: Column, column_type: Column) -> Column:
-    """Whether a value of this kind may stand in a column of this type."""
-    return (
-        (kind == column_type)
-        | ((column_type == "FLOAT") & (kind == "INTEGER"))
-        | ((column_type == "STRING") & kind.isin("TIMESTAMP", "DATE"))
-        | ~column_type.isin(*CHECKED_TYPES)
-    )
+def fits(kind: str, column_type: str) -> str:
+    """SQL for whether a value of this kind may stand in a column of this type."""
+    return f"""({kind} = {column_type}
+        OR ({column_type} = 'FLOAT' AND {kind} = 'INTEGER')
+        OR ({column_type} = 'STRING' AND {kind} IN ('TIMESTAMP', 'DATE'))
+        OR {column_type} NOT IN {CHECKED_TYPES})"""
 
 
 def with_schema_id(rows: DataFrame, published: DataFrame) -> DataFrame:
@@ -51,21 +50,53 @@ def _with_nodes(lines: DataFrame) -> DataFrame:
     return with_parsed(lines, F.col("payload")).withColumn("nodes", payload_nodes())
 
 
-def _finding(node: Column) -> Column:
-    """A node with its ``violation``, which is empty for a container of an unchecked type. Null if it fits."""
-    declared, kind = F.col("declared")[node.field_path], node.kind
+def _violations_sql() -> str:
+    """SQL for the violations among ``nodes``, given the type and mode that are ``declared`` for each path.
 
-    def judged(_: Column, field: Column) -> Column:
-        needs_array = (field.mode == "REPEATED") & ~is_element(node.trail)
-        fitting = F.when(needs_array, kind == "ARRAY").otherwise(fits(kind, field.type))
-        opaque = kind.isin("RECORD", "ARRAY") & ~needs_array & ~field.type.isin(*CHECKED_TYPES)
-        return first_match(
-            {"undeclared": field.isNull(), "wrong_type": (kind != "NULL") & ~fitting, "": opaque}
-        )
+    Each node that breaks a rule is flagged, and with an empty violation each container of an unchecked
+    type. In the order of their trails, flagged nodes follow directly on their equals and on what encloses
+    them, so one pass leaves the outermost.
+    """
+    needs_array = f"(field.mode = 'REPEATED' AND NOT {is_element('node.trail')})"
+    violation = f"""aggregate(array(), declared[node.field_path], (field, _) -> field, field -> CASE
+        WHEN field IS NULL THEN 'undeclared'
+        WHEN node.kind = 'NULL' THEN NULL
+        WHEN {needs_array} THEN if(node.kind = 'ARRAY', NULL, 'wrong_type')
+        WHEN NOT {fits("node.kind", "field.type")} THEN 'wrong_type'
+        WHEN node.kind IN ('RECORD', 'ARRAY') AND field.type != 'RECORD' THEN '' END)"""
+    finding = (
+        f"struct({trails_inside('node')} AS inside, node.field_path AS field_path, {violation} AS violation)"
+    )
+    flagged = f"sort_array(filter(transform(nodes, node -> {finding}), found -> found.violation IS NOT NULL))"
+    last = "try_element_at(kept, -1)"
+    is_covered = (
+        f"found = {last} OR (startswith(found.inside, {last}.inside) AND found.inside != {last}.inside)"
+    )
+    outermost = f"""aggregate({flagged}, CAST(array() AS {_FINDINGS}),
+        (kept, found) -> if({is_covered}, kept, concat(kept, array(found))))"""
+    return f"""array_distinct(transform(filter({outermost}, found -> found.violation != ''),
+        found -> struct(found.field_path AS field_path, found.violation AS violation)))"""
+
+
+def _with_declared(lines: DataFrame, published: DataFrame) -> DataFrame:
+    """Add the ``declared`` fields to the payloads that their schema's pattern doesn't show to conform."""
+    fields = "filter(columns, field -> field.counts)"
+    traits = "struct(field.type AS type, field.mode AS mode)"
+    schemas = published.withColumn("pattern", conforming_pattern(F.col("columns"))).selectExpr(
+        "schema_id",
+        "pattern",
+        f"map_from_entries(transform({fields}, field -> (field.field_path, {traits}))) AS declared",
+    )
+    # Unlike RLIKE, this keeps a compiled pattern until a row brings another.
+    in_doubt = F.expr("if(regexp_instr(payload, pattern) = 0, declared, NULL)")
+    return lines.join(schemas, "schema_id", "left").withColumn("declared", in_doubt).drop("pattern")
 
-    violation = F.aggregate(F.array(declared), F.lit(""), judged)
-    return F.struct(
-        trails_inside(node).alias("inside"), node.field_path.alias("field_path"), violation.alias("violation")
+
+def _with_violations(lines: DataFrame) -> DataFrame:
+    nodes = F.when(F.col("declared").isNotNull(), payload_nodes())
+    walked = with_parsed(lines, F.col("payload")).withColumn("nodes", nodes)
+    return (
+        walked.select("*", computed_once({"violations": F.expr(_violations_sql())})).drop("nodes", "declared")
     )
 
 
@@ -73,35 +104,14 @@ def with_violations(lines: DataFrame, published: DataFrame) -> DataFrame:
     """Parse each payload ``with_schema_id``, and add its distinct ``violations`` with their field paths.
 
     A violation is ``undeclared`` or ``wrong_type``. Nothing inside such a value is reported, nor inside
-    a container of an unchecked type. Without a schema or a payload the array is null.
+    a container of an unchecked type. Where there is none, the array is null or empty.
     """
-    fields = counting_columns(F.col("columns"))
-    traits = F.transform(fields, lambda field: F.struct(field.type.alias("type"), field.mode.alias("mode")))
-    schemas = published.select("schema_id", F.map_from_arrays(fields.field_path, traits).alias("declared"))
-
-    def add_if_outermost(kept: Column, found: Column) -> Column:
-        """In the order of their trails, nodes follow directly on their equals and on what encloses them."""
-        last = F.try_element_at(kept, F.lit(-1))
-        is_enclosed = found.inside.startswith(last.inside) & (found.inside != last.inside)
-        return F.when(is_enclosed | (found == last), kept).otherwise(F.concat(kept, F.array(found)))
-
-    flagged = F.sort_array(
-        F.filter(F.transform("nodes", _finding), lambda found: found.violation.isNotNull())
-    )
-    kept = F.aggregate(flagged, F.array().cast(_FINDINGS), add_if_outermost)
-    outermost = F.filter(kept, lambda found: found.violation != "")
-    reported = F.array_distinct(F.transform(outermost, lambda found: found.dropFields("inside")))
-    return (
-        _with_nodes(lines)
-        .join(schemas, "schema_id", "left")
-        .select("*", computed_once({"violations": F.when(F.col("schema_id").isNotNull(), reported)}))
-        .drop("nodes", "declared")
-    )
+    return _with_violations(_with_declared(lines, published))
 
 
 def violations(lines: DataFrame, published: DataFrame, *kept: str) -> DataFrame:
     """One row per payload, ``field_path`` and ``violation``, with ``schema_id`` and the ``kept`` columns."""
-    checked = with_violations(lines.where(F.col("schema_id").isNotNull()), published)
+    checked = _with_violations(_with_declared(lines, published).where(F.col("declared").isNotNull()))
     return checked.select(*kept, "schema_id", F.inline("violations"))
 
 
@@ -110,11 +120,17 @@ def fill_rates(lines: DataFrame, published: DataFrame) -> DataFrame:
     values = F.filter("nodes", lambda node: ~node["kind"].isin("NULL", "ARRAY"))
     # Every line also counts under the empty route, which gives the totals in the same pass.
     routes = F.array_union(F.coalesce(F.transform(values["trail"], route_of), F.array()), F.array(F.lit("")))
+    # Payloads of one shape fill the same fields, so only one of them is walked.
+    examples = (
+        with_parsed(lines.where(F.col("schema_id").isNotNull()), F.col("payload"))
+        .groupBy("schema_id", F.coalesce(shape(), "payload").alias("shape"))
+        .agg(F.count("*").alias("count"), F.first("payload").alias("payload"))
+    )
     counts = (
-        _with_nodes(lines.where(F.col("schema_id").isNotNull()))
-        .select("schema_id", F.explode(routes).alias("route"))
+        _with_nodes(examples)
+        .select("schema_id", "count", F.explode(routes).alias("route"))
         .groupBy("schema_id", "route")
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
 
     def count_where(condition: str) -> Column:
@@ -136,7 +152,6 @@ def infer_fields(lines: DataFrame) -> DataFrame:
 
     ``routes`` has the JSON Pointers that spell a path: several only if member names hold dots.
     """
-    trail = F.col("trail")
     per_kind = [
         F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).alias(kind)
         for kind in CHECKED_TYPES
@@ -145,20 +160,20 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     commonest = first_match({kind: F.col(kind) == most for kind in CHECKED_TYPES})
     widened = F.when((commonest == "INTEGER") & (F.col("FLOAT") > 0), "FLOAT").otherwise(commonest)
     misfits = [
-        F.when(fits(F.lit(kind), F.col("type")), 0).otherwise(F.col(kind)) for kind in CHECKED_TYPES
+        F.expr(f"if({fits(repr(kind), 'type')}, 0, `{kind}`)") for kind in CHECKED_TYPES
     ]
     return (
         _with_nodes(lines.where(is_object(F.col("payload"))))
         .select("datatype", F.inline_outer("nodes"))
         .groupBy("datatype", "field_path", "trail", "kind")
         .count()
-        .where(~is_buried(trail) & F.expr("kind NOT IN ('NULL', 'ARRAY') AND field_path != 'raw'"))
+        .where(f"NOT {is_buried('trail')} AND kind NOT IN ('NULL', 'ARRAY') AND field_path != 'raw'")
         .groupBy("datatype", F.substr("field_path", F.lit(len("raw.") + 1)).alias("field_path"))
         .agg(
             *per_kind,
             F.sum("count").alias("n_values"),
-            F.sum(F.when(is_element(trail), F.col("count")).otherwise(0)).alias("n_elements"),
-            F.collect_set(route_of(trail)).alias("routes"),
+            F.sum(F.when(F.expr(is_element("trail")), F.col("count")).otherwise(0)).alias("n_elements"),
+            F.collect_set(route_of(F.col("trail"))).alias("routes"),
         )
         .withColumn("type", widened)
         .select(

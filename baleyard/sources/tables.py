@@ -2,7 +2,7 @@
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -73,7 +73,7 @@ def with_copy_id(scan: DataFrame) -> DataFrame:
     return scan.withColumn("copy_id", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
+def spread(scan: DataFrame, *keys: str | Column) -> DataFrame:
     """Deal a scan out by ``keys`` if it is too small to give most cores a split.
 
     Compressed JSON takes far longer to parse than to shuffle. A large table is left as it is.

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from baleyard.functions.json_shapes import array_faults, payload_nodes
 from baleyard.functions.json_values import REFUSED, VARIANT, is_invalid_json, with_json, with_parsed
+from baleyard.functions.schema_patterns import conforming_pattern
 from baleyard.functions.strict_json import loads
 from baleyard.operators.lines import parse_data_lines
+from baleyard.plans.inputs import Inputs
 from tests.brute_force.archive import DATA_COLUMNS, read_data_line
+from tests.brute_force.payloads import _violations
 from tests.brute_force.tools import INVALID, Record, parse
 from tests.odd_fleet import NOT_JSON, ODD_VALUES
 from tests.support import assert_same_rows, data_line
@@ -110,3 +113,21 @@ def test_the_last_repeated_member_counts_and_nothing_is_coerced(spark):
             (5, None, None, None),
         ],
     )
+
+
+def test_the_pattern_of_a_schema_passes_most_conforming_payloads_and_no_others(spark, odd):
+    schemas = {schema.schema_id: schema for schema in odd.registry.values()}
+    sound = [line for line in odd.checked_lines if line.fate == "loaded" and line.raw]
+    cases = {(line.schema_id, line.raw) for line in sound}
+    cases |= {(line.schema_id, text) for line in sound[::5] for text in mutations([line.raw], 300)}
+    verdicts = {
+        (schema_id, text): not any(_violations("raw", value, schemas[schema_id].fields))
+        for schema_id, text in cases
+        if (value := parse(text)) is not INVALID
+    }
+    patterns = Inputs(spark, odd.data_dir).published.withColumn(
+        "pattern", conforming_pattern(F.col("columns"))
+    )
+    rows = spark.createDataFrame(list(verdicts), "schema_id long, text string").join(patterns, "schema_id")
+    passed = [verdicts[row] for row in rows.where("text RLIKE pattern").select("schema_id", "text").collect()]
+    assert all(passed) and len(passed) > 0.7 * sum(verdicts.values()) and not all(verdicts.values())

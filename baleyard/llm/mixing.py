@@ -6,8 +6,8 @@
    minimize the squared differences between these totals and their targets.
 3. Each document is repeated by its rate, rounded up or down at random.
 
-Everything is a Spark expression. A step of the descent is one aggregate over narrow rows, and sends
-one number per domain to the driver. Nothing is grouped by domain, so a large one is no hot key.
+Everything is a Spark expression. A step of the descent is one aggregate over narrow rows, and gives
+one number per domain. Nothing is grouped by domain, so a large one is no hot key.
 """
 
 import math

@@ -127,8 +127,9 @@ class QualityModel:
         """Learn from the whole texts of documents that have a ``quality`` of 1 or 0 in ``labels``.
 
         The sample has at most ``max_rows`` texts, and fewer if their features would number over
-        ``max_indicators``, at four bytes each on the driver. Null labels are ignored, and an id with both
-        labels is good. With one class only, every text scores near that class; with no labels, one half.
+        ``max_indicators``, which are collected at four bytes each. Null labels are ignored, and an id
+        with both labels is good. With one class only, every text scores near that class; with no labels,
+        one half.
         """
         with scratch_scope(docs.sparkSession):
             sample = labelled_sample(docs, labels, F.col("quality").cast("boolean"), max_rows)

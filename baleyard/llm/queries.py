@@ -63,9 +63,9 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model(spark: SparkSession, data_dir: str) -> DomainModel:
     """A classifier whose domains are the languages of the labelled documents."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    reviewed = read_corpus_table(spark, data_dir, "labels").select("doc_id")
+    labelled = read_corpus_table(spark, data_dir, "labels").select("doc_id")
     languages = docs.select("doc_id", F.col("lang").alias("domain"))
-    return DomainModel.fit(docs, languages.join(reviewed, "doc_id", "left_semi"))
+    return DomainModel.fit(docs, languages.join(labelled, "doc_id", "left_semi"))
 
 
 def language_mix_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ A minimum-cost flow says how many bytes each old shard gives to each new one. Ea
 of consecutive rows. A file that lies in a single block is only listed anew; only the files that a block
 boundary runs through are rewritten. They are split where they are read, so no text is ever shuffled.
 
-The driver holds a few values for each shard and each file, as it does for any scan, and none for a row.
+Planning collects a few values for each shard and each file, as any scan does, and none for a row.
 """
 
 import re

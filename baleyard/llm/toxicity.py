@@ -5,7 +5,7 @@ not trust it more than it deserves on new texts. So the sample is cut into folds
 features are measured with a lexicon mined from the other folds. The calibration likewise sees only
 margins from trees that were fitted without the text.
 
-Texts stay on the executors. The driver gets the sample's features, and its counts of candidate terms.
+Texts stay on the executors. Only the sample's features and its counts of candidate terms are collected.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -28,6 +28,7 @@ from baleyard.workspace import scratch_scope
 TOXIC_FROM = 0.7
 
 _MOST_CANDIDATES = 20_000
+_MOST_CANDIDATE_HITS = 2_000_000
 _MOST_TERMS = 500
 
 # A candidate occurs in toxic texts at least this many times as often as in clean ones.
@@ -104,17 +105,19 @@ def _term_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _candidates(sample: DataFrame) -> np.ndarray:
-    """The terms that are most clearly commoner in toxic texts."""
+    """The terms that are most clearly commoner in toxic texts, up to a bound on their hits."""
     n_toxic, n_clean = sample.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     counted = sample.mapInArrow(_term_frequencies, "term long, n_toxic long, n_clean long")
     lift = F.sum("n_toxic") / (n_toxic + 1) / ((F.sum("n_clean") + 0.5) / (n_clean + 1))
     ranked = (
         counted.groupBy("term")
-        .agg(F.sum("n_toxic").alias("support"), lift.alias("lift"))
+        .agg(F.sum("n_toxic").alias("support"), lift.alias("lift"), F.sum("n_clean").alias("n_clean"))
         .where((F.col("support") > 1) & (F.col("lift") >= _LEAST_LIFT))
         .orderBy(F.desc(F.col("support") * F.log("lift")), "term")
     )
-    return np.array([row.term for row in ranked.take(_MOST_CANDIDATES)], np.int64).view(np.uint64)
+    best = np.array(ranked.selectExpr("term", "support + n_clean").take(_MOST_CANDIDATES), np.int64)
+    found, n_texts = best.reshape(-1, 2).T
+    return found[np.cumsum(n_texts) <= _MOST_CANDIDATE_HITS].view(np.uint64)
 
 
 def _candidate_hits(candidates: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

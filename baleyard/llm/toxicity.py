@@ -22,7 +22,7 @@ from baleyard.llm.calibration import Isotonic
 from baleyard.llm.runtime import prepare, texts_of
 from baleyard.llm.toxicity_features import feature_matrix, plain_words, terms
 from baleyard.llm.training import N_FOLDS, fold_of, labelled_sample, score_column
-from baleyard.llm.words import Lists, among, small_batches
+from baleyard.llm.words import Lists, Words, among, small_batches
 from baleyard.workspace import scratch_scope
 
 TOXIC_FROM = 0.7
@@ -37,6 +37,7 @@ _LEAST_LIFT = 4
 # A term joins the lexicon if it explains this many toxic texts, after twice the clean ones that it hits.
 _LEAST_GAIN = 1.4
 _CLEAN_PENALTY = 2
+_PASSAGE_WORDS = 100
 
 
 @dataclass(frozen=True)
@@ -88,8 +89,7 @@ class ToxicityModel:
         return docs.where(self.score(F.col("text")) < threshold)
 
 
-def _all_terms(texts: pa.Array) -> Lists:
-    words = plain_words(texts)
+def _all_terms(words: Words) -> Lists:
     per_word = np.column_stack(terms(words))
     return Lists(per_word.ravel(), words.bounds * per_word.shape[1]).where(per_word.ravel() != 0)
 
@@ -98,7 +98,7 @@ def _term_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in small_batches(batches):
         for label in (True, False):
             texts = batch["text"].filter(batch["label"].to_numpy(zero_copy_only=False) == label)
-            found, counts = np.unique(_all_terms(texts).distinct().values, return_counts=True)
+            found, counts = np.unique(_all_terms(plain_words(texts)).distinct().values, return_counts=True)
             yield pa.record_batch(
                 {"term": found.view(np.int64), "n_toxic": counts * label, "n_clean": counts * (not label)}
             )
@@ -122,30 +122,32 @@ def _candidates(sample: DataFrame) -> np.ndarray:
 
 def _candidate_hits(candidates: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        found = _all_terms(batch["text"])
+        words = plain_words(batch["text"])
+        found = _all_terms(words)
         hits = found.where(among(found.values, candidates))
-        holders = batch.select(["digest", "label"]).take(hits.owners)
-        yield holders.append_column("term", pa.array(hits.values.view(np.int64)))
+        holders = batch.select(["digest", "label"]).append_column("n_words", pa.array(words.hashes.sizes))
+        yield holders.take(hits.owners).append_column("term", pa.array(hits.values.view(np.int64)))
 
 
 def _mine_lexicons(sample: DataFrame) -> list[np.ndarray]:
     """A lexicon without each fold in turn, and last one from the whole sample."""
     found = sample.mapInArrow(
-        partial(_candidate_hits, _candidates(sample)), "digest long, label boolean, term long"
+        partial(_candidate_hits, _candidates(sample)), "digest long, label boolean, n_words long, term long"
     )
-    hits = found.groupBy("digest", "label", "term").count().toArrow().sort_by("digest")
+    hits = found.groupBy(*found.columns).count().toArrow().sort_by("digest")
     return [_cover(hits.filter(fold_of(hits["digest"]) != fold)) for fold in range(N_FOLDS + 1)]
 
 
 def _cover(hits: pa.Table) -> np.ndarray:
     """Greedily take the term that explains most of what is still unexplained in the toxic texts.
 
-    Each hit explains half of what is left. Words that merely occur beside the abuse thus lose their
-    worth as soon as the abuse itself is listed.
+    One hit per passage explains half of what is left. Words that merely occur beside the abuse thus lose
+    their worth as soon as the abuse itself is listed.
     """
     candidates, term_nos = np.unique(hits["term"].to_numpy(), return_inverse=True)
     texts, text_nos = np.unique(hits["digest"].to_numpy(), return_inverse=True)
-    is_toxic, strength = hits["label"].to_numpy(), 1 - 0.5 ** hits["count"].to_numpy()
+    n_passages = np.maximum(hits["n_words"].to_numpy() / _PASSAGE_WORDS, 1)
+    is_toxic, strength = hits["label"].to_numpy(), 1 - 0.5 ** (hits["count"].to_numpy() / n_passages)
     costs = _CLEAN_PENALTY * np.bincount(term_nos, strength * ~is_toxic, len(candidates))
     term_nos, text_nos, strength = term_nos[is_toxic], text_nos[is_toxic], strength[is_toxic]
     unexplained, chosen = np.ones(len(texts)), []

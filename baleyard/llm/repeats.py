@@ -117,14 +117,15 @@ class RepeatSearch:
         return lambda rows: self._address(*self._receive(rows), rows["group"][0].as_py(), n_sorted)
 
     def _settle(self, found: Occurrences) -> tuple[Occurrences, pa.Table]:
-        """The first occurrence of each hash, in the order given, and the report on the others."""
+        """The first occurrence of each hash, and the report on the others, both in the order given."""
         by_hash = np.argsort(found.hashes)
         is_new = run_starts(found.hashes[by_hash])
         repeated = by_hash[~(is_new & np.roll(is_new, -1))]
         repeated = repeated[np.lexsort(found.take(repeated)[::-1])]
         is_first = run_starts(found.hashes[repeated])
         first = repeated[is_first][np.cumsum(is_first) - 1]
-        elsewhere = found.doc_ids[repeated] != found.doc_ids[first]
+        elsewhere = np.flatnonzero(found.doc_ids[repeated] != found.doc_ids[first])
+        elsewhere = elsewhere[np.argsort(repeated[elsewhere])]
         remains = np.ones(len(by_hash), bool)
         remains[repeated[~is_first]] = False
         report = self.report(found.take(repeated[elsewhere]), found.take(first[elsewhere]))

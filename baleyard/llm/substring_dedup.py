@@ -13,6 +13,7 @@ factor's boundary is checked, and the parse goes on from the last window that li
 Hashes only choose blocks. Factors are compared word by word, so nothing is removed by a collision.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -30,6 +31,9 @@ from baleyard.operators.joins import lookup, salted_lookup
 # Only used to guess how many tasks the index needs.
 _BYTES_PER_WORD = 6
 
+# A block is cut only at so many places, which keeps the number of its different ranges small.
+_CUTS_PER_BLOCK = 16
+
 _RANGE = ["source_id", "first", "last"]
 _NEEDS = pa.schema(dict.fromkeys(["doc_id", "source_id", "block", "first", "last"], pa.int64()))
 _CUT = pa.schema({**dict.fromkeys(_RANGE, pa.int64()), "words": pa.binary()})
@@ -71,10 +75,12 @@ def _reference_blocks(texts: DataFrame, width: int, block_words: int) -> DataFra
     """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     index = RepeatSearch(partial(_windows, width=width), partial(_needs, block_words=block_words), _NEEDS)
+    grain = math.ceil(block_words / _CUTS_PER_BLOCK)
+    first, last = F.min("first"), F.max("last")
     needs = stored(
         index.run(texts, n_bytes // _BYTES_PER_WORD)
         .groupBy("doc_id", "source_id", "block")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .agg((first - first % grain).alias("first"), (last - last % grain + grain - 1).alias("last"))
     )
     # However many documents copy from a source, its length bounds the number of different ranges.
     ranges = stored(
@@ -94,11 +100,11 @@ def _windows(batch: pa.RecordBatch, width: int) -> Occurrences:
 
 
 def _needs(later: Occurrences, earlier: Occurrences, block_words: int) -> pa.Table:
-    """The first and last window that each document needs of each block."""
-    keys = {"doc_id": later.doc_ids, "source_id": earlier.doc_ids, "block": earlier.tags // block_words}
-    blocks = pa.table({**keys, "start": earlier.tags}).group_by(list(keys), use_threads=False)
-    needs = blocks.aggregate([("start", "min"), ("start", "max")])
-    return needs.select([*keys, "start_min", "start_max"]).rename_columns(_NEEDS.names)
+    """The first and last of each run of consecutive windows that a document needs of one block."""
+    blocks = earlier.tags // block_words
+    opens = run_starts(later.doc_ids, earlier.doc_ids, blocks, earlier.tags - np.arange(len(blocks)))
+    firsts = (column[opens] for column in (later.doc_ids, earlier.doc_ids, blocks, earlier.tags))
+    return pa.table([*firsts, earlier.tags[np.roll(opens, -1)]], schema=_NEEDS)
 
 
 def _cut_ranges(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

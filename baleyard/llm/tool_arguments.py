@@ -56,13 +56,24 @@ def _is_reference(value: Any) -> bool:
     return isinstance(value, dict) and len(value) == 1 and isinstance(value.get(REFERENCE), str)
 
 
-def references(value: Any) -> Iterator[str]:
-    """The ids of the calls whose results a value uses."""
+def _references(value: Any) -> Iterator[str]:
     if _is_reference(value):
         yield value[REFERENCE]
     elif isinstance(value, dict | list):
         for part in value.values() if isinstance(value, dict) else value:
-            yield from references(part)
+            yield from _references(part)
+
+
+def read_arguments(text: str | None) -> tuple[Any, list[str]]:
+    """A call's arguments, ``{}`` if it has none, and the ids of the calls whose results they use.
+
+    Raises ``ValueError`` for anything but strict JSON, and for nesting too deep to be checked.
+    """
+    try:
+        arguments = parse(text or "{}")
+        return arguments, sorted(set(_references(arguments)))
+    except RecursionError as error:
+        raise ValueError("the arguments are nested too deeply") from error
 
 
 def violations(value: Any, schema: dict | bool, path: str = "$") -> Iterator[str]:

@@ -5,8 +5,9 @@ identifier and moved right behind the message that made the call. The calls of a
 topological order, so that each follows those whose results it uses. Arguments are checked against the
 tools' schemas, and everything is written as canonical JSON. Nothing is dropped; faults are listed.
 
-No step holds a whole conversation. Links are found per identifier, ordering per message, positions by a
-sliced running count, and a long conversation is written in parts.
+All linking is done on outlines that hold no text. A text is shuffled twice: to learn its position, and to
+join its neighbours. No step holds a whole conversation: links are found per identifier, order per message,
+positions by a sliced running count, and a long conversation is written in parts.
 """
 
 import heapq
@@ -16,21 +17,24 @@ from contextlib import suppress
 from graphlib import CycleError, TopologicalSorter
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from baleyard.functions.arrow import per_value
 from baleyard.llm.runtime import prepare, stored, stores_result
-from baleyard.llm.tool_arguments import canonical, parse, references, violations
-from baleyard.operators.joins import lookup, salted_lookup
+from baleyard.llm.tool_arguments import canonical, parse, read_arguments, violations
+from baleyard.operators.joins import lookup, salted_lookup, union_all
 from baleyard.operators.sequences import sequences
 
 CALLS = "array<struct<id: string, name: string, arguments: string>>"
 
 _MESSAGE = f"conv_id long, turn long, role string, text string, tool_calls {CALLS}, tool_call_id string"
-_CHECKED = "arguments string, needs array<string>, faults array<struct<kind: string, detail: string>>"
-_RENDERED = "json string, n_messages int, faults array<struct<turn: long, call_id: string, kind: string, detail: string>>"
+_CHECKED = "needs array<string>, faults array<struct<kind: string, detail: string>>"
+_ARRANGED = (
+    "call_order array<int>, results array<binary>,"
+    " faults array<struct<turn: long, call_id: string, kind: string, detail: string>>"
+)
 _LINK = ["conv_id", "call_id"]
 
 
@@ -53,37 +57,30 @@ def format_chats(messages: DataFrame, tools: DataFrame, part_turns: int = 256) -
     where they were logged, ``orphan_result`` and ``repeated_result``.
     """
     prepare(messages.sparkSession)
-    rows = stored(_distinct_messages(messages))
-    calls = stored(_checked_calls(rows, tools))
-    results = rows.where(F.col("call_id").isNotNull())
+    rows = _identified(messages)
+    outlines = stored(rows.drop("text").distinct())
+    calls = stored(_checked_calls(outlines, tools))
+    results = outlines.where(F.col("call_id").isNotNull()).drop("tool_calls")
     links = stored(_links(calls, results))
 
-    answered = links.select(*_LINK, F.col("result.place").alias("linked_result"))
-    unlinked = salted_lookup(results, answered, _LINK, ["place"]).where(
-        ~F.col("place").eqNullSafe(F.col("linked_result"))
+    unlinked = salted_lookup(results, links, _LINK, ["place"]).where("result IS DISTINCT FROM place")
+    placed = union_all(outlines.where(F.col("call_id").isNull()), unlinked)
+    outline = F.struct(
+        "place.turn", "place.role", "call_id", F.expr("result IS NOT NULL AS is_repeat"), "calls", "others"
     )
-    placed = rows.where(F.col("call_id").isNull()).unionByName(unlinked, allowMissingColumns=True)
-    message = F.struct(
-        "place.turn",
-        "place.role",
-        "text",
-        "call_id",
-        F.col("linked_result").isNotNull().alias("is_repeat"),
-        "calls",
-        "others",
-    )
-    rendered = (
+    uses_tools = F.expr("calls IS NOT NULL OR call_id IS NOT NULL OR place.role = 'tool'")
+    arranged = (
         lookup(placed, _calls_by_message(calls, links), ["place"])
-        .withColumn("rendered", per_value(_render, message, _RENDERED))
-        .select("conv_id", "place", "n_calls", "n_linked", "rendered.*")
+        .withColumn("arranged", per_value(_arrange, F.when(uses_tools, outline), _ARRANGED))
+        .select("conv_id", "place", "arranged.*")
     )
-    return _assemble(stored(rendered), part_turns)
+    return _assemble(_positions(stored(arranged), part_turns), rows)
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
+def _identified(messages: DataFrame) -> DataFrame:
     """Add ``place``, which orders and identifies messages, and ``call_id`` where one is a result."""
     absent = {name: F.lit(None) for name in ("tool_calls", "tool_call_id") if name not in messages.columns}
-    typed = messages.withColumns(absent).to(StructType.fromDDL(_MESSAGE)).distinct()
+    typed = messages.withColumns(absent).to(StructType.fromDDL(_MESSAGE))
     digest = F.unhex(F.md5(F.to_json(F.struct("*"))))
     calls = F.coalesce(F.array_compact("tool_calls"), F.array().cast(CALLS))
     return typed.select(
@@ -95,39 +92,31 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def _checked_calls(rows: DataFrame, tools: DataFrame) -> DataFrame:
-    schemas = tools.where(F.col("name").isNotNull()).groupBy("name").agg(
-        F.max("parameters").alias("parameters")
-    )
-    listed = rows.select("conv_id", "place", F.posexplode("tool_calls").alias("call_no", "call"))
-    calls = listed.select(
-        "conv_id", "place", "call_no", F.col("call.id").alias("call_id"), "call.name", "call.arguments"
-    )
-    described = salted_lookup(calls, schemas, ["name"], ["place"])
+def _checked_calls(outlines: DataFrame, tools: DataFrame) -> DataFrame:
+    schemas = tools.where("name IS NOT NULL").groupBy("name").agg(F.max("parameters").alias("parameters"))
+    listed = outlines.select("conv_id", "place", F.posexplode("tool_calls").alias("call_no", "call"))
+    described = salted_lookup(listed.select("*", "call.*").drop("call"), schemas, ["name"], ["place"])
     checked = described.withColumn(
         "checked", per_value(_check, F.struct("arguments", "parameters"), _CHECKED)
     )
-    return checked.select("conv_id", "place", "call_no", "call_id", "name", "checked.*")
+    return checked.selectExpr("conv_id", "place", "call_no", "id AS call_id", "checked.*")
 
 
-def _check(call: Mapping[str, str | None]) -> tuple[str, list[str], list[tuple[str, str | None]]]:
-    """A call's canonical arguments, the ids that they refer to, and its faults. No arguments are ``{}``."""
+def _check(call: Mapping[str, str | None]) -> tuple[list[str], list[tuple[str, str | None]]]:
+    """The ids that a call's arguments refer to, and their faults."""
     try:
-        arguments = parse(call["arguments"] or "{}")
-        spelled, needs = canonical(arguments), sorted(set(references(arguments)))
-    except (ValueError, RecursionError):
-        return canonical(call["arguments"]), [], [("malformed_arguments", None)]
+        arguments, needs = read_arguments(call["arguments"])
+    except ValueError:
+        return [], [("malformed_arguments", None)]
     if call["parameters"] is None:
         faults = [("unknown_tool", None)]
     else:
         try:
-            faults = [
-                ("invalid_arguments", _storable(at))
-                for at in violations(arguments, parse(call["parameters"]))
-            ]
+            broken = violations(arguments, parse(call["parameters"]))
+            faults = [("invalid_arguments", _storable(place)) for place in broken]
         except (ValueError, TypeError, AttributeError, RecursionError, re.error):
             faults = [("broken_schema", None)]
-    return spelled, list(map(_storable, needs)), faults
+    return list(map(_storable, needs)), faults
 
 
 def _storable(text: str) -> str:
@@ -137,43 +126,26 @@ def _storable(text: str) -> str:
 
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     """Each identifier's first ``caller`` and first ``result``. Both sides of the join have one row a key."""
-    callers = calls.where(F.col("call_id").isNotNull()).groupBy(*_LINK).agg(
-        F.min(F.struct("place", "call_no")).alias("caller")
-    )
-    answers = results.groupBy(*_LINK).agg(F.min(F.struct("place", "text")).alias("result"))
+    named = calls.where(F.col("call_id").isNotNull())
+    callers = named.groupBy(*_LINK).agg(F.min(F.struct("place", "call_no")).alias("caller"))
+    answers = results.groupBy(*_LINK).agg(F.min("place").alias("result"))
     return lookup(callers.hint("shuffle_hash"), answers, _LINK)
 
 
 def _calls_by_message(calls: DataFrame, links: DataFrame) -> DataFrame:
-    """Gather the calls of each message again, with their results and the messages that they refer to."""
+    """Gather each message's ``calls`` with their results, and the ``others`` that they refer to."""
     needed = calls.select("conv_id", "place", F.explode("needs").alias("call_id"))
     resolved = salted_lookup(needed, links.drop("result"), _LINK, ["place"], "inner")
-    elsewhere = resolved.where(F.col("caller.place") != F.col("place")).groupBy("place")
-    others = elsewhere.agg(
-        F.collect_set(
-            F.struct("call_id", (F.col("caller.place") < F.col("place")).alias("is_earlier"))
-        ).alias("others")
+    other = F.struct("call_id", F.expr("caller.place < place AS is_earlier"))
+    others = resolved.where("caller.place != place").groupBy("place").agg(
+        F.collect_set(other).alias("others")
     )
 
     is_first = F.col("caller").eqNullSafe(F.struct("place", "call_no"))
-    is_linked = is_first & F.col("result").isNotNull()
-    result = F.struct("result.text", (F.col("result.place.turn") < F.col("place.turn")).alias("is_early"))
-    call = F.struct(
-        "call_no",
-        "call_id",
-        "name",
-        "arguments",
-        "needs",
-        "faults",
-        is_first.alias("is_first"),
-        F.when(is_linked, result).alias("result"),
-    )
-    gathered = salted_lookup(calls, links, _LINK, ["place"]).groupBy("place").agg(
-        F.collect_list(call).alias("calls"),
-        F.count("*").alias("n_calls"),
-        F.count_if(is_linked).alias("n_linked"),
-    )
-    return gathered.join(others, "place", "left")
+    link = [is_first.alias("is_first"), F.when(is_first, F.col("result")).alias("result")]
+    call = F.struct("call_no", "call_id", "needs", "faults", *link)
+    linked = salted_lookup(calls, links, _LINK, ["place"])
+    return linked.groupBy("place").agg(F.collect_list(call).alias("calls")).join(others, "place", "left")
 
 
 def topological_order(needs: Sequence[Sequence[int]]) -> tuple[list[int], list[int]]:
@@ -199,8 +171,10 @@ def _ordered_calls(message: Mapping[str, Any]) -> list[dict]:
     for call in calls:
         if not call["is_first"]:
             call["faults"].append({"kind": "missing_id" if call["call_id"] is None else "repeated_id"})
-        elif call["result"] is None or call["result"]["is_early"]:
-            call["faults"].append({"kind": "early_result" if call["result"] else "unanswered"})
+        elif call["result"] is None:
+            call["faults"].append({"kind": "unanswered"})
+        elif None not in (turns := (call["result"]["turn"], message["turn"])) and turns[0] < turns[1]:
+            call["faults"].append({"kind": "early_result"})
         call["faults"] += [
             {"kind": "forward_reference" if need in is_earlier else "unknown_reference", "detail": need}
             for need in call["needs"]
@@ -211,44 +185,56 @@ def _ordered_calls(message: Mapping[str, Any]) -> list[dict]:
     return [calls[number] for number in (*order, *stuck)]
 
 
-def _render(message: Mapping[str, Any]) -> tuple[str, int, list[dict]]:
-    """The JSON of a message and of its calls' results, how many messages that makes, and their faults."""
+def _arrange(message: Mapping[str, Any]) -> tuple[list[int], list[bytes], list[dict]]:
+    """The order of a message's calls, the digests of the results that follow it, and all their faults."""
     calls, turn = _ordered_calls(message), message["turn"]
     faults = [
         {"turn": turn, "call_id": call["call_id"], **fault} for call in calls for fault in call["faults"]
     ]
-    members = {"content": canonical(message["text"]), "role": canonical(message["role"])}
-    if calls:
-        written = (
-            _object(arguments=c["arguments"], id=canonical(c["call_id"]), name=canonical(c["name"]))
-            for c in calls
-        )
-        members["tool_calls"] = f"[{','.join(written)}]"
-    elif message["call_id"] is not None or message["role"] == "tool":
-        members["tool_call_id"] = canonical(message["call_id"])
+    if not calls:
         kind = "repeated_result" if message["is_repeat"] else "orphan_result"
         faults.append({"turn": turn, "call_id": message["call_id"], "kind": kind})
-    results = [
-        canonical({"content": call["result"]["text"], "role": "tool", "tool_call_id": call["call_id"]})
-        for call in calls
-        if call["result"]
-    ]
-    return ",".join([_object(**members), *results]), 1 + len(results), faults
+    results = [call["result"]["digest"] for call in calls if call["result"]]
+    return [call["call_no"] for call in calls], results, faults
 
 
-def _object(**members: str) -> str:
-    """The canonical JSON of an object whose members are canonical JSON already."""
-    return "{" + ",".join(f'"{name}":{members[name]}' for name in sorted(members)) + "}"
+def _positions(arranged: DataFrame, part_turns: int) -> DataFrame:
+    """Each message's ``digest`` and ``part``. A result is some ``step`` behind its call's ``position``."""
+    numbered = sequences(arranged, ["conv_id"], ["place"]).running({"position": ("sum", F.lit(1))}).rows
+    digests = F.array_prepend(F.coalesce("results", F.array()), F.col("place.digest"))
 
+    def follower(digest: Column, step: Column) -> Column:
+        own = (F.when(step == 0, F.col(name)).alias(name) for name in ("call_order", "faults"))
+        return F.struct(digest.alias("digest"), step.alias("step"), *own)
 
-def _assemble(rendered: DataFrame, part_turns: int) -> DataFrame:
-    numbered = sequences(rendered, ["conv_id"], ["place"]).running({"position": ("sum", F.lit(1))}).rows
-    parts = numbered.groupBy("conv_id", F.floor((F.col("position") - 1) / part_turns).alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("position", "json", "faults"))).alias("turns"),
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_messages", "n_calls", "n_linked")),
-    )
-    faults = F.flatten("turns.faults")
-    record = F.concat(F.lit('{"messages":['), F.array_join("turns.json", ","), F.lit("]}"))
-    return (
-        parts.withColumns({"is_valid": F.size(faults) == 0, "faults": faults, "json": record}).drop("turns")
+    part = F.floor((F.col("position") - 1) / part_turns).alias("part")
+    return numbered.select("conv_id", part, "position", F.inline(F.transform(digests, follower)))
+
+
+def _render(message: Mapping[str, Any]) -> str:
+    members = {"content": message["text"], "role": message["role"]}
+    if message["tool_calls"]:
+        members["tool_calls"] = [message["tool_calls"][number] for number in message["call_order"]]
+        for call in members["tool_calls"]:
+            with suppress(ValueError):
+                call["arguments"], _ = read_arguments(call["arguments"])
+    elif message["call_id"] is not None or message["role"] == "tool":
+        members["tool_call_id"] = message["call_id"]
+    return canonical(members)
+
+
+def _assemble(positions: DataFrame, rows: DataFrame) -> DataFrame:
+    body = F.struct("place.role", "text", "tool_calls", "call_id")
+    bodies = rows.groupBy("place.digest").agg(F.first(body).alias("body"))
+    rendered = per_value(_render, F.col("body").withField("call_order", F.col("call_order")), "string")
+    messages = positions.join(bodies.hint("merge"), "digest").withColumn("json", rendered)
+    parts = messages.groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_list(F.struct("position", "step", "json", "faults"))).alias("messages"),
+        F.count("*").alias("n_messages"),
+        F.coalesce(F.sum(F.array_size("call_order")), F.lit(0)).alias("n_calls"),
+        F.count_if(F.col("step") > 0).alias("n_linked"),
     )
+    faults = F.flatten(F.array_compact("messages.faults"))
+    record = F.concat(F.lit('{"messages":['), F.array_join("messages.json", ","), F.lit("]}"))
+    written = {"is_valid": F.size(faults) == 0, "faults": faults, "json": record}
+    return parts.withColumns(written).drop("messages")

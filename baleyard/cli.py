@@ -6,6 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,9 +23,12 @@ _OPTION_FORMS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions that take a session and ``data_dir`` and return a DataFrame."""
-    modules = [
+def jobs(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that take a session and ``data_dir`` and return a DataFrame.
+
+    They are looked for in ``modules``, or else in all those of the archive's plans and streams.
+    """
+    modules = modules or [
         importlib.import_module(module.name)
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
@@ -34,16 +38,17 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
+        and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
         and inspect.signature(function).return_annotation is DataFrame
     }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     """A subcommand per job, with the job's parameters as its arguments."""
     parser = argparse.ArgumentParser(prog="baleyard")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(jobs(*modules).items()):
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -60,8 +65,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
+    options = vars(_parser(modules).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     logging.basicConfig()
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -49,12 +49,15 @@ _RESULT = pa.schema(
 )
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 13, block_words: int = 256) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_words: int = 13, block_words: int = 256, keep_layout: bool = False
+) -> DataFrame:
     """Remove each word that lies in ``min_words`` consecutive ones which a smaller ``doc_id`` also has.
 
     Words are separated by ASCII whitespace and compared exactly, on the input rather than on what is
     left. Each row gives ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` (from word
-    ``start`` up to but without ``end``) and ``kept_text``, the other words joined by spaces.
+    ``start`` up to but without ``end``) and ``kept_text``, the other words joined by spaces, or with
+    ``keep_layout`` followed by their own whitespace.
 
     A null or empty text has no words, and a text of any length is parsed whole. Repeats inside one
     document stay. Rows that share an id remove nothing from each other, and each has its own result.
@@ -63,7 +66,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, block_words:
     texts = texts_of(docs)
     blocks = _reference_blocks(texts.where(F.col("doc_id").isNotNull()), min_words, block_words)
     paired = lookup(texts, blocks.hint("merge"), ["doc_id"])
-    parsed = paired.mapInArrow(partial(_parse, width=min_words), from_arrow_schema(_RESULT))
+    parsed = paired.mapInArrow(partial(_parse, min_words, keep_layout), from_arrow_schema(_RESULT))
     return parsed.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
@@ -121,14 +124,15 @@ def _cut_ranges(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Re
         yield pa.record_batch([batch["doc_id"].take(owners), first, last, cut], _CUT)
 
 
-def _parse(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _parse(width: int, keep_layout: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = Words(batch["text"])
         removed = np.zeros(len(words.starts), bool)
         for start, length in _factors(batch, words, width):
             removed[start : start + length] = True
         marks = words.per_word(removed)
-        columns = [batch["doc_id"], marks.sizes, marks.sums(), _spans(marks), words.joined(~removed)]
+        kept = words.without(removed) if keep_layout else words.joined(~removed)
+        columns = [batch["doc_id"], marks.sizes, marks.sums(), _spans(marks), kept]
         yield pa.record_batch(columns, _RESULT.names).cast(_RESULT)
 
 

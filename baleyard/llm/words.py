@@ -170,6 +170,17 @@ class Words:
         words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
         return words_and_gaps.take(np.arange(0, len(edges) - 1, 2))
 
+    def without(self, removed: np.ndarray) -> pa.Array:
+        """For each text, its bytes except the ``removed`` words and the whitespace that follows them."""
+        text_ends = self.text_bounds[1:] - 1
+        following = np.append(self.starts[1:], len(self.content))[: len(removed)]
+        steps = np.zeros(len(self.content), np.int8)
+        steps[self.starts[removed]] += 1
+        steps[np.minimum(following, np.repeat(text_ends, np.diff(self.bounds)))[removed]] -= 1
+        kept = np.cumsum(steps, dtype=np.int8) == 0
+        spans = map(slice, self.text_bounds, text_ends)
+        return pa.array([self.bytes[span][kept[span]].tobytes() for span in spans], pa.binary())
+
     def joined(self, keep: np.ndarray | None = None) -> pa.Array:
         """For each text, the bytes of its words, or of those to ``keep``, with one space between them."""
         words, bounds = self.spelled(), self.bounds

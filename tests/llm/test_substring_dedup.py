@@ -55,6 +55,14 @@ def test_a_tiny_vocabulary_where_factors_overlap_everywhere(spark, n_kinds, widt
     assert_exact(spark, rows, width, block_words=7)
 
 
+def test_the_layout_of_what_stays_can_be_kept(spark):
+    texts = (
+        {"a b c": "a b c", " é\n\na  b c\ty\n": " é\n\ny\n", "x a b c ": "x ", "a b c\n": "", " \n": " \n"}
+    )
+    result = remove_repeated_passages(frame(spark, list(enumerate(texts)), 2), 3, keep_layout=True)
+    assert [row.kept_text for row in sorted(result.collect())] == list(texts.values())
+
+
 def test_no_rows(spark):
     assert_exact(spark, [])
 

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -15,6 +17,8 @@ quickly = settings(deadline=None, database=None, derandomize=True)
 def test_words_and_their_hashes_match_a_regular_expression(texts):
     words, expected = Words(pa.array(texts, pa.string())), [words_of(text) for text in texts]
     assert words.joined().to_pylist() == [" ".join(found).encode() for found in expected]
+    blanks = [re.match(r"[ \t-\r]*", text or "")[0].encode() for text in texts]
+    assert words.without(np.ones(len(words.starts), bool)).to_pylist() == blanks
     flat, hashes = sum(expected, []), words.hashes.values.tolist()
     assert len(set(flat)) == len(set(hashes)) == len(set(zip(flat, hashes, strict=True)))
 

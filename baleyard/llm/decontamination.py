@@ -148,18 +148,15 @@ def _likely_hits(texts: DataFrame, index: DataFrame, seeds: SpacedSeeds) -> Data
 def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     start, length = F.col("at") - F.col("offset"), F.size("window")
     in_context = start - F.col("context_at")
-    substitutions = sum(
-        F.when(F.get("window", n) != F.get("context", in_context + n), 1).otherwise(0)
-        for n in range(seeds.window)
-    )
+    differing = (F.get("window", n) != F.get("found", n) for n in range(seeds.window))
+    substitutions = sum(F.when(differs, 1).otherwise(0) for differs in differing)
     allowed = F.when(length == seeds.window, seeds.substitutions).otherwise(0)
-    fits = (start >= 0) & (in_context + length <= F.size("context"))
-    return hits.where(fits & (substitutions <= allowed)).select(
-        "doc_id",
-        "item_id",
-        start.alias("start"),
-        (start + length).alias("end"),
-        substitutions.alias("substitutions"),
+    return (
+        hits.where((start >= 0) & (in_context + length <= F.size("context")))
+        .select("*", computed_once({"found": F.slice("context", in_context + 1, length)}))
+        .select("*", computed_once({"substitutions": substitutions}))
+        .where(F.col("substitutions") <= allowed)
+        .select("doc_id", "item_id", start.alias("start"), (start + length).alias("end"), "substitutions")
     )
 
 

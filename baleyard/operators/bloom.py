@@ -11,6 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from baleyard.operators.joins import salted_lookup
+from baleyard.workspace import materialize
+
 _BLOCK_BITS = 32768
 
 # 16 bits and 5 probes per key give about 0.14% false positives.
@@ -61,11 +64,8 @@ def might_contain(rows: DataFrame, blocks: DataFrame, name: str) -> DataFrame:
         return F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), (position % 8).cast("int")) == 1
 
     found = F.coalesce(F.least(*map(is_set, _positions(digest))), F.lit(False))
-    return (
-        rows.select("*", _block(digest, n_blocks))
-        .join(blocks, "block_no", "left")
-        .select(*rows.columns, found.alias(name))
-    )
+    asking = materialize(rows.select("*", _block(digest, n_blocks)))
+    return salted_lookup(asking, blocks, ["block_no"], rows.columns).select(*rows.columns, found.alias(name))
 
 
 def prefilter(rows: DataFrame, key: str, wanted: DataFrame, n_wanted: int | None = None) -> DataFrame:

@@ -169,7 +169,8 @@ def test_a_file_rewritten_since_its_listing_is_not_released(spark, tables, tmp_p
     assert root.exists(name)
 
 
-def test_the_watcher_takes_old_and_new_files_once_across_a_restart(spark, tables, tmp_path, out_dir):
+def test_the_watcher_takes_each_file_once_across_a_restart(spark, tables, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr("baleyard.streaming.watcher._SCANS_PER_CYCLE", 2)
     root, archive = Folder(str(tmp_path / "spool")), Archive(spark, out_dir)
     settings = Inputs(spark, tables(agents=[agent()])).settings
     for name, content in {"_a.json": b"{}", "bad.json": b"{", "note.txt": b"{}", "nil.json": b""}.items():
@@ -187,7 +188,7 @@ def test_the_watcher_takes_old_and_new_files_once_across_a_restart(spark, tables
         (tmp_path / "late").write_bytes(b"[1]")
         os.utime(tmp_path / "late", (0, 0))
         (tmp_path / "late").rename(late)
-        wait_for_batches(query, 2)
+        wait_for_batches(query, 4)
     watcher.flush()
     assert_same_rows(folder_report(archive, root, settings), [(1, "rtt1", 2, 5, 1, 2, 2)])
 

@@ -29,12 +29,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: Column, max_rows:
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_rows)
     )
-    sample = texts.join(F.broadcast(stored(drawn)), "doc_id").groupBy("doc_id", "label").agg(
-        F.max("text").alias("text")
-    )
+    labelled = texts.join(F.broadcast(stored(drawn)), "doc_id")
+    sample = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text")).drop("doc_id").distinct()
     # Few bytes can be much work here, so the sample is spread over all cores whatever its size.
-    spread = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
-    return stored(spread.select("text", "label").distinct().withColumn("digest", F.xxhash64("text")))
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    return stored(sample.withColumn("digest", F.xxhash64("text")).repartition(n_cores, "digest"))
 
 
 def fold_of(digests: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -18,11 +18,11 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     salts = Salts(edges, ["near"])
-    bucketed = salts.deal(edges.select("near", "far"), ["far"]).repartition(task_count(spark), *salts.keys)
+    dealt = salts.deal(edges.select("near", "far"), ["far"]).repartition(task_count(spark), *salts.keys)
     folder, levels = scratch_folder(spark), []
     found = sources.select("address", F.lit(0).alias("hops"), F.col("address").alias("source"))
     reader = spark.read.schema(found.schema).option("recursiveFileLookup", True)
-    bucketed.persist()
+    bucketed = dealt.sortWithinPartitions(*salts.keys).persist()
     try:
         while True:
             size = Observation()
@@ -33,7 +33,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
                 return reached
             starts = salts.copy(frontier.withColumnRenamed("address", "near"))
             found = (
-                bucketed.join(starts.hint("shuffle_hash"), salts.keys)
+                bucketed.join(starts, salts.keys)
                 .groupBy(F.col("far").alias("address"))
                 .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
                 .join(reached, "address", "left_anti")

@@ -20,10 +20,11 @@ from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import partial
 from hashlib import blake2b
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -47,6 +48,7 @@ _PROFILE = pa.schema(
     }
 )
 _SHARED = pa.schema(dict.fromkeys(["signature", "doc_id", "band", "earlier_id"], pa.int64()))
+_PAIR = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64(), "similarity": pa.float64()})
 
 _BLOCK_BYTES = 2 * 2**20
 _TASK_BYTES = 128 * 2**20
@@ -69,19 +71,32 @@ def near_duplicate_classes(
     without an id has a null component. No rows give no rows.
     """
     similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator(10**6))
-    texts = texts_of(docs)
-    profiles = stored(texts.mapInArrow(partial(_profiles, similarity), from_arrow_schema(_PROFILE)))
-    linkable = profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    linkable = stored(salted_lookup(linkable, firsts, ["digest"], ["doc_id"]).drop("digest"))
-    originals = linkable.where(F.col("doc_id") == F.col("first_id"))
-    copies = linkable.where(F.col("doc_id") != F.col("first_id")).select("doc_id", "first_id")
+    found = _candidates(docs, similarity)
+    links = _links(found.members, found.texts, similarity, block_docs)
+    return _labelled(found.sizes, connected_components(links.union(found.copies)))
 
-    mere_copies = stored(copies.join(originals, "doc_id", "left_anti"))
-    different = without_ids(texts.where(F.col("doc_id").isNotNull()), mere_copies)
-    links = _links(_cells(different, originals, similarity), texts, similarity, block_docs)
-    components = connected_components(links.union(copies))
-    return _labelled(profiles.select("doc_id", "n_shingles"), components)
+
+@stores_result
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_docs: int = 512
+) -> DataFrame:
+    """The links behind ``near_duplicate_classes``: ``doc_id``, a smaller ``other_id``, and ``similarity``.
+
+    Of documents with equal sets the smallest stands for all, and the others are linked only to it. Between
+    different sets every link is listed, so where groups of near copies are large, prefer the classes.
+    """
+    similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator(10**6))
+    found = _candidates(docs, similarity)
+
+    def link(tile: pa.Table) -> pa.Table:
+        ids = tile["doc_id"].to_numpy()
+        pairs = similarity.similar_pairs(similarity.sets(tile["text"]), ids)
+        links = [(*sorted(ids[[row, other]], reverse=True), share) for row, other, share in pairs]
+        return pa.Table.from_struct_array(pa.array(links, pa.struct(_PAIR)))
+
+    tiles = _open_tiles(found.members.withColumn("component_id", F.col("doc_id")), block_docs)
+    pairs = _filled(tiles, found.texts).applyInArrow(link, from_arrow_schema(_PAIR))
+    return pairs.union(found.copies.withColumn("similarity", F.lit(1.0))).distinct()
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -99,6 +114,32 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return kept.union(with_ids(docs, repeated).groupBy("doc_id").agg(first).select("first.*"))
 
 
+class _Candidates(NamedTuple):
+    """Each row's set size; each copy with its first id; the ``_cells``; and the texts of their members."""
+
+    sizes: DataFrame
+    copies: DataFrame
+    members: DataFrame
+    texts: DataFrame
+
+
+def _candidates(docs: DataFrame, similarity: Similarity) -> _Candidates:
+    texts = texts_of(docs)
+    profiles = stored(texts.mapInArrow(partial(_profiles, similarity), from_arrow_schema(_PROFILE)))
+    linkable = profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    linkable = stored(salted_lookup(linkable, firsts, ["digest"], ["doc_id"]).drop("digest"))
+    originals = linkable.where(F.col("doc_id") == F.col("first_id"))
+    copies = linkable.where(F.col("doc_id") != F.col("first_id")).select("doc_id", "first_id")
+
+    mere_copies = stored(copies.join(originals, "doc_id", "left_anti"))
+    members = _cells(
+        without_ids(texts.where(F.col("doc_id").isNotNull()), mere_copies), originals, similarity
+    )
+    member_texts = stored(with_ids(texts, stored(members.select("doc_id").distinct())).distinct())
+    return _Candidates(profiles.select("doc_id", "n_shingles"), copies, members, member_texts)
+
+
 def _profiles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each set's size and digest, and how many filled segments of each of its sketches it can do without."""
     for batch in small_batches(batches):
@@ -168,7 +209,6 @@ def _tile(row: Column, column: Column) -> Column:
 
 def _links(members: DataFrame, texts: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:
     """Pairs of ids that connect the same documents as all similar pairs within the cells."""
-    texts = stored(with_ids(texts, stored(members.select("doc_id").distinct())).distinct())
     cells = members.groupBy("cell").agg(_n_blocks(block_docs, F.lit(True)).alias("n_blocks"))
     members = stored(salted_lookup(members, cells, ["cell"], ["doc_id"]))
     is_large = F.col("n_blocks") > 1
@@ -210,16 +250,19 @@ def _open_tiles(members: DataFrame, block_docs: int) -> DataFrame:
 
 
 def _search(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Bring the texts of each tile together, and link each component to the smallest that it joins."""
+    """Link each component to the smallest that it joins within a tile."""
 
     def link(tile: pa.Table) -> pa.Table:
         known = tile["component_id"].to_numpy()
         merged = similarity.merge_classes(similarity.sets(tile["text"]), known)
         return pa.table({"doc_id": known, "other_id": merged}).filter(known != merged)
 
+    return stored(_filled(tiles, texts).applyInArrow(link, "doc_id long, other_id long"))
+
+
+def _filled(tiles: DataFrame, texts: DataFrame) -> GroupedData:
+    """Bring the texts of each tile together."""
     n_bytes = tiles.agg(F.sum("n_bytes")).first()[0] or 0
     n_tasks = max(task_count(tiles.sparkSession), math.ceil(n_bytes / _TASK_BYTES))
     filled = tiles.select(*_TILE, "doc_id", "component_id").join(texts.hint("merge"), "doc_id")
-    return stored(
-        filled.repartition(n_tasks, *_TILE).groupBy(*_TILE).applyInArrow(link, "doc_id long, other_id long")
-    )
+    return filled.repartition(n_tasks, *_TILE).groupBy(*_TILE)

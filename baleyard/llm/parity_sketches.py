@@ -85,12 +85,19 @@ class Similarity:
             )
 
     def merge_classes(self, sets: Lists, classes: np.ndarray) -> np.ndarray:
-        """Merge the ``classes`` of all similar sets, each time into the one with the smaller number.
+        """Merge the ``classes`` of all similar sets, each time into the one with the smaller number."""
+        classes = classes.copy()
+        for row, other, _ in self.similar_pairs(sets, classes):
+            smaller, larger = sorted(classes[[row, other]])
+            classes[classes == larger] = smaller
+        return classes
+
+    def similar_pairs(self, sets: Lists, classes: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """The similar pairs with their similarity, except those in one class when their turn comes.
 
-        A pair's shingles are compared only if it would join two classes, and the Hamming distance of
-        its sketches doesn't rule it out.
+        Shingles are compared only if the Hamming distance of the sketches doesn't rule a pair out.
         """
-        classes, members, largest = classes.copy(), list(sets), sets.sizes.max()
+        members, largest = list(sets), sets.sizes.max()
         # Eight bits for each difference allowed, so that few differences cancel each other.
         n_words = self.most_different(largest, largest) // 8 + 1
         bits = np.zeros((len(members), n_words), np.uint64)
@@ -103,10 +110,10 @@ class Similarity:
             for other, most in zip(others[near].tolist(), allowed[near].tolist()):
                 if classes[other] == classes[row]:
                     continue
-                if len(np.setxor1d(members[row], members[other], assume_unique=True)) <= most:
-                    smaller, larger = sorted(classes[[row, other]])
-                    classes[classes == larger] = smaller
-        return classes
+                n_different = len(np.setxor1d(members[row], members[other], assume_unique=True))
+                if n_different <= most:
+                    n_both = len(members[row]) + len(members[other])
+                    yield row, other, (n_both - n_different) / (n_both + n_different)
 
 
 def _segment(hashes: np.ndarray, n_segments: np.ndarray) -> np.ndarray:

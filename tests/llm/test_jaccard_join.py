@@ -6,7 +6,7 @@ import pytest
 
 from baleyard.llm import jaccard_join
 from baleyard.llm.components import connected_components
-from baleyard.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
+from baleyard.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from baleyard.llm.queries import near_duplicate_components, statement
 from tests.llm.corpus import bag, edited, frame, odd_rows, prose, shingles_of
 
@@ -71,6 +71,17 @@ def test_a_large_group_is_searched_in_bounded_tiles_and_loses_no_link(spark, mon
     assert len(largest) == 2 and max(largest) < 64
 
 
+def test_pairs_are_all_links_between_different_sets_and_one_for_each_copy(spark):
+    rows, firsts, expected = shuffled(families()) + odd_rows(), {}, set()
+    for doc_id, text in sorted(row for row in rows if row[0] is not None and shingles_of(row[1], 5)):
+        if (first := firsts.setdefault(frozenset(shingles_of(text, 5)), doc_id)) != doc_id:
+            expected.add((doc_id, first, 1.0))
+    for (a, earlier), (b, later) in combinations(firsts.items(), 2):
+        if 5 * (shared := len(a & b)) >= 4 * (joint := len(a) + len(b) - shared):
+            expected.add((later, earlier, shared / joint))
+    assert bag(similar_pairs(frame(spark, rows), block_docs=8).collect()) == bag(expected)
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     words = [f"w{n}" for n in range(100)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:90])), (3, " ".join(words[11:]))]

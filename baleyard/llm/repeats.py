@@ -13,7 +13,6 @@ again. Every group gets about as many hashes as one sender had.
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from baleyard.llm.words import mix, run_starts, small_batches
+from baleyard.session import task_count
 
+_MOST_GROUPS_PER_TASK = 64
 _PARCEL = pa.schema({"group": pa.int32(), "hashes": pa.binary(), "places": pa.binary()})
 
 
@@ -75,15 +76,17 @@ class RepeatSearch:
 
     def run(self, texts: DataFrame, n_hashes: int) -> DataFrame:
         """The reports on ``texts``, whose ids aren't null. ``n_hashes`` is an estimate of their total."""
-        n_wanted = max(n_hashes / self.group_size, texts.sparkSession.sparkContext.defaultParallelism)
+        spark = texts.sparkSession
+        n_wanted = max(n_hashes / self.group_size, spark.sparkContext.defaultParallelism)
         n_groups = 2 ** math.ceil(math.log2(n_wanted))
+        n_tasks = min(n_groups, max(task_count(spark), n_groups // _MOST_GROUPS_PER_TASK))
         in_transit = from_arrow_schema(self._transit_schema())
         n_sorted = min(self.fan_out, n_groups)
         # A repeated task must make the same parcels, in whatever order its rows arrive.
         ordered = texts.sortWithinPartitions("doc_id", "text")
         sent = ordered.mapInArrow(self._sender(n_sorted, n_groups), in_transit)
         while True:
-            groups = sent.repartitionById(n_groups, "group").groupBy("group")
+            groups = sent.repartitionById(n_tasks, "group").groupBy("group")
             if n_sorted == n_groups:
                 return groups.applyInArrow(
                     lambda rows: self._receive(rows)[1], from_arrow_schema(self.schema)
@@ -143,16 +146,10 @@ class RepeatSearch:
         order = np.argsort(groups, kind="stable")
         firsts, groups = firsts.take(order), groups[order]
         starts = np.flatnonzero(run_starts(groups)).tolist()
-        parcels = [
-            dict(
-                zip(
-                    _PARCEL.names, (home - home % n_sorted + int(groups[a]), *_pack(firsts.take(slice(a, b))))
-                )
-            )
-            for a, b in pairwise([*starts, len(groups)])
-        ]
+        ends = [*starts[1:], len(groups)]
+        addresses = groups[starts].astype(np.int32) + (home - home % n_sorted)
+        packed = [_pack(firsts.take(slice(start, end))) for start, end in zip(starts, ends)]
+        parcels = pa.table([addresses, *([parcel[n] for parcel in packed] for n in range(2))], schema=_PARCEL)
         travelling = report.append_column("group", pa.array(np.full(len(report), home, np.int32)))
-        both = pa.concat_tables(
-            [pa.Table.from_pylist(parcels, _PARCEL), travelling], promote_options="default"
-        )
+        both = pa.concat_tables([parcels, travelling], promote_options="default")
         return both.cast(self._transit_schema()).combine_chunks()

@@ -12,7 +12,8 @@
 
 A cell too large for one task is first searched in random blocks, twice over, which connects most of a
 large group of near copies in linear time. Then only the documents left outside its largest component
-are compared with all others, block against block. So no link is lost and every task is bounded.
+are compared with all others, block against block. So no link is lost and every task is bounded. That last
+step grows with the product of a group's size and the number of its members that just fail to link.
 """
 
 import math

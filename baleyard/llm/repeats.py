@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from baleyard.llm.words import mix, run_starts, small_batches
 from baleyard.session import task_count
 
-_MOST_GROUPS_PER_TASK = 64
+_MOST_GROUPS_PER_TASK = 16
 _PARCEL = pa.schema({"group": pa.int32(), "hashes": pa.binary(), "places": pa.binary()})
 
 

@@ -42,7 +42,8 @@ def test_expected_and_drawn_totals_match_the_targets(spark, model):
     assert drawn == pytest.approx([12_000, 12_000, 6_000], rel=0.15)
     assert all(0 <= row.rate <= 4 and abs(row.n_copies - row.rate) < 1 for row in rates)
     assert [row.domain for row in rates[500:1500]] == DOMAINS * 100
-    assert 0.3 < np.mean([row.posteriors["law"] for row in rates[1500:]]) < 0.7
+    # The words of a blended text speak equally for two domains, which leaves their prior odds of 1 to 7.
+    assert [row.posteriors["law"] for row in rates[1500:]] == pytest.approx([1 / 8] * 200, abs=0.02)
 
 
 def test_targets_out_of_reach_leave_the_least_squares(spark, model):

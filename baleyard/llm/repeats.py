@@ -1,9 +1,9 @@
 """Find the hashes that occur in more than one document, when there is a hash for nearly every word.
 
 A row per hash would make the shuffle several times as large as the corpus. So a task first settles
-the repeats among a million of its own hashes, and sends each remaining hash once, in a parcel with
+the repeats among half a million of its hashes, and sends each remaining hash once, in a parcel with
 the others of its group: about ten bytes a hash. A hash that a third of all documents hold is thus
-sent once per million hashes.
+sent once per such load.
 
 A sender fills at most ``fan_out`` parcels, so that they stay large however many groups there are.
 With more groups than that, each further shuffle sorts by more bits of the hash and settles repeats
@@ -71,7 +71,7 @@ class RepeatSearch:
     occurrences: Callable[[pa.RecordBatch], Occurrences]
     report: Callable[[Occurrences, Occurrences], pa.Table]
     schema: pa.Schema
-    group_size: int = 2**20
+    group_size: int = 2**19
     fan_out: int = 2**12
 
     def run(self, texts: DataFrame, n_hashes: int) -> DataFrame:

@@ -15,7 +15,7 @@ from baleyard.functions.schema_documents import (
     schema_json,
     table_columns,
 )
-from baleyard.operators.joins import lookup
+from baleyard.operators.joins import replicated_lookup, salted_lookup
 from baleyard.workspace import materialize
 
 TABLE_KEY = ["bucket", "table_object"]
@@ -65,7 +65,7 @@ def candidates(checked: DataFrame) -> DataFrame:
 
 def _with_published(proposed: DataFrame, published: DataFrame) -> DataFrame:
     registry = published.select(*TABLE_KEY, "schema_id")
-    return materialize(proposed.join(registry, TABLE_KEY, "left"))
+    return materialize(replicated_lookup(proposed, registry, TABLE_KEY))
 
 
 def _distinct_pairs(matched: DataFrame, schemas: DataFrame, published: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def judge_schemas(proposed: DataFrame, schemas: DataFrame, published: DataFrame)
         "only_in_old": F.col("n_old") > 0,
     }
     return (
-        lookup(matched, differences, SCHEMA_PAIR)
+        salted_lookup(matched, differences, SCHEMA_PAIR, ["launch_id"])
         .withColumn("verdict", first_match(verdicts, "match"))
         .withColumn("decision", _decision())
     )
@@ -149,7 +149,7 @@ def field_changes(proposed: DataFrame, schemas: DataFrame, published: DataFrame)
         .where(F.col("change").isNotNull())
         .withColumn("report_no", F.row_number().over(in_report_order))
     )
-    return lookup(matched, changed, SCHEMA_PAIR, "inner")
+    return salted_lookup(matched, changed, SCHEMA_PAIR, ["launch_id"], "inner")
 
 
 def schema_changes(tables: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from baleyard.session import task_count
 
 _MOST_BROADCAST_ROWS = 100_000
+_MOST_BROADCAST_BYTES = 32 * 2**20
 
 # A key with fewer rows is not worth splitting, however many tasks there are.
 _FEWEST_HOT_ROWS = 500
@@ -71,10 +72,32 @@ def salted_lookup(
     return lookup(salts.deal(rows, spread_by), salts.copy(table), salts.keys, how).drop(_SALT)
 
 
+def replicated_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join ``rows`` to a ``table`` of few keys, such as a registry, without reading them beforehand.
+
+    The table is broadcast if its measured bytes are few. Otherwise it is copied so often that a key with a
+    third of all rows gives no task more than its share, and each partition of ``rows`` joins one of the
+    copies. Null keys match nothing.
+    """
+    if _allows_broadcasts(table) and _unpacked_bytes(table) <= _MOST_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), "left")
+    n_copies = math.ceil(task_count(rows.sparkSession) / 3)
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
+    dealt = rows.withColumn(_SALT, F.spark_partition_id() % n_copies)
+    return dealt.join(copies.hint("merge"), [*keys, _SALT], "left").drop(_SALT)
+
+
+def _allows_broadcasts(table: DataFrame) -> bool:
+    return not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
+def _unpacked_bytes(table: DataFrame) -> int:
+    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def may_broadcast(table: DataFrame) -> bool:
     """Whether a count shows narrow rows to be few, in a session that allows broadcasts."""
-    allowed = not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return allowed and table.count() <= _MOST_BROADCAST_ROWS
+    return _allows_broadcasts(table) and table.count() <= _MOST_BROADCAST_ROWS
 
 
 def narrow_side(table: DataFrame) -> DataFrame:

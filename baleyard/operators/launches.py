@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from baleyard.functions.common import computed_once, first_match
 from baleyard.functions.names import FIRST_HOME, ORGANIZATION_PATTERN, node_scheme, table_object
 from baleyard.functions.schema_documents import read_datatype_schema
+from baleyard.operators.joins import may_broadcast, salted_lookup
 from baleyard.workspace import materialize
 
 # What a flag means when it isn't given.
@@ -89,6 +90,14 @@ def listed_datatypes(launches: DataFrame) -> DataFrame:
     )
 
 
+def _with_status(files: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Most launches repeat a few bodies, so these are split if the verdicts are too many to broadcast."""
+    verdicts = schemas.select("body_id", "status")
+    if may_broadcast(verdicts):
+        return files.join(F.broadcast(verdicts), "body_id", "left")
+    return salted_lookup(files, verdicts, ["body_id"], ["launch_id"])
+
+
 def check_launches(launches: DataFrame, schema_files: DataFrame, schemas: DataFrame) -> DataFrame:
     """The ``listed_datatypes`` with their ``table_object`` and their schema files' verdicts.
 
@@ -109,10 +118,10 @@ def check_launches(launches: DataFrame, schema_files: DataFrame, schemas: DataFr
         ),
         "table_object": table_object(),
     }
+    judged = _with_status(files, schemas).withColumnRenamed("path", "schema_path")
     return (
         listed_datatypes(launches)
-        .join(files.withColumnRenamed("path", "schema_path"), ["launch_id", "schema_path"], "left")
-        .join(schemas.select("body_id", "status"), "body_id", "left")
+        .join(judged, ["launch_id", "schema_path"], "left")
         .fillna({"status": "missing"})
         .withColumn("unusable", first_unusable)
         .withColumns(outcome)

@@ -22,7 +22,7 @@ from baleyard.functions.json_values import with_parsed
 from baleyard.functions.names import table_object
 from baleyard.functions.schema_patterns import conforming_pattern
 from baleyard.operators.gate import TABLE_KEY, declared_fields
-from baleyard.operators.joins import lookup
+from baleyard.operators.joins import lookup, replicated_lookup
 from baleyard.workspace import materialize
 
 # The types that values are checked against, narrowest first. Anything fits the other types.
@@ -43,7 +43,7 @@ def with_schema_id(rows: DataFrame, published: DataFrame) -> DataFrame:
     """Add ``table_object`` to catalogued rows, and its ``schema_id`` if that schema is usable."""
     usable = published.where("status = 'ok'").select(*TABLE_KEY, "schema_id")
     named = rows if "table_object" in rows.columns else rows.withColumn("table_object", table_object())
-    return named.join(usable, TABLE_KEY, "left")
+    return replicated_lookup(named, usable, TABLE_KEY)
 
 
 def _with_nodes(lines: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def _with_declared(lines: DataFrame, published: DataFrame) -> DataFrame:
     )
     # Unlike RLIKE, this keeps a compiled pattern until a row brings another.
     in_doubt = F.expr("if(regexp_instr(payload, pattern) = 0, declared, NULL)")
-    return lines.join(schemas, "schema_id", "left").withColumn("declared", in_doubt).drop("pattern")
+    return replicated_lookup(lines, schemas, ["schema_id"]).withColumn("declared", in_doubt).drop("pattern")
 
 
 def _with_violations(lines: DataFrame) -> DataFrame:

@@ -74,6 +74,13 @@ def prefilter(rows: DataFrame, key: str, wanted: DataFrame, n_wanted: int | None
     This goes before a join, so that rows without a partner are never shuffled. ``wanted`` is counted
     unless its number is given. What is broadcast has a fixed bound, however many keys there are.
     """
+    return sift(rows, key, wanted, n_wanted)[0]
+
+
+def sift(
+    rows: DataFrame, key: str, wanted: DataFrame, n_wanted: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``prefilter`` lets pass, and the others, whose keys are certainly not wanted."""
     n_words = min((n_wanted or wanted.count()) // _KEYS_PER_WORD + 1, _MOST_PREFILTER_WORDS)
     digest = F.xxhash64(key)
     word_no = F.shiftrightunsigned(digest, 24) % n_words
@@ -81,5 +88,6 @@ def prefilter(rows: DataFrame, key: str, wanted: DataFrame, n_wanted: int | None
     one = F.lit(1).cast("long")
     mask = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, by) for by in distances))
     words = wanted.groupBy(word_no.alias("_word_no")).agg(F.bit_or(mask).alias("_word"))
-    is_set = (word_no == F.col("_word_no")) & (F.col("_word").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    words = F.broadcast(words).alias("_filter")
+    is_set = (word_no == F.col("_filter._word_no")) & (F.col("_filter._word").bitwiseAND(mask) == mask)
+    return rows.join(words, is_set, "left_semi"), rows.join(words, is_set, "left_anti")

@@ -17,9 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from baleyard.llm.runtime import quoted, stored, stores_result, texts_of, unused_name
+from baleyard.llm.runtime import quoted, sifted, stored, stores_result, texts_of, unused_name
 from baleyard.llm.training import labelled_sample
-from baleyard.operators.joins import narrow_side
 
 # Together these bound the model, which is broadcast, to 32 MiB of numbers.
 _FEATURES = 2**16
@@ -167,9 +166,10 @@ def mix_documents(docs: DataFrame, model: DomainModel, mixture: Mixture = Mixtur
     changed = mixing_rates(docs, model, mixture).where(F.col("n_copies") != 1).select(*_KEY, "n_copies")
     text_hash = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
     is_rated = F.col("doc_id").eqNullSafe(F.col(rated_id)) & (text_hash == F.col(rated_text))
-    rated = docs.join(narrow_side(changed.toDF(rated_id, rated_text, n_copies)), is_rated, "left")
+    parts = sifted(docs, changed)
+    rated = parts.likely.join(changed.toDF(rated_id, rated_text, n_copies).hint(parts.hint), is_rated, "left")
     copies = F.explode(F.array_repeat(F.lit(0), F.coalesce(n_copies, F.lit(1))))
-    return rated.withColumn(n_copies, copies).select(*map(quoted, docs.columns))
+    return parts.with_unlisted(rated.withColumn(n_copies, copies).select(*map(quoted, docs.columns)))
 
 
 def _fit_rates(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> DataFrame:

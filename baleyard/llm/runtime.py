@@ -2,12 +2,13 @@
 
 from collections.abc import Callable
 from functools import wraps
-from typing import Concatenate, ParamSpec
+from typing import Concatenate, NamedTuple, ParamSpec
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baleyard.operators.joins import narrow_side
+from baleyard.operators.bloom import sift
+from baleyard.operators.joins import may_broadcast
 from baleyard.session import session_settings, ship_library
 from baleyard.workspace import materialize, scratch_folder, scratch_scope
 
@@ -73,18 +74,43 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    listed = unused_name(docs, "listed_id")
-    return docs.join(
-        narrow_side(ids.select(F.col("doc_id").alias(listed))), F.col("doc_id") == F.col(listed), how
-    )
+class Sifted(NamedTuple):
+    """Documents made ready for a join with a list of ids, which should be given ``hint``."""
+
+    likely: DataFrame
+    unlisted: DataFrame | None
+    hint: str
+
+    def with_unlisted(self, rows: DataFrame) -> DataFrame:
+        return rows if self.unlisted is None else rows.union(self.unlisted)
+
+
+def sifted(docs: DataFrame, ids: DataFrame) -> Sifted:
+    """Keep as many texts as possible from being shuffled in a join with the stored table ``ids``.
+
+    A short list is broadcast. Of a long one only a Bloom filter is, and the rows that it rules out skip
+    the join.
+    """
+    if may_broadcast(ids):
+        return Sifted(docs, None, "broadcast")
+    key = unused_name(docs, "long_id")
+    long_id = F.col("doc_id").cast("long").alias(key)
+    likely, unlisted = sift(docs.select("*", long_id), key, ids.select(long_id))
+    return Sifted(likely.drop(key), unlisted.drop(key), "merge")
+
+
+def _by_id(docs: Sifted, ids: DataFrame, how: str) -> DataFrame:
+    name = unused_name(docs.likely, "listed_id")
+    listed = ids.select(F.col("doc_id").alias(name)).hint(docs.hint)
+    return docs.likely.join(listed, F.col("doc_id") == F.col(name), how)
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is in the stored table ``ids``."""
-    return _by_id(docs, ids, "left_semi")
+    return _by_id(sifted(docs, ids), ids, "left_semi")
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is null or not in the stored table ``ids``."""
-    return _by_id(docs, ids, "left_anti")
+    parts = sifted(docs, ids)
+    return parts.with_unlisted(_by_id(parts, ids, "left_anti"))

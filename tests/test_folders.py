@@ -4,6 +4,8 @@ import json
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from baleyard.operators.delivery import Archive
 from baleyard.operators.fleet import gate_launches
 from baleyard.operators.spool_folders import release, spool_listing
@@ -215,3 +217,12 @@ def test_schema_files_are_read_from_each_agents_tree(spark, tmp_path, out_dir):
     import_schema_files(spark, out_dir, root.uri)
     errors = [(1, None), (2, "schema_malformed"), (3, "schema_missing"), (4, "schema_missing")]
     assert_same_rows(launch_checks(spark, out_dir).drop("culprit"), errors)
+
+
+def test_compaction_keeps_no_working_copy_of_the_contents(spark, tables, tmp_path, out_dir, monkeypatch):
+    root, shared = Folder(str(tmp_path / "spool")), tmp_path / "shared"
+    root.write(f"{DATE_FOLDER}/a.json", b"{}")
+    monkeypatch.setattr("baleyard.workspace.shared_folder", lambda _: f"file:{shared}")
+    report = compact_folders(spark, tables(agents=[agent()]), root.uri, out_dir, deleter())
+    assert_same_rows(report, [(1, "rtt1", 1, 2, 0, 0, 1)])
+    assert not any("content" in pq.read_schema(file).names for file in shared.rglob("*.parquet"))

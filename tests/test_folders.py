@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from baleyard.operators import spool_folders
 from baleyard.operators.delivery import Archive
 from baleyard.operators.fleet import gate_launches
 from baleyard.operators.spool_folders import release, spool_listing
@@ -14,6 +15,7 @@ from baleyard.plans.importing import import_schema_files, import_store
 from baleyard.plans.inputs import Inputs
 from baleyard.plans.schemas import launch_checks, published_schema_fields
 from baleyard.plans.uploader import compact_folders, folder_report
+from baleyard.session import task_count
 from baleyard.sources import folders
 from baleyard.sources.folders import list_tree
 from baleyard.sources.tables import SCHEMAS, write_table
@@ -226,3 +228,32 @@ def test_compaction_keeps_no_working_copy_of_the_contents(spark, tables, tmp_pat
     report = compact_folders(spark, tables(agents=[agent()]), root.uri, out_dir, deleter())
     assert_same_rows(report, [(1, "rtt1", 1, 2, 0, 0, 1)])
     assert not any("content" in pq.read_schema(file).names for file in shared.rglob("*.parquet"))
+
+
+def test_release_traces_the_way_to_a_folder_once_per_task(spark, tables, tmp_path, out_dir):
+    traces = tmp_path / "traces"
+
+    class Tracing(Folder):
+        def is_linked(self, name):
+            with traces.open("a") as log:
+                log.write(".")
+            return super().is_linked(name)
+
+    root = Tracing(str(tmp_path / "spool"))
+    for n in range(600):
+        root.write(f"{DATE_FOLDER[:-1]}{n % 3}/{n}.json", b"{}")
+    listed = spool_listing(list_tree(spark, root), Inputs(spark, tables(agents=[agent()])).settings)
+    release(listed, root, deleter(), Archive(spark, out_dir).release_failures)
+    assert not files_below(root.path()) and len(traces.read_text()) < task_count(spark) + 3
+
+
+def test_a_link_that_appears_between_two_files_of_a_folder_is_noticed(tmp_path):
+    root, outside = Folder(str(tmp_path / "spool")), Folder(str(tmp_path / "outside"))
+    for folder in (root, outside):
+        folder.write("a/b/file", b"")
+    Path(root.path("a/b/link")).symlink_to(outside.path("a/b/file"))
+    is_linked = spool_folders._LinkCheck(root)
+    assert [is_linked(name, root.path(name)) for name in ("a/b/file", "a/b/link")] == [False, True]
+    Path(root.path("a")).rename(tmp_path / "elsewhere")
+    Path(root.path("a")).symlink_to(outside.path("a"))
+    assert is_linked("a/b/file", root.path("a/b/file"))

@@ -67,7 +67,7 @@ def assign(
         "closed_at": F.least("next_opened_at", deadline),
         "close_reason": F.when(F.col("next_opened_at") < deadline, "size").otherwise("age"),
     }
-    return pack(sequences(admitted, GROUP, order), last_bundles).withColumns(closing)
+    return pack(sequences(admitted, GROUP, order, for_python=True), last_bundles).withColumns(closing)
 
 
 def summarize(assigned: DataFrame) -> DataFrame:

@@ -28,6 +28,10 @@ Slices = list[tuple[slice, list[dict]]]
 _FEWEST_SLICE_ROWS = 50_000
 _MOST_SLICE_ROWS = 1_000_000
 
+# Python cannot spill. So its slices are shorter, and it gets only about so many rows of small ones at once.
+_MOST_HELD_SLICE_ROWS = 250_000
+_ROWS_PER_CALL = 25_000
+
 # For each running aggregate: how to compute it, and how to combine two partial results.
 _AGGREGATES = {
     "sum": (F.sum, lambda first, second: F.coalesce(first + second, first, second)),
@@ -45,6 +49,7 @@ class Sequences:
     order: Sequence[str]
     n_tasks: int
     is_cut: bool
+    n_rows: int
 
     def running(self, values: Mapping[str, tuple[str, Column]], own_row: bool = True) -> "Sequences":
         """Add running aggregates over each whole group.
@@ -76,18 +81,18 @@ class Sequences:
     ) -> DataFrame:
         """Run ``function`` on the slices, with the rows of ``inputs`` that belong to each.
 
-        It is called once per task, with the task's sorted rows and a list of its slices: their
-        positions in those rows and their inputs. A task has about as many rows as a full slice.
+        It is called with the sorted rows of some whole slices and a list of those: their positions
+        in the rows and their inputs. More rows make more calls, not larger ones.
         """
         unit = [*self.keys, SLICE]
         ascending = [(name, "ascending") for name in (*self.keys, *self.order)]
         # Spark confuses the two sides of a cogroup if they share columns.
         aliases = {name: f"given_{name}" for name in inputs.columns}
 
-        def run_task(rows: pa.Table, given: pa.Table) -> pa.Table:
-            rows = rows.drop_columns("task").combine_chunks().sort_by(ascending)
+        def run_call(rows: pa.Table, given: pa.Table) -> pa.Table:
+            rows = rows.drop_columns("call").combine_chunks().sort_by(ascending)
             inputs_of = defaultdict(list)
-            for row in given.drop_columns("own_task").rename_columns(list(aliases)).to_pylist():
+            for row in given.drop_columns("own_call").rename_columns(list(aliases)).to_pylist():
                 inputs_of[tuple(row[name] for name in unit)].append(row)
             labels = [rows[name].combine_chunks() for name in unit]
             slices = [
@@ -97,37 +102,42 @@ class Sequences:
             return function(rows, slices)
 
         task = F.col(SLICE) if self.is_cut else F.pmod(F.hash(*self.keys), F.lit(self.n_tasks))
-        left = self.rows.withColumn("task", task).repartitionById(self.n_tasks, "task")
-        right = inputs.withColumn("own_task", task).repartitionById(self.n_tasks, "own_task")
-        both = left.groupBy("task").cogroup(right.withColumnsRenamed(aliases).groupBy("own_task"))
-        return both.applyInArrow(run_task, schema)
+        calls_per_task = math.ceil(self.n_rows / self.n_tasks / _ROWS_PER_CALL) or 1
+        call = task + self.n_tasks * F.pmod(F.xxhash64(*self.keys), F.lit(calls_per_task)).cast("int")
+        left = self.rows.withColumn("call", call).repartitionById(self.n_tasks, "call")
+        right = inputs.withColumn("own_call", call).repartitionById(self.n_tasks, "own_call")
+        both = left.groupBy("call").cogroup(right.withColumnsRenamed(aliases).groupBy("own_call"))
+        return both.applyInArrow(run_call, schema)
 
 
-def slice_rows(spark: SparkSession, n_rows: int = 0) -> int:
+def slice_rows(spark: SparkSession, n_rows: int = 0, for_python: bool = False) -> int:
     """One core's share of the rows, within bounds that suit a task's overhead and memory."""
     configured = spark.conf.get(SLICE_ROWS_SETTING, None)
     if configured:
         return int(configured)
     share = math.ceil(n_rows / spark.sparkContext.defaultParallelism)
-    return min(max(share, _FEWEST_SLICE_ROWS), _MOST_SLICE_ROWS)
+    return min(max(share, _FEWEST_SLICE_ROWS), _MOST_HELD_SLICE_ROWS if for_python else _MOST_SLICE_ROWS)
 
 
-def sequences(stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
+def sequences(
+    stored: DataFrame, keys: Sequence[str], order: Sequence[str], for_python: bool = False
+) -> Sequences:
     """Measure the groups, and cut them into slices if one of them is too large.
 
     ``stored`` is read several times, so it should be a materialized table. ``order`` should
-    leave few ties, since rows that tie stay in one slice.
+    leave few ties, since rows that tie stay in one slice. Set ``for_python`` before ``map_slices``.
     """
     spark = stored.sparkSession
     n_rows, largest = stored.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    limit = slice_rows(spark, n_rows or 0)
-    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil((n_rows or 0) / limit))
+    n_rows = n_rows or 0
+    limit = slice_rows(spark, n_rows, for_python)
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / limit))
     if (largest or 0) <= limit:
-        return Sequences(stored.withColumn(SLICE, F.lit(0)), keys, order, n_tasks, is_cut=False)
+        return Sequences(stored.withColumn(SLICE, F.lit(0)), keys, order, n_tasks, is_cut=False, n_rows=n_rows)
     # Range bounds come from a sample, so the labels are written down before anyone uses them.
     ranged = stored.repartitionByRange(n_tasks, *keys, *order)
     labelled = materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
-    return Sequences(labelled, keys, order, n_tasks, is_cut=True)
+    return Sequences(labelled, keys, order, n_tasks, is_cut=True, n_rows=n_rows)
 
 
 def exact_percentiles(

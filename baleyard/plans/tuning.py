@@ -18,7 +18,7 @@ _TRIALS_PER_PASS = 16
 
 def _admitted_sizes(files: DataFrame) -> Sequences:
     admitted = files.where("admitted").select(*GROUP, *ARRIVAL_ORDER, "size", "line_bytes", "age_max_s")
-    return sequences(admitted, GROUP, ARRIVAL_ORDER)
+    return sequences(admitted, GROUP, ARRIVAL_ORDER, for_python=True)
 
 
 def bundle_limit_sweep(

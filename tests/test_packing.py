@@ -2,8 +2,10 @@ from itertools import accumulate
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from baleyard.operators.packing import pack
 from baleyard.operators.packing_rules import UNLIMITED, Crossing, Files, Limits, OpenBundle
@@ -119,3 +121,27 @@ def test_percentiles_rank_repeated_values_and_skip_nulls(spark):
     with session_settings(spark, {SLICE_ROWS_SETTING: "5"}):
         result = exact_percentiles(rows, ["key"], "value", {f"p{p}": p for p in (1, 50, 99, 100)})
     assert_same_rows(result, [(None, *(percentile(values, p) for p in (1, 50, 99, 100)))])
+
+
+def call_sizes(ordered):
+    """The rows and slices of each call that ``map_slices`` makes. Every slice must get its own input."""
+
+    def measure(rows, slices):
+        assert all([one["count"] for one in given] == [span.stop - span.start] for span, given in slices)
+        return pa.table({"n_rows": [len(rows)], "n_slices": [len(slices)]})
+
+    schema = StructType.fromDDL("n_rows bigint, n_slices bigint")
+    return zip(*ordered.map_slices(ordered.rows.groupBy("key", SLICE).count(), measure, schema).collect())
+
+
+def test_python_gets_a_bounded_share_of_many_small_groups_at_once(spark):
+    rows = spark.range(800_000).selectExpr("id % 8000 AS key", "id")
+    n_rows, n_slices = call_sizes(sequences(rows, ["key"], ["id"]))
+    assert (sum(n_rows), sum(n_slices)) == (800_000, 8000) and max(n_rows) < 40_000
+
+
+def test_python_gets_less_of_a_huge_group_than_a_cores_share(spark):
+    rows = spark.range(4_000_000).selectExpr("if(id % 10 = 0, id % 1000, 0) AS key", "id")
+    with session_settings(spark, {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "1000"}):
+        n_rows, _ = call_sizes(sequences(rows, ["key"], ["id"], for_python=True))
+    assert sum(n_rows) == 4_000_000 and max(n_rows) < 300_000

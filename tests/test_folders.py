@@ -257,3 +257,11 @@ def test_a_link_that_appears_between_two_files_of_a_folder_is_noticed(tmp_path):
     Path(root.path("a")).rename(tmp_path / "elsewhere")
     Path(root.path("a")).symlink_to(outside.path("a"))
     assert is_linked("a/b/file", root.path("a/b/file"))
+
+
+def test_a_scan_keeps_to_the_trees_it_is_given(spark, tmp_path):
+    root = Folder(str(tmp_path))
+    for name in ("1/a/file", "12/a/file", "2/file"):
+        root.write(name, b"")
+    tops = spark.createDataFrame([("1",), ("1",), ("3",)], "top string")
+    assert_same_rows(folders.scan_tree(spark.range(1), root, tops).select("name"), [("1/a/file",)])

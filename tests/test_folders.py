@@ -1,9 +1,13 @@
 """Jobs on real folder trees."""
 
+import gzip
 import json
 import os
+import tracemalloc
+import zlib
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from baleyard.operators import spool_folders
@@ -16,7 +20,7 @@ from baleyard.plans.inputs import Inputs
 from baleyard.plans.schemas import launch_checks, published_schema_fields
 from baleyard.plans.uploader import compact_folders, folder_report
 from baleyard.session import task_count
-from baleyard.sources import folders
+from baleyard.sources import blobs, folders
 from baleyard.sources.folders import list_tree
 from baleyard.sources.tables import SCHEMAS, write_table
 from baleyard.storage import Folder
@@ -265,3 +269,26 @@ def test_a_scan_keeps_to_the_trees_it_is_given(spark, tmp_path):
         root.write(name, b"")
     tops = spark.createDataFrame([("1",), ("1",), ("3",)], "top string")
     assert_same_rows(folders.scan_tree(spark.range(1), root, tops).select("name"), [("1/a/file",)])
+
+
+def test_contents_are_handed_on_by_bytes_and_stay_with_their_rows(spark, tmp_path):
+    root, contents = Folder(str(tmp_path)), {str(n): bytes([n]) * 400_000 for n in range(60)}
+    for name, content in contents.items():
+        root.write(name, content)
+    assert max(batch.nbytes for batch in folders._read_files(root, pa.array(list(contents)))) < 2 * 2**20
+    files = spark.createDataFrame([(name,) for name in [*contents, "gone", None]], "name string")
+    read = folders.with_contents(files, root, files["name"]).selectExpr("name", "crc32(content)")
+    digests = [(name, zlib.crc32(content)) for name, content in contents.items()]
+    assert_same_rows(read, [*digests, ("gone", None), (None, None)])
+
+
+def test_a_large_object_is_unpacked_in_little_memory():
+    lines = [b"x" * 5_000_000, b"", *[b"y" * 99] * 400_000, b"last"]
+    content = gzip.compress(b"\n".join(lines), compresslevel=1)
+    tracemalloc.start()
+    try:
+        rows = zip(blobs._line_rows(content), enumerate(lines), strict=True)
+        assert all(row == (True, *line) for row, line in rows)
+        assert tracemalloc.get_traced_memory()[1] < 60 * 2**20
+    finally:
+        tracemalloc.stop()

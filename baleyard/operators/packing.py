@@ -10,7 +10,7 @@ slices and packed in three steps:
 1. Every slice tabulates its *crossing*: for each of its first files that could be the one to
    open a bundle, the bundle that would be open at the slice's end.
 2. A lookup in each crossing in turn finds the bundle open at each slice's start.
-3. Every slice is packed from that start.
+3. Every slice is packed from that start, as a stream of which only the last bundle is held.
 
 The result is the same as packing file by file. Groups of one slice need only the last step.
 
@@ -33,21 +33,28 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from baleyard.functions.arrow import extended
 from baleyard.functions.times import epoch, micros_between
 from baleyard.operators.packing_rules import NULL, Crossing, Files, Limits, OpenBundle
-from baleyard.operators.sequences import SLICE, Sequences, Slices
+from baleyard.operators.sequences import SLICE, Sequences, Slices, Starts
 from baleyard.workspace import materialize
 
 LIMITS = ["size_max", "age_max_s"]
 
 _MANY_SLICES = 64
-_PLACEMENT = (
-    "bundle_no bigint, ordinal bigint, running_bytes bigint, opens_bundle boolean,"
-    " opened_at timestamp_ntz, stamp timestamp_ntz, next_opened_at timestamp_ntz"
+_PLACEMENT = pa.schema(
+    {
+        "bundle_no": pa.int64(),
+        "ordinal": pa.int64(),
+        "running_bytes": pa.int64(),
+        "opens_bundle": pa.bool_(),
+        "opened_at": pa.timestamp("us"),
+        "stamp": pa.timestamp("us"),
+        "next_opened_at": pa.timestamp("us"),
+    }
 )
 _TALLY = "n_files bigint, n_bundles bigint, n_size_closed bigint, max_bytes bigint"
 _CROSSING = "crossing binary, slice_lines bigint, slice_bytes bigint"
@@ -177,6 +184,40 @@ def _with_entries(files: Sequences, trials: DataFrame, skip_oversize: bool) -> D
     return alone.unionByName(materialize(connected))
 
 
+def _with_placement(rows: pa.Table, starts: Starts) -> pa.Table:
+    ends = [start for start, _ in starts[1:]] + [len(rows)]
+    slices = [(slice(start, end), [trial]) for (start, trial), end in zip(starts, ends)]
+    placed = [
+        part.place(OpenBundle.of(trial), Limits.of(trial), trial["next_opening"])
+        for trial, part in _each_trial(rows, slices, skip_oversize=False)
+    ]
+    for field in _PLACEMENT:
+        values = np.concatenate([columns[field.name] for columns in placed])
+        rows = rows.append_column(field, pa.array(values, mask=values == NULL).cast(field.type))
+    return rows
+
+
+def _place(batches: Iterator[tuple[pa.RecordBatch, Starts]]) -> Iterator[pa.RecordBatch]:
+    """Place files as they come. Those of a batch's last bundle wait, to learn when the next one opens."""
+    waiting, starts = [], []
+    for batch, new_starts in batches:
+        n_waiting = sum(map(len, waiting))
+        starts += [(n_waiting + start, trial) for start, trial in new_starts]
+        rows = pa.Table.from_batches([*waiting, batch])
+        placed = _with_placement(rows, starts)
+        n_done, trial = starts[-1]
+        openers = np.flatnonzero(placed["opens_bundle"].to_numpy()[n_done:])
+        if len(openers):
+            n_done += int(openers[-1])
+            # After this expired bundle, the same file opens the same bundle again.
+            number, stamp = placed["bundle_no"][n_done].as_py(), placed["stamp"][n_done].value
+            trial = trial | OpenBundle(open_no=number - 1, open_stamp=stamp - 1)._asdict()
+        yield from placed[:n_done].to_batches()
+        waiting, starts = rows[n_done:].to_batches(), [(0, trial)]
+    if waiting:
+        yield from placed[n_done:].to_batches()
+
+
 def pack(files: Sequences, last_bundles: DataFrame | None = None) -> DataFrame:
     """Place every file in a bundle.
 
@@ -198,20 +239,9 @@ def pack(files: Sequences, last_bundles: DataFrame | None = None) -> DataFrame:
             F.coalesce("bundle_no", F.lit(OpenBundle().open_no)).alias("open_no"),
             F.coalesce(last_stamp, F.lit(OpenBundle().open_stamp)).alias("open_stamp"),
         )
-    new_fields = to_arrow_schema(StructType.fromDDL(_PLACEMENT))
-
-    def place(rows: pa.Table, slices: Slices) -> pa.Table:
-        placed = [
-            part.place(OpenBundle.of(trial), Limits.of(trial), trial["next_opening"])
-            for trial, part in _each_trial(rows, slices, skip_oversize=False)
-        ]
-        for field in new_fields:
-            values = np.concatenate([columns[field.name] for columns in placed])
-            rows = rows.append_column(field, pa.array(values, mask=values == NULL).cast(field.type))
-        return rows
-
     entries = _with_entries(files, trials, skip_oversize=False)
-    return files.map_slices(entries, place, extended(files.rows.schema, _PLACEMENT)).drop(SLICE)
+    new_fields = from_arrow_schema(_PLACEMENT, prefer_timestamp_ntz=True).fields
+    return files.stream_slices(entries, _place, StructType(files.rows.schema.fields + new_fields)).drop(SLICE)
 
 
 def try_limits(files: Sequences, trials: DataFrame, skip_oversize: bool = False) -> DataFrame:

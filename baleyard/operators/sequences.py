@@ -8,22 +8,24 @@ the next.
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from baleyard.functions.arrow import equal_runs
-from baleyard.operators.joins import lookup
+from baleyard.operators.joins import lookup, union_all
 from baleyard.workspace import materialize
 
 SLICE = "slice_no"
 SLICE_ROWS_SETTING = "spark.baleyard.sliceRows"
 
 Slices = list[tuple[slice, list[dict]]]
+Starts = list[tuple[int, dict]]
 
 _FEWEST_SLICE_ROWS = 50_000
 _MOST_SLICE_ROWS = 1_000_000
@@ -101,14 +103,47 @@ class Sequences:
             ]
             return function(rows, slices)
 
-        task = F.col(SLICE) if self.is_cut else F.pmod(F.hash(*self.keys), F.lit(self.n_tasks))
         calls_per_task = math.ceil(self.n_rows / self.n_tasks / _ROWS_PER_CALL) or 1
-        call = task + self.n_tasks * F.pmod(F.xxhash64(*self.keys), F.lit(calls_per_task)).cast("int")
+        call = self._task() + self.n_tasks * F.pmod(F.xxhash64(*self.keys), F.lit(calls_per_task)).cast("int")
         left = self.rows.withColumn("call", call).repartitionById(self.n_tasks, "call")
         right = inputs.withColumn("own_call", call).repartitionById(self.n_tasks, "own_call")
         both = left.groupBy("call").cogroup(right.withColumnsRenamed(aliases).groupBy("own_call"))
         return both.applyInArrow(run_call, schema)
 
+    def stream_slices(
+        self,
+        inputs: DataFrame,
+        function: Callable[[Iterator[tuple[pa.RecordBatch, Starts]]], Iterator[pa.RecordBatch]],
+        schema: StructType,
+    ) -> DataFrame:
+        """Like ``map_slices``, for work that needn't see a slice whole. ``inputs`` has one row per slice.
+
+        Spark sorts the rows, and ``function`` gets them batch by batch. With each batch come the positions
+        at which slices start in it, and their inputs. A slice lasts until the next one starts.
+        """
+        unit = [*self.keys, SLICE]
+
+        def split(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, Starts]:
+            given = batch["given"]
+            positions = pc.indices_nonzero(given.is_valid()).to_pylist()
+            starts = [position - n_before for n_before, position in enumerate(positions)]
+            rows = batch.drop_columns("given").filter(given.is_null())
+            return rows, list(zip(starts, given.drop_null().to_pylist()))
+
+        def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return function(map(split, batches))
+
+        heads = inputs.select(*unit, F.struct(*inputs.drop(*unit).columns).alias("given"))
+        return (
+            union_all(self.rows, heads)
+            .repartitionById(self.n_tasks, self._task())
+            .sortWithinPartitions(*unit, F.col("given").isNull(), *map(F.asc_nulls_last, self.order))
+            .mapInArrow(run_task, schema.toNullable())
+        )
+
+    def _task(self) -> Column:
+        return F.col(SLICE) if self.is_cut else F.pmod(F.hash(*self.keys), F.lit(self.n_tasks))
+
 
 def slice_rows(spark: SparkSession, n_rows: int = 0, for_python: bool = False) -> int:
     """One core's share of the rows, within bounds that suit a task's overhead and memory."""

@@ -3,7 +3,9 @@ from functools import cache
 from inspect import signature
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import PandasCogroupedOps
 
 from baleyard.cli import jobs
 from baleyard.session import build_session
@@ -94,3 +96,31 @@ def plans_run(spark, monkeypatch):
     monkeypatch.setattr(kind, "write", property(recording(kind.write.fget)))
     monkeypatch.setattr(kind, "collect", recording(kind.collect))
     return plans
+
+
+@pytest.fixture
+def held_bytes(spark, monkeypatch):
+    """Its ``value`` is the most bytes of Arrow rows that a Python task has held at once."""
+    largest = SimpleNamespace(zero=abs, addInPlace=max)
+    peak, kind = spark.sparkContext.accumulator(0, largest), type(spark.range(0))
+    map_batches, map_groups = kind.mapInArrow, PandasCogroupedOps.applyInArrow
+
+    def watch_batches(rows, function, schema):
+        def run(batches):
+            before = pa.total_allocated_bytes()
+            for batch in function(batches):
+                peak.add(pa.total_allocated_bytes() - before)
+                yield batch
+
+        return map_batches(rows, run, schema)
+
+    def watch_groups(groups, function, schema):
+        def run(left, right):
+            peak.add(left.nbytes + right.nbytes)
+            return function(left, right)
+
+        return map_groups(groups, run, schema)
+
+    monkeypatch.setattr(kind, "mapInArrow", watch_batches)
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", watch_groups)
+    return peak

@@ -65,6 +65,31 @@ def test_packing_equals_the_file_by_file_rule(spark, slice_rows):
     assert_same_rows(packed, [row for group in groups for row in pack_one_by_one(group)])
 
 
+@pytest.mark.parametrize(("slice_rows", "batch_rows"), [(10**6, 1), (10**6, 7), (150, 31)])
+def test_packing_does_not_depend_on_where_batches_end(spark, slice_rows, batch_rows):
+    random = Random(batch_rows)
+    groups = [list(random_group(random, key)) for key in (None, *range(30))]
+    packed = pack(ordered_files(spark, [row for group in groups for row in group], slice_rows))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        rows = packed.drop("arrived_at", "size", "line_bytes", "size_max", "age_max_s").collect()
+    assert_same_rows(rows, [row for group in groups for row in pack_one_by_one(group)])
+
+
+def test_packing_holds_a_few_batches_of_a_large_group(spark, held_bytes):
+    rows = spark.range(200_000).selectExpr(
+        "0 AS key",
+        "id",
+        "TIMESTAMP_NTZ '2024-03-10 00:00:00' AS arrived_at",
+        "lpad(string(id), 500, 'x') AS path",
+        *(f"{value}L AS {name}" for name, value in [("size", 1), ("line_bytes", 1), ("size_max", 100)]),
+        "60L AS age_max_s",
+    )
+    with session_settings(spark, {SLICE_ROWS_SETTING: "200000"}):
+        packed = pack(sequences(materialize(rows), ["key"], ["arrived_at", "id"]))
+    assert packed.where("bundle_no = id div 100 AND ordinal = id % 100").count() == 200_000
+    assert 0 < held_bytes.value < 200_000 * 500 / 3
+
+
 def test_rough_crossings_bound_the_cuts_of_bundles_longer_than_slices():
     sizes = np.random.default_rng(1).integers(1, 9, 1_000_000)
     limits = Limits(size=400_000, age=UNLIMITED)

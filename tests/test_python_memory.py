@@ -28,3 +28,7 @@ def run_in_little_memory(spark, busy, held_bytes):
 
 def test_lines_are_made_without_holding_a_folder(busy, run_in_little_memory):
     assert_same_rows(run_in_little_memory("envelope_lines"), busy.envelope_lines())
+
+
+def test_delays_are_ranked_without_holding_a_folder(busy, run_in_little_memory):
+    assert_same_rows(run_in_little_memory("archive_delay_percentiles"), busy.archive_delay_percentiles())

@@ -9,11 +9,12 @@ import hashlib
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import suppress
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -31,6 +32,13 @@ class WriteError(RuntimeError):
     """Some objects could not be written. All others were."""
 
 
+class _Lines(NamedTuple):
+    """Consecutive lines where they lie in a batch. Each has a line feed before it."""
+
+    text: memoryview
+    n_lines: int
+
+
 class _Draft:
     """An object being written. It is compressed if its name ends in ``.gz``."""
 
@@ -51,15 +59,11 @@ class _Draft:
                 self._stream.close()
                 self._store.filesystem.delete_file(self._store.path(self._draft))
 
-    def add(self, lines: pa.Array) -> None:
-        """Append the non-null lines. Line feeds go between lines, never after the last."""
-        lines = lines.drop_null().cast(pa.binary())
-        if not len(lines):
-            return
-        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), b"\n")[0].as_py()
-        text = b"\n" + joined if self.n_lines else joined
-        self.n_lines += len(lines)
-        self.line_bytes += len(joined) - (len(lines) - 1)
+    def add(self, lines: _Lines) -> None:
+        """Append the lines. Line feeds go between lines, never before the first or after the last."""
+        text = lines.text if self.n_lines else lines.text[1:]
+        self.n_lines += lines.n_lines
+        self.line_bytes += len(lines.text) - lines.n_lines
         self.digest.update(text)
         self.stored_bytes += self._stream.write(self._gzip.compress(text) if self._gzip else text)
 
@@ -79,19 +83,31 @@ class _Draft:
         return stored == own or (self._gzip is not None and have_same_lines(stored, own))
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pa.RecordBatch]]:
-    """Cut sorted batches wherever the struct ``target`` changes."""
+def _cut(column: pa.Array, bounds: list[int]) -> Iterator[_Lines]:
+    """The lines from each bound to the next, without copying them. An empty value is no line."""
+    column = column.cast(pa.large_binary())
+    _, offsets, values = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64, column.offset + len(column) + 1)[column.offset :]
+    counts = np.diff(np.append(0, (np.diff(offsets) > 0).cumsum())[bounds])
+    text = memoryview(values or b"")
+    for (start, end), n_lines in zip(pairwise(offsets[bounds].tolist()), counts.tolist()):
+        yield _Lines(text[start:end], n_lines)
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, tuple[_Lines, ...]]]:
+    """Cut the texts of sorted batches wherever their first column, the struct ``target``, changes."""
     for batch in batches:
-        targets = batch["target"]
-        for run in equal_runs(targets.flatten()):
-            yield targets[run.start].as_py(), batch[run]
+        targets, *texts = batch.columns
+        starts = [run.start for run in equal_runs(targets.flatten())]
+        names = targets.take(pa.array(starts, pa.int64())).to_pylist()
+        yield from zip(names, zip(*(_cut(text, [*starts, len(batch)]) for text in texts)))
 
 
 def _write_each(
     rows: DataFrame,
     target: list[str],
     texts: Mapping[str, Column],
-    write: Callable[[dict, Iterator[pa.RecordBatch]], dict],
+    write: Callable[[dict, Iterator[tuple[_Lines, ...]]], dict],
     returns: str,
     is_gathered: bool = False,
 ) -> DataFrame:
@@ -112,10 +128,12 @@ def _write_each(
         yield pa.RecordBatch.from_pylist(receipts, arrow_schema)
 
     gathered = rows if is_gathered else rows.repartition(task_count(rows.sparkSession), *target)
+    fed = {name: F.concat(F.lit(b"\n"), text.cast("binary")) for name, text in texts.items()}
+    lines = [F.coalesce(text, F.lit(b"")).alias(name) for name, text in fed.items()]
     # Names share long prefixes, so sorting by their hash first saves most comparisons.
     return (
         gathered.sortWithinPartitions(F.xxhash64(*target), *target, "ordinal")
-        .select(F.struct(*target).alias("target"), *(t.cast("binary").alias(n) for n, t in texts.items()))
+        .select(F.struct(*target).alias("target"), *lines)
         .mapInArrow(write_partition, schema)
     )
 
@@ -141,14 +159,14 @@ def write_bundles(
     sizes and ``error``. If only the index failed, ``data_stored_bytes`` is set as well.
     """
 
-    def write(names: dict, batches: Iterator[pa.RecordBatch]) -> dict:
+    def write(names: dict, pieces: Iterator[tuple[_Lines, ...]]) -> dict:
         with (
             _Draft(store, f"{names['bucket']}/{names['data_object']}") as data,
             _Draft(store, f"{names['bucket']}/{names['index_object']}") as index,
         ):
-            for batch in batches:
-                data.add(batch["line"])
-                index.add(batch["index_line"])
+            for data_lines, index_lines in pieces:
+                data.add(data_lines)
+                index.add(index_lines)
             data.publish(replace)
             try:
                 index.publish(replace)
@@ -179,10 +197,10 @@ def try_objects(lines: DataFrame, store: Folder, replace: bool = True) -> DataFr
     That happens when the result is computed, which has each name's ``stored_bytes`` or ``error``.
     """
 
-    def write(names: dict, batches: Iterator[pa.RecordBatch]) -> dict:
+    def write(names: dict, pieces: Iterator[tuple[_Lines, ...]]) -> dict:
         with _Draft(store, names["name"]) as draft:
-            for batch in batches:
-                draft.add(batch["line"])
+            for [piece] in pieces:
+                draft.add(piece)
             draft.publish(replace)
         return {"stored_bytes": draft.stored_bytes}
 

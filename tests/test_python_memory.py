@@ -32,3 +32,7 @@ def test_lines_are_made_without_holding_a_folder(busy, run_in_little_memory):
 
 def test_delays_are_ranked_without_holding_a_folder(busy, run_in_little_memory):
     assert_same_rows(run_in_little_memory("archive_delay_percentiles"), busy.archive_delay_percentiles())
+
+
+def test_bundles_are_written_without_holding_a_folder(busy, run_in_little_memory):
+    assert_same_rows(run_in_little_memory("bundle_spool"), busy.bundle_spool())

@@ -1,3 +1,4 @@
+import tracemalloc
 from datetime import date
 from types import SimpleNamespace
 
@@ -57,6 +58,33 @@ def test_objects_span_batches_and_stay_inside_their_folder(spark, tmp_path, out_
     assert files_below(tmp_path) == {"out/a/long.gz": long, "out/%2E%2E/escape": b"25000"}
 
 
+def test_an_empty_line_is_written_and_a_null_one_is_not(spark, out_dir):
+    bodies = {"a": [None, "", "x", None, ""], "b.gz": [None], "c.gz": ["", ""], "d": ["\ny"]}
+    rows = [(name, ordinal, line) for name, lines in bodies.items() for ordinal, line in enumerate(lines)]
+    write_objects(spark.createDataFrame(rows, "name string, ordinal int, line string"), Folder(out_dir))
+    assert files_below(out_dir) == {"a": b"\nx\n", "b.gz": b"", "c.gz": b"\n", "d": b"\ny"}
+
+
+def test_lines_are_not_copied_on_their_way_into_an_object(spark, out_dir):
+    allocated = spark.sparkContext.accumulator(0)
+
+    class Measuring(Folder):
+        def open_draft(self, name):
+            opened = super().open_draft(name)
+            tracemalloc.start()
+            return opened
+
+        def publish(self, draft, name):
+            allocated.add(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+            super().publish(draft, name)
+
+    lines = spark.range(100).selectExpr("'long.gz' AS name", "id AS ordinal", "repeat('x', 100000) AS line")
+    write_objects(lines, Measuring(out_dir))
+    assert files_below(out_dir) == {"long.gz": b"\n".join([b"x" * 100_000] * 100)}
+    assert 0 < allocated.value < 2_000_000
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     with scratch_scope(spark):
         file = Folder(materialize(spark.range(3)).inputFiles()[0])

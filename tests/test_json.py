@@ -3,6 +3,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from baleyard.functions.envelope import with_index_entry
 from baleyard.functions.json_shapes import array_faults, payload_nodes
 from baleyard.functions.json_values import REFUSED, VARIANT, is_invalid_json, with_json, with_parsed
 from baleyard.functions.schema_patterns import conforming_pattern
@@ -13,7 +14,7 @@ from tests.brute_force.archive import DATA_COLUMNS, read_data_line
 from tests.brute_force.payloads import _violations
 from tests.brute_force.tools import INVALID, Record, parse
 from tests.odd_fleet import NOT_JSON, ODD_VALUES
-from tests.support import assert_same_rows, data_line
+from tests.support import assert_same_rows, data_line, index_line
 
 DEEP = 30_000
 
@@ -51,6 +52,14 @@ def test_envelopes_are_read_alike_with_and_without_python(spark):
     assert_same_rows(parsed, expected)
 
 
+def test_index_entries_are_read_alike_with_and_without_the_parser(spark):
+    usual = [index_line(name, size) for name in ("/a/b.json", "") for size in (0, 7, 10**18 - 1, 2**63)]
+    lines = spark.createDataFrame(list(enumerate([*usual, *mutations(usual, 2000)])), "n int, line string")
+    # A leading space changes no value, but only the parser reads such a line.
+    spaced = with_index_entry(lines, F.concat(F.lit(" "), "line"))
+    assert_same_rows(with_index_entry(lines, F.col("line")), spaced.collect())
+
+
 def test_bytes_that_are_not_utf8_stay_in_payloads_and_are_replaced_in_names(spark):
     # Made-up lines, with an invalid byte put in on purpose.
     lines = [data_line(name, '"?"').encode().replace(b"?", b"\xff") for name in ("/a", "/a?")]

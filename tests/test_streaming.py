@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from baleyard.cli import jobs
+from baleyard.operators.bundles import BUNDLE
 from baleyard.operators.delivery import Archive
 from baleyard.plans.inputs import Inputs
 from baleyard.sinks.objects import WriteError
@@ -104,6 +105,37 @@ def test_an_unwritable_bucket_stops_no_other_and_is_caught_up_with(spark, tables
     assert files_below(archive.store.path()) == expected_objects(fleet.bundles)
 
 
+def test_a_retry_writes_a_data_object_again_only_if_it_is_lost_or_damaged(spark, tables, tmp_path, out_dir):
+    first = [spool_file(n, b"{" if n in (1, 4) else b"[]", agent_id=n % 4 + 1) for n in (0, 1, 2, 3, 4, 8)]
+    later = [spool_file(9000), spool_file(20_000)]
+    fleet = BruteForce(tables(agents=[agent(n) for n in range(1, 5)], spool_files=first + later))
+    archive, spool = Archive(spark, out_dir), Inbox(spark, tmp_path, "spool_files")
+    settings, bucket = Inputs(spark, fleet.data_dir).settings, Path(archive.store.path("main"))
+    blocked = [b for n in range(4) for b in fleet.bundles if n in (f.file_id for f in b.good + b.bad)]
+    for bundle in blocked:
+        (bucket / bundle.index_object).mkdir(parents=True)
+    with running(StreamingUploader(archive, settings).start(spool.stream)) as query:
+        spool.send(query, *first, later[0])
+    assert archive.ledger.read().isEmpty()
+
+    *intact, lost, damaged = (bucket / bundle.data_object for bundle in blocked)
+    written_at = [path.stat().st_mtime_ns for path in intact]
+    lost.unlink()
+    # The damage is made up for the test.
+    damaged.write_bytes(damaged.read_bytes()[:-3])
+    for bundle in blocked:
+        (bucket / bundle.index_object).rmdir()
+    uploader = StreamingUploader(archive, settings)
+    with running(uploader.start(spool.stream)) as query:
+        spool.send(query, later[1])
+    uploader.flush()
+    assert [path.stat().st_mtime_ns for path in intact] == written_at
+    assert files_below(archive.store.path()) == expected_objects(fleet.bundles)
+    assert_same_rows(archive.ledger.read().select("file_id"), [(file["file_id"],) for file in first + later])
+    facts = ["data_object", "index_object", "n_lines", "n_bad", "line_bytes", "data_sha256", "index_sha256"]
+    assert_same_rows(archive.bundles().select(*BUNDLE, *facts), fleet.bundle_spool())
+
+
 def test_an_interrupted_flush_is_finished_before_the_next_batch(
     spark, tables, tmp_path, out_dir, monkeypatch
 ):

@@ -40,3 +40,7 @@ def test_bundles_are_written_without_holding_a_folder(busy, run_in_little_memory
 
 def test_peaks_are_found_without_holding_a_folder(busy, run_in_little_memory):
     assert_same_rows(run_in_little_memory("open_bundle_peaks"), busy.open_bundle_peaks())
+
+
+def test_files_are_assigned_without_holding_a_folder(busy, run_in_little_memory):
+    assert_same_rows(run_in_little_memory("bundle_assignment"), busy.bundle_assignment())

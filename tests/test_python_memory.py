@@ -30,6 +30,10 @@ def test_lines_are_made_without_holding_a_folder(busy, run_in_little_memory):
     assert_same_rows(run_in_little_memory("envelope_lines"), busy.envelope_lines())
 
 
+def test_the_wall_clock_uploader_does_not_hold_the_arrivals_of_one_instant(run_in_little_memory):
+    assert sum(row.n_lines for row in run_in_little_memory("stream_wall_clock_bundles")) == 9000
+
+
 def test_delays_are_ranked_without_holding_a_folder(busy, run_in_little_memory):
     assert_same_rows(run_in_little_memory("archive_delay_percentiles"), busy.archive_delay_percentiles())
 

@@ -10,7 +10,8 @@ slices and packed in three steps:
 1. Every slice tabulates its *crossing*: for each of its first files that could be the one to
    open a bundle, the bundle that would be open at the slice's end.
 2. A lookup in each crossing in turn finds the bundle open at each slice's start.
-3. Every slice is packed from that start, as a stream of which only the last bundle is held.
+3. Every slice is packed from that start. Python reads three numbers per file, a batch at a time,
+   and only marks where bundles begin. Windows then give each file its place after its mark.
 
 The result is the same as packing file by file. Groups of one slice need only the last step.
 
@@ -26,41 +27,56 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from baleyard.functions.arrow import extended
 from baleyard.functions.times import epoch, micros_between
-from baleyard.operators.packing_rules import NULL, Crossing, Files, Limits, OpenBundle
-from baleyard.operators.sequences import SLICE, Sequences, Slices, Starts
+from baleyard.operators.packing_rules import Crossing, Files, Limits, OpenBundle
+from baleyard.operators.sequences import POSITION, SLICE, TASK, Sequences, Slices, Starts
 from baleyard.workspace import materialize
 
 LIMITS = ["size_max", "age_max_s"]
 
 _MANY_SLICES = 64
-_PLACEMENT = pa.schema(
-    {
-        "bundle_no": pa.int64(),
-        "ordinal": pa.int64(),
-        "running_bytes": pa.int64(),
-        "opens_bundle": pa.bool_(),
-        "opened_at": pa.timestamp("us"),
-        "stamp": pa.timestamp("us"),
-        "next_opened_at": pa.timestamp("us"),
-    }
+_MARKS_PER_BATCH = 1000
+_NUMBERS = ["arrived_at", "size", "line_bytes"]
+_MARK = (
+    f"{TASK} int, {POSITION} bigint, lines_before bigint, bytes_before bigint, bundle_no bigint,"
+    " opened_at timestamp_ntz, stamp timestamp_ntz, next_opened_at timestamp_ntz, opens_bundle boolean"
 )
 _TALLY = "n_files bigint, n_bundles bigint, n_size_closed bigint, max_bytes bigint"
 _CROSSING = "crossing binary, slice_lines bigint, slice_bytes bigint"
 
 
-def _each_trial(rows: pa.Table, slices: Slices, skip_oversize: bool) -> Iterator[tuple[dict, Files]]:
+class _Mark(NamedTuple):
+    """Where a bundle's files begin in a task.
+
+    What the bundle holds at any of them is the task's running totals less the two ``before`` values.
+    """
+
+    task: int
+    position: int
+    lines_before: int
+    bytes_before: int
+    bundle_no: int
+    opened_at: int
+    stamp: int
+    next_opened_at: int | None
+    opens_bundle: bool
+
+
+def _each_trial(
+    rows: pa.Table | pa.RecordBatch, slices: Slices, skip_oversize: bool
+) -> Iterator[tuple[dict, Files]]:
     columns = rows["arrived_at"], rows["size"], rows["line_bytes"].fill_null(-1)
     numbers = np.stack([column.cast(pa.int64()).to_numpy() for column in columns])
     for span, trials in slices:
@@ -184,38 +200,67 @@ def _with_entries(files: Sequences, trials: DataFrame, skip_oversize: bool) -> D
     return alone.unionByName(materialize(connected))
 
 
-def _with_placement(rows: pa.Table, starts: Starts) -> pa.Table:
-    ends = [start for start, _ in starts[1:]] + [len(rows)]
-    slices = [(slice(start, end), [trial]) for (start, trial), end in zip(starts, ends)]
-    placed = [
-        part.place(OpenBundle.of(trial), Limits.of(trial), trial["next_opening"])
-        for trial, part in _each_trial(rows, slices, skip_oversize=False)
-    ]
-    for field in _PLACEMENT:
-        values = np.concatenate([columns[field.name] for columns in placed])
-        rows = rows.append_column(field, pa.array(values, mask=values == NULL).cast(field.type))
-    return rows
-
-
-def _place(batches: Iterator[tuple[pa.RecordBatch, Starts]]) -> Iterator[pa.RecordBatch]:
-    """Place files as they come. Those of a batch's last bundle wait, to learn when the next one opens."""
-    waiting, starts = [], []
-    for batch, new_starts in batches:
-        n_waiting = sum(map(len, waiting))
-        starts += [(n_waiting + start, trial) for start, trial in new_starts]
-        rows = pa.Table.from_batches([*waiting, batch])
-        placed = _with_placement(rows, starts)
-        n_done, trial = starts[-1]
-        openers = np.flatnonzero(placed["opens_bundle"].to_numpy()[n_done:])
-        if len(openers):
-            n_done += int(openers[-1])
-            # After this expired bundle, the same file opens the same bundle again.
-            number, stamp = placed["bundle_no"][n_done].as_py(), placed["stamp"][n_done].value
-            trial = trial | OpenBundle(open_no=number - 1, open_stamp=stamp - 1)._asdict()
-        yield from placed[:n_done].to_batches()
-        waiting, starts = rows[n_done:].to_batches(), [(0, trial)]
-    if waiting:
-        yield from placed[n_done:].to_batches()
+def _each_piece(batches: Iterator[tuple[pa.RecordBatch, Starts]]) -> Iterator[tuple[dict, Files]]:
+    """Each slice's files in pieces of at most a batch. All but its first piece have an empty trial."""
+    for batch, starts in batches:
+        if not starts or starts[0][0]:
+            starts = [(0, {}), *starts]
+        spans = pairwise([*starts, (len(batch), {})])
+        slices = [(slice(start, end), [trial]) for (start, trial), (end, _) in spans]
+        yield from _each_trial(batch, slices, skip_oversize=False)
+
+
+def _find_marks(pieces: Iterator[tuple[dict, Files]]) -> Iterator[_Mark]:
+    """Mark each bundle of each slice. Only the last mark is held, to learn when the next bundle opens."""
+    mark, n_files, n_lines, n_bytes = None, 0, 0, 0
+    for trial, files in pieces:
+        if trial:
+            if mark:
+                yield mark
+            task, limits, next_opening = trial[TASK], Limits.of(trial), trial["next_opening"]
+            number, since, stamp, open_lines, open_bytes = OpenBundle.of(trial)
+            before = n_files, n_lines - open_lines, n_bytes - open_bytes
+            mark = _Mark(task, *before, number, since, stamp, next_opening, opens_bundle=False)
+        entry = OpenBundle(number, since, stamp, n_lines - mark.lines_before, n_bytes - mark.bytes_before)
+        openers = files.openers(entry, limits)
+        totals = n_lines + files.lines_before[openers], n_bytes + files.bytes_before[openers]
+        openings = np.column_stack([n_files + openers, *totals, files.times[openers]])
+        for position, *before, since in openings.tolist():
+            if mark.position < position:
+                yield mark._replace(next_opened_at=since)
+            number, stamp = number + 1, max(since, stamp + 1)
+            mark = _Mark(task, position, *before, number, since, stamp, next_opening, opens_bundle=True)
+        n_files += files.count
+        n_lines += int(files.lines_before[-1])
+        n_bytes += int(files.bytes_before[-1])
+    if mark:
+        yield mark
+
+
+def _place(files: Sequences, entries: DataFrame) -> DataFrame:
+    """Pack every slice from its entry. No file waits in Python, however long its bundle is."""
+    schema = StructType.fromDDL(_MARK)
+    arrow_schema = to_arrow_schema(schema)
+
+    def mark_bundles(batches: Iterator[tuple[pa.RecordBatch, Starts]]) -> Iterator[pa.RecordBatch]:
+        marks = _find_marks(_each_piece(batches))
+        while some := list(islice(marks, _MARKS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), arrow_schema)
+
+    # The files are sorted twice. Those that still tie are alike to the rule, so they may swap places.
+    files = replace(files, order=list(dict.fromkeys([*files.order, *_NUMBERS])))
+    is_good, mark = F.col("line_bytes") >= 0, F.col("mark")
+    totals = {"_lines": F.count_if(is_good), "_bytes": F.sum(F.greatest("line_bytes", F.lit(0)))}
+    return files.with_marks(files.stream_slices(entries, _NUMBERS, mark_bundles, schema), totals).select(
+        *files.rows.drop(SLICE).columns,
+        "mark.bundle_no",
+        F.when(is_good, F.col("_lines") - mark["lines_before"] - 1).alias("ordinal"),
+        (F.col("_bytes") - mark["bytes_before"]).alias("running_bytes"),
+        (mark["opens_bundle"] & (mark[POSITION] == F.col(POSITION))).alias("opens_bundle"),
+        "mark.opened_at",
+        "mark.stamp",
+        "mark.next_opened_at",
+    )
 
 
 def pack(files: Sequences, last_bundles: DataFrame | None = None) -> DataFrame:
@@ -239,9 +284,7 @@ def pack(files: Sequences, last_bundles: DataFrame | None = None) -> DataFrame:
             F.coalesce("bundle_no", F.lit(OpenBundle().open_no)).alias("open_no"),
             F.coalesce(last_stamp, F.lit(OpenBundle().open_stamp)).alias("open_stamp"),
         )
-    entries = _with_entries(files, trials, skip_oversize=False)
-    new_fields = from_arrow_schema(_PLACEMENT, prefer_timestamp_ntz=True).fields
-    return files.stream_slices(entries, _place, StructType(files.rows.schema.fields + new_fields)).drop(SLICE)
+    return _place(files, _with_entries(files, trials, skip_oversize=False))
 
 
 def try_limits(files: Sequences, trials: DataFrame, skip_oversize: bool = False) -> DataFrame:

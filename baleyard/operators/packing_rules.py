@@ -9,7 +9,6 @@ from typing import NamedTuple
 import numpy as np
 
 UNLIMITED = 2**60
-NULL = -(2**63)
 
 _LONG_AGO = -(2**62)
 
@@ -123,7 +122,7 @@ class Files:
         next_oversize = np.append(np.flatnonzero(oversize), self.count)[oversize.cumsum()]
         return np.minimum(np.minimum(too_full, too_old), next_oversize)
 
-    def _openers(self, entry: OpenBundle, limits: Limits) -> np.ndarray:
+    def openers(self, entry: OpenBundle, limits: Limits) -> np.ndarray:
         """The positions that open bundles if ``entry`` is open at the start."""
         successor = self._successors(limits).item
         found = []
@@ -153,35 +152,9 @@ class Files:
         exits = OpenBundle(hops[head] + 1, self.times[last], stamp[head], *held)
         return Crossing(np.stack([self.times[head], self.reach[head], *exits]), n_lines, n_bytes, limits)
 
-    def place(self, entry: OpenBundle, limits: Limits, next_opening: int | None) -> dict[str, np.ndarray]:
-        """Each file's placement. ``next_opening`` is when the first bundle after the slice opens."""
-        openers = self._openers(entry, limits)
-        opens = np.zeros(self.count, dtype=np.int64)
-        opens[openers] = 1
-        bundle = opens.cumsum()
-
-        # These have one element per bundle, starting with the one that was open already.
-        opened_at = np.append(entry.open_since, self.times[openers])
-        next_opened_at = np.append(opened_at[1:], NULL if next_opening is None else next_opening)
-        steps = np.arange(len(opened_at))
-        stamps = np.maximum.accumulate(np.append(entry.open_stamp, opened_at[1:]) - steps) + steps
-        first_line = np.append(-entry.open_lines, self.lines_before[openers])
-        first_byte = np.append(-entry.open_bytes, self.bytes_before[openers])
-
-        is_good = np.diff(self.lines_before)
-        return {
-            "bundle_no": entry.open_no + bundle,
-            "ordinal": np.where(is_good, self.lines_before[:-1] - first_line[bundle], NULL),
-            "running_bytes": self.bytes_before[1:] - first_byte[bundle],
-            "opens_bundle": opens,
-            "opened_at": opened_at[bundle],
-            "stamp": stamps[bundle],
-            "next_opened_at": next_opened_at[bundle],
-        }
-
     def tally(self, entry: OpenBundle, limits: Limits) -> dict[str, int]:
         """Counts of the bundles that open in the slice, and the fullest that any bundle gets."""
-        openers = self._openers(entry, limits)
+        openers = self.openers(entry, limits)
         lifetimes = np.diff(np.append(entry.open_since, self.times[openers]))
         ends = self.bytes_before[np.append(openers, self.count)]
         return {

@@ -22,6 +22,8 @@ from baleyard.operators.joins import lookup, union_all
 from baleyard.workspace import materialize
 
 SLICE = "slice_no"
+TASK = "task_no"
+POSITION = "position_in_task"
 SLICE_ROWS_SETTING = "spark.baleyard.sliceRows"
 
 Slices = list[tuple[slice, list[dict]]]
@@ -113,13 +115,15 @@ class Sequences:
     def stream_slices(
         self,
         inputs: DataFrame,
+        columns: Sequence[str],
         function: Callable[[Iterator[tuple[pa.RecordBatch, Starts]]], Iterator[pa.RecordBatch]],
         schema: StructType,
     ) -> DataFrame:
         """Like ``map_slices``, for work that needn't see a slice whole. ``inputs`` has one row per slice.
 
-        Spark sorts the rows, and ``function`` gets them batch by batch. With each batch come the positions
-        at which slices start in it, and their inputs. A slice lasts until the next one starts.
+        Spark sorts a task's rows, and ``function`` gets their ``columns`` batch by batch. With each batch
+        come the positions at which slices start in it, and their inputs, to which ``TASK`` is added. A slice
+        lasts until the next one starts.
         """
         unit = [*self.keys, SLICE]
 
@@ -133,14 +137,38 @@ class Sequences:
         def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return function(map(split, batches))
 
-        heads = inputs.select(*unit, F.struct(*inputs.drop(*unit).columns).alias("given"))
+        given = F.struct(*inputs.drop(*unit).columns, self._task().alias(TASK))
         return (
-            union_all(self.rows, heads)
+            union_all(self.rows, inputs.select(*unit, given.alias("given")))
             .repartitionById(self.n_tasks, self._task())
             .sortWithinPartitions(*unit, F.col("given").isNull(), *map(F.asc_nulls_last, self.order))
+            .select(*columns, "given")
             .mapInArrow(run_task, schema.toNullable())
         )
 
+    def with_marks(self, marks: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+        """Bring what ``stream_slices`` found back to the rows.
+
+        Each of the ``marks`` has a ``TASK`` and a ``POSITION`` of its own, which counts that task's rows from
+        0. A row gains both columns, the last ``mark`` at or before it, and the aggregates ``totals`` over its
+        task's rows up to itself. Rows that tie in ``order`` may take each other's positions.
+        """
+        in_task = Window.partitionBy(TASK).rowsBetween(Window.unboundedPreceding, 0)
+        is_row = F.col("mark").isNull()
+        as_streamed = in_task.orderBy(~is_row, *self.keys, SLICE, *map(F.asc_nulls_last, self.order))
+        running = {name: total.over(as_streamed) for name, total in totals.items()}
+        position = F.coalesce(F.col("mark")[POSITION], F.count("*").over(as_streamed) - 1)
+        last_mark = F.last("mark", ignorenulls=True).over(in_task.orderBy(POSITION, "is_row"))
+        rows = self.rows.withColumn(TASK, self._task())
+        return (
+            union_all(rows, marks.select(TASK, F.struct("*").alias("mark")))
+            .repartitionById(self.n_tasks, TASK)
+            .withColumns(running | {POSITION: position, "is_row": is_row})
+            .withColumn("mark", last_mark)
+            .where("is_row")
+            .drop("is_row")
+        )
+
     def _task(self) -> Column:
         return F.col(SLICE) if self.is_cut else F.pmod(F.hash(*self.keys), F.lit(self.n_tasks))
 

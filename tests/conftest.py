@@ -108,9 +108,13 @@ def held_bytes(spark, monkeypatch):
     def watch_batches(rows, function, schema):
         def run(batches):
             before = pa.total_allocated_bytes()
-            for batch in function(batches):
-                peak.add(pa.total_allocated_bytes() - before)
-                yield batch
+
+            def watched(passing):
+                for batch in passing:
+                    peak.add(pa.total_allocated_bytes() - before)
+                    yield batch
+
+            return watched(function(watched(batches)))
 
         return map_batches(rows, run, schema)
 

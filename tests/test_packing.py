@@ -90,6 +90,13 @@ def test_packing_holds_a_few_batches_of_a_large_group(spark, held_bytes):
     assert 0 < held_bytes.value < 200_000 * 500 / 3
 
 
+def test_files_that_tie_in_order_each_get_a_place_of_their_own(spark):
+    rows = [(0, n % 2, at(0), 10 + n % 5, 20 + n % 3, 100, 60) for n in range(300)]
+    files = ordered_files(spark, rows)
+    packed = pack(files).drop("arrived_at", "size", "line_bytes", "size_max", "age_max_s")
+    assert_same_rows(packed, pack_one_by_one(sorted(rows)))
+
+
 def test_rough_crossings_bound_the_cuts_of_bundles_longer_than_slices():
     sizes = np.random.default_rng(1).integers(1, 9, 1_000_000)
     limits = Limits(size=400_000, age=UNLIMITED)

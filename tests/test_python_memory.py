@@ -15,11 +15,21 @@ def busy(tmp_path_factory):
     return BruteForce(write_tables(tmp_path_factory.mktemp("busy"), **rows))
 
 
+@pytest.fixture(scope="module")
+def long_bundle(tmp_path_factory):
+    """Limits so wide that all files of the folder make one bundle."""
+    rows = {
+        "agents": [agent(size_max=2**30, age_max_s=86_400)],
+        "spool_files": [spool_file(n) for n in range(9000)],
+    }
+    return BruteForce(write_tables(tmp_path_factory.mktemp("long_bundle"), **rows))
+
+
 @pytest.fixture
 def run_in_little_memory(spark, busy, held_bytes):
-    def run(name):
+    def run(name, fleet=busy):
         with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
-            rows = jobs()[name](spark, busy.data_dir).collect()
+            rows = jobs()[name](spark, fleet.data_dir).collect()
         assert 0 < held_bytes.value < 200_000
         return rows
 
@@ -48,3 +58,7 @@ def test_peaks_are_found_without_holding_a_folder(busy, run_in_little_memory):
 
 def test_files_are_assigned_without_holding_a_folder(busy, run_in_little_memory):
     assert_same_rows(run_in_little_memory("bundle_assignment"), busy.bundle_assignment())
+
+
+def test_the_wall_clock_uploader_does_not_hold_an_open_bundle(long_bundle, run_in_little_memory):
+    assert [row.n_lines for row in run_in_little_memory("stream_wall_clock_bundles", long_bundle)] == [9000]

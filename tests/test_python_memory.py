@@ -62,3 +62,8 @@ def test_files_are_assigned_without_holding_a_folder(busy, run_in_little_memory)
 
 def test_the_wall_clock_uploader_does_not_hold_an_open_bundle(long_bundle, run_in_little_memory):
     assert [row.n_lines for row in run_in_little_memory("stream_wall_clock_bundles", long_bundle)] == [9000]
+
+
+def test_delays_are_ranked_without_holding_an_open_bundle(long_bundle, run_in_little_memory):
+    rows = run_in_little_memory("archive_delay_percentiles", long_bundle)
+    assert_same_rows(rows, long_bundle.archive_delay_percentiles())

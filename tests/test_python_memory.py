@@ -67,3 +67,7 @@ def test_the_wall_clock_uploader_does_not_hold_an_open_bundle(long_bundle, run_i
 def test_delays_are_ranked_without_holding_an_open_bundle(long_bundle, run_in_little_memory):
     rows = run_in_little_memory("archive_delay_percentiles", long_bundle)
     assert_same_rows(rows, long_bundle.archive_delay_percentiles())
+
+
+def test_peaks_are_found_without_holding_an_open_bundle(long_bundle, run_in_little_memory):
+    assert_same_rows(run_in_little_memory("open_bundle_peaks", long_bundle), long_bundle.open_bundle_peaks())

@@ -5,7 +5,7 @@ import pytest
 from baleyard.cli import jobs
 from baleyard.session import session_settings
 from tests.brute_force import BruteForce
-from tests.support import agent, assert_same_rows, spool_file, write_tables
+from tests.support import agent, assert_same_rows, at, spool_file, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +71,10 @@ def test_delays_are_ranked_without_holding_an_open_bundle(long_bundle, run_in_li
 
 def test_peaks_are_found_without_holding_an_open_bundle(long_bundle, run_in_little_memory):
     assert_same_rows(run_in_little_memory("open_bundle_peaks", long_bundle), long_bundle.open_bundle_peaks())
+
+
+def test_bad_files_that_never_fill_their_bundle_are_not_held(tables, run_in_little_memory):
+    # The cut-off JSON is made up for this test.
+    files = [spool_file(n, b'{"n":', arrived_at=at(0)) for n in range(9000)]
+    fleet = BruteForce(tables(agents=[agent()], spool_files=[*files, spool_file(9000, arrived_at=at(1))]))
+    assert_same_rows(run_in_little_memory("bundle_assignment", fleet), fleet.bundle_assignment())

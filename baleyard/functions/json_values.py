@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from baleyard.functions.arrow import per_value
-from baleyard.functions.strict_json import Real, dumps, loads, storable
+from baleyard.functions.strict_json import Real, dumps, is_valid, loads, storable
 
 # The columns that ``with_parsed`` adds: the value as a variant, or else the text that was refused.
 VARIANT, REFUSED = PARSED = ("json_variant", "json_refused")
@@ -45,11 +45,7 @@ def is_plain_json(text: Column) -> Column:
 
 
 def _is_invalid(text: str) -> bool:
-    try:
-        loads(text)
-    except ValueError:
-        return True
-    return False
+    return not is_valid(text)
 
 
 def is_invalid_json(text: Column) -> Column:

@@ -8,7 +8,8 @@ Each cut depends on the one before, yet a large group needn't go to one task. It
 slices and packed in three steps:
 
 1. Every slice tabulates its *crossing*: for each of its first files that could be the one to
-   open a bundle, the bundle that would be open at the slice's end.
+   open a bundle, the bundle that would be open at the slice's end. For that, Python holds three
+   numbers per file of one slice.
 2. A lookup in each crossing in turn finds the bundle open at each slice's start.
 3. Every slice is packed from that start. Python reads three numbers per file, a batch at a time,
    and only marks where bundles begin. Windows then give each file its place after its mark.
@@ -40,6 +41,7 @@ from pyspark.sql.types import StructType
 
 from baleyard.functions.arrow import extended
 from baleyard.functions.times import epoch, micros_between
+from baleyard.operators.joins import lookup
 from baleyard.operators.packing_rules import Crossing, Files, Limits, OpenBundle
 from baleyard.operators.sequences import POSITION, SLICE, TASK, Sequences, Slices, Starts
 from baleyard.workspace import materialize
@@ -123,6 +125,25 @@ def _fold(trials: Iterator[dict]) -> Iterator[dict]:
         yield trial | crossing.as_row()
 
 
+def _without_ties(files: Sequences) -> Sequences:
+    """Files are sorted more than once. Those that still tie are alike to the rule, so they may swap places."""
+    return replace(files, order=list(dict.fromkeys([*files.order, *_NUMBERS])))
+
+
+def _each_slice(batches: Iterator[tuple[pa.RecordBatch, Starts]]) -> Iterator[tuple[dict, pa.Table]]:
+    """Each slice's input and all its files, one slice at a time."""
+    given, pieces = None, []
+    for batch, starts in batches:
+        position = 0
+        for start, following in starts:
+            if given:
+                yield given, pa.Table.from_batches([*pieces, batch[position:start]])
+            given, pieces, position = following, [], start
+        pieces.append(batch[position:])
+    if given:
+        yield given, pa.Table.from_batches(pieces)
+
+
 def _crossings(
     files: Sequences,
     trials: DataFrame,
@@ -132,15 +153,14 @@ def _crossings(
     schema = extended(trials.schema.toNullable(), _CROSSING)
     arrow_schema = to_arrow_schema(schema)
 
-    def tabulate(rows: pa.Table, slices: Slices) -> pa.Table:
-        found = [
-            trial | shrink(part.crossing(Limits.of(trial)), trial).as_row()
-            for trial, part in _each_trial(rows, slices, skip_oversize)
-        ]
-        return pa.Table.from_pylist(found, arrow_schema)
+    def tabulate(batches: Iterator[tuple[pa.RecordBatch, Starts]]) -> Iterator[pa.RecordBatch]:
+        for given, rows in _each_slice(batches):
+            for trial, part in _each_trial(rows, [(slice(None), given["trials"])], skip_oversize):
+                crossing = shrink(part.crossing(Limits.of(trial)), trial)
+                yield pa.RecordBatch.from_pylist([trial | crossing.as_row()], arrow_schema)
 
-    narrow = files.rows.select(*files.keys, SLICE, *files.order, "size", "line_bytes")
-    return replace(files, rows=narrow).map_slices(trials, tabulate, schema)
+    per_slice = trials.groupBy(*files.keys, SLICE).agg(F.collect_list(F.struct("*")).alias("trials"))
+    return _without_ties(files).stream_slices(per_slice, _NUMBERS, tabulate, schema)
 
 
 def _connect_slices(crossings: DataFrame, chain: list[str]) -> DataFrame:
@@ -191,10 +211,13 @@ def _with_entries(files: Sequences, trials: DataFrame, skip_oversize: bool) -> D
     in_chain = Window.partitionBy(*chain)
     trials = materialize(trials.withColumn("alone", F.count("*").over(in_chain) == 1))
     alone, linked = (trials.where(condition).drop("alone") for condition in ("alone", "NOT alone"))
+    # Only a task's first and last slice can belong to a cut group, so these are few.
+    cut_slices = F.broadcast(linked.select(*files.keys, SLICE).distinct())
+    cut = replace(files, rows=lookup(files.rows, cut_slices, cut_slices.columns, "left_semi"))
     if files.n_tasks > _MANY_SLICES:
-        connected = _connect_many(files, linked, chain, skip_oversize)
+        connected = _connect_many(cut, linked, chain, skip_oversize)
     else:
-        connected = _connect_slices(_crossings(files, linked, skip_oversize), chain)
+        connected = _connect_slices(_crossings(cut, linked, skip_oversize), chain)
     later_slices = in_chain.orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
     connected = connected.withColumn("next_opening", F.min("next_opening").over(later_slices))
     return alone.unionByName(materialize(connected))
@@ -247,8 +270,7 @@ def _place(files: Sequences, entries: DataFrame) -> DataFrame:
         while some := list(islice(marks, _MARKS_PER_BATCH)):
             yield pa.record_batch(list(zip(*some)), arrow_schema)
 
-    # The files are sorted twice. Those that still tie are alike to the rule, so they may swap places.
-    files = replace(files, order=list(dict.fromkeys([*files.order, *_NUMBERS])))
+    files = _without_ties(files)
     is_good, mark = F.col("line_bytes") >= 0, F.col("mark")
     totals = {"_lines": F.count_if(is_good), "_bytes": F.sum(F.greatest("line_bytes", F.lit(0)))}
     return files.with_marks(files.stream_slices(entries, _NUMBERS, mark_bundles, schema), totals).select(

@@ -3,6 +3,7 @@
 import pytest
 
 from baleyard.cli import jobs
+from baleyard.operators.sequences import SLICE_ROWS_SETTING
 from baleyard.session import session_settings
 from tests.brute_force import BruteForce
 from tests.support import agent, assert_same_rows, at, spool_file, write_tables
@@ -73,6 +74,12 @@ def test_peaks_are_found_without_holding_an_open_bundle(long_bundle, run_in_litt
     assert_same_rows(run_in_little_memory("open_bundle_peaks", long_bundle), long_bundle.open_bundle_peaks())
 
 
+def test_peaks_of_a_cut_folder_need_only_one_slices_numbers(spark, busy, run_in_little_memory, held_bytes):
+    with session_settings(spark, {SLICE_ROWS_SETTING: "1000"}):
+        assert_same_rows(run_in_little_memory("open_bundle_peaks"), busy.open_bundle_peaks())
+    assert held_bytes.value < 1000 * 50
+
+
 def test_bad_files_that_never_fill_their_bundle_are_not_held(tables, run_in_little_memory):
     # The cut-off JSON is made up for this test.
     files = [spool_file(n, b'{"n":', arrived_at=at(0)) for n in range(9000)]

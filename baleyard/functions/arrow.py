@@ -13,10 +13,13 @@ from pyspark.sql.types import DataType, StructType
 
 
 def _values(array: pa.Array) -> Iterable:
-    """Spark's strings may hold bytes that aren't UTF-8. Python gets U+FFFD for those."""
+    """The non-null values, taken out one at a time so that the batch is never copied.
+
+    Spark's strings may hold bytes that aren't UTF-8. Python gets U+FFFD for those.
+    """
     if array.type in (pa.string(), pa.large_string()):
-        return (text.decode(errors="replace") for text in array.cast(pa.large_binary()).to_pylist())
-    return array.to_pylist()
+        return (text.decode(errors="replace") for text in _values(array.cast(pa.large_binary())))
+    return (array[position].as_py() for position in pc.indices_nonzero(array.is_valid()).to_pylist())
 
 
 def per_value(function: Callable[[Any], Any], values: Column, returns: str | DataType) -> Column:
@@ -29,7 +32,7 @@ def per_value(function: Callable[[Any], Any], values: Column, returns: str | Dat
     arrow_type = to_arrow_type(data_type)
 
     def apply(batch: pa.Array) -> pa.Array:
-        results = pa.array([function(value) for value in _values(batch.drop_null())], arrow_type)
+        results = pa.array([function(value) for value in _values(batch)], arrow_type)
         present = batch.is_valid().to_numpy(zero_copy_only=False)
         return results.take(pa.array(present.cumsum() - 1, mask=~present))
 
